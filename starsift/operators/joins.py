@@ -1,0 +1,16 @@
+"""Joining on a key that a few values dominate."""
+
+from pyspark.sql import DataFrame
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where one key may be very common, to a ``lookup`` aggregated on that key.
+
+    Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
+    the partition of a common key over many tasks. It can split only when both sides come straight
+    from a shuffle, and an aggregate on the join key would hand over its own partitioning instead.
+    Rebalancing the lookup, which is the smaller side, makes it shuffle afresh.
+    """
+    return rows.join(lookup.hint("rebalance"), on, how)
