@@ -197,10 +197,10 @@ def _category_ranking(
             F.sum("stars").alias("stars_sum"), F.count("*").alias("n_reviews")
         )
     )
-    averages = average_by_category(totals, listings, include_unreviewed)
+    is_bad = F.isnull("business_id")
+    averages = average_by_category(totals, listings.where(~is_bad), include_unreviewed)
     rows = checkpoint(report_best(averages, n, rounding))
     best = sorted(rows.collect(), key=lambda entry: entry.rank)
-    is_bad = F.isnull("business_id")
     n_bad = _single_count(totals.where(is_bad).select("n_reviews")) + listings.where(is_bad).count()
     return Report(rows, n_bad, {"result": [[entry.category, entry.avg_stars] for entry in best]})
 

@@ -1,7 +1,9 @@
 """Grouping users by how often, how generously and how wordily they review."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.reviews import rated, with_known
@@ -29,20 +31,28 @@ def segment_users(reviews: DataFrame, n_segments: int = 5, seed: int = 7) -> Dat
     """The habits of every user with a ``segment`` from k-means.
 
     Counts and lengths are taken as logarithms, and all three habits are scaled to unit variance.
+    A habit that is the same for everyone plays no part.
     """
     users = checkpoint(user_habits(reviews))
     habits = [F.log("n_reviews"), F.col("avg_stars"), F.log1p("avg_chars")]
-    n_users, *moments = users.agg(
-        F.count("*"), *(F.struct(F.avg(habit), F.stddev_pop(habit)) for habit in habits)
-    ).first()
-    if not n_users:
+    summaries = users.agg(*map(_summary, habits)).first()
+    scaled = [
+        F.zeroifnull((habit - summary.mean) / summary.deviation)
+        for habit, summary in zip(habits, summaries, strict=True)
+        if summary.varies and 0 < summary.deviation < math.inf
+    ]
+    if not scaled:
         return users.withColumn("segment", F.lit(0))
-    scaled = (
-        (habit - mean) / deviation if 0 < deviation < float("inf") else F.lit(0.0)
-        for habit, (mean, deviation) in zip(habits, moments, strict=True)
-    )
-    points = users.withColumn("features", F.array(*map(F.zeroifnull, scaled)))
+    points = users.withColumn("features", F.array(*scaled))
     model = KMeans(
         k=n_segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment"
     ).fit(points)
     return model.transform(points).drop("features")
+
+
+def _summary(habit: Column) -> Column:
+    return F.struct(
+        F.avg(habit).alias("mean"),
+        F.stddev_pop(habit).alias("deviation"),
+        (F.min(habit) < F.max(habit)).alias("varies"),
+    )

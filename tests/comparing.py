@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,14 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(wanted)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)
