@@ -31,15 +31,23 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0)
 
 
-def lowercase(word: Column | str) -> Column:
-    """Lower-case one token.
+def chunks(text: Column | str) -> Column:
+    """The pieces of ``text`` between plain spaces: a cheap cut that never runs through a word."""
+    return F.split(F.coalesce(text, F.lit("")), " ")
 
-    Apply it after splitting: ``İ`` lower-cases to ``i`` plus a combining dot, which would
-    otherwise cut its word in two.
-    """
+
+def lowercase(word: Column | str) -> Column:
+    """Lower-case by the full Unicode rules of no particular language."""
     return F.lower(word)
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased words of ``text`` in order, repeats included."""
-    return F.transform(tokenize(text), lowercase)
+    """The tokens of ``text`` in order, each lower-cased by itself, repeats included.
+
+    Lower-casing a whole text at once is much cheaper, and gives the same words unless it holds
+    ``İ``, which gains a combining dot that would split its word, or ``Σ``, whose lower case
+    depends on letters beyond the punctuation around it. Such texts are split first.
+    """
+    split_first = F.split(lowercase(F.array_join(tokenize(text), " ")), " ")
+    needs_care = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
+    return F.when(needs_care, split_first).otherwise(tokenize(lowercase(text)))

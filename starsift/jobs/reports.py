@@ -22,9 +22,9 @@ from starsift.operators.partitioning import DEFAULT, check_strategy
 from starsift.sources.documents import write_report
 from starsift.sources.exports import BUSINESS_ID, CATEGORIES, DATE, STARS, TEXT, USER_ID
 from starsift.sources.files import Files
-from starsift.sources.lines import read_lines, read_stopwords
+from starsift.sources.lines import read_lines, stopword_entries
 from starsift.sources.records import Field, is_good, parse_lines, parsed_columns
-from starsift.workspace import checkpoint, shared_scan
+from starsift.workspace import checkpoint, shared_scan, spread
 
 logger = logging.getLogger(__name__)
 
@@ -109,7 +109,10 @@ def run_busy_businesses(
     ``[business, count]`` pairs in id order.
     """
     check_strategy(partition_type, num_partitions)
-    reviews = _parse(spark, review_path, REVIEW_FIELDS_USED[BUSY])
+    lines = read_lines(spark, review_path)
+    # The default layout is that of the input, so there the lines must stay where they are read.
+    lines = lines if partition_type == DEFAULT else spread(lines)
+    reviews = parse_lines(lines, REVIEW_FIELDS_USED[BUSY])
     return _busy_businesses(reviews, partition_type, num_partitions, n, strict).write(output_path)
 
 
@@ -169,7 +172,7 @@ def run_all_reports(
 def _profile(
     reviews: DataFrame, stopword_path: str, year: int, m: int, n: int, strict: bool
 ) -> Report:
-    stopwords = read_stopwords(reviews.sparkSession, stopword_path)
+    stopwords = stopword_entries(read_lines(reviews.sparkSession, stopword_path))
     tallies = profile.profile_tallies(reviews, year, is_good(REVIEW_FIELDS_USED[PROFILE], strict))
     rows = checkpoint(profile.summarize_tallies(tallies, stopwords, m, n))
     entries = sorted(rows.collect(), key=lambda entry: (entry.section, entry.rank))
@@ -219,7 +222,7 @@ def _busy_businesses(
 
 
 def _parse(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    return parse_lines(read_lines(spark, path), fields)
+    return parse_lines(spread(read_lines(spark, path)), fields)
 
 
 def _id_if_good(fields: Sequence[Field], strict: bool) -> Column:

@@ -5,13 +5,14 @@ form one document.
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.reviews import with_known
-from starsift.operators.words import count_words
-from starsift.workspace import checkpoint
+from starsift.operators.words import words_per_business
+from starsift.workspace import checkpoint, spread
 
 TOPIC_WORD, BUSINESS_TOPIC = "topic_word", "business_topic"
 
@@ -35,11 +36,10 @@ def review_topics(
     ``business_topic`` has every business's share of each topic, ranked within the business; the
     shares add up to 1 and are equal if its reviews say nothing that the model knows.
     """
-    named = with_known(reviews, "business_id")
-    counts = checkpoint(count_words(named, stopwords, "business_id"))
+    counts = checkpoint(words_per_business(reviews, stopwords))
     vocabulary = _topical_words(counts, n_words)
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    businesses = named.select("business_id").distinct()
+    businesses = with_known(reviews, "business_id").select("business_id").distinct()
     if not vocabulary:
         return _business_rows(businesses.withColumn("mix", even_mix))
 
@@ -83,27 +83,30 @@ def _topical_words(counts: DataFrame, n_words: int) -> list[str]:
 
 
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each business's counts of the vocabulary as ``features``."""
-    bags = (
+    """Each business's counts of the vocabulary, as the sparse vector ``features``."""
+    bags = checkpoint(
         counts.where(F.col("word").isin(vocabulary))
         .groupBy("business_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "n_occurrences"))).alias("bag"),
+            F.collect_list(F.struct("word", "n_occurrences")).alias("bag"),
             F.least(F.lit(1.0), _DOCUMENT_WEIGHT / F.sum("n_occurrences")).alias("scale"),
         )
     )
-    weights = F.transform(
-        F.lit(vocabulary), lambda word: F.zeroifnull(F.try_element_at("bag", word)) * F.col("scale")
-    )
-    return bags.select("business_id", array_to_vector(weights).alias("features"))
+
+    def repeated(entry: Column) -> Column:
+        return F.array_repeat(entry.word, F.ceil(entry.n_occurrences * F.col("scale")).cast("int"))
+
+    listed = spread(bags).withColumn("words", F.flatten(F.transform("bag", repeated)))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    return vectorizer.transform(listed).select("business_id", "features")
 
 
 def _business_rows(mixes: DataFrame) -> DataFrame:
-    shares = F.transform("mix", lambda share, topic: F.struct(share.alias("weight"), topic.alias("topic")))
+    shares = F.arrays_zip("mix", F.sequence(F.lit(0), F.size("mix") - 1).alias("topic"))
     return mixes.select("business_id", F.posexplode(F.sort_array(shares, asc=False))).select(
         F.lit(BUSINESS_TOPIC).alias("section"),
         "col.topic",
         F.col("business_id").alias("item"),
         (F.col("pos") + 1).alias("rank"),
-        "col.weight",
+        F.col("col.mix").alias("weight"),
     )

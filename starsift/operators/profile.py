@@ -1,4 +1,4 @@
-"""The review profile: five answers from one scan and one shuffle of the reviews.
+"""The review profile: five answers from one scan of the reviews, with no text cached.
 
 Every review leaves marks: one for the total, one if it is of the chosen year, one for its user and
 one per word. Counting the marks gives tallies, from which all five answers are read.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.dates import in_year
-from starsift.functions.text import lowercase, tokenize
+from starsift.functions.text import chunks, words
 from starsift.operators.ranking import top_k
 from starsift.operators.stopwords import remove_stopwords
 from starsift.workspace import checkpoint
@@ -31,14 +31,17 @@ def review_profile(
     return summarize_tallies(profile_tallies(reviews, year), stopwords, m, n)
 
 
-def profile_marks(reviews: DataFrame, year: int, usable: Column | None = None) -> DataFrame:
-    """The ``(section, item)`` marks of each review; just ``skipped`` if it is not ``usable``."""
+def profile_marks(reviews: DataFrame, year: int, pieces: Column, usable: Column) -> DataFrame:
+    """The ``(section, item)`` marks of each review, with ``pieces`` of its text as word marks.
+
+    A review that is not ``usable`` leaves the single mark ``skipped``.
+    """
     no_item = F.lit(None).cast("string")
-    items = F.concat(F.array(no_item, no_item, "user_id"), tokenize("text"))
-    marks = reviews.withColumns(
-        {"usable": F.lit(True) if usable is None else usable, "in_year": in_year("date", year)}
-    ).select("usable", "in_year", F.posexplode_outer(F.when(F.col("usable"), items)))
-    place, item = F.col("pos"), F.col("col")
+    items = F.concat(F.array(no_item, no_item, "user_id"), pieces)
+    marks = reviews.withColumn("in_year", in_year("date", year)).select(
+        "in_year", F.posexplode_outer(F.when(usable, items))
+    )
+    place = F.col("pos")
     section = (
         F.when(place > 2, WORDS)
         .when(place == 2, USERS)
@@ -46,15 +49,24 @@ def profile_marks(reviews: DataFrame, year: int, usable: Column | None = None) -
         .when(place == 0, TOTAL)
         .otherwise(SKIPPED)
     )
-    return marks.where(~place.eqNullSafe(1) | F.col("in_year")).select(
-        section.alias("section"), F.when(place > 2, lowercase(item)).otherwise(item).alias("item")
-    )
+    left = marks.where(~place.eqNullSafe(1) | F.col("in_year"))
+    return left.select(section.alias("section"), F.col("col").alias("item"))
 
 
 def profile_tallies(reviews: DataFrame, year: int, usable: Column | None = None) -> DataFrame:
-    """The ``amount`` of each mark; ``n_users`` is what the row adds to the distinct users."""
-    marks = profile_marks(reviews, year, usable)
-    tallies = checkpoint(marks.groupBy("section", "item").agg(F.count("*").alias("amount")))
+    """The ``amount`` of each mark; ``n_users`` is what the row adds to the distinct users.
+
+    Text is counted in chunks, and only the distinct chunks are then split into words.
+    """
+    items = F.when(F.col("section") == WORDS, words("item")).otherwise(F.array("item"))
+    tallies = checkpoint(
+        profile_marks(reviews, year, chunks("text"), F.lit(True) if usable is None else usable)
+        .groupBy("section", "item")
+        .count()
+        .withColumn("item", F.explode(items))
+        .groupBy("section", "item")
+        .agg(F.sum("count").alias("amount"))
+    )
     return tallies.withColumn("n_users", (F.col("section") == USERS).cast("bigint"))
 
 
@@ -73,5 +85,5 @@ def summarize_tallies(tallies: DataFrame, stopwords: DataFrame, m: int, n: int)
     )
     order = [F.desc("amount"), "item"]
     users = top_k(tallies.where(section == USERS), order, m)
-    words = top_k(remove_stopwords(tallies.where(section == WORDS), stopwords, "item"), order, n)
-    return totals.unionByName(users.unionByName(words).select(*totals.columns))
+    frequent = top_k(remove_stopwords(tallies.where(section == WORDS), stopwords, "item"), order, n)
+    return totals.unionByName(users.unionByName(frequent).select(*totals.columns))

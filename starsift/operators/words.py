@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import HIGH_STARS, LOW_STARS, star_band
-from starsift.functions.text import lowercase, tokenize, words
+from starsift.functions.text import chunks, words
 from starsift.operators.categories import count_per_category
 from starsift.operators.joins import join_skewed
 from starsift.operators.ranking import top_k, top_k_per_group
@@ -19,8 +19,7 @@ from starsift.workspace import checkpoint
 
 def tokens(reviews: DataFrame, *keys: str) -> DataFrame:
     """One row per token occurrence: ``keys`` and the lower-cased ``word``, stopwords included."""
-    exploded = reviews.select(*keys, F.explode(tokenize("text")).alias("word"))
-    return exploded.withColumn("word", lowercase("word"))
+    return reviews.select(*keys, F.explode(words("text")).alias("word"))
 
 
 def occurrences(reviews: DataFrame, stopwords: DataFrame, *keys: str) -> DataFrame:
@@ -28,10 +27,31 @@ def occurrences(reviews: DataFrame, stopwords: DataFrame, *keys: str) -> DataFra
     return remove_stopwords(tokens(reviews, *keys), stopwords)
 
 
+def count_tokens(reviews: DataFrame, *keys: str) -> DataFrame:
+    """``n_occurrences`` per ``word`` and ``keys`` with few values, stopwords included.
+
+    The same chunks of text come up again and again, so they are counted first, and only the
+    distinct ones go through the costly letter search and lower-casing.
+    """
+    return (
+        reviews.select(*keys, F.explode(chunks("text")).alias("chunk"))
+        .groupBy(*keys, "chunk")
+        .count()
+        .withColumn("word", F.explode(words("chunk")))
+        .groupBy(*keys, "word")
+        .agg(F.sum("count").alias("n_occurrences"))
+    )
+
+
 def count_words(reviews: DataFrame, stopwords: DataFrame, *keys: str) -> DataFrame:
-    """``n_occurrences`` per ``keys`` and ``word``."""
-    by_word = occurrences(reviews, stopwords, *keys).groupBy(*keys, "word")
-    return by_word.agg(F.count("*").alias("n_occurrences"))
+    """As :func:`count_tokens`, without the stopwords."""
+    return remove_stopwords(count_tokens(reviews, *keys), stopwords)
+
+
+def words_per_business(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """``n_occurrences`` per known ``business_id`` and ``word``."""
+    found = occurrences(with_known(reviews, "business_id"), stopwords, "business_id")
+    return found.groupBy("business_id", "word").agg(F.count("*").alias("n_occurrences"))
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -71,7 +91,7 @@ def top_words(reviews: DataFrame, stopwords: DataFrame, n: int) -> DataFrame:
 def stopword_audit(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     """How many tokens each stopword removes. ``entries`` has one ``word`` per line of the list."""
     listed = entries.groupBy("word").agg(F.count("*").alias("n_lines"))
-    counts = checkpoint(tokens(reviews).groupBy("word").agg(F.count("*").alias("n_removed")))
+    counts = checkpoint(count_tokens(reviews).withColumnRenamed("n_occurrences", "n_removed"))
     n_tokens = counts.agg(F.sum("n_removed")).scalar()
     return (
         listed.join(counts, "word", "left")
@@ -154,13 +174,9 @@ def top_phrases_by_stars(reviews: DataFrame, stopwords: DataFrame, k: int) -> Da
     """
     neighbours = (
         rated(reviews)
-        .select(star_band(F.col("stars")).alias("band"), tokenize("text").alias("tokens"))
-        .select("band", "tokens", F.posexplode("tokens"))
-        .select(
-            "band",
-            lowercase("col").alias("first"),
-            lowercase(F.get("tokens", F.col("pos") + 1)).alias("second"),
-        )
+        .select(star_band(F.col("stars")).alias("band"), words("text").alias("words"))
+        .select("band", "words", F.posexplode_outer("words").alias("place", "first"))
+        .select("band", "first", F.get("words", F.col("place") + 1).alias("second"))
     )
     counts = (
         remove_stopwords(neighbours, stopwords, "first", "second")
@@ -173,7 +189,7 @@ def top_phrases_by_stars(reviews: DataFrame, stopwords: DataFrame, k: int) -> Da
 
 def business_keywords(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` most distinctive words by TF-IDF, its reviews being one document."""
-    counts = checkpoint(count_words(with_known(reviews, "business_id"), stopwords, "business_id"))
+    counts = checkpoint(words_per_business(reviews, stopwords))
     n_documents = counts.agg(F.count_distinct("business_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_businesses"))
     scored = join_skewed(counts, spread, "word").withColumn(

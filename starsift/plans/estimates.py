@@ -25,7 +25,7 @@ def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words that make up 0.5% or more of all words, without counting the whole vocabulary."""
     tables = Tables(spark, folder)
-    words = occurrences(tables.reviews, tables.stopwords)
+    words = occurrences(tables.review_texts, tables.stopwords)
     return sketches.heavy_hitters(words, "word", "est_occurrences")
 
 
@@ -36,4 +36,4 @@ def approx_hot_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long reviews are, in words, at each star rating."""
-    return sketches.length_quantiles(Tables(spark, folder).reviews, LENGTH_PERCENTILES)
+    return sketches.length_quantiles(Tables(spark, folder).review_texts, LENGTH_PERCENTILES)

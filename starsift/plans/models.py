@@ -24,7 +24,7 @@ def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def stars_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The stars of the latest reviews, beside what their words predict."""
     tables = Tables(spark, folder)
-    return predict_stars_from_text(tables.reviews, tables.stopwords, FIRST_TEST_YEAR)
+    return predict_stars_from_text(tables.review_texts, tables.stopwords, FIRST_TEST_YEAR)
 
 
 def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def category_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """A category suggested by review texts for uncategorized and held-out businesses."""
     tables = Tables(spark, folder)
-    return suggest_categories(tables.reviews, tables.businesses)
+    return suggest_categories(tables.review_texts, tables.businesses)
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +46,4 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The recurring topics of the texts: their leading words and each business's mix of them."""
     tables = Tables(spark, folder)
-    return topics.review_topics(tables.reviews, tables.stopwords)
+    return topics.review_topics(tables.review_texts, tables.stopwords)

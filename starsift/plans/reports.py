@@ -138,7 +138,7 @@ ALL_REPORTS_RUN_SQL = f"""
 def review_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of the typed reviews."""
     tables = Tables(spark, folder)
-    return profile.review_profile(tables.reviews, tables.stopwords, REPORT_YEAR, TOP, TOP)
+    return profile.review_profile(tables.review_texts, tables.stopwords, REPORT_YEAR, TOP, TOP)
 
 
 REVIEW_PROFILE_SQL = _profile_sql("reviews")

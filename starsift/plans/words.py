@@ -7,7 +7,6 @@ from starsift.functions import text
 from starsift.operators import words as operators
 from starsift.plans import sql_terms as sql
 from starsift.plans.defaults import BUSY_OVER, TOP, TOP_KEYWORDS, TOP_PHRASES
-from starsift.sources.lines import stopword_entries
 from starsift.sources.tables import Tables
 
 _YEARLY_COUNTS = f"""(
@@ -17,7 +16,8 @@ _YEARLY_COUNTS = f"""(
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's text with each non-letter replaced by a space."""
-    return Tables(spark, folder).reviews.select("review_id", text.clean_text("text").alias("text"))
+    cleaned = text.clean_text("text").alias("text")
+    return Tables(spark, folder).review_texts.select("review_id", cleaned)
 
 
 CLEAN_TEXT_SQL = r"SELECT review_id, regexp_replace(text, '\PL', ' ', 'g') AS text FROM reviews"
@@ -25,7 +25,8 @@ CLEAN_TEXT_SQL = r"SELECT review_id, regexp_replace(text, '\PL', ' ', 'g') AS te
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a token in the texts, case kept, with its count."""
-    tokens = Tables(spark, folder).reviews.select(F.explode(text.tokenize("text")).alias("token"))
+    token = F.explode(text.tokenize("text")).alias("token")
+    tokens = Tables(spark, folder).review_texts.select(token)
     return tokens.groupBy("token").agg(F.count("*").alias("n_occurrences"))
 
 
@@ -45,7 +46,7 @@ LOWERCASE_SQL = f"SELECT *, lower(token) AS word FROM ({TOKENIZE_SQL})"
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """One row per review and occurrence of a word that is not a stopword."""
     tables = Tables(spark, folder)
-    return operators.occurrences(tables.reviews, tables.stopwords, "review_id")
+    return operators.occurrences(tables.review_texts, tables.stopwords, "review_id")
 
 
 REMOVE_STOPWORDS_SQL = f"SELECT review_id, word FROM {sql.occurrences()}"
@@ -54,7 +55,7 @@ REMOVE_STOPWORDS_SQL = f"SELECT review_id, word FROM {sql.occurrences()}"
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's token count and its lower-cased words without stopwords."""
     tables = Tables(spark, folder)
-    return operators.review_tokens(tables.reviews, tables.stopwords)
+    return operators.review_tokens(tables.review_texts, tables.stopwords)
 
 
 REVIEW_TOKENS_SQL = f"""
@@ -68,7 +69,7 @@ REVIEW_TOKENS_SQL = f"""
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often every word occurs, and in how many reviews."""
     tables = Tables(spark, folder)
-    return operators.word_counts(tables.reviews, tables.stopwords)
+    return operators.word_counts(tables.review_texts, tables.stopwords)
 
 
 WORD_COUNTS_SQL = f"""
@@ -80,7 +81,7 @@ WORD_COUNTS_SQL = f"""
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent words."""
     tables = Tables(spark, folder)
-    return operators.top_words(tables.reviews, tables.stopwords, TOP)
+    return operators.top_words(tables.review_texts, tables.stopwords, TOP)
 
 
 TOP_WORDS_SQL = f"""
@@ -92,7 +93,7 @@ TOP_WORDS_SQL = f"""
 def stopword_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much text each stopword removes, and which entries remove nothing."""
     tables = Tables(spark, folder)
-    return operators.stopword_audit(tables.reviews, stopword_entries(tables.stopword_lines))
+    return operators.stopword_audit(tables.review_texts, tables.stopwords)
 
 
 STOPWORD_AUDIT_SQL = f"""
@@ -106,7 +107,7 @@ STOPWORD_AUDIT_SQL = f"""
 def word_star_average(spark: SparkSession, folder: str) -> DataFrame:
     """Which common words go with high and low ratings."""
     tables = Tables(spark, folder)
-    return operators.word_star_average(tables.reviews, tables.stopwords, BUSY_OVER)
+    return operators.word_star_average(tables.review_texts, tables.stopwords, BUSY_OVER)
 
 
 WORD_STAR_AVERAGE_SQL = f"""
@@ -119,7 +120,7 @@ WORD_STAR_AVERAGE_SQL = f"""
 def top_words_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent words in each category's reviews."""
     tables = Tables(spark, folder)
-    inputs = tables.reviews, tables.businesses, tables.stopwords
+    inputs = tables.review_texts, tables.businesses, tables.stopwords
     return operators.top_words_per_category(*inputs, TOP)
 
 
@@ -134,7 +135,7 @@ TOP_WORDS_PER_CATEGORY_SQL = f"""
 def yearly_top_users_and_words(spark: SparkSession, folder: str) -> DataFrame:
     """The top users and top words of every year."""
     tables = Tables(spark, folder)
-    return operators.yearly_top_users_and_words(tables.reviews, tables.stopwords, TOP)
+    return operators.yearly_top_users_and_words(tables.review_texts, tables.stopwords, TOP)
 
 
 YEARLY_TOP_USERS_AND_WORDS_SQL = f"""
@@ -153,7 +154,7 @@ YEARLY_TOP_USERS_AND_WORDS_SQL = f"""
 def rising_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words whose use grew most from each year to the next."""
     tables = Tables(spark, folder)
-    return operators.rising_words(tables.reviews, tables.stopwords, TOP)
+    return operators.rising_words(tables.review_texts, tables.stopwords, TOP)
 
 
 RISING_WORDS_SQL = f"""
@@ -173,7 +174,7 @@ RISING_WORDS_SQL = f"""
 def top_phrases_by_stars(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent two-word phrases in poor, middling and good reviews."""
     tables = Tables(spark, folder)
-    return operators.top_phrases_by_stars(tables.reviews, tables.stopwords, TOP_PHRASES)
+    return operators.top_phrases_by_stars(tables.review_texts, tables.stopwords, TOP_PHRASES)
 
 
 TOP_PHRASES_BY_STARS_SQL = f"""
@@ -193,7 +194,7 @@ TOP_PHRASES_BY_STARS_SQL = f"""
 def business_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The words that most set each business's reviews apart from those of the others."""
     tables = Tables(spark, folder)
-    return operators.business_keywords(tables.reviews, tables.stopwords, TOP_KEYWORDS)
+    return operators.business_keywords(tables.review_texts, tables.stopwords, TOP_KEYWORDS)
 
 
 BUSINESS_KEYWORDS_SQL = f"""

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs write a checkpoint per step; let Spark drop those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The last of a repeated JSON name counts at any depth, not only at the top level.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

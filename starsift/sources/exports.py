@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 
 from starsift.sources.lines import read_lines
 from starsift.sources.records import (
+    DATED_STRING,
     INVALID,
     MISSING,
     NULL,
+    NUMBER,
+    STRING,
     Field,
-    as_dated_string,
-    as_number,
-    as_string,
     describe_faults,
     is_good,
     parse_lines,
 )
-from starsift.workspace import shared_scan
+from starsift.workspace import shared_scan, spread
 
 _ANY_FAULT = (MISSING, NULL, INVALID)
 
-REVIEW_ID = Field("review_id", as_string, tolerates=_ANY_FAULT)
-USER_ID = Field("user_id", as_string, tolerates=(NULL,))
-BUSINESS_ID = Field("business_id", as_string)
-STARS = Field("stars", as_number)
-DATE = Field("date", as_dated_string)
-TEXT = Field("text", as_string)
-NAME = Field("name", as_string, tolerates=_ANY_FAULT)
-CITY = Field("city", as_string, tolerates=_ANY_FAULT)
-CATEGORIES = Field("categories", as_string, tolerates=(MISSING, NULL))
+REVIEW_ID = Field("review_id", STRING, tolerates=_ANY_FAULT)
+USER_ID = Field("user_id", STRING, tolerates=(NULL,))
+BUSINESS_ID = Field("business_id", STRING)
+STARS = Field("stars", NUMBER)
+DATE = Field("date", DATED_STRING)
+TEXT = Field("text", STRING)
+NAME = Field("name", STRING, tolerates=_ANY_FAULT)
+CITY = Field("city", STRING, tolerates=_ANY_FAULT)
+CATEGORIES = Field("categories", STRING, tolerates=(MISSING, NULL))
 
 REVIEW_FIELDS = (REVIEW_ID, USER_ID, BUSINESS_ID, STARS, DATE, TEXT)
 BUSINESS_FIELDS = (BUSINESS_ID, NAME, CITY, CATEGORIES)
@@ -41,7 +41,7 @@ QUARANTINE_SCHEMA = "line_id bigint, line string, faults string"
 
 def good_records(lines: DataFrame, fields: Sequence[Field], strict: bool = False) -> DataFrame:
     """``line_id`` and the typed ``fields`` of every good line."""
-    good = parse_lines(lines, fields).where(is_good(fields, strict))
+    good = parse_lines(spread(lines), fields).where(is_good(fields, strict))
     return good.select("line_id", *(field.name for field in fields))
 
 
@@ -56,7 +56,7 @@ def sifted_lines(
     names = [field.name for field in fields]
     rejection = F.struct("line", describe_faults(fields).alias("faults"))
     rejected = F.when(~is_good(fields, strict), rejection).alias("rejected")
-    with shared_scan(parse_lines(lines, fields), ["line_id", *names, rejected]) as parsed:
+    with shared_scan(parse_lines(spread(lines), fields), ["line_id", *names, rejected]) as parsed:
         yield (
             parsed.where(F.isnull("rejected")).select("line_id", *names),
             parsed.where(F.isnotnull("rejected")).select("line_id", "rejected.*").hint("rebalance"),

@@ -2,17 +2,19 @@
 
 Spark's JSON reader is too forgiving for exports that have to be vetted: it skips blank lines,
 ignores what follows the first value on a line, turns numbers into strings and reads a missing
-field as null. Here each declared field is read as a variant, which keeps its JSON type, and every
-line gets a verdict. Everything runs in the JVM, and a sound line is parsed once.
+field as null. Here every line gets a verdict, without leaving the JVM.
+
+Fields are first read as text, which settles nearly every line. Only where that leaves a doubt (was
+``17`` quoted? is this null or missing?) is the line read again, as variants, which keep JSON types
+but cost several times as much.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import year_digits
 from starsift.functions.stars import finite_or_null
 
 MISSING, NULL, INVALID = "missing", "null", "invalid"
@@ -28,16 +30,39 @@ _STRICT_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class ValueType:
+    """What a field may hold.
+
+    A value is accepted if its text matches ``evident``, or else if the name of its variant type
+    matches ``variant_types``. ``convert`` then makes a typed value, or null, of the text.
+    """
+
+    evident: str
+    variant_types: str
+    convert: Callable[[Column], Column]
+
+
+# Text that cannot be the spelling of another JSON value must have been a string.
+STRING = ValueType(r'\A(?![\[{"]|(true|false|[-+.0-9eE]+)\z)', r"\ASTRING", lambda text: text)
+DATED_STRING = replace(STRING, convert=lambda text: F.when(text.rlike(r"\A[0-9]{4}"), text))
+# A plain decimal number counts whether or not it was quoted.
+NUMBER = ValueType(
+    r"\A-?[0-9]+([.][0-9]+)?\z",
+    r"\A(BIGINT|DECIMAL|DOUBLE)",
+    lambda text: finite_or_null(text.try_cast("double")),
+)
+
+
 @dataclass(frozen=True)
 class Field:
     """A top-level JSON field.
 
-    ``decode`` turns its variant into a typed value, or into null if it is unusable. The field
-    makes its line bad if it is missing, null or invalid, unless it ``tolerates`` that.
+    It makes its line bad if it is missing, null or invalid, unless it ``tolerates`` that.
     """
 
     name: str
-    decode: Callable[[Column], Column]
+    value_type: ValueType
     tolerates: tuple[str, ...] = ()
 
     @property
@@ -46,46 +71,50 @@ class Field:
         return f"{self.name}_fault"
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string; other JSON types are not converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_dated_string(value: Column) -> Column:
-    """A JSON string that starts with a four-digit year."""
-    text = as_string(value)
-    return F.when(year_digits(text).isNotNull(), text)
-
-
-def as_number(value: Column) -> Column:
-    """A finite JSON number, or a string that holds a plain decimal number."""
-    kind = F.schema_of_variant(value)
-    numeric = F.when(
-        kind == "STRING", value.cast("string").rlike(r"\A-?[0-9]+([.][0-9]+)?\z")
-    ).otherwise(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"))
-    return finite_or_null(F.when(numeric, value.try_cast("double")))
-
-
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Decode the ``line`` column, keeping every row.
+    """Decode ``(line_id, line)`` rows, keeping all of them.
 
     Adds ``line_fault`` (null if the line is exactly one JSON object) and, for each field, its
     typed value and its fault column. Other and nested fields are ignored, and the last of a
     repeated name counts.
     """
-    members = "".join(f"`{field.name}`: variant, " for field in fields)
-    # A generator keeps the optimizer from copying the parse into every later filter.
-    parsed = lines.select("*", F.inline(F.array(_parse(f"struct<{members}{_END}: boolean>"))))
-    record = F.get("values", 0)
-    is_object = F.col("unparsed").isNull() & record.isNotNull() & F.get("values", 1)[_END]
-    decoded = parsed.withColumns(
-        {
-            LINE_FAULT: F.when(is_object, None).otherwise(_why_not_an_object()),
-            **{field.name: field.decode(record[field.name]) for field in fields},
-        }
+    as_text, as_variants = (
+        ", ".join(f"`{field.name}`: {kind}" for field in fields) for kind in ("string", "variant")
+    )
+    parsed = F.col("parsed")
+    is_one_value = parsed["unparsed"].isNull() & F.get(parsed["values"], 1)[_END]
+    texts, variants, line_fault = F.col("texts"), F.col("variants"), F.col(LINE_FAULT)
+    is_settled = F.lit(True)
+    for field in fields:
+        is_settled &= texts[field.name].rlike(field.value_type.evident)
+    reread = F.from_json("line", f"struct<{as_variants}>")
+    verdict = F.struct(
+        F.when(texts.isNull(), _why_not_an_object()).alias(LINE_FAULT),
+        F.when(texts.isNull() | is_settled, None).otherwise(reread).alias("variants"),
+    )
+
+    values, faults = {}, []
+    for field in fields:
+        text, variant, kind = texts[field.name], variants[field.name], field.value_type
+        is_accepted = (
+            variants.isNull()
+            | text.rlike(kind.evident)
+            | F.schema_of_variant(variant).rlike(kind.variant_types)
+        )
+        values[field.name] = F.when(is_accepted, kind.convert(text))
+        fault = F.when(text.isNotNull(), INVALID).when(variant.isNull(), MISSING).otherwise(NULL)
+        is_faulty = F.isnull(field.name) & line_fault.isNull() & ~fault.isin(*field.tolerates)
+        faults.append(F.when(is_faulty, fault).alias(field.fault))
+
+    # The generators keep the optimizer from copying the parses into every later filter.
+    first_parse = F.explode(F.array(F.when(is_one_value, F.get(parsed["values"], 0))))
+    return (
+        lines.withColumn("parsed", _parse(f"struct<{as_text}, {_END}: boolean>"))
+        .select("line_id", "line", first_parse.alias("texts"))
+        .select("*", F.inline(F.array(verdict)))
+        .withColumns(values)
+        .select("line_id", "line", LINE_FAULT, *values, *faults)
     )
-    faults = {field.fault: _field_fault(field, record[field.name]) for field in fields}
-    return decoded.withColumns(faults).drop("values", "unparsed")
 
 
 def is_good(fields: Sequence[Field], strict: bool = False) -> Column:

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.lines import read_lines, read_stopwords
+from starsift.sources.lines import read_lines, stopword_entries
+from starsift.workspace import spread
 
 REVIEWS_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, date string, "
@@ -28,27 +29,22 @@ class Tables:
         """One row per delivery of a review; edits and redeliveries repeat a ``review_id``."""
         return self.spark.read.schema(REVIEWS_SCHEMA).parquet(self.path("reviews"))
 
+    @property
+    def review_texts(self) -> DataFrame:
+        """The reviews for work on their texts, which is worth spreading over all cores."""
+        return spread(self.reviews)
+
     @property
     def businesses(self) -> DataFrame:
         """One row per listing in the directory; a business may be listed more than once."""
         return self.spark.read.schema(BUSINESSES_SCHEMA).parquet(self.path("businesses"))
 
-    @property
-    def review_lines(self) -> DataFrame:
-        """The raw lines of a review export."""
-        return read_lines(self.spark, self.path("review_lines"))
-
     @property
     def business_lines(self) -> DataFrame:
         """The raw lines of a business export."""
         return read_lines(self.spark, self.path("business_lines"))
 
-    @property
-    def stopword_lines(self) -> DataFrame:
-        """The raw lines of the stopword list."""
-        return read_lines(self.spark, self.path("stopword_lines"))
-
     @property
     def stopwords(self) -> DataFrame:
-        """The distinct entries of the stopword list, in the column ``word``."""
-        return read_stopwords(self.spark, self.path("stopword_lines"))
+        """One ``word`` per line of the stopword list."""
+        return stopword_entries(read_lines(self.spark, self.path("stopword_lines")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.text import words
 from starsift.operators.categories import category_average, rank_categories
 from starsift.operators.profile import DISTINCT_USERS, USERS, profile_marks, summarize_tallies
 from starsift.operators.reviews import add_up_totals
@@ -31,8 +32,9 @@ class LiveProfile(StreamJob):
         self._year, self._m, self._n = year, m, n
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        marks = profile_marks(stream, self._year, words("text"), usable=F.lit(True))
         # In a stream the current time is the batch's own, and a replayed batch keeps it.
-        marks = profile_marks(stream, self._year).withColumn("batch_time", F.current_timestamp())
+        marks = marks.withColumn("batch_time", F.current_timestamp())
         is_new_user = (F.col("section") == USERS) & (F.min("batch_time") == F.max("batch_time"))
         return marks.groupBy("section", "item").agg(
             F.count("*").alias("amount"), is_new_user.cast("bigint").alias("n_users")

@@ -38,6 +38,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it would leave most of them idle during costly row work.
+
+    That happens with small or unsplittable files. A large input has enough splits of its own and
+    is returned as it is, with no shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def shared_scan(frame: DataFrame, columns: Sequence[Column | str] = ("*",)) -> Iterator[DataFrame]:
     """Compute ``columns`` of ``frame`` once for all actions in the block, then free them.

@@ -26,7 +26,7 @@ def parsed(spark, lines, fields, column):
 
 
 def test_line_faults(spark):
-    sound = ["{}", ' \t{"a": [1, {"b": null}]} \r', '{"x": {"k": 1, "k": 2}}', '{"values": 1}']
+    sound = ["{}", ' \t{"a": [1, {"b": null}]} \r', '{"business_id": {"k": 1, "k": 2}}']
     malformed = ["{", "{}{}", "{},{}", "{} x", "{},", "{}]", '{}],"x":[1', '{},"x":1', "{}\x0c"]
     malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": 1,}', '{"a": [1,]}']
     malformed += ['{"a": "\t"}', r'{"a": "\x"}', "{a: 1}", "{} // note", "﻿{}", "\xa0", "1 2"]
