@@ -109,10 +109,7 @@ def run_busy_businesses(
     ``[business, count]`` pairs in id order.
     """
     check_strategy(partition_type, num_partitions)
-    lines = read_lines(spark, review_path)
-    # The default layout is that of the input, so there the lines must stay where they are read.
-    lines = lines if partition_type == DEFAULT else spread(lines)
-    reviews = parse_lines(lines, REVIEW_FIELDS_USED[BUSY])
+    reviews = _parse(spark, review_path, REVIEW_FIELDS_USED[BUSY], partition_type == DEFAULT)
     return _busy_businesses(reviews, partition_type, num_partitions, n, strict).write(output_path)
 
 
@@ -147,19 +144,18 @@ def run_all_reports(
     """Write the reports that ``output_folder`` does not hold yet; returns all paths by name.
 
     A document appears only when it is complete, so running again after a stop does just the
-    missing ones. The reviews are parsed once for all of them. Use a new folder for new inputs or
-    parameters.
+    missing ones; use a new folder for new inputs or parameters. The two reports that need no text
+    share one parse of the reviews.
     """
     paths = {name: f"{output_folder}/{name}.json" for name in REVIEW_FIELDS_USED}
     missing = [name for name, path in paths.items() if not Files(spark).exists(path)]
-    if not missing:
-        return paths
-    fields = list(dict.fromkeys(field for name in missing for field in REVIEW_FIELDS_USED[name]))
     p = parameters
-    with shared_scan(_parse(spark, review_path, fields), parsed_columns(fields)) as reviews:
-        if PROFILE in missing:
-            report = _profile(reviews, stopword_path, p.year, p.top_users, p.top_words, strict)
-            report.write(paths[PROFILE])
+    if PROFILE in missing:
+        arguments = (paths[PROFILE], stopword_path, p.year, p.top_users, p.top_words)
+        run_review_profile(spark, review_path, *arguments, strict=strict)
+    fields = REVIEW_FIELDS_USED[CATEGORY_RANKING]
+    parsed = _parse(spark, review_path, fields, keep_splits=p.partition_type == DEFAULT)
+    with shared_scan(parsed, parsed_columns(fields)) as reviews:
         if CATEGORY_RANKING in missing:
             report = _category_ranking(reviews, business_path, p.top_categories, strict)
             report.write(paths[CATEGORY_RANKING])
@@ -221,8 +217,12 @@ def _busy_businesses(
     return Report(found.as_sections(), _single_count(found.skipped), fields, found.businesses)
 
 
-def _parse(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    return parse_lines(spread(read_lines(spark, path)), fields)
+def _parse(
+    spark: SparkSession, path: str, fields: Sequence[Field], keep_splits: bool = False
+) -> DataFrame:
+    """``keep_splits`` leaves lines where they are read, for reporting the input's own layout."""
+    lines = read_lines(spark, path)
+    return parse_lines(lines if keep_splits else spread(lines), fields)
 
 
 def _id_if_good(fields: Sequence[Field], strict: bool) -> Column:

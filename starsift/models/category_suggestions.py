@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.categories import memberships
-from starsift.operators.words import tokens
-from starsift.workspace import checkpoint
+from starsift.operators.words import count_tokens, tokens
+from starsift.workspace import checkpoint, stage_table
 
 UNCATEGORIZED, HELD_OUT, TRAINING = "uncategorized", "held_out", "training"
 
@@ -27,57 +27,65 @@ def suggest_categories(
     by the first character of their id, so that accuracy can be measured on them; the rest train
     the model. The prediction is null only if no training business has any of the labels.
     """
-    members = checkpoint(memberships(businesses))
-    largest = members.groupBy("category").count().orderBy(F.desc("count"), "category")
-    labels = [row.category for row in largest.limit(n_labels).collect()]
-    own_labels = F.collect_set(F.when(F.col("category").isin(labels), F.col("category")))
-    kind = (
-        F.when(F.isnull("labels"), UNCATEGORIZED)
-        .when(F.ascii("business_id") % hold_out_one_in == 0, HELD_OUT)
-        .otherwise(TRAINING)
-    )
-    named = reviews.where(F.col("business_id") != "")
-    roster = checkpoint(
-        named.select("business_id")
-        .distinct()
-        .join(members.groupBy("business_id").agg(own_labels.alias("labels")), "business_id", "left")
-        .withColumn("kind", kind)
-    )
+    texts = reviews.where(F.col("business_id") != "").select("business_id", "text")
+    roster = stage_table(_roster(texts, businesses, n_labels, hold_out_one_in))
     targets = roster.where(F.col("kind") != TRAINING).select("business_id", "kind")
-    examples = roster.where(F.col("kind") == TRAINING).select(
-        "business_id", F.explode("labels").alias("label")
-    )
-    n_examples = dict(sorted(examples.groupBy("label").count().collect()))
+    examples = roster.where((F.col("kind") == TRAINING) & F.isnotnull("labels"))
+    n_examples = dict(sorted(_per_label(examples).groupBy("label").count().collect()))
     if not n_examples:
         return targets.withColumn("predicted_category", F.lit(None).cast("string"))
 
-    counts = checkpoint(tokens(named, "business_id").groupBy("business_id", "word").count())
-    weights = _word_weights(counts.join(examples, "business_id"), list(n_examples))
+    columns = {label: f"label_{index}" for index, label in enumerate(n_examples)}
+    counts = _per_label(count_tokens(texts.join(examples, "business_id"), "labels"))
     evidence = (
-        counts.join(targets, "business_id", "left_semi")
-        .join(weights, "word")
+        tokens(texts.join(targets, "business_id"), "business_id")
+        .join(_word_weights(counts, columns), "word")
         .groupBy("business_id")
-        .agg(*(F.sum(F.col("count") * F.col(name)).alias(name) for name in weights.columns[1:]))
+        .agg(*(F.sum(name).alias(name) for name in columns.values()))
     )
     scores = (
-        F.struct((math.log(n) + F.zeroifnull(name)).alias("score"), F.lit(label).alias("label"))
-        for name, (label, n) in zip(weights.columns[1:], n_examples.items(), strict=True)
+        F.struct(math.log(n_examples[label]) + F.zeroifnull(name), F.lit(label).alias("label"))
+        for label, name in columns.items()
     )
     best = F.array_max(F.array(*scores))["label"].alias("predicted_category")
     return targets.join(evidence, "business_id", "left").select("business_id", "kind", best)
 
 
-def _word_weights(labelled: DataFrame, labels: list[str]) -> DataFrame:
+def _roster(texts: DataFrame, businesses: DataFrame, n_labels: int, one_in: int) -> DataFrame:
+    """Every reviewed business with its ``kind`` and its comma-separated ``labels``, if any."""
+    members = checkpoint(memberships(businesses))
+    largest = members.groupBy("category").count().orderBy(F.desc("count"), "category")
+    is_label = F.col("category").isin([row.category for row in largest.limit(n_labels).collect()])
+    own = F.sort_array(F.collect_list(F.when(is_label, F.col("category"))))
+    kind = (
+        F.when(F.isnull("own"), UNCATEGORIZED)
+        .when(F.ascii("business_id") % one_in == 0, HELD_OUT)
+        .otherwise(TRAINING)
+    )
+    labels = F.when(F.size("own") > 0, F.array_join("own", ","))
+    return (
+        texts.select("business_id")
+        .distinct()
+        .join(members.groupBy("business_id").agg(own.alias("own")), "business_id", "left")
+        .select("business_id", kind.alias("kind"), labels.alias("labels"))
+    )
+
+
+def _per_label(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("label", F.explode(F.split("labels", ",")))
+
+
+def _word_weights(counts: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``word`` and a column per label: the log of how much likelier the word is under it."""
-    names = [f"label_{index}" for index in range(len(labels))]
+    count = F.col("n_occurrences")
     per_label = (
-        F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).alias(name)
-        for name, label in zip(names, labels, strict=True)
+        F.sum(F.when(F.col("label") == label, count).otherwise(0)).alias(name)
+        for label, name in columns.items()
     )
-    seen = checkpoint(labelled.groupBy("word").agg(F.sum("count").alias("overall"), *per_label))
-    sizes = [(size or 0) + 1 for size in seen.agg(*map(F.sum, names)).first()]
+    seen = stage_table(counts.groupBy("word").agg(F.sum(count).alias("overall"), *per_label))
+    sizes = [(size or 0) + 1 for size in seen.agg(*map(F.sum, columns.values())).first()]
     weights = (
         F.log((F.col(name) * (sum(sizes) / size) + _SMOOTHING) / (F.col("overall") + _SMOOTHING))
-        for name, size in zip(names, sizes, strict=True)
+        for name, size in zip(columns.values(), sizes, strict=True)
     )
-    return seen.select("word", *weights).toDF("word", *names)
+    return seen.select("word", *weights).toDF("word", *columns.values())

@@ -1,4 +1,12 @@
-"""Recommending businesses without scoring every user against every business."""
+"""Recommending businesses without scoring every user against every business.
+
+A business's score for a user is the chance that they would go there, times its appeal. The chance
+is the share of all users who went, plus how often the visitors of this user's own businesses went.
+The appeal is how far its adjusted rating lies above three stars.
+
+The personal part is zero outside the nearest neighbours of the user's businesses. So their best
+businesses are among those neighbours and the top of one ranking that is the same for everyone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,69 +14,79 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.functions.stars import MIDDLE_STARS
 from starsift.models.ratings import RatingModel, fit_ratings, on_scale
-from starsift.operators.joins import join_skewed
-from starsift.operators.links import BUSINESS, USER
+from starsift.operators.links import BUSINESS, USER, count_links, review_links
 from starsift.operators.ranking import rank_all, top_k_per_group
-from starsift.operators.reviews import reviews_per_user, star_totals, with_average, with_known
+from starsift.operators.reviews import with_known
 from starsift.operators.similarity import similar_businesses
+from starsift.operators.skew import join_skewed
+from starsift.workspace import stage_table
 
 _FIT_ITERATIONS = 2
+# Shares among the visitors of one business are taken as if it had this many more of them.
+_SMOOTHING = 10
+# Scores are compared to this many decimals, so that the order of summing does not change a rank.
+_DIGITS = 12
 
 
 def recommend_businesses(reviews: DataFrame, k: int = 10, n_neighbours: int = 10) -> DataFrame:
-    """``k`` unreviewed businesses for every user; fewer only if no more exist.
-
-    A business's ``affinity`` for a user grows with its similarity to businesses they liked and
-    falls with its similarity to those they disliked; only businesses rated above the mean get one.
-    Those with a positive affinity come first, and the best-rated businesses fill the list up.
-    """
+    """``k`` unreviewed businesses for every user by ``score``; fewer only if no more exist."""
     require_at_least(1, k=k)
-    signed = with_known(reviews, USER)
-    model = fit_ratings(on_scale(signed), _FIT_ITERATIONS)
-    reviewed = with_known(signed, BUSINESS).select(USER, BUSINESS, F.lit(True).alias("reviewed"))
+    model = fit_ratings(on_scale(reviews), _FIT_ITERATIONS)
+    users = with_known(reviews, USER).select(USER).distinct()
+    links = review_links(reviews)
+    links = stage_table(join_skewed(links, count_links(links, USER, "n_visited"), USER))
+    ranking = stage_table(_common_ranking(links, model, users.count()))
+
+    visited = links.join(ranking, BUSINESS).select(USER, "place", "n_visited")
     candidates = (
-        _affinities(signed, model, n_neighbours)
-        .unionByName(_best_unreviewed(reviews, model, k), allowMissingColumns=True)
-        .unionByName(reviewed, allowMissingColumns=True)
-        .groupBy(USER, BUSINESS)
-        .agg(
-            F.greatest(F.sum("affinity"), F.lit(0.0)).alias("affinity"),
-            F.count("reviewed").alias("n_reviews"),
-        )
-        .where(F.col("n_reviews") == 0)
+        _neighbour_chances(links, ranking, n_neighbours)
+        .unionByName(_top_places(users, visited, k), allowMissingColumns=True)
+        .unionByName(visited, allowMissingColumns=True)
+        .groupBy(USER, "place")
+        .agg(F.sum("chance").alias("chance"), (F.count("n_visited") == 0).alias("is_new"))
+        .where("is_new")
     )
-    order = [F.round("affinity", 9).desc(), F.desc("predicted_stars"), BUSINESS]
-    best = top_k_per_group(model.predict(candidates), [USER], order, k)
-    return best.select(USER, "rank", BUSINESS, "affinity", "predicted_stars")
+    score = (F.col("popularity") + F.zeroifnull("chance")) * F.col("appeal")
+    scored = candidates.join(ranking, "place").withColumn("score", F.round(score, _DIGITS))
+    best = top_k_per_group(scored, [USER], [F.desc("score"), "place"], k)
+    return model.predict(best.select(USER, "rank", BUSINESS, "score"))
 
 
-def _affinities(signed: DataFrame, model: RatingModel, n_neighbours: int) -> DataFrame:
-    """One vote per rated business of a user and well-rated neighbour of that business."""
-    good = model.businesses.where(F.col("offset") >= 0)
-    neighbours = similar_businesses(signed, n_neighbours).join(
-        good.select(F.col(BUSINESS).alias("other_business_id")), "other_business_id", "left_semi"
+def _common_ranking(links: DataFrame, model: RatingModel, n_users: int) -> DataFrame:
+    """Every business with its ``place`` for a user about whom nothing is known."""
+    offset = F.zeroifnull("offset")
+    businesses = (
+        count_links(links, BUSINESS, "n_visitors")
+        .join(model.businesses.select(BUSINESS, "offset"), BUSINESS, "left")
+        .withColumn("popularity", F.col("n_visitors") / n_users)
+        .withColumn("appeal", F.greatest(model.mean + offset - MIDDLE_STARS, F.lit(0.0)))
     )
-    opinions = with_average(star_totals(on_scale(signed), USER))
-    vote = F.col("similarity") * (F.col("avg_stars") - MIDDLE_STARS)
-    return join_skewed(opinions, neighbours, BUSINESS).select(
-        USER, F.col("other_business_id").alias(BUSINESS), vote.alias("affinity")
+    score = F.col("popularity") * F.col("appeal")
+    order = [F.round(score, _DIGITS).desc(), F.round(offset, _DIGITS).desc(), BUSINESS]
+    return rank_all(businesses, order).withColumnRenamed("rank", "place")
+
+
+def _neighbour_chances(links: DataFrame, ranking: DataFrame, n_neighbours: int) -> DataFrame:
+    """What each business of a user adds to their ``chance`` of going to each of its neighbours."""
+    # One shared visitor is put down to coincidence.
+    share = (F.col("n_shared") - 1) / (F.col("n_visitors") + _SMOOTHING)
+    neighbours = (
+        similar_businesses(links, n_neighbours)
+        .join(ranking.select(BUSINESS, "n_visitors"), BUSINESS)
+        .select(BUSINESS, F.col("other_business_id").alias("other"), share.alias("share"))
+        .join(ranking.select(F.col(BUSINESS).alias("other"), "place"), "other")
     )
+    chance = F.col("share") / F.col("n_visited")
+    return join_skewed(links, neighbours, BUSINESS).select(USER, "place", chance.alias("chance"))
 
 
-def _best_unreviewed(reviews: DataFrame, model: RatingModel, k: int) -> DataFrame:
-    """Pairs that include each user's ``k`` best-rated unreviewed businesses.
+def _top_places(users: DataFrame, visited: DataFrame, k: int) -> DataFrame:
+    """Places that include each user's first ``k`` unreviewed businesses of the common ranking.
 
-    In the overall ranking, each of those lies within ``k`` places after the start or after a
-    business that the user did review, and no further down than ``k`` plus their review count.
+    Each of those lies within ``k`` places after the start or after a business that the user did
+    review, and no further down than ``k`` plus the number they reviewed.
     """
-    offsets = with_known(reviews, BUSINESS).select(BUSINESS).distinct()
-    offsets = offsets.join(model.businesses.select(BUSINESS, "offset"), BUSINESS, "left")
-    ranking = rank_all(offsets, [F.zeroifnull("offset").desc(), BUSINESS]).select(BUSINESS, "rank")
-    signed = with_known(reviews, USER)
-    users = reviews_per_user(signed)
-    taken = join_skewed(signed.select(USER, BUSINESS).join(ranking, BUSINESS), users, USER)
-    starts = users.select(USER, F.lit(0).alias("rank")).unionByName(
-        taken.where(F.col("rank") < F.col("n_reviews") + k).select(USER, "rank").distinct()
-    )
-    places = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank")
-    return starts.select(USER, places).join(ranking, "rank").select(USER, BUSINESS)
+    place = F.col("place")
+    taken = visited.where(place < F.col("n_visited") + k).select(USER, "place")
+    starts = users.withColumn("place", F.lit(0)).unionByName(taken)
+    return starts.select(USER, F.explode(F.sequence(place + 1, place + k)).alias("place"))

@@ -13,6 +13,7 @@ from starsift.functions.text import words
 from starsift.models.ratings import on_scale
 from starsift.operators.reviews import rated, split_at_year
 from starsift.operators.words import word_star_average
+from starsift.workspace import shared_scan
 
 # The penalty acts like this many extra reviews, so it fades as the training set grows.
 _RIDGE = 2.0
@@ -36,7 +37,7 @@ class TextStarsModel:
 
 
 def fit_text_stars(reviews: DataFrame, stopwords: DataFrame, n_words: int = 512) -> TextStarsModel:
-    """Learn in two passes over the texts, with nothing cached.
+    """Learn in two passes over the texts.
 
     The first picks the ``n_words`` words that explain most of the variance in stars on their own.
     That is few enough for the second to solve the regression exactly, by the normal equations.
@@ -59,9 +60,12 @@ def fit_text_stars(reviews: DataFrame, stopwords: DataFrame, n_words: int = 512)
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
         Normalizer(inputCol="present", outputCol="features"),
     ]
-    regression = LinearRegression(
+    ridge = LinearRegression(
         labelCol="stars", regParam=_RIDGE / n_reviews, standardization=False, solver="normal"
-    ).fit(PipelineModel(features).transform(training.withColumn("words", words("text"))))
+    )
+    examples = PipelineModel(features).transform(training.withColumn("words", words("text")))
+    with shared_scan(examples, ["stars", "features"]) as shared:
+        regression = ridge.fit(shared)
     return TextStarsModel(mean, PipelineModel([*features, regression]))
 
 

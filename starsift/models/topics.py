@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.reviews import with_known
+from starsift.operators.skew import join_skewed
 from starsift.operators.words import words_per_business
-from starsift.workspace import checkpoint, spread
+from starsift.workspace import checkpoint, spread, stage_table
 
 TOPIC_WORD, BUSINESS_TOPIC = "topic_word", "business_topic"
 
 # Longer documents are scaled down to this weight, or one busy business would shape every topic.
 _DOCUMENT_WEIGHT = 200.0
+_MIN_LIFT = 1.5
 _ITERATIONS = 20
 _MIN_BATCH_DOCUMENTS = 500
 
@@ -36,7 +38,7 @@ def review_topics(
     ``business_topic`` has every business's share of each topic, ranked within the business; the
     shares add up to 1 and are equal if its reviews say nothing that the model knows.
     """
-    counts = checkpoint(words_per_business(reviews, stopwords))
+    counts = stage_table(words_per_business(reviews, stopwords))
     vocabulary = _topical_words(counts, n_words)
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     businesses = with_known(reviews, "business_id").select("business_id").distinct()
@@ -66,20 +68,25 @@ def review_topics(
 
 
 def _topical_words(counts: DataFrame, n_words: int) -> list[str]:
-    """The words that are spread most unevenly over businesses, by mutual information.
+    """The words that come back within the same business most often, beyond what chance gives.
 
     Frequency alone would favour words that every review uses, which say nothing about topics.
     """
-    count = F.col("n_occurrences")
+    count, overall = F.col("n_occurrences"), F.col("overall")
     sizes = counts.groupBy("business_id").agg(F.sum(count).alias("size"))
     n_all = counts.agg(F.sum(count)).scalar()
-    per_word = (
-        counts.join(sizes, "business_id")
+    # The share of a word among the other words of a business, averaged over its occurrences.
+    nearby_share = F.sum(count * (count - 1) / F.col("size")) / F.sum(count)
+    lift = F.col("nearby_share") / (overall / n_all)
+    topical = (
+        join_skewed(counts, sizes, "business_id")
         .groupBy("word")
-        .agg(F.sum(count * F.log(count / F.col("size"))).alias("local"), F.sum(count).alias("n"))
+        .agg(F.sum(count).alias("overall"), nearby_share.alias("nearby_share"))
+        .withColumn("lift", lift)
+        .where(F.col("lift") >= _MIN_LIFT)
+        .orderBy((overall * F.log("lift")).desc(), "word")
     )
-    information = F.col("local") - F.col("n") * F.log(F.col("n") / n_all)
-    return [row.word for row in per_word.orderBy(information.desc(), "word").limit(n_words).collect()]
+    return [row.word for row in topical.limit(n_words).collect()]
 
 
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:

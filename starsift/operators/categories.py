@@ -4,7 +4,7 @@ There are two views of the directory. :func:`category_pieces` follows the listin
 a repeated listing or piece counts its reviews again; the rankings use it. :func:`memberships`
 has each business in each of its categories once.
 
-Reviews are always aggregated before they meet the directory, which Spark does not do by itself.
+Stars are totalled per business before they meet the directory, which Spark does not do by itself.
 The directory grows with the data, so no join here forces a broadcast.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.categories import has_categories, split_categories
 from starsift.functions.stars import round_stars
 from starsift.functions.text import strip
-from starsift.operators.joins import join_skewed
+from starsift.operators.skew import join_skewed
 from starsift.operators.ranking import rank_all, running_total, top_k, top_k_per_group
 from starsift.operators.reviews import (
     add_up_totals,
@@ -167,28 +167,20 @@ def top_businesses_per_category(
     return best.select("category", "rank", "business_id", "n_reviews", "avg_stars")
 
 
-def count_per_category(
-    rows: DataFrame, businesses: DataFrame, *keys: str, name: str = "n_reviews"
-) -> DataFrame:
-    """Count ``rows`` per category of their business and per ``keys``, once in each category.
+def with_category(rows: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Repeat each row once for every ``category`` of its business.
 
-    A busy business can still dominate the pre-aggregated side. Both sides are grouped by more
-    than the join key and so reach the join through a shuffle of their own, which is the shape
-    in which adaptive execution splits a skewed partition.
+    Memberships are grouped by more than the join key and so reach the join through a shuffle of
+    their own, which is the shape in which adaptive execution splits a hot business.
     """
-    return (
-        rows.groupBy("business_id", *keys)
-        .agg(F.count("*").alias(name))
-        .join(memberships(businesses), "business_id")
-        .groupBy("category", *keys)
-        .agg(F.sum(name).alias(name))
-    )
+    return rows.join(memberships(businesses), "business_id")
 
 
 def top_users_per_category(reviews: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
     """Each category's ``k`` most active users, and the share of their reviews that it gets."""
     signed = with_known(reviews, "user_id")
-    counts = count_per_category(signed, businesses, "user_id")
+    by_user = with_category(signed, businesses).groupBy("category", "user_id")
+    counts = by_user.agg(F.count("*").alias("n_reviews"))
     best = top_k_per_group(counts, ["category"], [F.desc("n_reviews"), "user_id"], k)
     overall = reviews_per_user(signed).withColumnRenamed("n_reviews", "n_overall")
     share = F.col("n_reviews") / F.col("n_overall")
@@ -214,11 +206,15 @@ def category_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         )
     )
     audiences = (
-        count_per_category(with_known(rated(reviews), "user_id"), businesses, "user_id")
+        with_category(rated(reviews), businesses)
         .groupBy("category")
-        .agg(F.count("*").alias("n_users"))
+        .agg(F.count_distinct("user_id").alias("n_users"))
+    )
+    medians = _median_stars(
+        with_category(star_totals(reviews, "stars"), businesses)
+        .groupBy("category", "stars")
+        .agg(F.sum("n_reviews").alias("n_reviews"))
     )
-    medians = _median_stars(count_per_category(rated(reviews), businesses, "stars"))
     return (
         ratings.join(audiences, "category", "left")
         .join(medians, "category", "left")

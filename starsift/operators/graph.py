@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.operators.joins import join_skewed
+from starsift.operators.skew import join_skewed
 from starsift.operators.links import (
     BUSINESS,
     OTHER_SIDE,
@@ -19,7 +19,7 @@ from starsift.operators.links import (
     count_links,
     review_links,
 )
-from starsift.workspace import checkpoint
+from starsift.workspace import checkpoint, stage_table
 
 
 def business_pagerank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -78,7 +78,7 @@ def connected_components(reviews: DataFrame) -> DataFrame:
     Each user is first folded into one of their businesses, which leaves a smaller graph of
     businesses alone.
     """
-    links = checkpoint(review_links(reviews))
+    links = stage_table(review_links(reviews))
     anchors = checkpoint(links.groupBy(USER).agg(F.min(BUSINESS).alias("node")))
     edges = links.join(anchors, USER).select(BUSINESS, "node")
     businesses = links.select(BUSINESS).distinct().withColumn("node", F.col(BUSINESS))

@@ -6,16 +6,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators import skew
 from starsift.operators.reviews import with_known
-from starsift.workspace import checkpoint
+from starsift.workspace import stage_table
 
 USER, BUSINESS = "user_id", "business_id"
 OTHER_SIDE = {USER: BUSINESS, BUSINESS: USER}
 
-# A node with more links than this has them split into shards.
-LINKS_PER_SHARD = 50_000
-# Only this many nodes are split; none of the others can hold more than 0.1% of the links.
-MAX_SPLIT_NODES = 2000
 # Iterations cut their lineage this often, which bounds both plan size and recovery time.
 STEPS_PER_CHECKPOINT = 5
 
@@ -34,25 +31,18 @@ class LinkGraph:
     """Links cached once per side, so that each step of an iteration shuffles only node values.
 
     The links of a very busy node are salted over several partitions, and its value is copied to
-    each of them. The caches are rebuilt from a checkpoint if an executor is lost. Use the graph as
-    a context manager, and checkpoint results before leaving it.
+    each of them. The caches are rebuilt from a staged table if an executor is lost. Use the graph
+    as a context manager, and checkpoint results before leaving it.
     """
 
     def __init__(self, links: DataFrame):
-        self.links = checkpoint(links)
+        self.links = stage_table(links)
         n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        busiest = (
-            self.links.unpivot([], [USER, BUSINESS], "side", "node")
-            .groupBy("side", "node")
-            .agg(F.count("*").alias("n_links"))
-            .where(F.col("n_links") > LINKS_PER_SHARD)
-            .orderBy(F.desc("n_links"))
-            .limit(MAX_SPLIT_NODES)
-            .collect()
-        )
-        self._busy = {side: [n.node for n in busiest if n.side == side] for side in OTHER_SIDE}
-        most_links = max((node.n_links for node in busiest), default=1)
-        self._n_shards = 4 * min(n_partitions, math.ceil(most_links / LINKS_PER_SHARD))
+        hot = skew.hot_values(self.links, USER, BUSINESS)
+        self._busy = {side: list(nodes) for side, nodes in hot.items()}
+        most_links = max([1, *hot[USER].values(), *hot[BUSINESS].values()])
+        # Shards are hashed to partitions, so several per partition even out the collisions.
+        self._n_shards = 4 * min(n_partitions, math.ceil(most_links / skew.HOT_ROWS))
         self._layouts = {side: self._lay_out(side, n_partitions).persist() for side in OTHER_SIDE}
 
     def __enter__(self) -> Self:

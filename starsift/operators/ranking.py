@@ -38,9 +38,19 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int
 def rank_all(
     rows: DataFrame, order: Order, groups: Sequence[str] = (), rank_type: str = "bigint"
 ) -> DataFrame:
-    """Number every row from 1 within its group. ``order`` must leave no ties."""
-    ranked = running_total(rows, order, F.lit(1), "rank", groups)
-    return ranked.withColumn("rank", F.col("rank").cast(rank_type))
+    """Number every row from 1 within its group. ``order`` must leave no ties.
+
+    A plain window would sort a whole group in one task. Here a range shuffle cuts the rows into
+    sorted slices of even size, and a rank is the place within a slice plus the rows of the group
+    in earlier slices.
+    """
+    sliced = _sorted_slices(rows, order, groups)
+    if sliced.rdd.getNumPartitions() <= 1:
+        rank = F.row_number().over(Window.partitionBy("_piece").orderBy("_row"))
+    else:
+        sliced = _with_earlier_total(sliced, F.lit(1), groups)
+        rank = F.col("_earlier") + F.col("_row") - F.col("_first_row") + 1
+    return sliced.select(*rows.columns, rank.cast(rank_type).alias("rank"))
 
 
 def running_total(
@@ -48,27 +58,40 @@ def running_total(
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``amount`` up to and including each row of its group.
 
-    A plain window would sort a whole group in one task. Here a range shuffle cuts the rows into
-    sorted slices of even size, each slice is summed by itself, and the totals of the earlier
-    slices are added on top. The slices are checkpointed, because their borders come from a sample
-    and a recomputation could move them.
+    It works slice by slice, as :func:`rank_all` does.
     """
-    sliced = checkpoint(rows.orderBy(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-    # Packed into a struct, null group values match each other in the join below.
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *groups))
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn(name, F.sum(amount).over(so_far))
+    sliced = _sorted_slices(rows, order, groups)
+    total = F.sum(amount).over(Window.partitionBy("_piece").orderBy("_row"))
     if sliced.rdd.getNumPartitions() > 1:
-        earlier_pieces = (
-            Window.partitionBy(*(F.col("_piece")[group] for group in groups))
-            .orderBy("_piece._slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offset = F.coalesce(F.sum("_amount").over(earlier_pieces), F.lit(0))
-        offsets = (
-            sliced.groupBy("_piece")
-            .agg(F.sum(amount).alias("_amount"))
-            .select("_piece", offset.alias("_offset"))
-        )
-        summed = summed.join(offsets, "_piece").withColumn(name, F.col(name) + F.col("_offset"))
-    return summed.select(*rows.columns, name)
+        sliced = _with_earlier_total(sliced, amount, groups)
+        total += F.col("_earlier")
+    return sliced.select(*rows.columns, total.alias(name))
+
+
+def _sorted_slices(rows: DataFrame, order: Order, groups: Sequence[str]) -> DataFrame:
+    """Sort the rows; ``_piece`` names a group's part of a slice, along which ``_row`` counts up.
+
+    The slices are checkpointed, because their borders come from a sample and a recomputation could
+    move them. A piece is a struct so that null group values match each other in joins.
+    """
+    piece = F.struct(F.spark_partition_id().alias("_slice"), *groups)
+    marks = {"_piece": piece, "_row": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*groups, *order).withColumns(marks))
+
+
+def _with_earlier_total(sliced: DataFrame, amount: Column, groups: Sequence[str]) -> DataFrame:
+    """Add each piece's ``_first_row`` and the ``_earlier`` sum of ``amount`` in its group.
+
+    The window sees at most one row per slice.
+    """
+    earlier_pieces = (
+        Window.partitionBy(*(F.col("_piece")[group] for group in groups))
+        .orderBy("_piece._slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    pieces = (
+        sliced.groupBy("_piece")
+        .agg(F.min("_row").alias("_first_row"), F.sum(amount).alias("_amount"))
+        .withColumn("_earlier", F.zeroifnull(F.sum("_amount").over(earlier_pieces)))
+    )
+    return sliced.join(pieces, "_piece")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.dates import review_time
-from starsift.operators.joins import join_skewed
+from starsift.operators.skew import join_skewed
 from starsift.operators.reviews import with_known
 
 SPANS_SCHEMA = (

@@ -2,20 +2,20 @@
 
 Both searches are exact, and neither pairs up the businesses of a very active user with each other.
 
-Inside this module a business travels as the struct ``(size, id)``, ``size`` being its number of
-users, and a pair is ``(small, large)`` in the order of those structs.
+Inside this module a business travels as a number, which rises with its ``size`` (how many users it
+has) and then with its id. A pair is two such numbers, ``small`` and ``large``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.operators.joins import join_skewed
 from starsift.operators.links import BUSINESS, USER, count_links, review_links
 from starsift.operators.ranking import rank_all, top_k_per_group
-from starsift.workspace import checkpoint
+from starsift.operators.skew import join_skewed
+from starsift.workspace import checkpoint, stage_table
 
-_ROLES = ("small", "large")
+_PAIR = ["small", "large"]
 _DEEPENING = 4
 # Keeps floating-point noise from making a filter stricter than it may be.
 _SLACK = 1e-9
@@ -27,25 +27,19 @@ def similar_businesses(
     """Each business's ``k`` most similar ones among those sharing ``min_shared`` users or more.
 
     Users with at most ``short_list`` businesses name the pairs they connect directly, which is a
-    bounded amount of work per link. Pairs that only more active users connect are found by
-    :func:`_search_long_lists`. ``short_list`` shifts work between the two and never changes the
+    bounded amount of work per link. The lists of more active users are searched only as deep as a
+    better partner could lie. ``short_list`` shifts work between the two and never changes the
     result.
     """
     require_at_least(1, k=k, min_shared=min_shared, short_list=short_list)
-    links = checkpoint(_sized_links(reviews, min_shared))
+    businesses, links = _number_businesses(reviews, min_shared)
+    links, search = stage_table(links), _PartnerSearch(businesses, k, min_shared)
     is_short = F.col("user_size") <= short_list
     pairs, long_links = _pairs_in_short_lists(links.where(is_short)), links.where(~is_short)
     if long_links.isEmpty():
-        best = _best(_as_partners(pairs, min_shared), k)
+        best = search.best(search.partners(pairs))
     else:
-        pairs = checkpoint(pairs)
-        complete = (
-            pairs.unionByName(_count_shared(pairs, long_links))
-            .groupBy("small", "large")
-            .agg(F.sum("n_shared").alias("n_shared"))
-        )
-        best = checkpoint(_best(_as_partners(complete, min_shared), k))
-        best = _search_long_lists(best, pairs, long_links, k, min_shared)
+        best = search.complete(stage_table(pairs), long_links)
     return best.select(
         F.col("business.id").alias(BUSINESS),
         "rank",
@@ -67,47 +61,140 @@ def overlapping_businesses(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    links = checkpoint(
-        rank_all(_sized_links(reviews, min_users), ["user_size", USER], ["business"])
+    businesses, links = _number_businesses(reviews, min_users)
+    links = stage_table(
+        rank_all(links, ["user_size", USER], ["business"])
         .where(F.col("user_size") > 1)
-        .select(USER, "business", (F.col("business.size") - F.col("rank")).alias("n_later"))
+        .select(USER, "business", "size", (F.col("size") - F.col("rank")).alias("n_later"))
     )
 
     def early_links(role: str, share_needed: float) -> DataFrame:
-        early = F.col("n_later") + 1 >= (share_needed - _SLACK) * F.col("business.size")
-        return links.where(early).toDF(USER, role, f"{role}_later")
+        early = F.col("n_later") + 1 >= (share_needed - _SLACK) * F.col("size")
+        return links.where(early).toDF(USER, role, f"{role}_size", f"{role}_later")
 
     share_of_both = threshold / (1 + threshold)
-    small_size, large_size = F.col("small.size"), F.col("large.size")
+    small_size, large_size = F.col("small_size"), F.col("large_size")
     most_shared = F.count("*") + F.least(F.min("small_later"), F.min("large_later"))
+    needed = (share_of_both - _SLACK) * F.max(small_size + large_size)
     candidates = (
         early_links("small", 2 * share_of_both)
         .join(early_links("large", threshold), USER)
         .where((F.col("small") < F.col("large")) & (small_size / large_size >= threshold - _SLACK))
-        .groupBy("small", "large")
-        .agg(most_shared.alias("most_shared"))
-        .where(F.col("most_shared") >= (share_of_both - _SLACK) * (small_size + large_size))
+        .groupBy(_PAIR)
+        .agg((most_shared >= needed).alias("is_possible"))
+        .where("is_possible")
     )
     return (
-        _count_shared(candidates, links)
+        _described(_count_shared(candidates, links), businesses, *_PAIR)
         .select(
             F.least("small.id", "large.id").alias("business_a"),
             F.greatest("small.id", "large.id").alias("business_b"),
             "n_shared",
-            _jaccard("n_shared", "small", "large").alias("similarity"),
+            _jaccard("n_shared", *_PAIR).alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _sized_links(reviews: DataFrame, min_users: int) -> DataFrame:
-    """``(user_id, user_size, business)`` for the businesses with enough users to have a match."""
-    links = checkpoint(review_links(reviews))
-    sizes = count_links(links, BUSINESS, "size").where(F.col("size") >= min_users)
-    sized = join_skewed(links, sizes, BUSINESS)
-    return join_skewed(sized, count_links(links, USER, "user_size"), USER).select(
-        USER, "user_size", F.struct("size", F.col(BUSINESS).alias("id")).alias("business")
+class _PartnerSearch:
+    """Finds the ``k`` best partners of every business."""
+
+    def __init__(self, businesses: DataFrame, k: int, min_shared: int):
+        self._businesses = businesses
+        self._k = k
+        self._min_shared = min_shared
+
+    def partners(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with enough shared users, once from either side, with its similarity."""
+        enough = pairs.where(F.col("n_shared") >= self._min_shared)
+        sides = (
+            F.struct(F.col(one).alias("business"), F.col(other).alias("other"))
+            for one, other in (_PAIR, reversed(_PAIR))
+        )
+        return _described(enough, self._businesses, *_PAIR).select(
+            F.inline(F.array(*sides)), "n_shared", _jaccard("n_shared", *_PAIR).alias("similarity")
+        )
+
+    def best(self, partners: DataFrame) -> DataFrame:
+        return top_k_per_group(partners, ["business"], [F.desc("similarity"), "other.id"], self._k)
+
+    def complete(self, pairs: DataFrame, long_links: DataFrame) -> DataFrame:
+        """The best partners overall, given the ``pairs`` counted over the short lists alone.
+
+        Those pairs first get the users they share through long lists. Further pairs can only lie
+        within long lists, which are sorted by business size, because for a given overlap a
+        smaller partner is more similar. A business reads ever deeper into the lists of its users,
+        and stops as soon as no unread entry could still enter its top ``k``.
+        """
+        counted = pairs.unionByName(_count_shared(pairs, long_links)).groupBy(_PAIR)
+        best = checkpoint(self.best(self.partners(counted.agg(F.sum("n_shared").alias("n_shared")))))
+
+        eligible = count_links(long_links, "business").where(F.col("n_links") >= self._min_shared)
+        members = join_skewed(long_links, eligible, "business").select(USER, "business")
+        lists = checkpoint(rank_all(members, ["business"], [USER]))
+        entries = lists.toDF(USER, "other", "place")
+        readers, depth = lists.select(USER, "business"), 0
+        while not readers.isEmpty():
+            start, depth = depth + 1, _DEEPENING * max(depth, self._k)
+            candidates = (
+                readers.join(entries.where(F.col("place").between(start, depth)), USER)
+                .where(F.col("business") != F.col("other"))
+                .select(F.least("business", "other"), F.greatest("business", "other"))
+                .toDF(*_PAIR)
+                .distinct()
+                .join(pairs, _PAIR, "left_anti")
+            )
+            found = self.partners(_count_shared(candidates, lists))
+            best = checkpoint(self.best(found.unionByName(best.drop("rank")).distinct()))
+            unread = readers.join(entries.where(F.col("place") == depth + 1), USER)
+            readers = checkpoint(readers.join(self._may_improve(best, unread), "business", "semi"))
+        return best
+
+    def _may_improve(self, best: DataFrame, unread: DataFrame) -> DataFrame:
+        """The businesses whose ``k``-th partner could be beaten by an entry they have not read.
+
+        ``unread`` holds the first unread entry of each list of a business. A partner found in
+        ``s`` of those lists cannot come before the ``s``-th smallest such entry, which caps its
+        similarity.
+        """
+        limits = rank_all(unread, ["other", USER], ["business"])
+        limits = limits.where(F.col("rank") >= self._min_shared)
+        last = best.where(F.col("rank") == self._k).select(
+            "business", F.col("similarity").alias("to_beat"), F.col("other.id").alias("last_id")
+        )
+        limit, to_beat = _jaccard("rank", "business", "other"), F.col("to_beat")
+        wins_tie = (limit == to_beat) & (F.col("other.id") < F.col("last_id"))
+        return (
+            _described(limits, self._businesses, "business", "other")
+            .join(last, "business", "left")
+            .where(to_beat.isNull() | (limit > to_beat) | wins_tie)
+            .select(F.col("business.number").alias("business"))
+        )
+
+
+def _number_businesses(reviews: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
+    """The businesses with enough users to have a match, and their links.
+
+    The links have ``user_id`` and ``business`` with the sizes of both, ``user_size`` and ``size``.
+    """
+    links = stage_table(review_links(reviews))
+    businesses = stage_table(
+        count_links(links, BUSINESS, "size")
+        .where(F.col("size") >= min_users)
+        .orderBy("size", BUSINESS)
+        .withColumn("business", F.monotonically_increasing_id())
     )
+    sized = join_skewed(links.join(businesses, BUSINESS), count_links(links, USER, "user_size"), USER)
+    return businesses, sized.drop(BUSINESS)
+
+
+def _described(rows: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:
+    """Replace the business numbers in ``columns`` with structs ``(number, size, id)``."""
+    details = F.struct(F.col("business").alias("number"), "size", F.col(BUSINESS).alias("id"))
+    for name in columns:
+        lookup = businesses.select(F.col("business").alias(name), details.alias("details"))
+        rows = rows.join(lookup, name).drop(name).withColumnRenamed("details", name)
+    return rows
 
 
 def _pairs_in_short_lists(links: DataFrame) -> DataFrame:
@@ -117,89 +204,22 @@ def _pairs_in_short_lists(links: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("business")).alias("list"))
         .select("list", F.posexplode("list").alias("n_smaller", "large"))
         .select(F.explode(F.slice("list", 1, F.col("n_smaller"))).alias("small"), "large")
-        .groupBy("small", "large")
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("n_shared"))
     )
 
 
 def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """``n_shared`` within ``links`` per pair, by looking up the users of its smaller business."""
-    users_of = {role: links.select(USER, F.col("business").alias(role)) for role in _ROLES}
+    users_of = {role: links.select(USER, F.col("business").alias(role)) for role in _PAIR}
     return (
-        pairs.select(*_ROLES)
+        pairs.select(_PAIR)
         .join(users_of["small"], "small")
-        .join(users_of["large"], [USER, "large"], "left_semi")
-        .groupBy(*_ROLES)
+        .join(users_of["large"], [USER, "large"], "semi")
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("n_shared"))
     )
 
 
-def _search_long_lists(
-    best: DataFrame, counted: DataFrame, links: DataFrame, k: int, min_shared: int
-) -> DataFrame:
-    """Improve ``best`` with the pairs that are not ``counted`` yet, as only long lists hold them.
-
-    Every list is sorted by business size, because for a given overlap a smaller partner is more
-    similar. A business reads ever deeper into the lists of its users, and stops as soon as no
-    unread entry could still enter its top ``k``.
-    """
-    searching = count_links(links, "business").where(F.col("n_links") >= min_shared)
-    members = links.join(searching, "business", "left_semi").select(USER, "business")
-    lists = checkpoint(rank_all(members, ["business"], [USER]))
-    entries = lists.toDF(USER, "other", "place")
-    readers, depth = lists.select(USER, "business"), 0
-    while True:
-        unread = entries.where(F.col("place") == depth + 1)
-        searching = _may_improve(best, readers.join(unread, USER), k, min_shared)
-        readers = checkpoint(readers.join(searching, "business", "left_semi"))
-        if readers.isEmpty():
-            return best
-        start, depth = depth + 1, _DEEPENING * max(depth, k)
-        candidates = (
-            readers.join(entries.where(F.col("place").between(start, depth)), USER)
-            .where(F.col("business") != F.col("other"))
-            .select(F.least("business", "other"), F.greatest("business", "other"))
-            .toDF(*_ROLES)
-            .distinct()
-            .join(counted, list(_ROLES), "left_anti")
-        )
-        found = _as_partners(_count_shared(candidates, lists), min_shared)
-        best = checkpoint(_best(found.unionByName(best.drop("rank")).distinct(), k))
-
-
-def _may_improve(best: DataFrame, unread: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The businesses whose ``k``-th partner could be beaten by an entry they have not read.
-
-    ``unread`` holds the first unread entry of each list of a business. A partner found in ``s``
-    of those lists cannot come before the ``s``-th smallest such entry, which caps its similarity.
-    """
-    limits = rank_all(unread, ["other", USER], ["business"]).where(F.col("rank") >= min_shared)
-    last = best.where(F.col("rank") == k).select(
-        "business", F.col("similarity").alias("to_beat"), F.col("other.id").alias("last_id")
-    )
-    limit, to_beat = _jaccard("rank", "business", "other"), F.col("to_beat")
-    wins_tie = (limit == to_beat) & (F.col("other.id") < F.col("last_id"))
-    return (
-        limits.join(last, "business", "left")
-        .where(to_beat.isNull() | (limit > to_beat) | wins_tie)
-        .select("business")
-    )
-
-
-def _as_partners(pairs: DataFrame, min_shared: int) -> DataFrame:
-    """Each pair with enough shared users, once from either side, with its similarity."""
-    sides = (
-        F.struct(F.col(one).alias("business"), F.col(other).alias("other"))
-        for one, other in (_ROLES, reversed(_ROLES))
-    )
-    return pairs.where(F.col("n_shared") >= min_shared).select(
-        F.inline(F.array(*sides)), "n_shared", _jaccard("n_shared", *_ROLES).alias("similarity")
-    )
-
-
-def _best(partners: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(partners, ["business"], [F.desc("similarity"), "other.id"], k)
-
-
 def _jaccard(n_shared: str, one: str, other: str) -> Column:
     return F.col(n_shared) / (F.col(one)["size"] + F.col(other)["size"] - F.col(n_shared))

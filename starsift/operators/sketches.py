@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
-from starsift.operators.categories import memberships
+from starsift.operators.categories import with_category
 from starsift.operators.reviews import dated, rated, with_known
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8%.
@@ -44,10 +44,9 @@ def estimate_users_by_year(summaries: DataFrame) -> DataFrame:
 
 def category_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per category and year: the exact ``n_reviews`` and the estimated number of users."""
+    signed = with_known(dated(reviews), "user_id").withColumn("user_id", F.xxhash64("user_id"))
     return (
-        with_known(dated(reviews), "user_id")
-        .select("business_id", "review_year", F.xxhash64("user_id").alias("user_id"))
-        .join(memberships(businesses), "business_id")
+        with_category(signed, businesses)
         .groupBy("category", "review_year")
         .agg(
             F.count("*").alias("n_reviews"),

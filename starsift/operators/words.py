@@ -1,7 +1,7 @@
 """Word statistics over whole review texts.
 
-Texts are tokenized where they are read and never shuffled; only partial counts move, so the most
-common word costs one row per task.
+Words are counted within each task before they are shuffled, so the most common word costs one row
+per task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from starsift.functions.stars import HIGH_STARS, LOW_STARS, star_band
 from starsift.functions.text import chunks, words
-from starsift.operators.categories import count_per_category
-from starsift.operators.joins import join_skewed
+from starsift.operators.categories import category_sets
+from starsift.operators.skew import hot_values, join_skewed
 from starsift.operators.ranking import top_k, top_k_per_group
 from starsift.operators.reviews import dated, rated, with_known
 from starsift.operators.stopwords import remove_stopwords, remove_stopwords_from_lists
-from starsift.workspace import checkpoint
+from starsift.workspace import checkpoint, stage_table
 
 
 def tokens(reviews: DataFrame, *keys: str) -> DataFrame:
@@ -49,9 +49,21 @@ def count_words(reviews: DataFrame, stopwords: DataFrame, *keys: str) -> DataFra
 
 
 def words_per_business(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """``n_occurrences`` per known ``business_id`` and ``word``."""
-    found = occurrences(with_known(reviews, "business_id"), stopwords, "business_id")
-    return found.groupBy("business_id", "word").agg(F.count("*").alias("n_occurrences"))
+    """``n_occurrences`` per known ``business_id`` and ``word``.
+
+    A task seldom reads two reviews of one business, so these counts would hardly combine, and a
+    row per word weighs several times as much as the text. The texts are therefore moved and then
+    counted in place. Only hot businesses, whose counts do combine, are counted where they are read.
+    """
+    is_hot = F.col("business_id").isin(list(hot_values(reviews, "business_id")["business_id"]))
+    texts = with_known(reviews, "business_id").select("business_id", "text")
+    hot, others = (
+        occurrences(part, stopwords, "business_id")
+        .groupBy("business_id", "word")
+        .agg(F.count("*").alias("n_occurrences"))
+        for part in (texts.where(is_hot), texts.where(~is_hot).repartition("business_id"))
+    )
+    return others.unionByName(hot)
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -122,8 +134,13 @@ def top_words_per_category(
     reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, k: int
 ) -> DataFrame:
     """The ``k`` most frequent words in the reviews of each category."""
-    found = occurrences(reviews, stopwords, "business_id")
-    counts = count_per_category(found, businesses, "word", name="n_occurrences")
+    filed = join_skewed(reviews, category_sets(businesses), "business_id")
+    counts = (
+        occurrences(filed, stopwords, "category_set")
+        .select(F.explode_outer("category_set").alias("category"), "word")
+        .groupBy("category", "word")
+        .agg(F.count("*").alias("n_occurrences"))
+    )
     best = top_k_per_group(counts, ["category"], [F.desc("n_occurrences"), "word"], k)
     return best.select("category", "rank", "word", "n_occurrences")
 
@@ -189,7 +206,7 @@ def top_phrases_by_stars(reviews: DataFrame, stopwords: DataFrame, k: int) -> Da
 
 def business_keywords(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` most distinctive words by TF-IDF, its reviews being one document."""
-    counts = checkpoint(words_per_business(reviews, stopwords))
+    counts = stage_table(words_per_business(reviews, stopwords))
     n_documents = counts.agg(F.count_distinct("business_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_businesses"))
     scored = join_skewed(counts, spread, "word").withColumn(

@@ -7,8 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it is kept off the heap and a commit uploads only what changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -46,7 +52,7 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -61,13 +67,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State never expires, so keep it in RocksDB and off the heap unless the session chose."""
-    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a query to copy as it starts."""
+    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE)
+        for name in open_settings:
+            spark.conf.unset(name)

@@ -38,6 +38,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage_table(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but as Parquet: for large frames that several steps read parts of."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "staged")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it would leave most of them idle during costly row work.
 

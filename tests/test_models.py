@@ -11,7 +11,7 @@ from starsift.models.recommendations import recommend_businesses
 from starsift.models.segments import segment_users
 from starsift.models.text_stars import predict_stars_from_text
 from starsift.models.topics import review_topics
-from starsift.operators import links
+from starsift.operators import skew
 from starsift.plans import models
 from starsift.sources.tables import Tables
 from tests import brute_force
@@ -36,9 +36,9 @@ def with_other_test_stars(reviews):
     return reviews.withColumn("stars", F.when(F.col("date") >= "2019", 6 - stars).otherwise(stars))
 
 
-@pytest.mark.parametrize("links_per_shard", [links.LINKS_PER_SHARD, 20])
-def test_adjusted_ratings(spark, odd_folder, monkeypatch, links_per_shard):
-    monkeypatch.setattr(links, "LINKS_PER_SHARD", links_per_shard)
+@pytest.mark.parametrize("hot_rows", [skew.HOT_ROWS, 20])
+def test_adjusted_ratings(spark, odd_folder, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     expected = brute_force.adjusted_ratings(read_rows(odd_folder, "reviews"))
     assert_same_rows(models.leniency_adjusted_ratings(spark, odd_folder), expected)
 
@@ -150,6 +150,22 @@ def test_recommendations_recover_held_out_favourites(spark):
     assert sum(held_out[row.user_id] == row.business_id for row in offered) > 0.9 * len(held_out)
 
 
+def test_recommendations_find_more_liked_businesses_than_popularity(spark, medium_folder):
+    reviews = Tables(spark, medium_folder).reviews.dropna(subset=["user_id", "business_id"])
+    is_held_out = F.pmod(F.xxhash64("user_id", "business_id"), 5) == 0
+    training = reviews.where(~is_held_out)
+    liked = reviews.where(is_held_out & (F.col("stars") >= 4))
+    visited, liked = (set(rows["user_id", "business_id"].collect()) for rows in (training, liked))
+    popular = [shop for shop, _ in Counter(shop for _, shop in sorted(visited)).most_common()]
+    by_popularity = {
+        pair
+        for user in {user for user, _ in visited}
+        for pair in [(user, shop) for shop in popular if (user, shop) not in visited][:10]
+    }
+    offered = set(recommend_businesses(training)["user_id", "business_id"].collect())
+    assert len(offered & liked) > len(by_popularity & liked)
+
+
 def test_topics_recover_planted_themes(spark, stopwords):
     rng = random.Random(6)
     themes = [f"{stem}a {stem}b {stem}c {stem}d".split() for stem in ("soup", "tyre", "hair")]

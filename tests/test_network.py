@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from starsift.operators import graph, links, similarity
+from starsift.operators import graph, similarity, skew
 from starsift.plans import network
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -30,7 +30,7 @@ def with_bots(seed, coverages, n_businesses=70):
 @pytest.fixture(params=["whole nodes", "split nodes"])
 def either_layout(request, monkeypatch):
     if request.param == "split nodes":
-        monkeypatch.setattr(links, "LINKS_PER_SHARD", 20)
+        monkeypatch.setattr(skew, "HOT_ROWS", 20)
 
 
 def test_pagerank(spark, odd_folder, either_layout):

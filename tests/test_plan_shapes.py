@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import categories, reviews, words
-from starsift.operators.joins import join_skewed
+from starsift.operators.skew import join_skewed
 from starsift.operators.links import BUSINESS, USER, LinkGraph, count_links
 from starsift.operators.partitioning import partition_by_first_char, partition_sizes
 from starsift.sources.exports import read_reviews
@@ -74,8 +74,8 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(skewed):
 
 def test_the_join_to_categories_splits_the_hot_business(spark, skewed):
     listings = spark.range(5000).selectExpr("string(id) AS business_id", "'A,B' AS categories")
-    counts = categories.count_per_category(skewed, listings, USER)
-    assert "skew=true" in executed_plan(counts.agg(F.max("n_reviews")))
+    filed = categories.with_category(skewed, listings)
+    assert "skew=true" in executed_plan(filed.groupBy("category").agg(F.max(USER)))
 
 
 def test_the_links_of_a_hot_business_are_spread_over_partitions(skewed):
