@@ -11,6 +11,7 @@ from starsift.operators.partitioning import add_up_partitions
 from starsift.operators.reviews import filter_year, project_fields, sample_reviews
 from starsift.operators.sketches import yearly_user_summaries
 from starsift.sources.exports import write_json_lines
+from starsift.sources.files import replacing
 from starsift.sources.tables import REVIEWS_SCHEMA
 
 REPORT_FIELDS = ("user_id", "business_id", "stars", "date", "text")
@@ -33,7 +34,7 @@ def export_sample(reviews: DataFrame, folder: str, fraction: float, seed: int) -
 def store_user_summaries(reviews: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with one small user sketch per year; returns the stored summaries."""
     summaries = yearly_user_summaries(reviews)
-    summaries.write.parquet(folder, mode="overwrite")
+    replacing(summaries, folder).parquet(folder)
     return reviews.sparkSession.read.schema(summaries.schema).parquet(folder)
 
 
@@ -56,10 +57,8 @@ class PartitionedReviews:
         slows no task down. Sorting within a task lets later reads skip other businesses' pages.
         """
         placed = reviews.withColumn("partition_id", self._partition(F.col("business_id")))
-        writer = placed.sortWithinPartitions("partition_id", "business_id").write
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self.folder, mode="overwrite", partitionBy="partition_id"
-        )
+        in_order = placed.sortWithinPartitions("partition_id", "business_id")
+        replacing(in_order, self.folder).parquet(self.folder, partitionBy="partition_id")
 
     def read(self) -> DataFrame:
         """All stored reviews with their ``partition_id``."""

@@ -64,7 +64,8 @@ def review_topics(
         "business_id", vector_to_array("topicDistribution").alias("mix")
     )
     mixes = businesses.join(mixes, "business_id", "left")
-    return word_rows.unionByName(_business_rows(mixes.withColumn("mix", F.coalesce("mix", even_mix))))
+    mixes = mixes.withColumn("mix", F.coalesce("mix", even_mix))
+    return word_rows.unionByName(_business_rows(mixes))
 
 
 def _topical_words(counts: DataFrame, n_words: int) -> list[str]:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.operators.skew import join_skewed
 from starsift.operators.links import (
     BUSINESS,
     OTHER_SIDE,
@@ -19,6 +18,7 @@ from starsift.operators.links import (
     count_links,
     review_links,
 )
+from starsift.operators.skew import join_skewed
 from starsift.workspace import checkpoint, stage_table
 
 
@@ -52,24 +52,23 @@ def business_pagerank(reviews: DataFrame, iterations: int = 20, damping: float =
 def dense_core(reviews: DataFrame, k: int) -> DataFrame:
     """The k-core: the largest set of nodes in which each has at least ``k`` links to the others.
 
-    Users and businesses with too few links are peeled off in turn until no business drops out.
+    Users and businesses with too few links are peeled off in turn. Only the nodes that drop out
+    tell their neighbours, so all steps together shuffle each link at most twice.
     """
     require_at_least(1, k=k)
-    enough = F.col("n_links") >= k
+    n_links = F.col("n_links")
     with LinkGraph(review_links(reviews)) as graph:
-
-        def supported_by(nodes: DataFrame, side: str) -> DataFrame:
-            return count_links(graph.send(nodes.select(side), side), OTHER_SIDE[side]).where(enough)
-
-        businesses, n_before = count_links(graph.links, BUSINESS).where(enough), None
-        while True:
-            businesses = checkpoint(supported_by(supported_by(businesses, BUSINESS), USER))
-            n_left = businesses.count()
-            if n_left == n_before:
+        nodes = {side: count_links(graph.links, side) for side in OTHER_SIDE}
+        for side, other in itertools.cycle(OTHER_SIDE.items()):
+            dropped = nodes[side].where(n_links < k).select(side)
+            nodes[side] = nodes[side].where(n_links >= k)
+            changes = nodes[other].union(graph.send(dropped, side).select(other, F.lit(-1)))
+            # Nodes that are already gone come out negative.
+            left = changes.groupBy(other).agg(F.sum(n_links).alias("n_links")).where(n_links > 0)
+            nodes[other] = checkpoint(left)
+            if nodes[other].where(n_links < k).isEmpty():
                 break
-            n_before = n_left
-        users = checkpoint(supported_by(businesses, BUSINESS))
-    return _as_nodes(users, businesses)
+    return _as_nodes(nodes[USER], nodes[BUSINESS])
 
 
 def connected_components(reviews: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def connected_components(reviews: DataFrame) -> DataFrame:
     edges = links.join(anchors, USER).select(BUSINESS, "node")
     businesses = links.select(BUSINESS).distinct().withColumn("node", F.col(BUSINESS))
     nodes = _as_nodes(anchors, businesses).withColumnRenamed("node", "label")
-    labelled = checkpoint(_relabel(nodes, _contract(edges)))
+    labelled = checkpoint(_relabel(nodes, _merge_neighbours(edges)))
 
     is_business = F.col("node_type") == "business"
     components = labelled.groupBy("label").agg(
@@ -94,7 +93,7 @@ def connected_components(reviews: DataFrame) -> DataFrame:
     return join_skewed(labelled, components, "label").drop("label")
 
 
-def _contract(edges: DataFrame) -> list[DataFrame]:
+def _merge_neighbours(edges: DataFrame) -> list[DataFrame]:
     """Merge neighbouring nodes until no edge is left; one ``(node, leader)`` frame per step.
 
     Every node joins the strongest among itself and its neighbours. Strength is the order of
@@ -134,7 +133,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, steps: list[DataFrame]) -> DataFrame:
-    """Follow ``label`` through all contraction steps, resolving the small later steps first."""
+    """Follow ``label`` through all merging steps, resolving the small later steps first."""
     if not steps:
         return rows
     final = _relabel(steps[0].toDF("node", "label"), steps[1:])

@@ -28,7 +28,7 @@ def count_links(links: DataFrame, side: str, name: str = "n_links") -> DataFrame
 
 
 class LinkGraph:
-    """Links cached once per side, so that each step of an iteration shuffles only node values.
+    """Links partitioned and cached once per side, so that no step has to shuffle them again.
 
     The links of a very busy node are salted over several partitions, and its value is copied to
     each of them. The caches are rebuilt from a staged table if an executor is lost. Use the graph

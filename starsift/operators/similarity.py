@@ -126,8 +126,9 @@ class _PartnerSearch:
         smaller partner is more similar. A business reads ever deeper into the lists of its users,
         and stops as soon as no unread entry could still enter its top ``k``.
         """
-        counted = pairs.unionByName(_count_shared(pairs, long_links)).groupBy(_PAIR)
-        best = checkpoint(self.best(self.partners(counted.agg(F.sum("n_shared").alias("n_shared")))))
+        both_counts = pairs.unionByName(_count_shared(pairs, long_links))
+        counted = both_counts.groupBy(_PAIR).agg(F.sum("n_shared").alias("n_shared"))
+        best = checkpoint(self.best(self.partners(counted)))
 
         eligible = count_links(long_links, "business").where(F.col("n_links") >= self._min_shared)
         members = join_skewed(long_links, eligible, "business").select(USER, "business")
@@ -184,8 +185,8 @@ def _number_businesses(reviews: DataFrame, min_users: int) -> tuple[DataFrame, D
         .orderBy("size", BUSINESS)
         .withColumn("business", F.monotonically_increasing_id())
     )
-    sized = join_skewed(links.join(businesses, BUSINESS), count_links(links, USER, "user_size"), USER)
-    return businesses, sized.drop(BUSINESS)
+    numbered = links.join(businesses, BUSINESS).drop(BUSINESS)
+    return businesses, join_skewed(numbered, count_links(links, USER, "user_size"), USER)
 
 
 def _described(rows: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:

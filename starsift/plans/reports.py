@@ -1,7 +1,5 @@
 """The three reports: as whole jobs over the raw exports, and over the typed tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,11 +110,7 @@ def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     parameters = jobs.ReportParameters(REPORT_YEAR)
     output = new_folder(spark, "reports")
     written = jobs.run_all_reports(spark, *inputs, output, parameters, strict=False)
-    contents = (
-        documents.read_report(spark, path).select(F.lit(name).alias("report"), "*")
-        for name, path in written.items()
-    )
-    return reduce(DataFrame.unionByName, contents)
+    return documents.read_reports(spark, *written.values())
 
 
 ALL_REPORTS_RUN_SQL = f"""
@@ -167,7 +161,7 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     path = _new_document(spark)
     counts = reviews.reviews_per_business(Tables(spark, folder).reviews)
     documents.write_report(spark, path, {}, counts)
-    return documents.read_report(spark, path)
+    return documents.read_reports(spark, path).drop("report")
 
 
 WRITE_REPORT_SQL = """

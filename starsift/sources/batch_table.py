@@ -1,8 +1,10 @@
 """A Parquet table that takes batches exactly once and stays readable if a writer stops."""
 
 import json
-import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from itertools import count, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,14 @@ from starsift.sources.files import Files
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class _Commit(NamedTuple):
+    """The state of a table: the batches it has taken and the parts that hold its rows."""
+
+    number: int
+    batches: list[int]
+    parts: list[int]
+
+
 class BatchTable:
     """A table made of immutable Parquet parts, with one small commit file per batch.
 
@@ -44,57 +54,76 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch; empty before the first."""
-        parts = self._live_parts(self.batch_ids())
+        parts = self._last_commit().parts
         rows = self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Merge or append ``rows``. Returns false, changing nothing, for a batch seen before."""
-        applied = self.batch_ids()
-        if batch_id in applied:
-            return False
-        kept = self._live_parts(applied)
+        last = self._last_commit()
+        kept = last.parts
         if self._merge:
             if len(kept) >= self._max_parts:
                 rows, kept = rows.unionByName(self._scan(kept)), []
             rows = self._merge(rows)
-        self._commit(applied, batch_id, kept, rows)
-        return True
+        return self._commit(last, batch_id, kept, rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns false for a batch seen before."""
-        applied = self.batch_ids()
-        if batch_id in applied:
-            return False
-        self._commit(applied, batch_id, [], rows)
-        return True
+        return self._commit(self._last_commit(), batch_id, [], rows)
 
     def batch_ids(self) -> list[int]:
-        """The batches taken so far, oldest first."""
-        names = self._files.sizes(f"{self._folder}/commits")
-        return [int(name.removesuffix(".json").split("-", 1)[1]) for name in names]
+        """The batches taken so far, in ascending order."""
+        return self._last_commit().batches
 
     def unused_parts(self) -> list[str]:
-        """Folders of superseded or unfinished parts, for a retention job to remove."""
-        live = self._live_parts(self.batch_ids())
-        parts = self._files.sizes(f"{self._folder}/parts")
-        return [self._part_path(part) for part in parts if part not in live]
-
-    def _commit(self, applied: list[int], batch_id: int, kept: list[str], rows: DataFrame) -> None:
-        part = uuid.uuid4().hex
+        """Folders of superseded or abandoned parts, for a retention job to remove."""
+        live = set(self._last_commit().parts)
+        stored = sorted(map(int, self._files.sizes(f"{self._folder}/parts")))
+        newest = max(live, default=0)
+        return [self._part_path(part) for part in stored if part < newest and part not in live]
+
+    def _commit(self, last: _Commit, batch_id: int, kept: list[int], rows: DataFrame) -> bool:
+        if batch_id in last.batches:
+            return False
+        numbers = count(max(last.parts, default=0) + 1)
+        part = next(n for n in numbers if not self._files.exists(self._part_path(n)))
         rows.write.parquet(self._part_path(part))
-        self._files.write_text(self._commit_path([*applied, batch_id]), json.dumps([*kept, part]))
+        state = {"batches": _to_runs([*last.batches, batch_id]), "parts": _to_runs([*kept, part])}
+        self._files.write_text(self._commit_path(last.number + 1), json.dumps(state))
+        return True
+
+    def _last_commit(self) -> _Commit:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
 
-    def _live_parts(self, applied: list[int]) -> list[str]:
-        return json.loads(self._files.read_text(self._commit_path(applied))) if applied else []
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        number = bisect_left(range(1, beyond), True, key=is_absent)
+        if not number:
+            return _Commit(0, [], [])
+        state = json.loads(self._files.read_text(self._commit_path(number)))
+        return _Commit(number, _from_runs(state["batches"]), _from_runs(state["parts"]))
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: list[int]) -> DataFrame:
         if not parts:
+            # The limit tells the optimizer that the frame is empty.
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*map(self._part_path, parts))
 
-    def _part_path(self, part: str) -> str:
+    def _part_path(self, part: int) -> str:
         return f"{self._folder}/parts/{part}"
 
-    def _commit_path(self, applied: list[int]) -> str:
-        return f"{self._folder}/commits/{len(applied):010d}-{applied[-1]}.json"
+    def _commit_path(self, number: int) -> str:
+        return f"{self._folder}/commits/{number}.json"
+
+
+def _to_runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """Consecutive numbers as ``(first, last)``, which keeps a commit small after years of them."""
+    runs = groupby(enumerate(sorted(numbers)), key=lambda placed: placed[1] - placed[0])
+    return [(run[0], run[-1]) for run in ([number for _, number in placed] for _, placed in runs)]
+
+
+def _from_runs(runs: Iterable[tuple[int, int]]) -> list[int]:
+    return [number for first, last in runs for number in range(first, last + 1)]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ranking import rank_all
 from starsift.sources.files import Files
-from starsift.sources.lines import read_lines
 from starsift.workspace import new_folder
 
 LONG_LIST = "result"
@@ -47,34 +46,37 @@ def write_report(
         stream.write(f"{_LIST_END}\n".encode())
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """One ``(field, entry_no, item, amount)`` row per scalar or list entry of a document."""
-    lines = read_lines(spark, path)
-    line = F.col("line")
+def read_reports(spark: SparkSession, *paths: str) -> DataFrame:
+    """One ``(report, field, entry_no, item, amount)`` row per scalar or list entry of documents.
+
+    ``report`` is the file name without ``.json``. An entry has a name in ``item``, a number in
+    ``amount``, or both.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.regexp_replace("_metadata.file_name", r"\.json\z", "").alias("report"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    line, value, entry = F.col("line"), F.col("value"), F.col("entry")
     head = F.when(line.endswith("["), F.concat(line, F.lit(_LIST_END))).otherwise(line)
-    value = F.col("value")
+    as_list = F.coalesce(value.try_cast("array<variant>"), F.array(value))
     short_entries = (
         lines.where(line.startswith("{"))
-        .select(F.explode(F.from_json(head, "map<string, variant>")))
-        .select("key", F.posexplode(F.coalesce(value.try_cast("array<variant>"), F.array(value))))
-        .select("key", F.col("pos") + 1, "col")
+        .select("report", F.explode(F.from_json(head, "map<string, variant>")))
+        .select("report", "key", F.posexplode(as_list))
+        .withColumn("pos", F.col("pos") + 1)
     )
-    long_entries = rank_all(lines.where(line.endswith("]")), ["line_id"]).select(
-        F.lit(LONG_LIST), F.col("rank").cast("int"), F.parse_json(F.ltrim(line, F.lit(",")))
+    long_entries = rank_all(lines.where(line.endswith("]")), ["line_id"], ["report"], "int").select(
+        "report", F.lit(LONG_LIST), "rank", F.parse_json(F.ltrim(line, F.lit(",")))
     )
-    entry = F.col("entry")
     is_name = F.schema_of_variant(entry) == "STRING"
-    pair_name = F.try_variant_get(entry, "$[0]", "string")
+    name = F.try_variant_get(entry, F.when(is_name, "$").otherwise("$[0]"), "string")
     number = F.coalesce(F.try_variant_get(entry, "$[1]", "double"), entry.try_cast("double"))
     return (
         short_entries.union(long_entries)
-        .toDF("field", "entry_no", "entry")
-        .select(
-            "field",
-            "entry_no",
-            F.when(is_name, entry.cast("string")).otherwise(pair_name).alias("item"),
-            F.when(~is_name, number).alias("amount"),
-        )
+        .toDF("report", "field", "entry_no", "entry")
+        .withColumns({"item": name, "amount": F.when(~is_name, number)})
+        .drop("entry")
     )
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.sources.files import replacing
 from starsift.sources.lines import read_lines
 from starsift.sources.records import (
     DATED_STRING,
@@ -82,5 +83,5 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
 
     Nulls are written out, because a missing field and a null one are not the same to the readers.
     """
-    rows.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, folder).json(folder, ignoreNullFields=False)
     return rows.sparkSession.read.json(folder, schema=rows.schema, mode="FAILFAST")

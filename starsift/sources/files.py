@@ -1,13 +1,27 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=")
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that may replace ``folder``, which must be new or hold only an earlier output.
+
+    This keeps a mistyped path from wiping out unrelated files.
+    """
+    entries = Files(rows.sparkSession).sizes(folder)
+    foreign = [name for name in entries if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 class Files:
@@ -50,7 +64,7 @@ class Files:
         """An output stream whose content appears at ``path`` only once it is complete.
 
         It fills a hidden sibling file that is then renamed over ``path``, so a stop at any point
-        leaves the earlier file or the new one, never a part of it.
+        never leaves a partly written file there.
         """
         system, target = self._resolve(path)
         if system.isDirectory(target):

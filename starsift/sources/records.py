@@ -165,15 +165,3 @@ def _why_not_an_object() -> Column:
         .when(is_one_value & ~F.col("line").rlike(r"\A\s*\{"), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
-
-
-def _field_fault(field: Field, value: Column) -> Column:
-    def unless_tolerated(fault: str) -> Column:
-        return F.lit(None if fault in field.tolerates else fault).cast("string")
-
-    return (
-        F.when(F.col(LINE_FAULT).isNotNull(), None)
-        .when(value.isNull(), unless_tolerated(MISSING))
-        .when(F.is_variant_null(value), unless_tolerated(NULL))
-        .when(F.col(field.name).isNull(), unless_tolerated(INVALID))
-    )

@@ -133,8 +133,8 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     users = [None, "", " u1", "U1", "é", "～", "𝐀", *(f"u{n}" for n in range(25))]
     shops = ["", " b1", "B1", 'q"\\', "😀x😀", "～", "[1]", *(f"b{n}" for n in range(15)), "d", "n"]
-    vocabulary = "the The good BAD don't café ÜBER 好吃 a𝐀b éte x²y 2nd well-run so ﬁne".split()
-    names = ["Food", "food", " Bars", "Bars\t", "\xa0Spas　", "", " ", "Cafés", "𝐀rt", "4.5"]
+    vocabulary = "the The good BAD don't café ÜBER 好吃 a𝐀b e\u0301te x²y 2nd well-run so ﬁne".split()
+    names = ["Food", "food", " Bars", "Bars\t", "\xa0Spas\u3000", "", " ", "Cafés", "𝐀rt", "4.5"]
 
     def listing() -> dict:
         categories = ",".join(rng.choices(names, k=rng.randint(1, 5)))
@@ -147,10 +147,11 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
 
     def review() -> dict:
         written = datetime(rng.choice([2014, 2016, 2017, 2018, 2019]), 12, 31, 22)
-        written += timedelta(days=-rng.choice([0, 0, 1, 89, 90, 91]), minutes=15 * rng.randrange(12))
+        written -= timedelta(days=rng.choice([0, 0, 1, 89, 90, 91]))
+        written += timedelta(minutes=15 * rng.randrange(12))
         odd_dates = [None, "", "2017", "2017-02-30 10:00:00", "31/12/2017", "２０１７-01-01", "0000"]
         odd_dates += ["2017-12-31T10:00:00Z", "2017-12-31 24:00:00", "2017-1-1", "20171", " 2017"]
-        text = rng.choice([" ", ", ", "\n", "\xa0", " "]).join(
+        text = rng.choice([" ", ", ", "\n", "\xa0", "\u2028"]).join(
             rng.choices(vocabulary, k=rng.randrange(9))
         )
         return {

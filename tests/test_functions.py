@@ -28,9 +28,9 @@ def test_words(spark):
     cases = {
         "Don't STOP-me: 2nd café_x": ["don", "t", "stop", "me", "nd", "café", "x"],
         "x²y 好吃": ["x", "y", "好吃"],
-        "éte": ["e", "te"],
+        "e\u0301te": ["e", "te"],
         "a𝐀b": ["a𝐀b"],
-        "İstanbul ΟΔΟΣ": ["i̇stanbul", "οδος"],
+        "İstanbul ΟΔΟΣ": ["i\u0307stanbul", "οδος"],
         "ΟΔΟΣ.Α Α.Σ": ["οδος", "α", "α", "σ"],
         "123 !!!": [],
         "": [],
@@ -45,7 +45,7 @@ def test_words_of_a_very_long_text(spark):
 
 
 @few_examples
-@given(texts=st.lists(st.text("aZ éÉßİΣς'.-_1\n\xa0́好𝐀😀"), min_size=20))
+@given(texts=st.lists(st.text("aZ éÉßİΣς'.-_1\n\xa0\u0301好𝐀😀"), min_size=20))
 def test_words_agree_with_python(spark, texts):
     assert evaluate(spark, text.words, texts) == [brute_force.words(value) for value in texts]
 
@@ -62,8 +62,8 @@ def test_split_categories(spark):
         "A, ": ["A", ""],
         "A,": ["A", ""],
         ",": ["", ""],
-        "\tA\xa0,B b　": ["A", "B b"],
-        "​A": ["​A"],
+        "\tA\xa0,B b\u3000": ["A", "B b"],
+        "\u200bA": ["\u200bA"],
         "": [],
         None: [],
     }

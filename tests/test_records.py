@@ -29,7 +29,7 @@ def test_line_faults(spark):
     sound = ["{}", ' \t{"a": [1, {"b": null}]} \r', '{"business_id": {"k": 1, "k": 2}}']
     malformed = ["{", "{}{}", "{},{}", "{} x", "{},", "{}]", '{}],"x":[1', '{},"x":1', "{}\x0c"]
     malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": 1,}', '{"a": [1,]}']
-    malformed += ['{"a": "\t"}', r'{"a": "\x"}', "{a: 1}", "{} // note", "﻿{}", "\xa0", "1 2"]
+    malformed += ['{"a": "\t"}', r'{"a": "\x"}', "{a: 1}", "{} // note", "\ufeff{}", "\xa0", "1 2"]
     expected = {
         **dict.fromkeys(sound),
         **dict.fromkeys(malformed, "malformed"),
@@ -47,7 +47,7 @@ def test_line_faults(spark):
     )
 )
 def test_damaged_lines_are_judged_as_python_judges_them(spark, edits):
-    sound = r'{"business_id": "aé\"", "x": [{"y": -1.5e2}, [], true], "z": {"k": null}}'
+    sound = r'{"business_id": "a\u00e9\"", "x": [{"y": -1.5e2}, [], true], "z": {"k": null}}'
     expected = {}
     for start, length, inserted in edits:
         line = sound[:start] + inserted + sound[start + length :]
@@ -71,7 +71,7 @@ def test_only_the_last_top_level_field_of_exactly_that_name_counts(spark):
         '{"business_id": "a", "business_id": null}': None,
         '{"Business_id": "a"}': None,
         '{"reply": {"business_id": "a"}}': None,
-        r'{"business_id": "𝐀\n"}': "𝐀\n",
+        r'{"business\u005fid": "\ud835\udc00\n"}': "𝐀\n",
         '{"business_id": 7}': None,
     }
     assert parsed(spark, expected, [BUSINESS_ID], "business_id") == expected

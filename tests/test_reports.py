@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from starsift import cli
 from starsift.jobs import reports
-from starsift.sources.documents import read_report, write_report
+from starsift.sources.documents import read_reports, write_report
 from starsift.sources.files import Files
 from tests.comparing import assert_same_rows
 from tests.samples import frame, write_exports, write_lines
@@ -129,7 +129,7 @@ def test_a_long_list_is_rendered_in_parts_and_reads_back(spark, as_if_large, con
         write_report(spark, output, {"n": 2}, frame(spark, "name string, n long", reversed(pairs)))
     assert document(output) == {"n": 2, "result": pairs}
     entries = [("result", place, name, float(n)) for place, (name, n) in enumerate(pairs, start=1)]
-    assert_same_rows(read_report(spark, output), [("n", 1, None, 2.0), *entries])
+    assert_same_rows(read_reports(spark, output).drop("report"), [("n", 1, None, 2.0), *entries])
 
 
 def test_a_folder_is_never_replaced_by_a_document(spark, tmp_path):

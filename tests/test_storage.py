@@ -3,7 +3,6 @@
 import json
 import math
 from collections import defaultdict
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -66,12 +65,21 @@ def test_an_exported_year_is_readable_by_the_reports(spark, reviews, tmp_path):
     assert read_reviews(spark, str(tmp_path)).count() == 1
 
 
+def test_a_folder_with_other_files_is_not_replaced(reviews, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            extracts.export_year(reviews, str(path), 2017)
+    assert notes.read_text() == "keep"
+
+
 def test_a_sample_takes_a_tenth_of_the_ids_with_all_their_rows(spark, medium_folder):
     sample = storage.sample_reviews(spark, medium_folder)
     chosen = {row.review_id for row in sample.collect()}
     rows = read_rows(medium_folder, "reviews")
-    expected = [[row[name] for name in sample.columns] for row in rows if row["review_id"] in chosen]
-    assert_same_rows(sample, expected)
+    kept = [row for row in rows if row["review_id"] in chosen]
+    assert_same_rows(sample, [[row[name] for name in sample.columns] for row in kept])
     groups = defaultdict(set)
     for row in rows:
         groups["all"].add(row["review_id"])
@@ -105,21 +113,27 @@ def test_partitioned_store(spark, configure, reviews, odd_folder, tmp_path):
     assert "= 5)]" in executed_plan(one).split("PartitionFilters")[1]
 
 
+def assert_totals_of(totals, reviews):
+    assert_same_rows(totals.read().drop("last_batch"), with_average(star_totals(reviews)).collect())
+
+
 def test_totals_take_each_batch_once_despite_stops(spark, odd_folder, tmp_path, stop_before_commit):
     reviews = Tables(spark, odd_folder).reviews
     batches = upserts.arrival_batches(reviews, BATCH_CUTOFFS)
     totals = upserts.BusinessTotals(spark, str(tmp_path))
     totals.merge(1, batches[1])
     stop_before_commit(lambda: totals.merge(3, batches[3]))
-    assert_same_rows(totals.read().drop("last_batch"), with_average(star_totals(batches[1])).collect())
+    assert_totals_of(totals, batches[1])
 
     restarted = upserts.BusinessTotals(spark, str(tmp_path))
     assert [restarted.merge(n, batches[n]) for n in (1, 3, 2, 3)] == [False, True, True, False]
-    assert_same_rows(restarted.read().drop("last_batch"), with_average(star_totals(reviews)).collect())
+    assert_totals_of(restarted, reviews)
 
 
 @pytest.mark.parametrize("max_parts", [1, 2, 8])
-def test_latest_reviews_in_any_batch_order(spark, odd_folder, tmp_path, stop_before_commit, max_parts):
+def test_latest_reviews_in_any_batch_order(
+    spark, odd_folder, tmp_path, stop_before_commit, max_parts
+):
     batches = upserts.arrival_batches(Tables(spark, odd_folder).reviews, BATCH_CUTOFFS)
     latest = upserts.LatestReviews(spark, str(tmp_path), max_parts)
     for batch_id, number in enumerate((3, 1, 2, 1)):
@@ -163,6 +177,18 @@ def test_a_batch_table_names_the_parts_it_no_longer_needs(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0,), (1,), (2,), (3,)]
 
 
+def test_appended_batches_keep_commits_small(spark, tmp_path, stop_before_commit):
+    table = BatchTable(spark, str(tmp_path), "n int")
+    batch_ids = [7, -1, 0, 1, 2, 3, 4, 5, 9]
+    for batch_id in batch_ids:
+        if batch_id == 3:
+            stop_before_commit(lambda: table.apply(3, frame(spark, "n int", [(99,)])))
+        table.apply(batch_id, frame(spark, "n int", [(batch_id,)]))
+    assert table.batch_ids() == sorted(n for (n,) in table.read().collect()) == sorted(batch_ids)
+    last = json.loads((tmp_path / "commits" / "9.json").read_text())
+    assert last == {"batches": [[-1, 5], [7, 7], [9, 9]], "parts": [[1, 5], [7, 10]]}
+
+
 def test_new_folders_lie_in_the_configured_shared_folder(spark):
     root = spark.conf.get(workspace.CHECKPOINT_SETTING, None) or workspace.shared_root(spark)
     assert root in workspace.new_folder(spark, "trial")

@@ -20,7 +20,10 @@ from tests.samples import read_rows, reviews_table, write_lines
 
 JOBS = {
     RedeliveryFilter: (lambda tables: (), streams.STREAM_DROP_REDELIVERIES_SQL),
-    LiveProfile: (lambda tables: (tables.stopwords, 2017, 10, 10), streams.STREAM_REVIEW_PROFILE_SQL),
+    LiveProfile: (
+        lambda tables: (tables.stopwords, 2017, 10, 10),
+        streams.STREAM_REVIEW_PROFILE_SQL,
+    ),
     LiveCategoryRanking: (lambda tables: (tables.businesses,), streams.STREAM_CATEGORY_RANKING_SQL),
     BusyBusinessAlerts: (lambda tables: (10,), streams.STREAM_BUSY_BUSINESS_ALERTS_SQL),
     MonthlyRatings: (lambda tables: (), streams.STREAM_MONTHLY_RATINGS_SQL),
@@ -65,9 +68,10 @@ def run_with_stops(monkeypatch, inbox, rows, catch_up):
     catch_up()
     for batch, failure in ((rows[size : 2 * size], stop), (rows[2 * size :], commit_and_stop)):
         inbox.deliver(batch)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Files, "write_text", failure)
-            catch_up()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up()
         catch_up()
     return catch_up()
 
