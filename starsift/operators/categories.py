@@ -66,7 +66,7 @@ def join_business_totals(totals: DataFrame, businesses: DataFrame) -> DataFrame:
 
     Unknown and unreviewed businesses drop out, and a repeated listing repeats its totals.
     """
-    return totals.join(with_categories(businesses), "business_id")
+    return join_skewed(with_categories(businesses), totals, "business_id")
 
 
 def business_category_totals(reviews: DataFrame, businesses: DataFrame, *keys: str) -> DataFrame:
@@ -80,7 +80,7 @@ def average_by_category(
     """Turn star totals per business into totals and ``avg_stars`` per category."""
     if not include_unreviewed:
         return add_up_totals(category_pieces(join_business_totals(totals, businesses)), "category")
-    listings = with_categories(businesses).join(totals, "business_id", "left")
+    listings = join_skewed(with_categories(businesses), totals, "business_id", "left")
     return add_up_totals(category_pieces(listings), "category").fillna(0)
 
 

@@ -16,6 +16,9 @@ OTHER_SIDE = {USER: BUSINESS, BUSINESS: USER}
 # Iterations cut their lineage this often, which bounds both plan size and recovery time.
 STEPS_PER_CHECKPOINT = 5
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_LINKS = 500_000
+
 
 def review_links(reviews: DataFrame) -> DataFrame:
     """The distinct ``(user_id, business_id)`` pairs in which both ids are known."""
@@ -37,13 +40,13 @@ class LinkGraph:
 
     def __init__(self, links: DataFrame):
         self.links = stage_table(links)
-        n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._n_partitions = _partitions_for(self.links)
         hot = skew.hot_values(self.links, USER, BUSINESS)
         self._busy = {side: list(nodes) for side, nodes in hot.items()}
         most_links = max([1, *hot[USER].values(), *hot[BUSINESS].values()])
         # Shards are hashed to partitions, so several per partition even out the collisions.
-        self._n_shards = 4 * min(n_partitions, math.ceil(most_links / skew.HOT_ROWS))
-        self._layouts = {side: self._lay_out(side, n_partitions).persist() for side in OTHER_SIDE}
+        self._n_shards = 4 * min(self._n_partitions, math.ceil(most_links / skew.HOT_ROWS))
+        self._layouts = {side: self._lay_out(side).persist() for side in OTHER_SIDE}
 
     def __enter__(self) -> Self:
         return self
@@ -57,15 +60,29 @@ class LinkGraph:
         if self._busy[side]:
             last = F.when(F.col(side).isin(self._busy[side]), self._n_shards - 1).otherwise(0)
             values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), last)))
-        return self._layouts[side].join(values.hint("merge"), self._keys(side))
+        keys = self._keys(side)
+        alongside = values.repartition(self._n_partitions, *keys).hint("merge")
+        return self._layouts[side].join(alongside, keys)
 
-    def _lay_out(self, side: str, n_partitions: int) -> DataFrame:
+    def _lay_out(self, side: str) -> DataFrame:
         links, keys = self.links, self._keys(side)
         if self._busy[side]:
             salt = F.pmod(F.xxhash64(OTHER_SIDE[side]), self._n_shards).cast("int")
             shard = F.when(F.col(side).isin(self._busy[side]), salt).otherwise(0)
             links = links.withColumn("_shard", shard)
-        return links.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+        return links.repartition(self._n_partitions, *keys).sortWithinPartitions(*keys)
 
     def _keys(self, side: str) -> list[str]:
         return [side, "_shard"] if self._busy[side] else [side]
+
+
+def _partitions_for(links: DataFrame) -> int:
+    """The session's partition count; if it leaves that open, fewer for a small graph.
+
+    Cached partitions are not coalesced at run time, and every step runs a task for each.
+    """
+    spark = links.sparkSession
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return usual
+    return min(usual, max(spark.sparkContext.defaultParallelism, links.count() // _PARTITION_LINKS))

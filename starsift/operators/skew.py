@@ -31,6 +31,7 @@ def join_skewed(
     Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
     the partition of a common key over many tasks. It can split only when both sides come straight
     from a shuffle, and an aggregate on the join key would hand over its own partitioning instead.
-    Rebalancing the lookup, which is the smaller side, makes it shuffle afresh.
+    Deriving an equal key hides that partitioning, and costs nothing if a side is broadcast.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)

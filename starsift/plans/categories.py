@@ -40,7 +40,7 @@ def join_business_totals(spark: SparkSession, folder: str) -> DataFrame:
     return operators.join_business_totals(star_totals(tables.reviews), tables.businesses)
 
 
-JOIN_BUSINESS_TOTALS_SQL = f"FROM {_STAR_TOTALS} JOIN ({WITH_CATEGORIES_SQL}) USING (business_id)"
+JOIN_BUSINESS_TOTALS_SQL = f"FROM ({WITH_CATEGORIES_SQL}) JOIN {_STAR_TOTALS} USING (business_id)"
 
 
 def business_category_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,3 +16,5 @@ SAMPLE_SEED = 42
 CORE_LINKS = 5
 FIRST_TEST_YEAR = 2019
 BATCH_CUTOFFS = (date(2018, 1, 1), date(2019, 1, 1))
+# A stream works through a backlog in batches of this size, so a restart repeats little.
+BATCH_BYTES_PER_CORE = 256 << 20

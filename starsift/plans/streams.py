@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans import categories, reports
 from starsift.plans import sql_terms as sql
-from starsift.plans.defaults import BUSY_OVER, REPORT_YEAR, TOP
+from starsift.plans.defaults import BATCH_BYTES_PER_CORE, BUSY_OVER, REPORT_YEAR, TOP
 from starsift.sources.tables import Tables
 from starsift.streaming.activity import BusyBusinessAlerts, MonthlyRatings, UserSessions
 from starsift.streaming.feeds import line_feed, review_feed
@@ -16,7 +16,8 @@ from starsift.workspace import new_folder
 def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load arriving review lines into a typed table and a quarantine, and count what is stored."""
     job = ReviewIngest(spark, new_folder(spark, "ingest"))
-    return job.catch_up(line_feed(spark, Tables(spark, folder).path("review_lines")))
+    path = Tables(spark, folder).path("review_lines")
+    return job.catch_up(line_feed(spark, path, _batch_bytes(spark)))
 
 
 STREAM_REVIEW_INGEST_SQL = f"""
@@ -54,9 +55,12 @@ STREAM_CATEGORY_RANKING_SQL = f"""
 
 
 def stream_busy_business_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise one alert for each business at the moment it becomes busy."""
+    """Raise one alert for each business at the moment it becomes busy.
+
+    The files of a table need not follow ``received_at``, so the backlog is taken as one batch.
+    """
     job = BusyBusinessAlerts(spark, new_folder(spark, "alerts"), BUSY_OVER)
-    return job.catch_up(_reviews(spark, folder))
+    return job.catch_up(review_feed(spark, Tables(spark, folder).path("reviews")))
 
 
 STREAM_BUSY_BUSINESS_ALERTS_SQL = f"""
@@ -98,4 +102,8 @@ STREAM_USER_SESSIONS_SQL = """
 
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return review_feed(spark, Tables(spark, folder).path("reviews"))
+    return review_feed(spark, Tables(spark, folder).path("reviews"), _batch_bytes(spark))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE

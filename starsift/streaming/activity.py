@@ -36,11 +36,13 @@ class BusyBusinessAlerts(StreamJob):
         )
         self._n = n
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_known(stream, "business_id").select("business_id", "received_at")
+
     def store(self, batch_id: int, batch: DataFrame) -> bool:
-        arrivals = with_known(batch, "business_id").select("business_id", "received_at")
         place = F.zeroifnull("n_seen") + F.col("rank")
         progress = (
-            top_k_per_group(arrivals, ["business_id"], ["received_at"], self._n + 1)
+            top_k_per_group(batch, ["business_id"], ["received_at"], self._n + 1)
             .join(self._seen.read(), "business_id", "left")
             .where(place <= self._n + 1)
             .groupBy("business_id")
@@ -55,9 +57,6 @@ class BusyBusinessAlerts(StreamJob):
             self.alerts.apply(batch_id, with_known(shared, "crossed_at").drop("n_seen"))
             return self._seen.apply(batch_id, shared.drop("crossed_at"))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("business_id", "received_at")
-
     def result(self) -> DataFrame:
         return self.alerts.read()
 

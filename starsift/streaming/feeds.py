@@ -1,4 +1,8 @@
-"""Streams over files: every file that appears under a path is read once."""
+"""Streams over files: every file that appears under a path is read once, oldest first.
+
+``batch_bytes`` bounds the size of a batch, which always takes at least one file. Without it, a
+batch takes all the files that are waiting.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +12,18 @@ from starsift.sources.files import Files
 from starsift.sources.lines import LINES_SCHEMA, is_line_table
 from starsift.sources.tables import REVIEWS_SCHEMA
 
+# By default Spark would skip a late file whose time stamp is a week older than the newest one.
+_MAX_FILE_AGE = "36500d"
 
-def review_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet review files under ``path``, oldest file first.
 
-    ``files_per_batch`` bounds a batch; by default a batch takes all the files that are waiting.
-    """
-    return _reader(spark, files_per_batch).schema(REVIEWS_SCHEMA).parquet(_watchable(spark, path))
+def review_feed(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet review files under ``path``."""
+    return _reader(spark, batch_bytes).schema(REVIEWS_SCHEMA).parquet(_watchable(spark, path))
 
 
-def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def line_feed(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of ``(line_id, line)``. Lines of text files have no id, unlike those of a table."""
-    reader = _reader(spark, files_per_batch)
+    reader = _reader(spark, batch_bytes)
     if is_line_table(path):
         return reader.schema(LINES_SCHEMA).parquet(_watchable(spark, path))
     return reader.text(_watchable(spark, path)).select(
@@ -27,9 +31,9 @@ def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     )
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

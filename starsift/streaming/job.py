@@ -69,9 +69,12 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for a query to copy as it starts."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    # Spark cannot coalesce state partitions later, so without a setting use one per core.
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -49,11 +49,18 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """Run ``result`` and return the physical plan that adaptive execution ended up with."""
+    """Run ``result`` and return its final physical plan, without the plans of cached inputs."""
     result.collect()
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    kept, skip_below = [], math.inf
+    for line in printed.getvalue().splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        if depth <= skip_below:
+            kept.append(line)
+            skip_below = depth if node.startswith("InMemoryRelation") else math.inf
+    return "\n".join(kept).split("== Initial Plan ==")[0]
 
 
 def _same(one: object, other: object) -> bool:

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import categories, reviews, words
-from starsift.operators.links import BUSINESS, USER, LinkGraph, count_links
+from starsift.operators.links import (
+    BUSINESS,
+    OTHER_SIDE,
+    USER,
+    LinkGraph,
+    count_links,
+    review_links,
+)
 from starsift.operators.partitioning import partition_by_first_char, partition_sizes
 from starsift.operators.skew import join_skewed
 from starsift.sources.exports import read_reviews
@@ -78,6 +85,21 @@ def test_the_join_to_categories_splits_the_hot_business(spark, skewed):
     assert "skew=true" in executed_plan(filed.groupBy("category").agg(F.max(USER)))
 
 
+def test_the_ranking_splits_a_listing_with_very_many_copies(spark, skewed):
+    rated = spark.range(5000).selectExpr("string(id) AS business_id", "4.0d AS stars")
+    listings = skewed.withColumnRenamed(USER, "categories")
+    assert "skew=true" in executed_plan(categories.top_categories(rated, listings, 3))
+
+
+def test_a_graph_step_takes_one_shuffle(tables):
+    with LinkGraph(review_links(tables.reviews)) as graph:
+        nodes, shuffles = count_links(graph.links, USER), []
+        for side in (USER, BUSINESS, USER, BUSINESS):
+            nodes = count_links(graph.send(nodes.select(side), side), OTHER_SIDE[side])
+            shuffles.append(executed_plan(nodes).count("Exchange"))
+    assert shuffles == [2, 3, 4, 5]
+
+
 def test_the_links_of_a_hot_business_are_spread_over_partitions(skewed):
     with LinkGraph(skewed) as graph:
         sent = graph.send(count_links(skewed, BUSINESS), BUSINESS)

@@ -117,7 +117,7 @@ def test_a_late_review_joins_two_sessions(spark, inbox, tmp_path):
         return {"user_id": "u", "business_id": business, "date": f"2017-01-01 {time}"}
 
     job = UserSessions(spark, str(tmp_path / "job"))
-    feed = review_feed(spark, str(inbox.folder), files_per_batch=1)
+    feed = review_feed(spark, str(inbox.folder), batch_bytes=1)
     inbox.deliver([review("10:00:00", "a"), review("11:00:00", "a")])
     inbox.deliver([review("11:30:01", "b")])
     assert job.catch_up(feed).count() == 3
@@ -128,11 +128,20 @@ def test_a_late_review_joins_two_sessions(spark, inbox, tmp_path):
     assert job.spans.batch_ids() == [0, 1, 2]
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, inbox, tmp_path):
+    job = RedeliveryFilter(spark, str(tmp_path / "job"))
+    feed = review_feed(spark, str(inbox.folder))
+    pq.write_table(reviews_table([{"text": "written today"}]), inbox.folder / "fresh")
+    job.catch_up(feed)
+    inbox.deliver([{"text": "restored from an archive"}])
+    assert job.catch_up(feed).count() == 2
+
+
 def test_versions_differ_by_any_value_but_not_by_arrival(spark, inbox, tmp_path):
     versions = [{"text": None}, {"text": ""}, {"date": ""}, {"stars": 0.0}, {"stars": float("nan")}]
     rows = [{"review_id": "r", **version} for version in versions]
     inbox.deliver(rows * 3)
     inbox.deliver([{**row, "received_at": datetime(2030, 1, 1)} for row in rows])
     inbox.deliver([{"review_id": "r", "stars": -0.0}])
-    feed = review_feed(spark, str(inbox.folder), files_per_batch=1)
+    feed = review_feed(spark, str(inbox.folder), batch_bytes=1)
     assert RedeliveryFilter(spark, str(tmp_path / "job")).catch_up(feed).count() == len(versions)
