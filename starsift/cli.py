@@ -13,6 +13,8 @@ from starsift.operators.partitioning import STRATEGIES
 from starsift.plans.catalog import QUERIES
 from starsift.session import build_session
 
+Job = Callable[..., object]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand in ``argv``; its arguments are those of the job's function."""
@@ -35,18 +37,15 @@ def _all_reports(
     strict: bool,
     **parameters: int | str,
 ) -> None:
-    """Write all three reports into a folder, resuming after a stop."""
     paths = review_path, business_path, stopword_path, output_folder
     reports.run_all_reports(spark, *paths, reports.ReportParameters(**parameters), strict=strict)
 
 
 def _validate(spark: SparkSession, review_path: str, business_path: str, output: str) -> None:
-    """Write every fault that would stop a strict load into a new JSON Lines folder."""
     loads.validate_exports(spark, review_path, business_path).write.json(output)
 
 
 def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
-    """Run a ready-made query over a data folder."""
     result = QUERIES[name](spark, folder)
     if output:
         result.write.parquet(output)
@@ -58,56 +57,58 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(
-        name: str, job: Callable[..., object], *paths: str, reads_lines: bool = True
-    ) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=_summary(job), description=_summary(job))
+    def command(name: str, purpose: str, job: Job | None, *paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)
-        if reads_lines:
+        if job and "strict" in inspect.signature(job).parameters:
             note = "skip and count bad lines instead of failing"
             added.add_argument("--lenient", dest="strict", action="store_false", help=note)
         return added
 
-    profile = command(
-        "profile", reports.run_review_profile, "review_path", "output_path", "stopword_path"
-    )
+    exports = ("review_path", "business_path")
+
+    purpose = "report review totals, distinct users, top users and top words"
+    paths = ("review_path", "output_path", "stopword_path")
+    profile = command("profile", purpose, reports.run_review_profile, *paths)
     profile.add_argument("year", type=int)
     profile.add_argument("m", type=int, help="how many users to list")
     profile.add_argument("n", type=int, help="how many words to list")
 
-    ranking = command(
-        "categories", reports.run_category_ranking, "review_path", "business_path", "output_path"
-    )
+    purpose = "report the best categories by mean stars"
+    ranking = command("categories", purpose, reports.run_category_ranking, *exports, "output_path")
     ranking.add_argument("n", type=int, help="how many categories to list")
     ranking.add_argument("--rounding", choices=ROUNDINGS, default=ROUNDINGS[0])
     ranking.add_argument("--include-unreviewed", action="store_true")
 
-    busy = command("busy", reports.run_busy_businesses, "review_path", "output_path")
+    purpose = "report busy businesses and the partition layout of the reviews"
+    busy = command("busy", purpose, reports.run_busy_businesses, "review_path", "output_path")
     busy.add_argument("partition_type", choices=STRATEGIES)
     busy.add_argument("num_partitions", type=int, help="ignored by the default partition type")
     busy.add_argument("n", type=int, help="list businesses with more reviews than this")
 
-    every = command(
-        "reports", _all_reports, "review_path", "business_path", "stopword_path", "output_folder"
-    )
+    purpose = "write all three reports into a folder, resuming after a stop"
+    every = command("reports", purpose, _all_reports, *exports, "stopword_path", "output_folder")
     every.add_argument("year", type=int)
     for option in ("top-users", "top-words", "top-categories", "busy-over", "num-partitions"):
         every.add_argument(f"--{option}", type=int, default=argparse.SUPPRESS)
     every.add_argument("--partition-type", choices=STRATEGIES, default=argparse.SUPPRESS)
 
-    command("load-reviews", loads.load_reviews, "source", "table", "quarantine")
-    command("load-businesses", loads.load_businesses, "source", "table", "quarantine")
-    command("validate", _validate, "review_path", "business_path", "output", reads_lines=False)
+    for kind, load in (("reviews", loads.load_reviews), ("businesses", loads.load_businesses)):
+        purpose = f"load an export of {kind} into a Parquet table"
+        command(f"load-{kind}", purpose, load, "source", "table", "quarantine")
+
+    purpose = "list every fault that would stop a strict load, in a new folder"
+    command("validate", purpose, _validate, *exports, "output")
 
-    query = command("query", _query, reads_lines=False)
+    query = command("query", "run a ready-made query over a data folder", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("folder")
     query.add_argument("--output", help="a new folder for the result as Parquet")
-    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(job=None)
+    command("list", "describe the ready-made queries", None)
     return parser
 
 
-def _summary(function: Callable[..., object]) -> str:
+def _summary(function: Job) -> str:
     return inspect.getdoc(function).splitlines()[0]

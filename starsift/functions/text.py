@@ -13,12 +13,12 @@ WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's plain ``trim`` only removes spaces."""
-    return F.trim(text, F.lit(WHITESPACE))
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def strip_end(text: Column | str) -> Column:
-    """Remove trailing Unicode white space."""
-    return F.rtrim(text, F.lit(WHITESPACE))
+    """Remove trailing Unicode white space. The look-behind keeps long inner runs linear."""
+    return F.regexp_replace(text, rf"(?<![{WHITESPACE}])[{WHITESPACE}]+\z", "")
 
 
 def clean_text(text: Column | str) -> Column:

@@ -147,21 +147,22 @@ def run_all_reports(
     missing ones; use a new folder for new inputs or parameters. The two reports that need no text
     share one parse of the reviews.
     """
-    paths = {name: f"{output_folder}/{name}.json" for name in REVIEW_FIELDS_USED}
+    paths = {name: f"{output_folder.rstrip('/')}/{name}.json" for name in REVIEW_FIELDS_USED}
     missing = [name for name, path in paths.items() if not Files(spark).exists(path)]
-    p = parameters
     if PROFILE in missing:
-        arguments = (paths[PROFILE], stopword_path, p.year, p.top_users, p.top_words)
-        run_review_profile(spark, review_path, *arguments, strict=strict)
+        sizes = (parameters.year, parameters.top_users, parameters.top_words)
+        run_review_profile(spark, review_path, paths[PROFILE], stopword_path, *sizes, strict=strict)
+    if CATEGORY_RANKING not in missing and BUSY not in missing:
+        return paths
     fields = REVIEW_FIELDS_USED[CATEGORY_RANKING]
-    parsed = _parse(spark, review_path, fields, keep_splits=p.partition_type == DEFAULT)
+    parsed = _parse(spark, review_path, fields, keep_splits=parameters.partition_type == DEFAULT)
     with shared_scan(parsed, parsed_columns(fields)) as reviews:
         if CATEGORY_RANKING in missing:
-            report = _category_ranking(reviews, business_path, p.top_categories, strict)
+            report = _category_ranking(reviews, business_path, parameters.top_categories, strict)
             report.write(paths[CATEGORY_RANKING])
         if BUSY in missing:
-            layout = (p.partition_type, p.num_partitions)
-            _busy_businesses(reviews, *layout, p.busy_over, strict).write(paths[BUSY])
+            layout = (parameters.partition_type, parameters.num_partitions)
+            _busy_businesses(reviews, *layout, parameters.busy_over, strict).write(paths[BUSY])
     return paths
 
 

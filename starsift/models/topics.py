@@ -19,6 +19,7 @@ TOPIC_WORD, BUSINESS_TOPIC = "topic_word", "business_topic"
 
 # Longer documents are scaled down to this weight, or one busy business would shape every topic.
 _DOCUMENT_WEIGHT = 200.0
+# A topical word is at least this many times as common around its own occurrences as overall.
 _MIN_LIFT = 1.5
 _ITERATIONS = 20
 _MIN_BATCH_DOCUMENTS = 500
@@ -39,14 +40,14 @@ def review_topics(
     shares add up to 1 and are equal if its reviews say nothing that the model knows.
     """
     counts = stage_table(words_per_business(reviews, stopwords))
-    vocabulary = _topical_words(counts, n_words)
+    vocabulary = _topical_words(counts, n_words) or _frequent_words(counts, n_words)
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     businesses = with_known(reviews, "business_id").select("business_id").distinct()
     if not vocabulary:
         return _business_rows(businesses.withColumn("mix", even_mix))
 
     documents = checkpoint(_documents(counts, vocabulary))
-    # Online learning takes a batch per iteration; together they cover the documents at least once.
+    # Online learning draws a batch per iteration; together they amount to at least a full pass.
     batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_BATCH_DOCUMENTS / documents.count()))
     model = LDA(
         k=n_topics, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
@@ -90,6 +91,12 @@ def _topical_words(counts: DataFrame, n_words: int) -> list[str]:
     return [row.word for row in topical.limit(n_words).collect()]
 
 
+def _frequent_words(counts: DataFrame, n_words: int) -> list[str]:
+    """The vocabulary for texts too few or too alike for any word to stand out."""
+    overall = counts.groupBy("word").agg(F.sum("n_occurrences").alias("overall"))
+    return [row.word for row in overall.orderBy(F.desc("overall"), "word").limit(n_words).collect()]
+
+
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each business's counts of the vocabulary, as the sparse vector ``features``."""
     bags = checkpoint(

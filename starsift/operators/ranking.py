@@ -15,7 +15,10 @@ _MAP_SIDE_TOP_K = 1000
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows with their ``rank``. Each task passes on only its own first ``k``."""
+    """The first ``k`` rows with their ``rank``.
+
+    Each task passes on only its own first ``k``, and the window numbers just the ``k`` winners.
+    """
     require_at_least(0, k=k)
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -12,7 +12,7 @@ from starsift.operators.reviews import dated, rated, with_known
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _HLL_PRECISION = 14
-# A frequent-items sketch undercounts by at most 3.5 / size of all items.
+# A frequent-items sketch is off by at most 3.5 / size of all items.
 _FREQUENT_ITEMS_ERROR = 3.5
 # The sketches of all tasks are merged in this many groups before the final merge.
 _MERGE_GROUPS = 512

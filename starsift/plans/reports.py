@@ -74,9 +74,9 @@ def busy_business_report_default(spark: SparkSession, folder: str) -> DataFrame:
 
     Those partitions depend on the cluster, so the table has only their total, as item ``all``.
     """
-    item = F.when(F.col("section") == "n_items", "all").otherwise(F.col("item")).alias("item")
-    rows = _busy_report(spark, folder, DEFAULT)
-    return rows.groupBy("section", item).agg(F.sum("amount").alias("amount"))
+    rows, is_size = _busy_report(spark, folder, DEFAULT), F.col("section") == "n_items"
+    total = rows.where(is_size).agg(F.lit("n_items"), F.lit("all"), F.zeroifnull(F.sum("amount")))
+    return rows.where(~is_size).union(total)
 
 
 BUSY_BUSINESS_REPORT_DEFAULT_SQL = f"""

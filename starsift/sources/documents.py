@@ -67,7 +67,7 @@ def read_reports(spark: SparkSession, *paths: str) -> DataFrame:
         .withColumn("pos", F.col("pos") + 1)
     )
     long_entries = rank_all(lines.where(line.endswith("]")), ["line_id"], ["report"], "int").select(
-        "report", F.lit(LONG_LIST), "rank", F.parse_json(F.ltrim(line, F.lit(",")))
+        "report", F.lit(LONG_LIST), "rank", F.parse_json(F.btrim(line, F.lit(",")))
     )
     is_name = F.schema_of_variant(entry) == "STRING"
     name = F.try_variant_get(entry, F.when(is_name, "$").otherwise("$[0]"), "string")

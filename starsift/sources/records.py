@@ -9,8 +9,10 @@ Fields are first read as text, which settles nearly every line. Only where that
 but cost several times as much.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,42 +80,23 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     typed value and its fault column. Other and nested fields are ignored, and the last of a
     repeated name counts.
     """
-    as_text, as_variants = (
-        ", ".join(f"`{field.name}`: {kind}" for field in fields) for kind in ("string", "variant")
-    )
-    parsed = F.col("parsed")
+    parsed, not_an_object = F.col("parsed"), F.isnull("texts")
     is_one_value = parsed["unparsed"].isNull() & F.get(parsed["values"], 1)[_END]
-    texts, variants, line_fault = F.col("texts"), F.col("variants"), F.col(LINE_FAULT)
-    is_settled = F.lit(True)
-    for field in fields:
-        is_settled &= texts[field.name].rlike(field.value_type.evident)
-    reread = F.from_json("line", f"struct<{as_variants}>")
-    verdict = F.struct(
-        F.when(texts.isNull(), _why_not_an_object()).alias(LINE_FAULT),
-        F.when(texts.isNull() | is_settled, None).otherwise(reread).alias("variants"),
+    texts = F.when(is_one_value, F.get(parsed["values"], 0))
+    is_settled = reduce(operator.and_, map(_is_evident, fields))
+    variants = F.from_json("line", f"struct<{_members(fields, 'variant')}>")
+    second_look = F.struct(
+        F.when(not_an_object, _why_not_an_object()).alias(LINE_FAULT),
+        F.when(not_an_object | is_settled, None).otherwise(variants).alias("variants"),
     )
-
-    values, faults = {}, []
-    for field in fields:
-        text, variant, kind = texts[field.name], variants[field.name], field.value_type
-        is_accepted = (
-            variants.isNull()
-            | text.rlike(kind.evident)
-            | F.schema_of_variant(variant).rlike(kind.variant_types)
-        )
-        values[field.name] = F.when(is_accepted, kind.convert(text))
-        fault = F.when(text.isNotNull(), INVALID).when(variant.isNull(), MISSING).otherwise(NULL)
-        is_faulty = F.isnull(field.name) & line_fault.isNull() & ~fault.isin(*field.tolerates)
-        faults.append(F.when(is_faulty, fault).alias(field.fault))
-
-    # The generators keep the optimizer from copying the parses into every later filter.
-    first_parse = F.explode(F.array(F.when(is_one_value, F.get(parsed["values"], 0))))
+    # The one-element generators keep the optimizer from copying the parses into later filters.
     return (
-        lines.withColumn("parsed", _parse(f"struct<{as_text}, {_END}: boolean>"))
-        .select("line_id", "line", first_parse.alias("texts"))
-        .select("*", F.inline(F.array(verdict)))
-        .withColumns(values)
-        .select("line_id", "line", LINE_FAULT, *values, *faults)
+        lines.withColumn("parsed", _parse(f"struct<{_members(fields, 'string')}, {_END}: boolean>"))
+        .select("line_id", "line", F.explode(F.array(texts)).alias("texts"))
+        .select("*", F.inline(F.array(second_look)))
+        .withColumns({field.name: _value(field) for field in fields})
+        .withColumns({field.fault: _fault(field) for field in fields})
+        .drop("texts", "variants")
     )
 
 
@@ -125,7 +108,8 @@ def is_good(fields: Sequence[Field], strict: bool = False) -> Column:
     good = F.coalesce(LINE_FAULT, *(field.fault for field in fields)).isNull()
     if not strict:
         return good
-    message = F.format_string("bad line %s: %s", "line_id", describe_faults(fields))
+    faults = describe_faults(fields)
+    message = F.format_string("bad line %s: %s; it starts with: %.120s", "line_id", faults, "line")
     return F.when(good, True).otherwise(F.raise_error(message))
 
 
@@ -135,9 +119,10 @@ def describe_faults(fields: Sequence[Field]) -> Column:
     return F.concat_ws(", ", LINE_FAULT, *named)
 
 
-def parsed_columns(fields: Sequence[Field]) -> list[str]:
-    """The columns of a parsed line that later steps need for ``fields``; not the raw text."""
-    return ["line_id", LINE_FAULT, *(name for f in fields for name in (f.name, f.fault))]
+def parsed_columns(fields: Sequence[Field]) -> list[Column | str]:
+    """The columns of parsed lines that are worth caching: the raw text only where it is bad."""
+    line = F.when(is_good(fields), "").otherwise(F.col("line")).alias("line")
+    return ["line_id", line, LINE_FAULT, *(name for f in fields for name in (f.name, f.fault))]
 
 
 def list_faults(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -165,3 +150,25 @@ def _why_not_an_object() -> Column:
         .when(is_one_value & ~F.col("line").rlike(r"\A\s*\{"), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
+
+
+def _members(fields: Sequence[Field], member_type: str) -> str:
+    return ", ".join(f"`{field.name}`: {member_type}" for field in fields)
+
+
+def _is_evident(field: Field) -> Column:
+    return F.col("texts")[field.name].rlike(field.value_type.evident)
+
+
+def _value(field: Field) -> Column:
+    variant_type = F.schema_of_variant(F.col("variants")[field.name])
+    has_right_type = variant_type.rlike(field.value_type.variant_types)
+    is_accepted = F.isnull("variants") | _is_evident(field) | has_right_type
+    return F.when(is_accepted, field.value_type.convert(F.col("texts")[field.name]))
+
+
+def _fault(field: Field) -> Column:
+    text, variant = F.col("texts")[field.name], F.col("variants")[field.name]
+    fault = F.when(text.isNotNull(), INVALID).when(variant.isNull(), MISSING).otherwise(NULL)
+    has_no_value = F.isnull(field.name) & F.isnull(LINE_FAULT)
+    return F.when(has_no_value & ~fault.isin(*field.tolerates), fault)

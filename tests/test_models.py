@@ -187,3 +187,11 @@ def test_topics_recover_planted_themes(spark, stopwords):
     for shop, mix in mixes.items():
         assert sum(mix.values()) == pytest.approx(1)
         assert leading[max(mix, key=mix.get)] == themes[int(shop[1:]) % 3]
+
+
+def test_topics_of_texts_without_themes(spark, odd_folder):
+    found = models.review_topics(spark, odd_folder).toPandas().set_index("section")
+    assert found.loc["topic_word"].groupby("topic").size().tolist() == [10] * 10
+    shares = found.loc["business_topic"].groupby("item").weight.sum()
+    assert set(shares.index) == {shop for _, shop in brute_force.links(odd_folder)} - {None}
+    assert np.allclose(shares, 1)

@@ -94,7 +94,7 @@ def test_field_faults(spark):
 
 def test_readers_fail_on_a_bad_line_unless_lenient(spark, tmp_path):
     paths = write_exports(tmp_path, ['{"user_id": "u1"}'], [""])
-    with pytest.raises(PySparkException, match="bad line 10: business_id missing"):
+    with pytest.raises(PySparkException, match='bad line 10: business_id missing.*"u1"'):
         read_reviews(spark, paths.reviews).count()
     with pytest.raises(PySparkException, match="bad line 6: blank"):
         read_businesses(spark, paths.businesses).count()
