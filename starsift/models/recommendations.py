@@ -70,11 +70,12 @@ def _neighbour_chances(links: DataFrame, ranking: DataFrame, n_neighbours: int)
     """What each business of a user adds to their ``chance`` of going to each of its neighbours."""
     # One shared visitor is put down to coincidence.
     share = (F.col("n_shared") - 1) / (F.col("n_visitors") + _SMOOTHING)
+    appealing = ranking.where(F.col("appeal") > 0).select(F.col(BUSINESS).alias("other"), "place")
     neighbours = (
         similar_businesses(links, n_neighbours)
         .join(ranking.select(BUSINESS, "n_visitors"), BUSINESS)
         .select(BUSINESS, F.col("other_business_id").alias("other"), share.alias("share"))
-        .join(ranking.select(F.col(BUSINESS).alias("other"), "place"), "other")
+        .join(appealing, "other")
     )
     chance = F.col("share") / F.col("n_visited")
     return join_skewed(links, neighbours, BUSINESS).select(USER, "place", chance.alias("chance"))

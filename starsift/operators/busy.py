@@ -64,7 +64,7 @@ def busy_business_report(
         placed = partition_default(moved)
     busy = with_known(counts, "business_id").where(F.col("n_reviews") > n)
     return BusyBusinesses(
-        sizes=add_up_partitions(placed, range(num_partitions), "n_items"),
+        sizes=checkpoint(add_up_partitions(placed, range(num_partitions), "n_items")),
         businesses=busy.select("business_id", "n_reviews"),
         skipped=counts.where(F.isnull("business_id")).select("n_reviews"),
     )

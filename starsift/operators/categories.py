@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.categories import has_categories, split_categories
+from starsift.functions.categories import has_categories
 from starsift.functions.stars import round_stars
 from starsift.functions.text import strip
 from starsift.operators.ranking import rank_all, running_total, top_k, top_k_per_group
@@ -53,12 +53,8 @@ def memberships(businesses: DataFrame) -> DataFrame:
 
 def category_sets(businesses: DataFrame) -> DataFrame:
     """Each categorized business with its sorted, distinct ``category_set``."""
-    return (
-        with_categories(businesses)
-        .select("business_id", F.explode(split_categories(F.col("categories"))).alias("category"))
-        .groupBy("business_id")
-        .agg(F.sort_array(F.collect_set("category")).alias("category_set"))
-    )
+    by_business = category_pieces(businesses).groupBy("business_id")
+    return by_business.agg(F.sort_array(F.collect_set("category")).alias("category_set"))
 
 
 def join_business_totals(totals: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -134,9 +134,10 @@ class _PartnerSearch:
         members = join_skewed(long_links, eligible, "business").select(USER, "business")
         lists = checkpoint(rank_all(members, ["business"], [USER]))
         entries = lists.toDF(USER, "other", "place")
-        readers, depth = lists.select(USER, "business"), 0
-        while not readers.isEmpty():
-            start, depth = depth + 1, _DEEPENING * max(depth, self._k)
+        readers, depth, n_pairs = lists.select(USER, "business"), 0, pairs.count()
+        while n_readers := readers.count():
+            # A step may always do as much work as the short lists took, which saves steps.
+            start, depth = depth + 1, max(_DEEPENING * max(depth, self._k), n_pairs // n_readers)
             candidates = (
                 readers.join(entries.where(F.col("place").between(start, depth)), USER)
                 .where(F.col("business") != F.col("other"))
@@ -147,7 +148,10 @@ class _PartnerSearch:
             )
             found = self.partners(_count_shared(candidates, lists))
             best = checkpoint(self.best(found.unionByName(best.drop("rank")).distinct()))
-            unread = readers.join(entries.where(F.col("place") == depth + 1), USER)
+            first_unread = entries.where(F.col("place") == depth + 1)
+            if first_unread.isEmpty():
+                break
+            unread = readers.join(first_unread, USER)
             readers = checkpoint(readers.join(self._may_improve(best, unread), "business", "semi"))
         return best
 

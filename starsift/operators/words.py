@@ -208,8 +208,9 @@ def business_keywords(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataF
     """Each business's ``k`` most distinctive words by TF-IDF, its reviews being one document."""
     counts = stage_table(words_per_business(reviews, stopwords))
     n_documents = counts.agg(F.count_distinct("business_id")).scalar()
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_businesses"))
-    scored = join_skewed(counts, spread, "word").withColumn(
+    # Staging tells Spark the true size of the vocabulary before it chooses how to join.
+    vocabulary = stage_table(counts.groupBy("word").agg(F.count("*").alias("n_businesses")))
+    scored = counts.join(vocabulary, "word").withColumn(
         "score", F.col("n_occurrences") * F.log(n_documents / F.col("n_businesses"))
     )
     # Scores that differ only by floating-point noise tie, and are then ordered by word.

@@ -44,6 +44,7 @@ def as_if_large(configure):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.crossJoin.enabled": "false",
         }
     )
 

@@ -50,6 +50,14 @@ def test_words_agree_with_python(spark, texts):
     assert evaluate(spark, text.words, texts) == [brute_force.words(value) for value in texts]
 
 
+def test_every_letter_is_lower_cased_as_python_does(spark):
+    letters = [char for char in map(chr, range(0x20000)) if char.isalpha()]
+    known = [char for char in evaluate(spark, text.clean_text, letters) if char != " "]
+    texts = [f"A{char}.{char}b" for char in known]
+    assert len(known) > 0.95 * len(letters)
+    assert evaluate(spark, text.words, texts) == [brute_force.words(value) for value in texts]
+
+
 def test_clean_text_keeps_positions(spark):
     assert_maps(spark, text.clean_text, {"It's 2 é😀!": "It s   é  ", None: None})
 

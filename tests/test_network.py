@@ -4,6 +4,7 @@ import pytest
 
 from starsift.operators import graph, similarity, skew
 from starsift.plans import network
+from starsift.workspace import checkpoint
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import links_frame
@@ -44,6 +45,20 @@ def test_pagerank_with_an_odd_number_of_iterations(spark):
     assert_same_rows(ranked, brute_force.pagerank(pairs, 3))
 
 
+def test_an_iteration_survives_losing_every_cached_block(spark, monkeypatch):
+    def checkpoint_and_lose_caches(rows):
+        saved = checkpoint(rows)
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        lost.extend(blocks.unpersist(True) for blocks in cached)
+        return saved
+
+    lost, pairs = [], with_bots(1, [])
+    monkeypatch.setattr(graph, "checkpoint", checkpoint_and_lose_caches)
+    ranked = graph.business_pagerank(links_frame(spark, pairs), iterations=7)
+    assert lost
+    assert_same_rows(ranked, brute_force.pagerank(pairs, 7))
+
+
 def test_dense_core(spark, small_folder, either_layout):
     expected = brute_force.core(brute_force.links(small_folder), 5)
     assert expected
