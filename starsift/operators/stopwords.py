@@ -13,14 +13,14 @@ MAX_INLINE_LENGTH = 200
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, *columns: str) -> DataFrame:
     """Drop rows whose ``word``, or any of ``columns`` if given, is null, empty or a stopword."""
-    inline = _inline(stopwords)
+    inline, kept = _inline(stopwords), tokens
     for name in columns or ("word",):
-        tokens = tokens.where(F.col(name) != "")
+        kept = kept.where(F.col(name) != "")
         if inline is None:
-            tokens = tokens.join(stopwords.select(F.col("word").alias(name)), name, "left_anti")
+            kept = kept.join(stopwords.select(F.col("word").alias(name)), name, "left_anti")
         else:
-            tokens = tokens.where(~F.col(name).isin(inline))
-    return tokens
+            kept = kept.where(~F.col(name).isin(inline))
+    return kept.select(*tokens.columns)
 
 
 def remove_stopwords_from_lists(rows: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ ignores what follows the first value on a line, turns numbers into strings and r
 field as null. Here every line gets a verdict, without leaving the JVM.
 
 Fields are first read as text, which settles nearly every line. Only where that leaves a doubt (was
-``17`` quoted? is this null or missing?) is the line read again, as variants, which keep JSON types
-but cost several times as much.
+``17`` quoted? is this null or missing?) is the line read again, this time with a mark put at the
+start of every string in it.
 """
 
 import operator
@@ -25,6 +25,8 @@ LINE_FAULT = "line_fault"
 
 _END = "starsift_end_of_line"
 _END_MARKER = f'{{"{_END}":true}}'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,23 +38,27 @@ _STRICT_JSON = {
 class ValueType:
     """What a field may hold.
 
-    A value is accepted if its text matches ``evident``, or else if the name of its variant type
-    matches ``variant_types``. ``convert`` then makes a typed value, or null, of the text.
+    A value is accepted if its text matches ``evident``, or else if it ``is_string`` as required.
+    ``convert`` then makes a typed value, or null, of the text.
     """
 
     evident: str
-    variant_types: str
+    is_string: bool
     convert: Callable[[Column], Column]
 
 
 # Text that cannot be the spelling of another JSON value must have been a string.
-STRING = ValueType(r'\A(?![\[{"]|(true|false|[-+.0-9eE]+)\z)', r"\ASTRING", lambda text: text)
+STRING = ValueType(
+    evident=r'\A(?![\[{"]|(true|false|[-+.0-9eE]+)\z)',
+    is_string=True,
+    convert=lambda text: text,
+)
 DATED_STRING = replace(STRING, convert=lambda text: F.when(text.rlike(r"\A[0-9]{4}"), text))
 # A plain decimal number counts whether or not it was quoted.
 NUMBER = ValueType(
-    r"\A-?[0-9]+([.][0-9]+)?\z",
-    r"\A(BIGINT|DECIMAL|DOUBLE)",
-    lambda text: finite_or_null(text.try_cast("double")),
+    evident=r"\A-?[0-9]+([.][0-9]+)?\z",
+    is_string=False,
+    convert=lambda text: finite_or_null(text.try_cast("double")),
 )
 
 
@@ -82,21 +88,19 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     parsed, not_an_object = F.col("parsed"), F.isnull("texts")
     is_one_value = parsed["unparsed"].isNull() & F.get(parsed["values"], 1)[_END]
-    texts = F.when(is_one_value, F.get(parsed["values"], 0))
-    is_settled = reduce(operator.and_, map(_is_evident, fields))
-    variants = F.from_json("line", f"struct<{_members(fields, 'variant')}>")
-    second_look = F.struct(
+    is_settled = not_an_object | reduce(operator.and_, map(_is_evident, fields))
+    decoded = F.struct(
         F.when(not_an_object, _why_not_an_object()).alias(LINE_FAULT),
-        F.when(not_an_object | is_settled, None).otherwise(variants).alias("variants"),
+        *(field.name for field in fields),
+        *(_fault(field).alias(field.fault) for field in fields),
     )
-    # The one-element generators keep the optimizer from copying the parses into later filters.
+    # The one-element generator keeps the optimizer from copying all this into every later filter.
     return (
-        lines.withColumn("parsed", _parse(f"struct<{_members(fields, 'string')}, {_END}: boolean>"))
-        .select("line_id", "line", F.explode(F.array(texts)).alias("texts"))
-        .select("*", F.inline(F.array(second_look)))
+        lines.withColumn("parsed", _parse(f"struct<{_members(fields)}, {_END}: boolean>"))
+        .withColumn("texts", F.when(is_one_value, F.get(parsed["values"], 0)))
+        .withColumn("reread", F.when(is_settled, None).otherwise(_reread(fields)))
         .withColumns({field.name: _value(field) for field in fields})
-        .withColumns({field.fault: _fault(field) for field in fields})
-        .drop("texts", "variants")
+        .select("line_id", "line", F.inline(F.array(decoded)))
     )
 
 
@@ -152,8 +156,17 @@ def _why_not_an_object() -> Column:
     )
 
 
-def _members(fields: Sequence[Field], member_type: str) -> str:
-    return ", ".join(f"`{field.name}`: {member_type}" for field in fields)
+def _reread(fields: Sequence[Field]) -> Column:
+    """The top-level ``names`` of an object, and its fields with every string ``marked``."""
+    marked = F.regexp_replace("line", _JSON_STRING, f'"{_MARK}$1"')
+    return F.struct(
+        F.json_object_keys("line").alias("names"),
+        F.from_json(marked, f"struct<{_members(fields, _MARK)}>").alias("marked"),
+    )
+
+
+def _members(fields: Sequence[Field], prefix: str = "") -> str:
+    return ", ".join(f"`{prefix}{field.name}`: string" for field in fields)
 
 
 def _is_evident(field: Field) -> Column:
@@ -161,14 +174,17 @@ def _is_evident(field: Field) -> Column:
 
 
 def _value(field: Field) -> Column:
-    variant_type = F.schema_of_variant(F.col("variants")[field.name])
-    has_right_type = variant_type.rlike(field.value_type.variant_types)
-    is_accepted = F.isnull("variants") | _is_evident(field) | has_right_type
-    return F.when(is_accepted, field.value_type.convert(F.col("texts")[field.name]))
+    kind = field.value_type
+    is_string = F.col("reread.marked")[_MARK + field.name].startswith(_MARK)
+    is_accepted = F.isnull("reread") | _is_evident(field) | (is_string == kind.is_string)
+    return F.when(is_accepted, kind.convert(F.col("texts")[field.name]))
 
 
 def _fault(field: Field) -> Column:
-    text, variant = F.col("texts")[field.name], F.col("variants")[field.name]
-    fault = F.when(text.isNotNull(), INVALID).when(variant.isNull(), MISSING).otherwise(NULL)
-    has_no_value = F.isnull(field.name) & F.isnull(LINE_FAULT)
+    fault = (
+        F.when(F.col("texts")[field.name].isNotNull(), INVALID)
+        .when(F.array_contains("reread.names", field.name), NULL)
+        .otherwise(MISSING)
+    )
+    has_no_value = F.isnull(field.name) & F.isnotnull("texts")
     return F.when(has_no_value & ~fault.isin(*field.tolerates), fault)

@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,13 @@ def test_a_sound_line_is_parsed_once(tables):
     assert plan.count("from_json(StructField(values,ArrayType(StructType(") == 1
 
 
+def test_the_strict_reader_stays_small_enough_for_the_jit_compiler(tables, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    read_reviews(tables.spark, tables.path("review_lines")).explain("codegen")
+    sizes = re.findall("maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_counting_within_a_custom_layout_needs_no_second_shuffle(tables):
     placed = partition_by_first_char(tables.reviews.where("business_id <> ''"), BUSINESS, 12)
     assert executed_plan(placed.groupBy("partition_id", BUSINESS).count()).count("Exchange") == 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starsift.operators import skew
+from starsift.operators import skew, stopwords
 from starsift.plans.catalog import QUERIES, sql_of
 from tests.comparing import assert_matches_sql
 
@@ -19,6 +19,12 @@ def test_matches_sql_on_odd_tables_with_cluster_plans(spark, odd_folder, as_if_l
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, sql_of(name))
 
 
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if "stopword_lines" in sql_of(name)])
+def test_matches_sql_with_too_many_stopwords_to_inline(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(stopwords, "MAX_INLINE_WORDS", 2)
+    assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, sql_of(name))
+
+
 def test_keywords_when_some_businesses_are_hot(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 25)
     name = "business_keywords"

@@ -77,6 +77,17 @@ def test_only_the_last_top_level_field_of_exactly_that_name_counts(spark):
     assert parsed(spark, expected, [BUSINESS_ID], "business_id") == expected
 
 
+def test_strings_that_look_like_other_values_are_told_apart(spark):
+    others = ["12", "-1.5e3", "1e999", "true", "null", "[]", '["s"]', '{"a": {"k": 1, "k": 2}}']
+    before = ['"name": {"a": {"k": 1, "k": 2}, "business_id": "x"}']
+    before.append('"name": ' + json.dumps('\\"\n' * 20_000 + "\\"))
+    expected = {}
+    for start in before:
+        expected |= {f'{{{start}, "business_id": {text}}}': None for text in others}
+        expected |= {f'{{{start}, "business_id": {json.dumps(text)}}}': text for text in others}
+    assert parsed(spark, expected, BUSINESS_FIELDS, "business_id") == expected
+
+
 def test_field_faults(spark):
     review = '{"user_id": null, "business_id": null, "stars": "x", "date": "17-01-01"}'
     faults = list_faults(lines_frame(spark, [review, "{"]), REVIEW_FIELDS).collect()
