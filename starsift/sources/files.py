@@ -36,6 +36,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, which means the same on every machine."""
+        return self._resolve(path)[1].toString()
+
     def is_file(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.isFile(location)
@@ -88,3 +92,33 @@ class Files:
         location = self._hadoop.fs.Path(path)
         system = location.getFileSystem(self._conf)
         return system, system.makeQualified(location)
+
+
+class OwnFolders(Files):
+    """Hands out fresh folders under ``parent``, and can delete those and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark)
+        self._parent = parent.rstrip("/")
+        self._own: set[str] = set()
+
+    def reserve(self) -> str:
+        """A path that nothing has used yet."""
+        folder = f"{self._parent}/{uuid.uuid4().hex}"
+        self._own.add(folder)
+        return folder
+
+    def give_away(self, folder: str) -> None:
+        """Let a folder stay for good."""
+        self._own.discard(folder)
+
+    def delete(self, folder: str) -> None:
+        """Delete a folder that this object handed out. Any other is left alone."""
+        if folder in self._own:
+            self._own.remove(folder)
+            system, location = self._resolve(folder)
+            system.delete(location, True)
+
+    def delete_all(self) -> None:
+        for folder in list(self._own):
+            self.delete(folder)
