@@ -1,0 +1,90 @@
+"""Running Python on the executors over Arrow batches, in pieces of bounded size."""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
+
+from starsift.shipping import ship_package
+
+# Working arrays are many times the size of their input, so batches are cut to about this size.
+PIECE_BYTES = 1 << 20
+_OUTPUT_ROWS = 4096
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def pieces[Data: (pa.Array, pa.RecordBatch)](data: Data) -> Iterator[Data]:
+    """Consecutive slices that hold at most ``PIECE_BYTES``, or else a single row."""
+    if len(data) > 1 and data.nbytes > PIECE_BYTES:
+        yield from pieces(data.slice(0, len(data) // 2))
+        yield from pieces(data.slice(len(data) // 2))
+    elif len(data):
+        yield data
+
+
+def column_function(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list], returns: str
+) -> Callable[[Column], Column]:
+    """A column function from ``compute``, which gives one value for each value of a piece."""
+    ship_package(spark)
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def in_pieces(values: pa.Array) -> pa.Array:
+        results = [pa.array(compute(piece), kind) for piece in pieces(values)]
+        return pa.chunked_array(results, kind).combine_chunks()
+
+    # Spark repeats a deterministic call in every filter and projection that uses its result.
+    return F.arrow_udf(in_pieces, returns).asNondeterministic()
+
+
+def map_pieces(
+    frame: DataFrame, compute: Callable[[Batches], Iterable[Iterable]], returns: str
+) -> DataFrame:
+    """Stream each partition's pieces through ``compute``, which yields sequences of columns."""
+    ship_package(frame.sparkSession)
+    schema = to_arrow_schema(DataType.fromDDL(returns))
+
+    def by_columns(batches: Batches) -> Batches:
+        for columns in compute(itertools.chain.from_iterable(map(pieces, batches))):
+            arrays = map(pa.array, columns, schema.types)
+            yield pa.RecordBatch.from_arrays(list(arrays), schema=schema)
+
+    return frame.mapInArrow(by_columns, returns)
+
+
+def map_rows(
+    frame: DataFrame,
+    compute: Callable[[Iterator[tuple]], Iterable[tuple]],
+    returns: str,
+    batch_rows: int = _OUTPUT_ROWS,
+) -> DataFrame:
+    """Stream each partition's rows through ``compute``, which yields any number of rows."""
+
+    def by_rows(batches: Batches) -> Iterator[Iterable]:
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        rows = itertools.chain.from_iterable(zip(*lists, strict=True) for lists in columns)
+        for results in itertools.batched(compute(rows), batch_rows):
+            yield zip(*results, strict=True)
+
+    return map_pieces(frame, by_rows, returns)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit numbers, one to one (the SplitMix64 finaliser)."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return ordered[is_first]
