@@ -5,6 +5,7 @@ shingles; lines that share a band are compared by exact Jaccard similarity; unio
 confirmed pairs; and each component keeps its first line.
 """
 
+import math
 import random
 from functools import partial
 
@@ -13,14 +14,13 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm import star_edges
-from starsift.llm.rows import KEY, attach, row_key, unused_name
+from starsift.llm.rows import KEY, attach, let, row_key, unused_name
 from starsift.scratch import Saved, Scratch
 
-# A band is one long that holds the low 16 bits of four minima.
-_BAND_ROWS = 4
-_HASH_BITS = 16
 # Shingles are hashed this many to a row, which shares the cost of a row among them.
-_STRIDE = 32
+_STRIDE = 16
+_HASHES = [f"h{n}" for n in range(_STRIDE)]
+_BITMAP_WORDS = 16
 _BLANK = " \t\r\x0b\x0c"
 
 
@@ -29,6 +29,7 @@ def dedup_lines(
     similarity: float = 0.8,
     shingle_chars: int = 8,
     miss_rate: float = 0.01,
+    band_rows: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -39,28 +40,30 @@ def dedup_lines(
     a shorter line is one shingle. Of each linked group, the line with the smallest id and then the
     smallest line number stays. Equal lines are always found and dissimilar ones never linked. A
     pair right at the threshold is overlooked at about ``miss_rate``, and closer pairs far less
-    often: with the defaults, one in 15,000 at a similarity of 0.9.
+    often: with the defaults, one in 15,000 at a similarity of 0.9. More ``band_rows`` give the
+    same recall from longer signatures, and put fewer unrelated lines in one bucket.
 
     Blank lines stay, and null or empty texts pass unchanged, null with no lines. Lines of any
     length are compared in full. Null ids come last. Rows with the same id and text are one
     document and get the same result. Other columns pass through, unless named like the new ones.
     """
-    require_at_least(1, shingle_chars=shingle_chars)
-    n_bands = star_edges.bands_for(similarity, _BAND_ROWS, miss_rate)
-    plausible = star_edges.sketches_agree(
-        n_bands, n_bands * _BAND_ROWS, _HASH_BITS, similarity, miss_rate / 10
-    )
+    require_at_least(1, shingle_chars=shingle_chars, band_rows=band_rows)
+    n_bands = star_edges.bands_for(similarity, band_rows, miss_rate)
     key = row_key(id_col, text_col)
     lines = _lines(docs.select(*key, F.col(text_col).alias("text")))
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        distinct = scratch.save(_signatures(lines, shingle_chars, n_bands))
-        members = star_edges.shared_buckets(
-            scratch, distinct.rows.withColumn("sketch", F.col("bands"))
-        )
+        distinct = scratch.save(_signatures(lines, shingle_chars, n_bands, band_rows))
+        members = star_edges.shared_buckets(scratch, distinct.rows)
         suspects = _suspects(scratch, lines, distinct.rows, members.rows)
         scratch.drop(distinct)
-        confirm = partial(_similar, suspects.rows, shingle_chars, similarity)
-        roots = star_edges.link_stars(scratch, members, plausible, confirm)
+        texts = suspects.rows.where("line IS NOT NULL").select("node", "line")
+        roots = star_edges.link_stars(
+            scratch,
+            members,
+            scratch.save(_bitmaps(texts, shingle_chars)),
+            _bitmaps_agree(similarity),
+            partial(_similar, texts, shingle_chars, similarity),
+        )
         places = star_edges.with_root(suspects.rows.drop("line"), roots)
         removals = scratch.keep(_all_but_first(scratch, places))
     return _cut(*attach(docs, key, removals.lookup), text_col)
@@ -68,43 +71,48 @@ def dedup_lines(
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, with a 128-bit fingerprint in ``high`` and ``low``."""
+    # Trimming walks through the whole line, so it is done only where an end calls for it.
+    is_trim = F.expr("ascii(line) > 32 AND substring(binary(line), -1) > X'20'")
+    trimmed = F.when(is_trim, F.col("line")).otherwise(F.btrim("line", F.lit(_BLANK)))
     return (
         docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANK)))
+        .withColumn("line", trimmed)
         .where("line != ''")
         .withColumns({"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")})
     )
 
 
-def _signatures(lines: DataFrame, shingle_chars: int, n_bands: int) -> DataFrame:
+def _hashed_shingles(lines: DataFrame, shingle_chars: int, *columns: str) -> DataFrame:
+    """The hashes of all shingles of each ``line``, several to a row; the first row has ``at`` 1.
+
+    They are cut from UTF-16, where finding a position takes constant time.
+    """
+    width = 2 * shingle_chars
+    hashes = (
+        f"hash(substring(units, least(at + {2 * n}, last_at), {width})) AS {name}"
+        for n, name in enumerate(_HASHES)
+    )
+    return (
+        lines.selectExpr(*columns, "coalesce(encode(line, 'UTF-16BE'), X'') AS units")
+        .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_at")
+        .selectExpr("*", f"explode(sequence(1, last_at, {2 * _STRIDE})) AS at")
+        .selectExpr(*columns, "at", *hashes)
+    )
+
+
+def _signatures(lines: DataFrame, shingle_chars: int, n_bands: int, band_rows: int) -> DataFrame:
     """One row per distinct line: its ``node`` number, ``bands``, ``n_copies`` and ``first_id``.
 
-    Shingles are cut from UTF-16, where finding a position takes constant time. Each is hashed
-    once, and each permutation is that hash XOR a mask. The masks are spread evenly over all
-    values, so that they pick different shingles, and are dealt to the bands at random.
+    Each permutation is the shingle's hash XOR a mask. The masks are spread evenly over all values,
+    so that they pick different shingles, and are dealt to the bands at random.
     """
-    width, n_hashes = 2 * shingle_chars, n_bands * _BAND_ROWS
+    n_hashes = n_bands * band_rows
     masks = [(2 * n + 1 << 31) // n_hashes - (1 << 31) for n in range(n_hashes)]
     random.Random(0).shuffle(masks)
-    hashes = [
-        f"hash(xxhash64(substring(units, least(at + {2 * n}, last_at), {width}))) AS h{n}"
-        for n in range(_STRIDE)
-    ]
-    minima = [
-        f"min(least({', '.join(f'h{n} ^ {mask}' for n in range(_STRIDE))}))" for mask in masks
-    ]
-    bands = [
-        " | ".join(
-            f"shiftleft({minimum} & {(1 << _HASH_BITS) - 1}L, {row * _HASH_BITS})"
-            for row, minimum in enumerate(minima[band::n_bands])
-        )
-        for band in range(n_bands)
-    ]
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in _HASHES)}))" for mask in masks]
+    bands = (f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
     return (
-        lines.selectExpr("high", "low", "id", "coalesce(encode(line, 'UTF-16BE'), X'') AS units")
-        .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last_at")
-        .selectExpr("*", f"explode(sequence(1, last_at, {2 * _STRIDE})) AS at")
-        .selectExpr("high", "low", "id", "at", *hashes)
+        _hashed_shingles(lines, shingle_chars, "high", "low", "id")
         .groupBy("high", "low")
         .agg(
             F.expr(f"array({', '.join(bands)})").alias("bands"),
@@ -133,16 +141,46 @@ def _suspects(scratch: Scratch, lines: DataFrame, distinct: DataFrame, members:
     )
 
 
-def _similar(suspects: DataFrame, shingle_chars: int, similarity: float, pairs: Saved) -> DataFrame:
+def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
+    """A ``sketch`` of each line in which every shingle sets one bit."""
+
+    def word(number: int) -> str:
+        # A shift uses the low six bits of a hash, and the next ones choose the word.
+        chosen = f"& {64 * (_BITMAP_WORDS - 1)} = {64 * number}"
+        return f"bit_or({' | '.join(f'shiftleft(bigint({h} {chosen}), {h})' for h in _HASHES)})"
+
+    sketch = F.expr(f"array({', '.join(map(word, range(_BITMAP_WORDS)))})")
+    return _hashed_shingles(texts, shingle_chars, "node").groupBy("node").agg(sketch.alias("sketch"))
+
+
+def _bitmaps_agree(similarity: float) -> Column:
+    """Whether two bitmaps differ in few enough bits, give or take four standard deviations.
+
+    The bits that neither sets tell how many shingles the two lines have together. Of those, a share
+    may be in one line only, and each of these shows unless a common shingle sets the same bit.
+    """
+    n_bits = 64 * _BITMAP_WORDS
+    either, differing = (
+        F.expr(" + ".join(f"bit_count(sketch[{n}] {op} hub_sketch[{n}])" for n in range(_BITMAP_WORDS)))
+        for op in "|^"
+    )
+    limits = []
+    for n_set in range(n_bits + 1):
+        load = -math.log1p(-n_set / (n_bits + 1))
+        shows = math.exp(-similarity * load)
+        expected = (1 - similarity) * load * n_bits * shows
+        limits.append(math.ceil(expected + 4 * math.sqrt(expected * (1 - shows))))
+    return differing <= F.expr(f"array({', '.join(map(str, limits))})")[either]
+
+
+def _similar(texts: DataFrame, shingle_chars: int, similarity: float, pairs: Saved) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    texts = suspects.where("line IS NOT NULL").select("node", "line")
     hubs = texts.toDF("hub", "hub_line").join(pairs.lookup, "hub", "semi").distinct()
     others = texts.join(pairs.lookup, "node")
     return (
         others.join(hubs, "hub")
-        .select("hub", "node", *(F.encode(line, "UTF-32") for line in ("line", "hub_line")))
+        .select("hub", "node", *(_shingles(line, shingle_chars) for line in ("line", "hub_line")))
         .toDF("hub", "node", "one", "other")
-        .withColumns({side: _shingles(F.col(side), shingle_chars) for side in ("one", "other")})
         .selectExpr(
             "hub",
             "node",
@@ -153,10 +191,14 @@ def _similar(suspects: DataFrame, shingle_chars: int, similarity: float, pairs:
     )
 
 
-def _shingles(utf32: Column, shingle_chars: int) -> Column:
+def _shingles(line: str, shingle_chars: int) -> Column:
     width = 4 * shingle_chars
-    starts = F.sequence(F.lit(1), F.greatest(F.length(utf32) - width + 1, F.lit(1)), F.lit(4))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(utf32, start, width)))
+
+    def hashes(utf32: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(utf32) - width + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(utf32, start, width)))
+
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _all_but_first(scratch: Scratch, places: DataFrame) -> Saved:

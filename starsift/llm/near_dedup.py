@@ -8,12 +8,12 @@ along star-shaped edges, on their full shingle sets.
 import itertools
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
@@ -118,7 +118,6 @@ def _classes(
     """Each row's key and ``n_shingles``, with the ``first`` key of its class."""
     require_at_least(1, shingle_words=shingle_words)
     n_bands = star_edges.bands_for(similarity, _BAND_ROWS, miss_rate)
-    n_bins = n_bands * _BAND_ROWS
     signed = scratch.save(map_rows(texts, partial(_sign, shingle_words, n_bands), _SIGNED))
     # Documents with the same set are one node from here on.
     sets = scratch.save(
@@ -132,14 +131,18 @@ def _classes(
     )
     members = star_edges.shared_buckets(scratch, sets.rows)
     compared = scratch.save(
-        sets.rows.join(members.rows.select("node").distinct(), "node").select("first.*", "node")
+        sets.rows.join(members.rows.select("node").distinct(), "node").select(
+            "first.*", "node", "sketch"
+        )
     )
     samples = scratch.save(texts.join(compared.lookup, KEY).select("node", "text").distinct())
-    plausible = star_edges.sketches_agree(
-        math.ceil(n_bins / 64), n_bins, 1, similarity, miss_rate / 10
+    roots = star_edges.link_stars(
+        scratch,
+        members,
+        compared.only("node", "sketch"),
+        _sketches_agree(n_bands * _BAND_ROWS, similarity, miss_rate / 10),
+        partial(_similar, scratch, samples.rows, shingle_words, similarity),
     )
-    confirm = partial(_similar, scratch, samples.rows, shingle_words, similarity)
-    roots = star_edges.link_stars(scratch, members, plausible, confirm)
 
     nodes = star_edges.with_root(sets.rows.select("fingerprint", "node", "first"), roots)
     firsts = scratch.save(nodes.groupBy("root").agg(F.min("first").alias("first")))
@@ -176,6 +179,15 @@ def _shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
     return distinct(scramble(hashes))
 
 
+def _sketches_agree(n_bins: int, similarity: float, miss_rate: float) -> Column:
+    """Sketches hold a bit per bin; a pair of this similarity differs in more only at ``miss_rate``."""
+    flip = (1 - similarity) / 2
+    chances = reduce(np.convolve, [[1 - flip, flip]] * n_bins)
+    allowed = int(np.count_nonzero(np.cumsum(chances[::-1]) > miss_rate)) - 1
+    words = range(math.ceil(n_bins / 64))
+    return F.expr(" + ".join(f"bit_count(sketch[{n}] ^ hub_sketch[{n}])" for n in words)) <= allowed
+
+
 def _similar(
     scratch: Scratch, texts: DataFrame, shingle_words: int, similarity: float, pairs: Saved
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bringing results back to the caller's rows, whatever their ids and other columns are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,14 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed and fetched once, however often the body uses it.
+
+    A lambda that names a binary column directly gets a fresh copy of it on every call.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a helper column that clashes with no column of ``rows``."""
     name, taken = "_found", {column.lower() for column in rows.columns}

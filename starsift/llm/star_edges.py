@@ -30,30 +30,10 @@ def bands_for(similarity: float, band_rows: int, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**band_rows)))
 
 
-def sketches_agree(
-    n_words: int, n_hashes: int, hash_bits: int, similarity: float, miss_rate: float
-) -> Column:
-    """A cheap test that spares hopeless pairs the exact comparison.
-
-    A sketch is ``n_words`` longs that hold ``hash_bits`` bits of each of ``n_hashes`` minima. The
-    test allows so many differing bits that a pair of this similarity fails at most at ``miss_rate``.
-    """
-    flips = [math.comb(hash_bits, n) * (1 - similarity) / 2**hash_bits for n in range(hash_bits + 1)]
-    flips[0] += similarity
-    chances = [1.0]
-    for _ in range(n_hashes):
-        earlier, chances = chances, [0.0] * (len(chances) + hash_bits)
-        for (bits, chance), (more, flip) in itertools.product(enumerate(earlier), enumerate(flips)):
-            chances[bits + more] += chance * flip
-    allowed = sum(tail > miss_rate for tail in itertools.accumulate(reversed(chances))) - 1
-    distance = " + ".join(f"bit_count(sketch[{n}] ^ hub_sketch[{n}])" for n in range(n_words))
-    return F.expr(distance) <= allowed
-
-
 def shared_buckets(scratch: Scratch, signatures: DataFrame) -> Saved:
-    """The members of all buckets that have several, from ``(node, sketch, bands)`` rows."""
-    entries = signatures.select("node", "sketch", F.posexplode("bands")).select(
-        F.xxhash64("pos", "col").alias("bucket"), "node", "sketch"
+    """The members of all buckets that have several, from ``(node, bands)`` rows."""
+    entries = signatures.select("node", F.posexplode("bands")).select(
+        F.xxhash64("pos", "col").alias("bucket"), "node"
     )
     buckets = scratch.save(
         entries.groupBy("bucket")
@@ -62,7 +42,7 @@ def shared_buckets(scratch: Scratch, signatures: DataFrame) -> Saved:
     )
     members = scratch.save(
         entries.join(buckets.lookup, "bucket")
-        .withColumns({"root": F.col("node"), "is_hub": F.col("node") == F.col("hub")})
+        .withColumn("is_hub", F.col("node") == F.col("hub"))
         .drop("hub")
     )
     scratch.drop(buckets)
@@ -70,18 +50,26 @@ def shared_buckets(scratch: Scratch, signatures: DataFrame) -> Saved:
 
 
 def link_stars(
-    scratch: Scratch, members: Saved, plausible: Column, confirm: Callable[[Saved], DataFrame]
+    scratch: Scratch,
+    members: Saved,
+    sketches: Saved,
+    plausible: Column,
+    confirm: Callable[[Saved], DataFrame],
 ) -> Saved:
     """``(node, root)`` for each node that is linked to others and is not the root of its class.
 
-    ``confirm`` gets distinct ``(hub, node, crowd)`` pairs, ``crowd`` being the size of their largest
-    common bucket, and returns ``(hub, node)`` of those that really are similar.
+    ``sketches`` has ``(node, sketch)`` for all members. ``plausible`` is a cheap test of ``sketch``
+    against ``hub_sketch`` that spares hopeless pairs the exact comparison.
+
+    ``confirm`` gets distinct ``(hub, node, crowd)`` pairs, ``crowd`` being the size of their
+    largest common bucket, and returns ``(hub, node)`` of those that really are similar.
     """
-    roots = scratch.save(members.rows.select("node", "root").limit(0))
+    roots = scratch.save(members.rows.selectExpr("node", "node AS root").limit(0))
     for attempt in itertools.count(1):
         if not members.n_rows:
             break
-        pairs = scratch.save(_star_pairs(members.rows, plausible))
+        sketched = with_root(members.rows, roots).join(sketches.lookup, "node")
+        pairs = scratch.save(_star_pairs(sketched, plausible))
         if pairs.n_rows:
             earlier, roots = roots, find_roots(scratch, confirm(pairs).union(roots.rows))
             scratch.drop(earlier)
@@ -109,8 +97,7 @@ def _star_pairs(members: DataFrame, plausible: Column) -> DataFrame:
 
 def _with_new_hubs(scratch: Scratch, members: DataFrame, roots: Saved, attempt: int) -> Saved:
     """Retire the hubs, drop the finished buckets and draw hubs for the others."""
-    waiting = members.where("NOT is_hub AND crowd > 2").select("bucket", "node", "sketch")
-    waiting = with_root(waiting, roots)
+    waiting = with_root(members.where("NOT is_hub AND crowd > 2").select("bucket", "node"), roots)
     unfinished = scratch.save(
         waiting.groupBy("bucket", "root")
         .count()
@@ -128,5 +115,5 @@ def _with_new_hubs(scratch: Scratch, members: DataFrame, roots: Saved, attempt:
     return scratch.save(
         waiting.join(unfinished.lookup, "bucket")
         .withColumn("is_hub", is_drawn & (F.col("root") != F.col("largest")))
-        .drop("largest", "outsiders")
+        .select("bucket", "node", "crowd", "is_hub")
     )
