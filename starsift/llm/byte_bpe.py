@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.letters import decoded
 from starsift.llm.rows import utf8
-from starsift.llm.workers import column_function
 from starsift.sources.files import Files
+from starsift.workers import column_function
 
 # The usual pattern for cutting text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

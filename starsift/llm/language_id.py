@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.llm.letters import GAP, decoded, letter_stream, starts_of
 from starsift.llm.rows import utf8, with_fields
-from starsift.llm.workers import Batches, column_function, map_pieces
 from starsift.scratch import Scratch
+from starsift.workers import Batches, column_function, map_pieces
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.llm.rows import attach, unused_name, with_fields
+from starsift.llm.rows import attach, with_fields
 from starsift.operators.ranking import rank_all, running_total
 from starsift.scratch import Saved, Scratch
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm import star_edges
+from starsift.llm.hashes import distinct, scramble
 from starsift.llm.rows import KEY, NO_ID, attach, row_key, utf8
-from starsift.llm.workers import distinct, map_rows, scramble
 from starsift.scratch import Saved, Scratch
+from starsift.workers import map_rows
 
 _BAND_ROWS = 5
 # The members of a large bucket are compared with its hubs in cells of about this many.

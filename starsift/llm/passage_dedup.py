@@ -11,14 +11,14 @@ from functools import partial
 from operator import itemgetter
 
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.llm.rows import KEY, attach, row_key, unused_name, utf8
+from starsift.llm.rows import KEY, attach, let, row_key, utf8
 from starsift.llm.suffix_index import SuffixIndex, merged_spans
-from starsift.llm.workers import map_rows
 from starsift.scratch import Scratch
+from starsift.workers import map_rows
 
 # Seeds of one anchor are compared in one task up to this number, and window by window beyond it.
 CROWDED_SEEDS = 2000
@@ -68,15 +68,22 @@ def cut_repeats(
         runs = scratch.keep(scratch.save(_maximal_runs(spans)))
 
     marked, found = attach(docs, key, runs.lookup)
-    data = unused_name(marked)
     removed = F.coalesce(F.col(found)["runs"], F.array())
-    kept = F.zip_with(
-        F.array_prepend(removed["end"], 0),
-        F.array_append(removed["start"], F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
-    results = {"removed_spans": removed, "kept_bytes": F.array_join(kept, "").cast("binary")}
-    return marked.withColumn(data, utf8(text_col)).withColumns(results).drop(found, data)
+
+    def between_runs(data: Column) -> Column:
+        pieces = F.zip_with(
+            F.array_prepend(removed["end"], 0),
+            F.array_append(removed["start"], F.length(data)),
+            lambda start, end: _slice(data, start, end).cast("string"),
+        )
+        return F.array_join(pieces, "").cast("binary")
+
+    results = {"removed_spans": removed, "kept_bytes": let(utf8(text_col), between_runs)}
+    return marked.withColumns(results).drop(found)
+
+
+def _slice(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start)
 
 
 def _repeated_spans(scratch: Scratch, texts: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -90,10 +97,16 @@ def _repeated_spans(scratch: Scratch, texts: DataFrame, index: SuffixIndex) -> D
         .groupBy(*KEY)
         .agg(F.collect_list(seed).alias("seeds"))
     )
+
+    def with_contexts(data: Column) -> Column:
+        return F.transform(
+            "seeds", lambda seed: seed.withField("context", _slice(data, seed["start"], seed["end"]))
+        )
+
     contexts = (
         texts.join(by_document.hint("merge"), KEY)
-        .select(*KEY, "text", F.inline("seeds"))
-        .selectExpr("is_crowded", "anchor", "substring(text, start + 1, end - start)", *KEY, "start")
+        .select(*KEY, F.inline(let(F.col("text"), with_contexts)))
+        .select("is_crowded", "anchor", "context", *KEY, "start")
     )
     groups = map_rows(
         contexts,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.rows import unused_name, utf8, with_fields
-from starsift.llm.workers import column_function
+from starsift.workers import column_function
 
 # Whole lines that are the label of a link or a button.
 MENU_LABELS = (

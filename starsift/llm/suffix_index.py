@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.rows import KEY, row_key, utf8
-from starsift.llm.workers import map_rows
 from starsift.scratch import DROP_SHUFFLE_FILES, Scratch
 from starsift.session import temporary_settings
 from starsift.sources.files import Files, OwnFolders
+from starsift.workers import map_rows
 
 # A suffix stands for the windows that lie between ``start`` and ``end`` of its document.
 _PLACE = [*KEY, "start", "end"]

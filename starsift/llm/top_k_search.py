@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.llm.workers import Batches, map_pieces
 from starsift.operators.ranking import top_k_per_group
 from starsift.scratch import Scratch
+from starsift.workers import Batches, map_pieces
 
 BUCKET_ROWS = 1024
 # From this local cosine threshold on, coordinates prune better than lengths.

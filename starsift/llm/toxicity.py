@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
+from starsift.llm.hashes import distinct, scramble
 from starsift.llm.letters import GAP, decoded, letter_stream
 from starsift.llm.rows import utf8
-from starsift.llm.workers import Batches, column_function, distinct, map_pieces, scramble
+from starsift.workers import Batches, column_function, map_pieces
 
 # Features are hashed to this many bits, which bounds every table that leaves the executors.
 _SLOT_BITS = 22

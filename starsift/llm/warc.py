@@ -26,10 +26,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.workers import map_rows
+from starsift.llm.rows import let
 from starsift.scratch import DROP_SHUFFLE_FILES, Scratch
 from starsift.session import temporary_settings
 from starsift.sources.files import Files
+from starsift.workers import map_rows
 
 INDEX_SUFFIX = ".index.jsonl"
 INDEX_SCHEMA = "file string, offset long, length long, record_type string, target_uri string"
@@ -53,8 +54,7 @@ def payload_digest(payload: Column | str) -> Column:
         quarters = (F.conv(F.substring(hex_digits, at, 10), 16, 32) for at in (1, 11, 21, 31))
         return F.concat(*(F.lpad(quarter, 8, "0") for quarter in quarters))
 
-    # Going through a one-element array has the payload hashed once and not for each quarter.
-    digits = F.transform(F.array(F.sha1(payload)), to_base32)[0]
+    digits = let(F.sha1(payload), to_base32)
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
