@@ -3,13 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from starsift import scratch
 from starsift.session import build_session
 from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -38,8 +41,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Makes small inputs take the paths of large ones: no broadcasts, no merged partitions."""
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scratch, "ONE_TASK_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
