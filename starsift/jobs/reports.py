@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least, require_one_of
 from starsift.functions.stars import ROUNDINGS
+from starsift.functions.text import chunks
 from starsift.operators import profile
-from starsift.operators.busy import busy_business_report
+from starsift.operators.busy import BusyBusinesses, busy_business_report, report_counts
 from starsift.operators.categories import average_by_category, report_best
-from starsift.operators.partitioning import DEFAULT, check_strategy
+from starsift.operators.partitioning import (
+    DEFAULT,
+    check_strategy,
+    partition_count,
+    partition_default,
+    place_counts,
+)
 from starsift.sources.documents import write_report
 from starsift.sources.exports import BUSINESS_ID, CATEGORIES, DATE, STARS, TEXT, USER_ID
 from starsift.sources.files import Files
-from starsift.sources.lines import read_lines, stopword_entries
-from starsift.sources.records import Field, is_good, parse_lines, parsed_columns
-from starsift.workspace import checkpoint, shared_scan, spread
+from starsift.sources.lines import read_lines, read_stopwords
+from starsift.sources.records import Field, is_good, parse_lines
+from starsift.workspace import checkpoint, spread
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +42,7 @@ REVIEW_FIELDS_USED = {
     BUSY: (BUSINESS_ID,),
 }
 LISTING_FIELDS = (BUSINESS_ID, CATEGORIES)
+_SPLITS = "splits"
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,8 @@ def run_review_profile(
     """
     require_at_least(0, m=m, n=n)
     reviews = _parse(spark, review_path, REVIEW_FIELDS_USED[PROFILE])
-    return _profile(reviews, stopword_path, year, m, n, strict).write(output_path)
+    tallies = profile.profile_tallies(reviews, year, is_good(REVIEW_FIELDS_USED[PROFILE], strict))
+    return _profile(tallies, stopword_path, m, n).write(output_path)
 
 
 def run_category_ranking(
@@ -89,7 +98,12 @@ def run_category_ranking(
     require_at_least(0, n=n)
     require_one_of(ROUNDINGS, rounding=rounding)
     reviews = _parse(spark, review_path, REVIEW_FIELDS_USED[CATEGORY_RANKING])
-    report = _category_ranking(reviews, business_path, n, strict, rounding, include_unreviewed)
+    totals = checkpoint(
+        reviews.groupBy(_id_if_good(REVIEW_FIELDS_USED[CATEGORY_RANKING], strict)).agg(
+            F.sum("stars").alias("stars_sum"), F.count("*").alias("n_reviews")
+        )
+    )
+    report = _category_ranking(totals, business_path, n, strict, rounding, include_unreviewed)
     return report.write(output_path)
 
 
@@ -110,7 +124,10 @@ def run_busy_businesses(
     """
     check_strategy(partition_type, num_partitions)
     reviews = _parse(spark, review_path, REVIEW_FIELDS_USED[BUSY], partition_type == DEFAULT)
-    return _busy_businesses(reviews, partition_type, num_partitions, n, strict).write(output_path)
+    key = _id_if_good(REVIEW_FIELDS_USED[BUSY], strict)
+    keys = _judged_for_placing(reviews, partition_type).select(key)
+    found = busy_business_report(keys, n, partition_type, num_partitions)
+    return _busy_businesses(found).write(output_path)
 
 
 @dataclass(frozen=True)
@@ -144,33 +161,61 @@ def run_all_reports(
     """Write the reports that ``output_folder`` does not hold yet; returns all paths by name.
 
     A document appears only when it is complete, so running again after a stop does just the
-    missing ones; use a new folder for new inputs or parameters. The two reports that need no text
-    share one parse of the reviews.
+    missing ones; use a new folder for new inputs or parameters. The reviews are read and parsed
+    once, into one small table of tallies from which each report is derived.
     """
     paths = {name: f"{output_folder.rstrip('/')}/{name}.json" for name in REVIEW_FIELDS_USED}
     missing = [name for name, path in paths.items() if not Files(spark).exists(path)]
-    if PROFILE in missing:
-        sizes = (parameters.year, parameters.top_users, parameters.top_words)
-        run_review_profile(spark, review_path, paths[PROFILE], stopword_path, *sizes, strict=strict)
-    if CATEGORY_RANKING not in missing and BUSY not in missing:
+    if not missing:
         return paths
-    fields = REVIEW_FIELDS_USED[CATEGORY_RANKING]
-    parsed = _parse(spark, review_path, fields, keep_splits=parameters.partition_type == DEFAULT)
-    with shared_scan(parsed, parsed_columns(fields)) as reviews:
-        if CATEGORY_RANKING in missing:
-            report = _category_ranking(reviews, business_path, parameters.top_categories, strict)
-            report.write(paths[CATEGORY_RANKING])
-        if BUSY in missing:
-            layout = (parameters.partition_type, parameters.num_partitions)
-            _busy_businesses(reviews, *layout, parameters.busy_over, strict).write(paths[BUSY])
+    rule, n_partitions = parameters.partition_type, parameters.num_partitions
+    fields = (*REVIEW_FIELDS_USED[PROFILE], *REVIEW_FIELDS_USED[CATEGORY_RANKING])
+    reviews = _parse(spark, review_path, fields, keep_splits=rule == DEFAULT)
+    tallies = _tallies(reviews, missing, parameters, strict)
+
+    def section(name: str, *columns: str) -> DataFrame:
+        return tallies.where(F.col("section") == name).selectExpr(*columns)
+
+    counts = ("item AS business_id", "amount AS n_reviews")
+    if PROFILE in missing:
+        sizes = parameters.top_users, parameters.top_words
+        _profile(tallies, stopword_path, *sizes).write(paths[PROFILE])
+    if CATEGORY_RANKING in missing:
+        totals = section(CATEGORY_RANKING, *counts, "stars_sum")
+        report = _category_ranking(totals, business_path, parameters.top_categories, strict)
+        report.write(paths[CATEGORY_RANKING])
+    if BUSY in missing:
+        if rule == DEFAULT:
+            placed = section(_SPLITS, "int(item) AS partition_id", "amount AS n_items").dropna()
+            n_partitions = partition_count(reviews)
+        else:
+            placed = place_counts(section(BUSY, *counts), rule, n_partitions)
+        found = report_counts(section(BUSY, *counts), placed, parameters.busy_over, n_partitions)
+        _busy_businesses(found).write(paths[BUSY])
     return paths
 
 
-def _profile(
-    reviews: DataFrame, stopword_path: str, year: int, m: int, n: int, strict: bool
-) -> Report:
-    stopwords = stopword_entries(read_lines(reviews.sparkSession, stopword_path))
-    tallies = profile.profile_tallies(reviews, year, is_good(REVIEW_FIELDS_USED[PROFILE], strict))
+def _tallies(
+    reviews: DataFrame, wanted: Sequence[str], parameters: ReportParameters, strict: bool
+) -> DataFrame:
+    """The profile's tallies, and a section each for what the other ``wanted`` reports count."""
+    usable = is_good(REVIEW_FIELDS_USED[PROFILE], strict) if PROFILE in wanted else F.lit(False)
+    further = {}
+    if CATEGORY_RANKING in wanted:
+        rated = _id_if_good(REVIEW_FIELDS_USED[CATEGORY_RANKING], strict)
+        reviews, further[CATEGORY_RANKING] = reviews.withColumn("rated", rated), F.col("rated")
+    if BUSY in wanted:
+        reviews = _judged_for_placing(reviews, parameters.partition_type)
+        further[BUSY] = _id_if_good(REVIEW_FIELDS_USED[BUSY], strict)
+        if parameters.partition_type == DEFAULT:
+            reviews, split = partition_default(reviews), F.col("partition_id").cast("string")
+            further[_SPLITS] = F.when(further[BUSY].isNotNull(), split)
+    marks = profile.profile_marks(reviews, parameters.year, chunks("text"), usable, **further)
+    return profile.tally_marks(marks, stars_sum=F.col("stars"))
+
+
+def _profile(tallies: DataFrame, stopword_path: str, m: int, n: int) -> Report:
+    stopwords = read_stopwords(tallies.sparkSession, stopword_path)
     rows = checkpoint(profile.summarize_tallies(tallies, stopwords, m, n))
     entries = sorted(rows.collect(), key=lambda entry: (entry.section, entry.rank))
     lists = {
@@ -183,20 +228,15 @@ def _profile(
 
 
 def _category_ranking(
-    reviews: DataFrame,
+    totals: DataFrame,
     business_path: str,
     n: int,
     strict: bool,
     rounding: str = "binary",
     include_unreviewed: bool = False,
 ) -> Report:
-    businesses = _parse(reviews.sparkSession, business_path, LISTING_FIELDS)
+    businesses = _parse(totals.sparkSession, business_path, LISTING_FIELDS)
     listings = checkpoint(businesses.select(_id_if_good(LISTING_FIELDS, strict), "categories"))
-    totals = checkpoint(
-        reviews.groupBy(_id_if_good(REVIEW_FIELDS_USED[CATEGORY_RANKING], strict)).agg(
-            F.sum("stars").alias("stars_sum"), F.count("*").alias("n_reviews")
-        )
-    )
     is_bad = F.isnull("business_id")
     averages = average_by_category(totals, listings.where(~is_bad), include_unreviewed)
     rows = checkpoint(report_best(averages, n, rounding))
@@ -205,14 +245,15 @@ def _category_ranking(
     return Report(rows, n_bad, {"result": [[entry.category, entry.avg_stars] for entry in best]})
 
 
-def _busy_businesses(
-    reviews: DataFrame, partition_type: str, num_partitions: int | None, n: int, strict: bool
-) -> Report:
-    if partition_type != DEFAULT:
-        fault = F.when(F.col("business_id") == "", "empty").otherwise(F.col(BUSINESS_ID.fault))
-        reviews = reviews.withColumn(BUSINESS_ID.fault, fault)
-    keys = reviews.select(_id_if_good(REVIEW_FIELDS_USED[BUSY], strict))
-    found = busy_business_report(keys, n, partition_type, num_partitions)
+def _judged_for_placing(reviews: DataFrame, partition_type: str) -> DataFrame:
+    """An empty business id is a fault only where a rule has to place it."""
+    if partition_type == DEFAULT:
+        return reviews
+    fault = F.when(F.col("business_id") == "", "empty").otherwise(F.col(BUSINESS_ID.fault))
+    return reviews.withColumn(BUSINESS_ID.fault, fault)
+
+
+def _busy_businesses(found: BusyBusinesses) -> Report:
     sizes = [n_items for _, n_items in sorted(found.sizes.collect())]
     fields = {"n_partitions": len(sizes), "n_items": sizes}
     return Report(found.as_sections(), _single_count(found.skipped), fields, found.businesses)

@@ -9,9 +9,9 @@ from starsift.operators.partitioning import (
     DEFAULT,
     add_up_partitions,
     check_strategy,
-    partition_by_rule,
     partition_count,
     partition_default,
+    place_counts,
 )
 from starsift.operators.reviews import with_known
 from starsift.workspace import checkpoint
@@ -49,19 +49,22 @@ def busy_business_report(
     check_strategy(strategy, num_partitions)
     keys = reviews.select("business_id")
     n_reviews = F.count("*").alias("n_reviews")
-    if strategy == DEFAULT:
-        num_partitions = partition_count(keys)
-        both = checkpoint(
-            partition_default(keys)
-            .groupingSets([["partition_id"], ["business_id"]], "partition_id", "business_id")
-            .agg(n_reviews, F.count("business_id").alias("n_items"))
-        )
-        counts, placed = both.where(F.isnull("partition_id")), with_known(both, "partition_id")
-    else:
+    if strategy != DEFAULT:
         counts = checkpoint(keys.groupBy("business_id").agg(n_reviews))
-        weighted = with_known(counts, "business_id").withColumnRenamed("n_reviews", "n_items")
-        moved = partition_by_rule(weighted, "business_id", strategy, num_partitions)
-        placed = partition_default(moved)
+        return report_counts(counts, place_counts(counts, strategy, num_partitions), n, num_partitions)
+    both = checkpoint(
+        partition_default(keys)
+        .groupingSets([["partition_id"], ["business_id"]], "partition_id", "business_id")
+        .agg(n_reviews, F.count("business_id").alias("n_items"))
+    )
+    counts, placed = both.where(F.isnull("partition_id")), with_known(both, "partition_id")
+    return report_counts(counts, placed, n, partition_count(keys))
+
+
+def report_counts(
+    counts: DataFrame, placed: DataFrame, n: int, num_partitions: int
+) -> BusyBusinesses:
+    """The report from ``n_reviews`` per ``business_id`` and ``n_items`` by ``partition_id``."""
     busy = with_known(counts, "business_id").where(F.col("n_reviews") > n)
     return BusyBusinesses(
         sizes=checkpoint(add_up_partitions(placed, range(num_partitions), "n_items")),

@@ -1,6 +1,7 @@
 """Choosing and measuring how rows are spread over partitions."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,31 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     return add_up_partitions(counted, range(partition_count(rows)), "n_items")
 
 
+def place_counts(counts: DataFrame, rule: str, num_partitions: int) -> DataFrame:
+    """Move each business's ``n_reviews`` by ``rule``, as ``n_items``, and note where they arrive.
+
+    All reviews of a business go to the same place, so they can travel as one row with a count.
+    """
+    weighted = counts.where(F.isnotnull("business_id")).withColumnRenamed("n_reviews", "n_items")
+    return partition_default(partition_by_rule(weighted, "business_id", rule, num_partitions))
+
+
+def reviews_per_partition(
+    reviews: DataFrame, num_partitions: int, rules: Sequence[str] = tuple(PLACEMENT_RULES)
+) -> DataFrame:
+    """The review rows in every partition under each rule, as ``(strategy, partition_id, n_items)``.
+
+    Reviews with a null or empty business id are left out; empty partitions are listed.
+    """
+    counts = checkpoint(reviews_per_business(reviews.where(is_placeable(F.col("business_id")))))
+    layouts = []
+    for rule in rules:
+        placed = place_counts(counts, rule, num_partitions)
+        sizes = add_up_partitions(placed, range(num_partitions), "n_items")
+        layouts.append(sizes.select(F.lit(rule).alias("strategy"), "*"))
+    return reduce(DataFrame.union, layouts)
+
+
 def add_up_partitions(rows: DataFrame, partition_ids: range, *amounts: str) -> DataFrame:
     """Sum ``amounts`` per ``partition_id``, with zeros for the ids that have no rows."""
     zeros = rows.sparkSession.range(partition_ids.start, partition_ids.stop, 1, 1).select(

@@ -31,41 +31,50 @@ def review_profile(
     return summarize_tallies(profile_tallies(reviews, year), stopwords, m, n)
 
 
-def profile_marks(reviews: DataFrame, year: int, pieces: Column, usable: Column) -> DataFrame:
-    """The ``(section, item)`` marks of each review, with ``pieces`` of its text as word marks.
+def profile_marks(
+    reviews: DataFrame, year: int, pieces: Column, usable: Column, **further: Column
+) -> DataFrame:
+    """Each review once per ``(section, item)`` mark, with ``pieces`` of its text as word marks.
 
-    A review that is not ``usable`` leaves the single mark ``skipped``.
+    A review that is not ``usable`` leaves the mark ``skipped`` instead. Either way it also leaves
+    the ``further`` items, each in the section of its name.
     """
     no_item = F.lit(None).cast("string")
-    items = F.concat(F.array(no_item, no_item, "user_id"), pieces)
-    marks = reviews.withColumn("in_year", in_year("date", year)).select(
-        "in_year", F.posexplode_outer(F.when(usable, items))
+    own = F.concat(F.array(no_item, no_item, "user_id"), pieces)
+    items = F.concat(F.array(*further.values()), F.when(usable, own).otherwise(F.array(no_item)))
+    marks = reviews.withColumns({"in_year": in_year("date", year), "is_usable": usable}).select(
+        "*", F.posexplode_outer(items).alias("place", "item")
     )
-    place = F.col("pos")
+    place = F.col("place") - len(further)
     section = (
         F.when(place > 2, WORDS)
-        .when(place == 2, USERS)
-        .when(place == 1, IN_YEAR)
-        .when(place == 0, TOTAL)
+        .when(place != 0, F.get(F.lit([*further, TOTAL, IN_YEAR, USERS]), "place"))
+        .when(F.col("is_usable"), TOTAL)
         .otherwise(SKIPPED)
     )
-    left = marks.where(~place.eqNullSafe(1) | F.col("in_year"))
-    return left.select(section.alias("section"), F.col("col").alias("item"))
+    return marks.where((place != 1) | F.col("in_year")).withColumn("section", section)
 
 
 def profile_tallies(reviews: DataFrame, year: int, usable: Column | None = None) -> DataFrame:
-    """The ``amount`` of each mark; ``n_users`` is what the row adds to the distinct users.
+    """The tallies of the marks that the ``usable`` reviews leave."""
+    usable = F.lit(True) if usable is None else usable
+    return tally_marks(profile_marks(reviews, year, chunks("text"), usable))
+
 
-    Text is counted in chunks, and only the distinct chunks are then split into words.
+def tally_marks(marks: DataFrame, **summed: Column) -> DataFrame:
+    """The ``amount`` of each mark, and the sum of each of ``summed`` over its reviews.
+
+    ``n_users`` is what the row adds to the distinct users. Word marks may be whole chunks of text:
+    those are counted first, and only the distinct ones are then split into words.
     """
     items = F.when(F.col("section") == WORDS, words("item")).otherwise(F.array("item"))
+    summed = {"amount": F.lit(1), **summed}
     tallies = checkpoint(
-        profile_marks(reviews, year, chunks("text"), F.lit(True) if usable is None else usable)
-        .groupBy("section", "item")
-        .count()
+        marks.groupBy("section", "item")
+        .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
         .withColumn("item", F.explode(items))
         .groupBy("section", "item")
-        .agg(F.sum("count").alias("amount"))
+        .agg(*(F.sum(name).alias(name) for name in summed))
     )
     return tallies.withColumn("n_users", (F.col("section") == USERS).cast("bigint"))
 

@@ -17,6 +17,13 @@ def _placed_sql(code: str) -> str:
         FROM reviews WHERE business_id <> '' GROUP BY business_id"""
 
 
+def _sizes_sql(code: str) -> str:
+    return f"""
+        SELECT id::INTEGER AS partition_id, count(business_id) AS n_items
+        FROM range({NUM_PARTITIONS}) ids(id)
+        LEFT JOIN reviews ON business_id <> '' AND id = {code} % {NUM_PARTITIONS} GROUP BY id"""
+
+
 def partition_default(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews in each partition of the scan itself, which depend on files and cluster."""
     return operators.partition_sizes(Tables(spark, folder).reviews)
@@ -38,15 +45,23 @@ def partition_by_first_last(spark: SparkSession, folder: str) -> DataFrame:
 PARTITION_BY_FIRST_LAST_SQL = _placed_sql(sql.FIRST_LAST)
 
 
+def reviews_per_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """The review rows that each partition holds under each of the placement rules."""
+    return operators.reviews_per_partition(Tables(spark, folder).reviews, NUM_PARTITIONS)
+
+
+REVIEWS_PER_PARTITION_SQL = f"""
+    SELECT 'first_char' AS strategy, * FROM ({_sizes_sql(sql.FIRST_CHAR)})
+    UNION ALL SELECT 'first_last', * FROM ({_sizes_sql(sql.FIRST_LAST)})"""
+
+
 def partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """The businesses that each partition really holds after placing them by first character."""
-    return operators.partition_sizes(partition_by_first_char(spark, folder))
+    """The review rows that each partition holds after placing them by first character."""
+    reviews = Tables(spark, folder).reviews
+    return operators.reviews_per_partition(reviews, NUM_PARTITIONS, ["first_char"]).drop("strategy")
 
 
-PARTITION_SIZES_SQL = f"""
-    SELECT id::INTEGER AS partition_id, count(business_id) AS n_items
-    FROM range({NUM_PARTITIONS}) ids(id)
-    LEFT JOIN ({PARTITION_BY_FIRST_CHAR_SQL}) ON partition_id = id GROUP BY id"""
+PARTITION_SIZES_SQL = _sizes_sql(sql.FIRST_CHAR)
 
 
 def partition_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.text import strip_end
+from starsift.operators.ranking import rank_all
+from starsift.scratch import Scratch
+from starsift.sources.files import Files
 
 LINES_SCHEMA = "line_id bigint, line string"
+ORIGIN = "origin"
+
+# A line id is the number of the line's split, followed by its place among the rows of its task.
+_SPLIT_NUMBERS = 1 << 32
+_TASK_ROWS = 1 << 31
 
 
 def is_line_table(path: str) -> bool:
@@ -16,12 +24,28 @@ def is_line_table(path: str) -> bool:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob as ``(line_id, line)``, blank ones included.
 
-    ``line_id`` is unique and rises with a line's place in its file, with gaps between splits.
+    ``line_id`` is unique and rises, with gaps, through each file and from file to file in the order
+    of their paths. Text files also give each line's ``origin``: its file and where its split starts.
     """
     if is_line_table(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_id"), F.col("value").alias("line")
+    lines = spark.read.text(path).select(
+        "value", "_metadata.*", (F.monotonically_increasing_id() % _TASK_ROWS).alias("in_task")
+    )
+    if Files(spark).is_file(path):
+        lines, n_files = lines.withColumn("rank", F.lit(1)), 1
+    else:
+        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+        files = Scratch(spark, "files").save(rank_all(listing, ["file_path"]))
+        lines, n_files = lines.join(files.lookup, "file_path"), max(files.n_rows, 1)
+    # Each file has an equal range of split numbers, and a split takes the one at its share of the way.
+    per_file = _SPLIT_NUMBERS // n_files
+    start = F.col("file_block_start")
+    split = (F.col("rank") - 1) * per_file + F.floor(start / F.col("file_size") * per_file)
+    return lines.select(
+        (split * _TASK_ROWS + F.col("in_task") + 1).alias("line_id"),
+        F.col("value").alias("line"),
+        F.concat("file_path", F.lit(" from byte "), start).alias(ORIGIN),
     )
 
 

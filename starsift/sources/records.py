@@ -10,6 +10,7 @@ start of every string in it.
 """
 
 import operator
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -18,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stars import finite_or_null
+from starsift.sources.lines import ORIGIN
 
 MISSING, NULL, INVALID = "missing", "null", "invalid"
 BLANK, MALFORMED, NOT_OBJECT = "blank", "malformed", "not_object"
 LINE_FAULT = "line_fault"
 
-_END = "starsift_end_of_line"
+# A line is parsed inside a wrapper. Its names are random, so that no line can imitate them.
+_VALUES, _END = (f"{role}_{uuid.uuid4().hex[:12]}" for role in ("values", "end"))
 _END_MARKER = f'{{"{_END}":true}}'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "s"
@@ -87,7 +90,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     repeated name counts.
     """
     parsed, not_an_object = F.col("parsed"), F.isnull("texts")
-    is_one_value = parsed["unparsed"].isNull() & F.get(parsed["values"], 1)[_END]
+    is_one_value = _has_two_values(parsed) & F.get(parsed[_VALUES], 1)[_END]
+    origin = F.col(ORIGIN) if ORIGIN in lines.columns else F.lit(None).cast("string")
     is_settled = not_an_object | reduce(operator.and_, map(_is_evident, fields))
     decoded = F.struct(
         F.when(not_an_object, _why_not_an_object()).alias(LINE_FAULT),
@@ -97,22 +101,22 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     # The one-element generator keeps the optimizer from copying all this into every later filter.
     return (
         lines.withColumn("parsed", _parse(f"struct<{_members(fields)}, {_END}: boolean>"))
-        .withColumn("texts", F.when(is_one_value, F.get(parsed["values"], 0)))
+        .withColumn("texts", F.when(is_one_value, F.get(parsed[_VALUES], 0)))
         .withColumn("reread", F.when(is_settled, None).otherwise(_reread(fields)))
         .withColumns({field.name: _value(field) for field in fields})
-        .select("line_id", "line", F.inline(F.array(decoded)))
+        .select("line_id", "line", origin.alias(ORIGIN), F.inline(F.array(decoded)))
     )
 
 
 def is_good(fields: Sequence[Field], strict: bool = False) -> Column:
     """Whether a parsed line is an object with no fault in ``fields``.
 
-    If ``strict``, the first bad line fails the Spark job instead, naming its faults.
+    If ``strict``, the first bad line fails the Spark job instead, naming its faults and its file.
     """
     good = F.coalesce(LINE_FAULT, *(field.fault for field in fields)).isNull()
     if not strict:
         return good
-    faults = describe_faults(fields)
+    faults = F.concat_ws("; in ", describe_faults(fields), ORIGIN)
     message = F.format_string("bad line %s: %s; it starts with: %.120s", "line_id", faults, "line")
     return F.when(good, True).otherwise(F.raise_error(message))
 
@@ -123,32 +127,30 @@ def describe_faults(fields: Sequence[Field]) -> Column:
     return F.concat_ws(", ", LINE_FAULT, *named)
 
 
-def parsed_columns(fields: Sequence[Field]) -> list[Column | str]:
-    """The columns of parsed lines that are worth caching: the raw text only where it is bad."""
-    line = F.when(is_good(fields), "").otherwise(F.col("line")).alias("line")
-    return ["line_id", line, LINE_FAULT, *(name for f in fields for name in (f.name, f.fault))]
-
-
 def list_faults(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One ``(line_id, field, fault)`` row per fault; ``field`` is empty for a whole line."""
+    """A ``(line_id, field, fault, origin)`` row per fault; ``field`` is empty for a whole line."""
     checks = [("", LINE_FAULT), *((field.name, field.fault) for field in fields)]
     verdicts = [F.struct(F.lit(n).alias("field"), F.col(c).alias("fault")) for n, c in checks]
     return (
         parse_lines(lines, fields)
-        .select("line_id", F.inline(F.array(*verdicts)))
+        .select("line_id", F.inline(F.array(*verdicts)), ORIGIN)
         .where(F.col("fault").isNotNull())
     )
 
 
 def _parse(value_type: str) -> Column:
     """Parse the line followed by a marker. It holds exactly one value if the marker is second."""
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit(f",{_END_MARKER}]}}"))
-    return F.from_json(wrapped, f"`values` array<{value_type}>, unparsed string", _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), "line", F.lit(f",{_END_MARKER}]}}"))
+    return F.from_json(wrapped, f"{_VALUES} array<{value_type}>, unparsed string", _STRICT_JSON)
+
+
+def _has_two_values(parsed: Column) -> Column:
+    return parsed["unparsed"].isNull() & (F.size(parsed[_VALUES]) == 2)
 
 
 def _why_not_an_object() -> Column:
     untyped = _parse("string")
-    is_one_value = untyped["unparsed"].isNull() & (F.get(untyped["values"], 1) == _END_MARKER)
+    is_one_value = _has_two_values(untyped) & (F.get(untyped[_VALUES], 1) == _END_MARKER)
     return (
         F.when(~F.col("line").rlike(r"\S"), BLANK)
         .when(is_one_value & ~F.col("line").rlike(r"\A\s*\{"), NOT_OBJECT)

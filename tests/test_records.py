@@ -30,6 +30,10 @@ def test_line_faults(spark):
     malformed = ["{", "{}{}", "{},{}", "{} x", "{},", "{}]", '{}],"x":[1', '{},"x":1', "{}\x0c"]
     malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": 1,}', '{"a": [1,]}']
     malformed += ['{"a": "\t"}', r'{"a": "\x"}', "{a: 1}", "{} // note", "\ufeff{}", "\xa0", "1 2"]
+    # These try to close or imitate a wrapper that a parser might put around the line.
+    sound += ['{"business_id":"a","starsift_end_of_line":"x","values":1,"unparsed":2}']
+    malformed += ['],"values":[{"business_id":"b"}', '{"a":1}],"values":[{"business_id":"b"}']
+    malformed += ['{"business_id":"a"},{"starsift_end_of_line":true}', "{},{}]}"]
     expected = {
         **dict.fromkeys(sound),
         **dict.fromkeys(malformed, "malformed"),
@@ -90,8 +94,8 @@ def test_strings_that_look_like_other_values_are_told_apart(spark):
 
 def test_field_faults(spark):
     review = '{"user_id": null, "business_id": null, "stars": "x", "date": "17-01-01"}'
-    faults = list_faults(lines_frame(spark, [review, "{"]), REVIEW_FIELDS).collect()
-    assert sorted(faults) == [
+    faults = list_faults(lines_frame(spark, [review, "{"]), REVIEW_FIELDS).drop("origin")
+    assert sorted(faults.collect()) == [
         (1, "business_id", "null"),
         (1, "date", "invalid"),
         (1, "stars", "invalid"),
@@ -99,8 +103,8 @@ def test_field_faults(spark):
         (2, "", "malformed"),
     ]
     listings = ['{"business_id": "", "name": 5}', '{"business_id": "a", "categories": ["A"]}']
-    faults = list_faults(lines_frame(spark, listings), BUSINESS_FIELDS).collect()
-    assert faults == [(2, "categories", "invalid")]
+    faults = list_faults(lines_frame(spark, listings), BUSINESS_FIELDS).drop("origin")
+    assert faults.collect() == [(2, "categories", "invalid")]
 
 
 def test_readers_fail_on_a_bad_line_unless_lenient(spark, tmp_path):
@@ -121,6 +125,23 @@ def test_line_ids_follow_the_file_across_splits(spark, configure, tmp_path):
     assert [row.line for row in sorted(scanned.collect())] == lines
 
 
+def test_line_ids_follow_the_files_whatever_their_sizes(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    lines = [str(number) for number in range(1000)]
+    for name, part in {"a": lines[:2], "b c": lines[2:900], "c": lines[900:]}.items():
+        write_lines(tmp_path / f"{name}.txt", part)
+    assert [row.line for row in sorted(read_lines(spark, str(tmp_path)).collect())] == lines
+
+
+def test_errors_name_the_file(spark, tmp_path):
+    write_lines(tmp_path / "part-0.json", ['{"business_id": "a"}'] * 9)
+    write_lines(tmp_path / "part-1.json", ["{"])
+    with pytest.raises(PySparkException, match="malformed; in .*part-1.json from byte 0"):
+        read_businesses(spark, str(tmp_path)).count()
+    (fault,) = list_faults(read_lines(spark, str(tmp_path)), BUSINESS_FIELDS).collect()
+    assert "part-1.json" in fault.origin
+
+
 def test_stopwords_lose_only_trailing_white_space(spark, tmp_path):
     path = write_lines(tmp_path / "stopwords.txt", ["the", "the\xa0\t", " so", "The", ""])
     assert sorted(read_stopwords(spark, path).collect()) == [("",), (" so",), ("The",), ("the",)]
