@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 
 from starsift.functions.stars import ROUNDINGS
 from starsift.jobs import loads, reports
+from starsift.jobs.search import ReviewIndex
 from starsift.operators.partitioning import STRATEGIES
 from starsift.plans.catalog import QUERIES
+from starsift.plans.defaults import TOP
 from starsift.session import build_session
+from starsift.sources.lines import read_stopwords
 
 Job = Callable[..., object]
 
@@ -45,6 +48,15 @@ def _validate(spark: SparkSession, review_path: str, business_path: str, output:
     loads.validate_exports(spark, review_path, business_path).write.json(output)
 
 
+def _index(spark: SparkSession, table: str, stopword_path: str, folder: str) -> None:
+    ReviewIndex(spark, folder).build(spark.read.parquet(table), read_stopwords(spark, stopword_path))
+
+
+def _search(spark: SparkSession, folder: str, searches: list[str]) -> None:
+    found = ReviewIndex(spark, folder).search(searches, TOP)
+    found.orderBy("search", "rank").show(TOP * len(searches), truncate=False)
+
+
 def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
     result = QUERIES[name](spark, folder)
     if output:
@@ -99,6 +111,14 @@ def _parser() -> argparse.ArgumentParser:
         purpose = f"load an export of {kind} into a Parquet table"
         command(f"load-{kind}", purpose, load, "source", "table", "quarantine")
 
+    purpose = "store the reviews by year, each with its business's name, city and categories"
+    command("publish", purpose, loads.publish_joined_reviews, *exports, "folder")
+
+    purpose = "index the words of a Parquet table of reviews"
+    command("index", purpose, _index, "table", "stopword_path", "folder")
+    search = command("search", "show the reviews that best match each search", _search, "folder")
+    search.add_argument("searches", nargs="+")
+
     purpose = "list every fault that would stop a strict load, in a new folder"
     command("validate", purpose, _validate, *exports, "output")
 

@@ -6,6 +6,7 @@ REPORT_YEAR = 2017
 TOP = 10
 TOP_PHRASES = 100
 TOP_KEYWORDS = 5
+SEARCHES = ("rude staff", "Friendly, quick service!", "the overpriced pizza", "place")
 # A business is busy, and a word common, with strictly more reviews than this.
 BUSY_OVER = 10
 NUM_PARTITIONS = 12

@@ -157,17 +157,22 @@ BUSY_BUSINESS_REPORT_SQL = _busy_sql("reviews", sql.FIRST_LAST)
 
 
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the review count of every business as one JSON document and read it back."""
-    path = _new_document(spark)
-    counts = reviews.reviews_per_business(Tables(spark, folder).reviews)
-    documents.write_report(spark, path, {}, counts)
-    return documents.read_reports(spark, path).drop("report")
+    """Publish every business's review count in parallel, with a summary, and read both back."""
+    summary, entries = documents.write_large_report(
+        new_folder(spark, "report"),
+        reviews.reviews_per_business(Tables(spark, folder).reviews),
+        n_businesses=F.count("*"),
+        n_reviews=F.coalesce(F.sum("n_reviews"), F.lit(0)),
+    )
+    totals = documents.read_reports(spark, summary).select("field", "item", "amount")
+    return totals.union(entries.select(F.lit(documents.LONG_LIST), "*"))
 
 
 WRITE_REPORT_SQL = """
-    SELECT 'result' AS field, row_number() OVER (ORDER BY business_id)::INTEGER AS entry_no,
-           business_id AS item, count(*)::DOUBLE AS amount
-    FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id"""
+    SELECT 'result' AS field, business_id AS item, count(*)::DOUBLE AS amount
+    FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
+    UNION ALL SELECT 'n_businesses', NULL, count(DISTINCT business_id) FROM reviews
+    UNION ALL SELECT 'n_reviews', NULL, count(business_id) FROM reviews"""
 
 
 def _busy_report(spark: SparkSession, folder: str, partition_type: str) -> DataFrame:

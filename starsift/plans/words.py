@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.jobs.search import ReviewIndex
 from starsift.operators import words as operators
 from starsift.plans import sql_terms as sql
-from starsift.plans.defaults import BUSY_OVER, TOP, TOP_KEYWORDS, TOP_PHRASES
+from starsift.plans.defaults import BUSY_OVER, SEARCHES, TOP, TOP_KEYWORDS, TOP_PHRASES
 from starsift.sources.tables import Tables
+from starsift.workspace import new_folder
 
 _YEARLY_COUNTS = f"""(
     SELECT {sql.YEAR} AS review_year, word, count(*) AS n FROM {sql.occurrences()}
@@ -93,7 +95,7 @@ TOP_WORDS_SQL = f"""
 def stopword_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much text each stopword removes, and which entries remove nothing."""
     tables = Tables(spark, folder)
-    return operators.stopword_audit(tables.review_texts, tables.stopwords)
+    return operators.stopword_audit(tables.review_texts, tables.stopword_entries)
 
 
 STOPWORD_AUDIT_SQL = f"""
@@ -208,3 +210,32 @@ BUSINESS_KEYWORDS_SQL = f"""
                n_occurrences * ln(count(DISTINCT business_id) OVER () / n_businesses) AS score
         FROM {sql.occurrences()} WHERE business_id IS NOT NULL GROUP BY business_id, word)
     QUALIFY rank <= {TOP_KEYWORDS}"""
+
+
+def review_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the words of the current reviews, then find the best matches of a few searches."""
+    tables, index = Tables(spark, folder), ReviewIndex(spark, new_folder(spark, "word-index"))
+    index.build(tables.reviews, tables.stopwords)
+    return index.search(SEARCHES, TOP)
+
+
+REVIEW_SEARCH_SQL = f"""
+    WITH latest AS (
+        SELECT review_id, text FROM reviews QUALIFY 1 = row_number() OVER (
+            PARTITION BY review_id ORDER BY received_at DESC, text DESC NULLS LAST)),
+    searches AS (SELECT unnest({list(SEARCHES)}) AS search, search AS text),
+    postings AS (
+        SELECT review_id, word, count(*) AS f, sum(f) OVER (PARTITION BY review_id) AS length,
+               count(*) OVER (PARTITION BY word) AS d, sum(f) OVER () AS total,
+               (SELECT count(*) FROM latest) AS n
+        FROM {sql.occurrences("latest")} GROUP BY review_id, word),
+    scored AS (
+        SELECT search, review_id,
+               sum(ln(1 + (n - d + 0.5) / (d + 0.5))
+                   * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * (length / total * n)))) AS score
+        FROM postings JOIN (SELECT DISTINCT * FROM {sql.occurrences("searches")}) USING (word)
+        GROUP BY search, review_id)
+    SELECT search, row_number() OVER (
+               PARTITION BY search ORDER BY round(score, 6) DESC, review_id)::INTEGER AS rank,
+           review_id, score, count(*) OVER (PARTITION BY search) AS n_matches
+    FROM scored QUALIFY rank <= {TOP}"""

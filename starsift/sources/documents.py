@@ -12,10 +12,11 @@ which has an entry per line, so that executors can both render it and read it ba
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import rank_all
+from starsift.sources.exports import write_json_lines
 from starsift.sources.files import Files
 from starsift.workspace import new_folder
 
@@ -46,6 +47,21 @@ def write_report(
         stream.write(f"{_LIST_END}\n".encode())
 
 
+def write_large_report(folder: str, rows: DataFrame, **totals: Column) -> tuple[str, DataFrame]:
+    """Publish a result of any size without passing it through one machine.
+
+    The executors write ``rows`` as JSON Lines to ``result`` in ``folder``. The aggregates ``totals``
+    are taken on the way and go into the document ``summary.json``, which is written last. Returns
+    its path, and a scan of the rows as written.
+    """
+    spark, observed = rows.sparkSession, Observation()
+    entries, summary = (f"{folder.rstrip('/')}/{name}" for name in (LONG_LIST, "summary.json"))
+    watched = rows.observe(observed, *(total.alias(name) for name, total in totals.items()))
+    written = write_json_lines(watched, entries)
+    write_report(spark, summary, observed.get)
+    return summary, written
+
+
 def read_reports(spark: SparkSession, *paths: str) -> DataFrame:
     """One ``(report, field, entry_no, item, amount)`` row per scalar or list entry of documents.
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.scratch import Scratch
 from starsift.sources.files import replacing
 from starsift.sources.lines import read_lines
 from starsift.sources.records import (
@@ -20,7 +22,7 @@ from starsift.sources.records import (
     is_good,
     parse_lines,
 )
-from starsift.workspace import shared_scan, spread
+from starsift.workspace import spread
 
 _ANY_FAULT = (MISSING, NULL, INVALID)
 
@@ -40,6 +42,13 @@ BUSINESS_FIELDS = (BUSINESS_ID, NAME, CITY, CATEGORIES)
 QUARANTINE_SCHEMA = "line_id bigint, line string, faults string"
 
 
+class SiftedLines(NamedTuple):
+    """The typed records of an export, and its lines that could not be used."""
+
+    good: DataFrame
+    bad: DataFrame
+
+
 def good_records(lines: DataFrame, fields: Sequence[Field], strict: bool = False) -> DataFrame:
     """``line_id`` and the typed ``fields`` of every good line."""
     good = parse_lines(spread(lines), fields).where(is_good(fields, strict))
@@ -49,16 +58,20 @@ def good_records(lines: DataFrame, fields: Sequence[Field], strict: bool = False
 @contextmanager
 def sifted_lines(
     lines: DataFrame, fields: Sequence[Field], strict: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> Iterator[SiftedLines]:
     """The good records and the bad lines from a single parse, kept for the length of the block.
 
-    The bad lines are unchanged and have the columns of ``QUARANTINE_SCHEMA``.
+    They are written to the shared folder before the block starts, so a strict failure comes before
+    any output is touched and no executor has to hold them. The bad lines are unchanged and have the
+    columns of ``QUARANTINE_SCHEMA``; reading them skips the columns of the good ones.
     """
     names = [field.name for field in fields]
     rejection = F.struct("line", describe_faults(fields).alias("faults"))
     rejected = F.when(~is_good(fields, strict), rejection).alias("rejected")
-    with shared_scan(parse_lines(spread(lines), fields), ["line_id", *names, rejected]) as parsed:
-        yield (
+    with Scratch(lines.sparkSession, "parsed-lines") as scratch:
+        sifted = parse_lines(spread(lines), fields).select("line_id", *names, rejected)
+        parsed = scratch.save(sifted).rows
+        yield SiftedLines(
             parsed.where(F.isnull("rejected")).select("line_id", *names),
             parsed.where(F.isnotnull("rejected")).select("line_id", "rejected.*").hint("rebalance"),
         )

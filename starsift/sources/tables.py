@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.lines import read_lines, stopword_entries
+from starsift.sources.lines import read_lines, read_stopwords, stopword_entries
 from starsift.workspace import spread
 
 REVIEWS_SCHEMA = (
@@ -46,5 +46,10 @@ class Tables:
 
     @property
     def stopwords(self) -> DataFrame:
+        """The distinct entries of the stopword list."""
+        return read_stopwords(self.spark, self.path("stopword_lines"))
+
+    @property
+    def stopword_entries(self) -> DataFrame:
         """One ``word`` per line of the stopword list."""
         return stopword_entries(read_lines(self.spark, self.path("stopword_lines")))

@@ -1,15 +1,18 @@
 """The report jobs from text files to documents. The damaged lines are made up for these tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starsift import cli
-from starsift.jobs import reports
+from starsift.jobs import loads, reports
 from starsift.sources.documents import read_reports, write_report
 from starsift.sources.files import Files
+from starsift.sources.lines import read_lines
 from tests.comparing import assert_same_rows
 from tests.samples import frame, write_exports, write_lines
 
@@ -121,6 +124,33 @@ def test_a_stopped_run_resumes_with_the_missing_reports(spark, exports, tmp_path
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
 
 
+@pytest.mark.parametrize("job", [reports, loads], ids=["all reports", "load"])
+def test_review_lines_are_read_once_and_not_cached(spark, exports, tmp_path, monkeypatch, job):
+    n_reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: n_reads.add(1) or line).asNondeterministic()
+
+    def read_and_count(spark, path):
+        lines = read_lines(spark, path)
+        if path != exports.reviews:
+            return lines
+        return lines.repartition(8).withColumn("line", counted("line"))
+
+    monkeypatch.setattr(job, "read_lines", read_and_count)
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    if job is reports:
+        reports.run_all_reports(spark, *exports, str(tmp_path / "out"), PARAMETERS)
+    else:
+        loads.load_reviews(spark, exports.reviews, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert n_reads.value == 9
+
+
+def test_all_reports_with_the_layout_of_the_input(spark, tmp_path):
+    paths, parameters = write_exports(tmp_path, ["{}"]), replace(PARAMETERS, partition_type="default")
+    written = reports.run_all_reports(spark, *paths, str(tmp_path / "out"), parameters, strict=False)
+    busy = BUSY | {"n_partitions": 1, "n_items": [9]}
+    assert [document(path) for path in written.values()] == [PROFILE, CATEGORIES, busy]
+
+
 def test_a_long_list_is_rendered_in_parts_and_reads_back(spark, as_if_large, configure, output):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     names = sorted(["", '"', "a\nb", "]", "{", "7", "😀", "～", *map("b{}".format, range(900))])

@@ -3,6 +3,8 @@
 import json
 import math
 from collections import defaultdict
+from dataclasses import replace
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,15 +13,26 @@ from pyspark.sql import functions as F
 
 from starsift import workspace
 from starsift.jobs import extracts, loads, upserts
+from starsift.jobs.search import ReviewIndex
 from starsift.operators.reviews import sample_reviews, star_totals, with_average
 from starsift.plans import storage
 from starsift.plans.defaults import BATCH_CUTOFFS
+from starsift.scratch import Scratch
 from starsift.sources.batch_table import BatchTable
 from starsift.sources.exports import read_reviews
 from starsift.sources.files import Files
+from starsift.sources.lines import read_lines
 from starsift.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_same_rows, executed_plan
-from tests.samples import frame, lines_frame, read_rows, reviews_frame, write_exports
+from tests.samples import (
+    REVIEWS,
+    frame,
+    lines_frame,
+    read_rows,
+    reviews_frame,
+    write_exports,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -168,6 +181,49 @@ def test_directory_merges(spark, businesses, tmp_path, stop_before_commit):
         assert_same_rows(directory.read(), stored)
 
 
+def test_the_later_file_of_an_export_wins(spark, tmp_path):
+    for part, name in enumerate(["Old", "Newer one"]):
+        write_lines(tmp_path / f"in/part-{part}.json", [json.dumps({"business_id": "a", "name": name})])
+    directory = upserts.BusinessDirectory(spark, str(tmp_path / "directory"))
+    assert directory.merge(1, read_lines(spark, str(tmp_path / "in"))).first()["name"] == "Newer one"
+
+
+def test_publishing_joins_the_last_listing_and_leaves_no_stale_year(spark, tmp_path):
+    relisted = json.dumps({"business_id": "b2", "name": "Corner"})
+    paths, folder = write_exports(tmp_path / "in", ["{"], [relisted, "[]"]), tmp_path / "out"
+    table = loads.publish_joined_reviews(spark, *paths[:2], str(folder), strict=False)
+    expected = [("a1", True, None, ["Pizza", "Food", "Bars"])] * 4 + [("b2", True, "Corner", [])]
+    expected += [("c3", True, None, []), ("d4", True, None, [])] + [("z9", False, None, None)] * 2
+    assert_same_rows(table.select("business_id", "listed", "name", "category_list"), expected)
+    bad = spark.read.parquet(str(folder / "quarantine")).select("source_table", "line")
+    assert_same_rows(bad, [("review_lines", "{"), ("business_lines", "[]")])
+
+    fewer = write_lines(tmp_path / "fewer.json", [json.dumps(REVIEWS[0])])
+    loads.publish_joined_reviews(spark, fewer, paths.businesses, str(folder), strict=False)
+    assert [path.name for path in folder.glob("reviews/review_year=*")] == ["review_year=2017"]
+
+
+def test_a_stored_index_answers_any_search(spark, stopwords, tmp_path):
+    texts = [("a", "Soup, soup and the bread"), ("b", "soup"), ("c", "soup"), ("d", None)]
+    rows = [{"review_id": name, "text": text} for name, text in texts * 2]
+    rows.append({"review_id": "b", "text": "withdrawn", "received_at": datetime(2019, 1, 1)})
+    ReviewIndex(spark, str(tmp_path)).build(reviews_frame(spark, rows), stopwords)
+    found = ReviewIndex(spark, str(tmp_path)).search(["SOUP soup!", "withdrawn", "the", ""], 2)
+    # Three of four reviews hold the word, and the mean review has one and a half words.
+    score = math.log(1 + 1.5 / 3.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 / 1.5))
+    assert_same_rows(found, [("SOUP soup!", 1, "b", score, 3), ("SOUP soup!", 2, "c", score, 3)])
+
+
+def test_scratch_tables_are_measured_and_cleared_away(spark, tmp_path):
+    rows = frame(spark, "n long, text string, list array<string>", [(1, "é", ["ab"]), (2, None, None)])
+    with Scratch(spark, "trial") as scratch:
+        passing, kept = scratch.save(rows, total=F.sum("n")), scratch.keep(scratch.save(rows))
+        scratch.drop(replace(passing, folder=str(tmp_path)))
+    assert (passing.n_rows, passing.n_bytes, passing.totals) == (2, 52, {"total": 3})
+    assert not Files(spark).exists(passing.folder)
+    assert kept.rows.count() == 2 and tmp_path.exists()
+
+
 def test_a_batch_table_names_the_parts_it_no_longer_needs(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "n int", lambda rows: rows.distinct(), max_parts=2)
     assert table.read().collect() == []
