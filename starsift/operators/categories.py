@@ -28,7 +28,7 @@ from starsift.operators.reviews import (
     with_known,
 )
 from starsift.operators.skew import join_skewed
-from starsift.workspace import checkpoint
+from starsift.workspace import checkpoint, stage_table
 
 
 def with_categories(businesses: DataFrame) -> DataFrame:
@@ -190,9 +190,9 @@ def category_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
     ``avg_stars`` and ``median_stars`` weigh reviews equally, ``avg_business_stars`` businesses.
     """
+    members = stage_table(memberships(businesses))
     ratings = (
-        memberships(businesses)
-        .join(with_average(star_totals(reviews)), "business_id", "left")
+        members.join(with_average(star_totals(reviews)), "business_id", "left")
         .groupBy("category")
         .agg(
             F.count("*").alias("n_businesses"),
@@ -202,12 +202,14 @@ def category_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         )
     )
     audiences = (
-        with_category(rated(reviews), businesses)
+        rated(reviews)
+        .join(members, "business_id")
         .groupBy("category")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
     medians = _median_stars(
-        with_category(star_totals(reviews, "stars"), businesses)
+        star_totals(reviews, "stars")
+        .join(members, "business_id")
         .groupBy("category", "stars")
         .agg(F.sum("n_reviews").alias("n_reviews"))
     )

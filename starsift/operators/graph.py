@@ -4,6 +4,8 @@ A user and a business are different nodes even if their ids are equal.
 """
 
 import itertools
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,11 @@ from starsift.operators.links import (
     review_links,
 )
 from starsift.operators.skew import join_skewed
+from starsift.scratch import Saved, Scratch
 from starsift.workspace import checkpoint, stage_table
 
+_STEPS_PER_FOLD = 8
+
 
 def business_pagerank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every business, with the scores of all users and businesses adding up to 1.
@@ -52,23 +57,61 @@ def business_pagerank(reviews: DataFrame, iterations: int = 20, damping: float =
 def dense_core(reviews: DataFrame, k: int) -> DataFrame:
     """The k-core: the largest set of nodes in which each has at least ``k`` links to the others.
 
-    Users and businesses with too few links are peeled off in turn. Only the nodes that drop out
-    tell their neighbours, so all steps together shuffle each link at most twice.
+    Nodes with too few links are peeled off layer by layer. A step looks up the neighbours of the
+    nodes that have just dropped out, and writes the new link counts of those neighbours alone. Now
+    and then the changes are folded in, and the links of the dropped nodes are left behind.
     """
     require_at_least(1, k=k)
     n_links = F.col("n_links")
-    with LinkGraph(review_links(reviews)) as graph:
-        nodes = {side: count_links(graph.links, side) for side in OTHER_SIDE}
-        for side, other in itertools.cycle(OTHER_SIDE.items()):
-            dropped = nodes[side].where(n_links < k).select(side)
-            nodes[side] = nodes[side].where(n_links >= k)
-            changes = nodes[other].union(graph.send(dropped, side).select(other, F.lit(-1)))
-            # Nodes that are already gone come out negative.
-            left = changes.groupBy(other).agg(F.sum(n_links).alias("n_links")).where(n_links > 0)
-            nodes[other] = checkpoint(left)
-            if nodes[other].where(n_links < k).isEmpty():
+    user, business = (F.concat(F.lit(side[0]), side) for side in (USER, BUSINESS))
+    with Scratch(reviews.sparkSession, "core") as scratch:
+        edges = scratch.save(_both_ways(reviews.select(user, business).toDF("one", "other")))
+        while True:
+            counts = [scratch.save(count_links(edges.compact, "node"))]
+            dropped = scratch.save(counts[0].compact.where(n_links < k))
+            while dropped.n_rows and len(counts) <= _STEPS_PER_FOLD:
+                changed, dropped = _peel(scratch, edges, counts, dropped, k)
+                counts.append(changed)
+            alive = scratch.save(_latest_counts(counts).where(n_links >= k))
+            if not dropped.n_rows:
                 break
-    return _as_nodes(nodes[USER], nodes[BUSINESS])
+            rest = edges.compact.join(alive.lookup, "node", "semi")
+            rest = rest.join(alive.lookup.withColumnRenamed("node", "neighbour"), "neighbour", "semi")
+            folded, edges = edges, scratch.save(rest)
+            scratch.drop(folded, alive, *counts)
+        return scratch.keep(alive).rows.select(
+            F.when(F.col("node").startswith(USER[0]), "user").otherwise("business").alias("node_type"),
+            F.substr("node", F.lit(2)).alias("node_id"),
+            n_links,
+        )
+
+
+def _peel(
+    scratch: Scratch, edges: Saved, counts: list[Saved], dropped: Saved, k: int
+) -> tuple[Saved, Saved]:
+    """The new counts of the live neighbours of ``dropped``, and those of them that drop out next."""
+    n_links = F.col("n_links")
+    losses = scratch.save(
+        edges.compact.join(dropped.lookup, "node", "semi")
+        .groupBy(F.col("neighbour").alias("node"))
+        .count()
+    )
+    changed = scratch.save(
+        _latest_counts(counts, losses)
+        .where(n_links >= k)
+        .select("node", (n_links - F.col("count")).alias("n_links")),
+        n_dropped=F.count_if(n_links < k),
+    )
+    falling = changed.rows.where(n_links < k)
+    return changed, replace(changed, rows=falling, n_rows=changed.totals["n_dropped"])
+
+
+def _latest_counts(counts: list[Saved], among: Saved | None = None) -> DataFrame:
+    """Counts only fall, so a node's latest is its smallest in any of the tables."""
+    versions, columns = reduce(DataFrame.union, (table.rows for table in counts)), ["node"]
+    if among:
+        versions, columns = versions.join(among.lookup, "node"), among.rows.columns
+    return versions.groupBy(*columns).agg(F.min("n_links").alias("n_links"))
 
 
 def connected_components(reviews: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The graph of users and the businesses they reviewed, laid out for iterative jobs."""
 
-import math
+from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import skew
@@ -41,11 +41,9 @@ class LinkGraph:
     def __init__(self, links: DataFrame):
         self.links = stage_table(links)
         self._n_partitions = _partitions_for(self.links)
-        hot = skew.hot_values(self.links, USER, BUSINESS)
-        self._busy = {side: list(nodes) for side, nodes in hot.items()}
-        most_links = max([1, *hot[USER].values(), *hot[BUSINESS].values()])
-        # Shards are hashed to partitions, so several per partition even out the collisions.
-        self._n_shards = 4 * min(self._n_partitions, math.ceil(most_links / skew.HOT_ROWS))
+        self._busy = {
+            side: skew.hot_keys(self.links, side, F.count("*"), skew.HOT_ROWS) for side in OTHER_SIDE
+        }
         self._layouts = {side: self._lay_out(side).persist() for side in OTHER_SIDE}
 
     def __enter__(self) -> Self:
@@ -57,23 +55,28 @@ class LinkGraph:
 
     def send(self, values: DataFrame, side: str) -> DataFrame:
         """Attach ``values``, one row per node of ``side``, to each link of those nodes."""
-        if self._busy[side]:
-            last = F.when(F.col(side).isin(self._busy[side]), self._n_shards - 1).otherwise(0)
-            values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), last)))
+        values = self._sharded(values, side, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
         keys = self._keys(side)
         alongside = values.repartition(self._n_partitions, *keys).hint("merge")
         return self._layouts[side].join(alongside, keys)
 
     def _lay_out(self, side: str) -> DataFrame:
-        links, keys = self.links, self._keys(side)
-        if self._busy[side]:
-            salt = F.pmod(F.xxhash64(OTHER_SIDE[side]), self._n_shards).cast("int")
-            shard = F.when(F.col(side).isin(self._busy[side]), salt).otherwise(0)
-            links = links.withColumn("_shard", shard)
+        links = self._sharded(self.links, side, lambda n: F.pmod(F.xxhash64(OTHER_SIDE[side]), n))
+        keys = self._keys(side)
         return links.repartition(self._n_partitions, *keys).sortWithinPartitions(*keys)
 
+    def _sharded(self, rows: DataFrame, side: str, shard: Callable[[Column], Column]) -> DataFrame:
+        """Add the ``_shard`` that ``shard`` picks among the node's number of shards."""
+        if not self._busy[side].n_rows:
+            return rows
+        # Shards are hashed to partitions, so several per partition even out the collisions.
+        n_shards = F.least(4 * F.col("n_shards"), F.lit(4 * self._n_partitions))
+        n_shards = F.when(F.isnull("n_shards"), 1).otherwise(n_shards)
+        marked = rows.join(self._busy[side].lookup, side, "left")
+        return marked.withColumn("_shard", shard(n_shards)).drop("n_shards")
+
     def _keys(self, side: str) -> list[str]:
-        return [side, "_shard"] if self._busy[side] else [side]
+        return [side, "_shard"] if self._busy[side].n_rows else [side]
 
 
 def _partitions_for(links: DataFrame) -> int:

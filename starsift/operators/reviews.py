@@ -154,16 +154,29 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
         "business_id",
         finite_or_null(F.col("stars")).alias("stars"),
     )
-    measures = [
-        F.count("*").alias("n_reviews"),
-        (F.count_distinct("user_id") + F.least(F.count_if(F.isnull("user_id")), F.lit(1))).alias(
-            "n_users"
-        ),
-        F.count_distinct("business_id").alias("n_businesses"),
-        F.avg("stars").alias("avg_stars"),
-    ]
-    overall = rows.agg(F.lit("all").alias("period"), *measures)
-    return rows.groupBy("period").agg(*measures).unionByName(overall)
+    totals = {"n_reviews": F.count("*"), "n_rated": F.count("stars"), "stars_sum": F.sum("stars")}
+    # Reviews are counted per user and per business; only those counts are then repeated as "all".
+    per_id = (
+        rows.unpivot(["period", "stars"], ["user_id", "business_id"], "side", "id")
+        .groupBy("period", "side", "id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("period", F.explode(F.array("period", F.lit("all"))))
+        .groupBy("period", "side", "id")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+    always = reviews.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("period"))
+    is_user = F.col("side") == "user_id"
+    n_reviews, n_rated, stars_sum = (F.sum(F.when(is_user, F.col(name))) for name in totals)
+    return (
+        per_id.unionByName(always, allowMissingColumns=True)
+        .groupBy("period")
+        .agg(
+            F.zeroifnull(n_reviews).alias("n_reviews"),
+            F.count_if(is_user).alias("n_users"),
+            F.count_if(~is_user & F.isnotnull("id")).alias("n_businesses"),
+            F.try_divide(stars_sum, n_rated).alias("avg_stars"),
+        )
+    )
 
 
 def review_concentration(reviews: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Businesses that share their users, by Jaccard similarity: shared users over users of either.
 
-Both searches are exact, and neither pairs up the businesses of a very active user with each other.
+Both searches are exact. Neither lists all pairs of businesses of an active user unless the bounds
+below rule none of them out, and the pairs of one user are never left to a single task.
 
 Inside this module a business travels as a number, which rises with its ``size`` (how many users it
 has) and then with its id. A pair is two such numbers, ``small`` and ``large``.
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.operators.links import BUSINESS, USER, count_links, review_links
 from starsift.operators.ranking import rank_all, top_k_per_group
-from starsift.operators.skew import join_skewed
+from starsift.operators.skew import join_in_blocks, join_skewed
 from starsift.workspace import checkpoint, stage_table
 
 _PAIR = ["small", "large"]
@@ -22,7 +23,7 @@ _SLACK = 1e-9
 
 
 def similar_businesses(
-    reviews: DataFrame, k: int = 10, min_shared: int = 2, short_list: int = 512
+    reviews: DataFrame, k: int = 10, min_shared: int = 2, short_list: int = 128
 ) -> DataFrame:
     """Each business's ``k`` most similar ones among those sharing ``min_shared`` users or more.
 
@@ -39,7 +40,9 @@ def similar_businesses(
     if long_links.isEmpty():
         best = search.best(search.partners(pairs))
     else:
-        best = search.complete(stage_table(pairs), long_links)
+        # A step of the search may always do as much work as the short lists take, which saves steps.
+        step_work = links.where(is_short).agg(F.zeroifnull(F.sum("user_size"))).first()[0]
+        best = search.complete(pairs, long_links, step_work)
     return best.select(
         F.col("business.id").alias(BUSINESS),
         "rank",
@@ -55,9 +58,9 @@ def overlapping_businesses(
     """Every two businesses of ``min_users`` users or more whose similarity reaches ``threshold``.
 
     This is a prefix-filtered set join. With each business's users ordered from least to most
-    active, two similar businesses must meet early in both lists, so the most active users are
-    never joined on. Where they meet also bounds their overlap, and the few pairs that pass that
-    bound are counted in full.
+    active, two similar businesses must meet several times early in both lists. They are joined on
+    combinations of two or three such users, which stay rare even where every user is very active,
+    and the few pairs that meet are counted in full.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
@@ -67,22 +70,13 @@ def overlapping_businesses(
         .where(F.col("user_size") > 1)
         .select(USER, "business", "size", (F.col("size") - F.col("rank")).alias("n_later"))
     )
-
-    def early_links(role: str, share_needed: float) -> DataFrame:
-        early = F.col("n_later") + 1 >= (share_needed - _SLACK) * F.col("size")
-        return links.where(early).toDF(USER, role, f"{role}_size", f"{role}_later")
-
-    share_of_both = threshold / (1 + threshold)
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    most_shared = F.count("*") + F.least(F.min("small_later"), F.min("large_later"))
-    needed = (share_of_both - _SLACK) * F.max(small_size + large_size)
+    small, large = (stage_table(_early_combinations(links, role, threshold)) for role in _PAIR)
+    needed = (threshold / (1 + threshold) - _SLACK) * (F.col("small_size") + F.col("large_size"))
     candidates = (
-        early_links("small", 2 * share_of_both)
-        .join(early_links("large", threshold), USER)
-        .where((F.col("small") < F.col("large")) & (small_size / large_size >= threshold - _SLACK))
-        .groupBy(_PAIR)
-        .agg((most_shared >= needed).alias("is_possible"))
-        .where("is_possible")
+        join_in_blocks(small, large, "combination")
+        .where((F.col("small") < F.col("large")) & (F.least("small_reach", "large_reach") >= needed))
+        .select(_PAIR)
+        .distinct()
     )
     return (
         _described(_count_shared(candidates, links), businesses, *_PAIR)
@@ -96,6 +90,52 @@ def overlapping_businesses(
     )
 
 
+def _early_combinations(links: DataFrame, role: str, threshold: float) -> DataFrame:
+    """The keys under which a business meets the partners for which it has this ``role``.
+
+    The smaller business of a pair fixes a ``scheme``: the greatest power of two that their shared
+    users are sure to reach. Users are hashed into so few groups that, of the first ``n_first``
+    shared ones, ``arity`` must fall into the same group. So only combinations within a group are
+    needed, and a group holds a handful of users however large the business is. ``reach`` is the most
+    users that a pair can share if it meets under this key that early.
+    """
+    share = 2 * threshold / (1 + threshold)
+
+    def scheme_of(size: Column) -> Column:
+        return F.floor(F.log2(F.ceil((share - _SLACK) * size) + 0.5)).cast("int")
+
+    size, scheme = F.col("size"), F.col("scheme")
+    smallest = size if role == "small" else F.ceil((threshold - _SLACK) * size)
+    needed = ((share if role == "small" else threshold) - _SLACK) * size
+    # Triples are for small businesses, and only where the threshold keeps their lists short.
+    arity = F.when(scheme == 0, 1).when((scheme == 2) & F.lit(threshold >= 0.5), 3).otherwise(2)
+    n_groups = F.when(arity == 2, F.expr("shiftleft(1L, scheme)") - 1).otherwise(1)
+    n_first = n_groups * (arity - 1) + 1
+    member = F.struct(F.xxhash64(USER).alias("user"), (F.col("n_later") + n_first).alias("reach"))
+    combinations = (
+        links.withColumn("scheme", F.explode(F.sequence(scheme_of(smallest), scheme_of(size))))
+        .where(member["reach"] >= needed)
+        .groupBy("business", "size", "scheme", F.pmod(member["user"], n_groups))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .select("*", F.posexplode("members").alias("n_before", "member"))
+        .withColumn("combination", F.xxhash64("scheme", "member.user"))
+        .withColumn("reach", F.col("member.reach"))
+    )
+    for n_users in (2, 3):
+        earlier = F.when(arity >= n_users, F.slice("members", 1, F.col("n_before")))
+        combinations = combinations.select(
+            *("business", "size", "scheme", "members", "combination", "reach"),
+            F.posexplode(earlier.otherwise(F.array(F.lit(None)))).alias("n_before", "member"),
+        ).withColumns(
+            {
+                "combination": F.xxhash64("combination", "member.user"),
+                "reach": F.least("reach", "member.reach"),
+            }
+        )
+    described = combinations.select("combination", "business", "size", F.least("reach", "size"))
+    return described.toDF("combination", role, f"{role}_size", f"{role}_reach")
+
+
 class _PartnerSearch:
     """Finds the ``k`` best partners of every business."""
 
@@ -118,7 +158,7 @@ class _PartnerSearch:
     def best(self, partners: DataFrame) -> DataFrame:
         return top_k_per_group(partners, ["business"], [F.desc("similarity"), "other.id"], self._k)
 
-    def complete(self, pairs: DataFrame, long_links: DataFrame) -> DataFrame:
+    def complete(self, pairs: DataFrame, long_links: DataFrame, step_work: int) -> DataFrame:
         """The best partners overall, given the ``pairs`` counted over the short lists alone.
 
         Those pairs first get the users they share through long lists. Further pairs can only lie
@@ -126,7 +166,10 @@ class _PartnerSearch:
         smaller partner is more similar. A business reads ever deeper into the lists of its users,
         and stops as soon as no unread entry could still enter its top ``k``.
         """
-        both_counts = pairs.unionByName(_count_shared(pairs, long_links))
+        marks = stage_table(_long_list_marks(long_links))
+        pairs = stage_table(self._may_qualify(pairs, marks, F.col("n_shared")))
+        in_long_lists = _count_shared(pairs.where("most_long > 0"), long_links)
+        both_counts = pairs.drop("most_long").unionByName(in_long_lists)
         counted = both_counts.groupBy(_PAIR).agg(F.sum("n_shared").alias("n_shared"))
         best = checkpoint(self.best(self.partners(counted)))
 
@@ -134,18 +177,16 @@ class _PartnerSearch:
         members = join_skewed(long_links, eligible, "business").select(USER, "business")
         lists = checkpoint(rank_all(members, ["business"], [USER]))
         entries = lists.toDF(USER, "other", "place")
-        readers, depth, n_pairs = lists.select(USER, "business"), 0, pairs.count()
+        readers, depth = lists.select(USER, "business"), 0
         while n_readers := readers.count():
-            # A step may always do as much work as the short lists took, which saves steps.
-            start, depth = depth + 1, max(_DEEPENING * max(depth, self._k), n_pairs // n_readers)
-            candidates = (
-                readers.join(entries.where(F.col("place").between(start, depth)), USER)
+            start, depth = depth + 1, max(_DEEPENING * max(depth, self._k), step_work // n_readers)
+            met = (
+                join_in_blocks(readers, entries.where(F.col("place").between(start, depth)), USER)
                 .where(F.col("business") != F.col("other"))
                 .select(F.least("business", "other"), F.greatest("business", "other"))
                 .toDF(*_PAIR)
-                .distinct()
-                .join(pairs, _PAIR, "left_anti")
             )
+            candidates = self._may_qualify(met, marks, F.lit(0)).distinct().join(pairs, _PAIR, "anti")
             found = self.partners(_count_shared(candidates, lists))
             best = checkpoint(self.best(found.unionByName(best.drop("rank")).distinct()))
             first_unread = entries.where(F.col("place") == depth + 1)
@@ -155,6 +196,15 @@ class _PartnerSearch:
             readers = checkpoint(readers.join(self._may_improve(best, unread), "business", "semi"))
         return best
 
+    def _may_qualify(self, pairs: DataFrame, marks: DataFrame, n_known: Column) -> DataFrame:
+        """The pairs that could have enough shared users, with ``most_long`` of them in long lists."""
+        marked = pairs
+        for role in _PAIR:
+            marked = marked.join(marks.toDF(role, f"{role}_bits", f"{role}_hidden"), role, "left")
+        most_long = F.expr("bit_count(small_bits & large_bits) + least(small_hidden, large_hidden)")
+        bounded = marked.select(*pairs.columns, F.zeroifnull(most_long).alias("most_long"))
+        return bounded.where(n_known + F.col("most_long") >= self._min_shared)
+
     def _may_improve(self, best: DataFrame, unread: DataFrame) -> DataFrame:
         """The businesses whose ``k``-th partner could be beaten by an entry they have not read.
 
@@ -214,6 +264,14 @@ def _pairs_in_short_lists(links: DataFrame) -> DataFrame:
     )
 
 
+def _long_list_marks(long_links: DataFrame) -> DataFrame:
+    """Per business a word with a bit for each of its active users, and how many share a bit."""
+    bits = F.expr(f"bit_or(shiftleft(1L, hash({USER})))")
+    return long_links.groupBy("business").agg(
+        bits.alias("bits"), (F.count("*") - F.bit_count(bits)).alias("hidden")
+    )
+
+
 def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """``n_shared`` within ``links`` per pair, by looking up the users of its smaller business."""
     users_of = {role: links.select(USER, F.col("business").alias(role)) for role in _PAIR}

@@ -1,26 +1,43 @@
 """Tools for keys that hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A value with more rows than this is worth spreading over several tasks.
+from starsift.scratch import Saved, Scratch
+
+# A value with more rows or more text than this is worth spreading over several tasks.
 HOT_ROWS = 10_000
-# Only the most common values are named; none of the others can hold over 0.1% of the rows.
-MAX_HOT_VALUES = 1000
-
-
-def hot_values(rows: DataFrame, *columns: str) -> dict[str, dict[str, int]]:
-    """For each string column, its hot non-null values with their row counts, from one pass."""
-    hottest = (
-        rows.unpivot([], list(columns), "column", "value")
-        .groupBy("column", "value")
-        .count()
-        .where(F.isnotnull("value") & (F.col("count") > HOT_ROWS))
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_VALUES * len(columns))
-        .collect()
-    )
-    return {name: {value: n for column, value, n in hottest if column == name} for name in columns}
+HOT_BYTES = 16 << 20
+# Where both sides of a join repeat a key, a task pairs about this many rows of each at a time.
+BLOCK_ROWS = 500
+
+
+def hot_keys(rows: DataFrame, key: str, load: Column, limit: int) -> Saved:
+    """Every ``key`` whose aggregate ``load`` is over ``limit``, with the ``n_shards`` it needs."""
+    loads = rows.groupBy(key).agg(F.ceil(load / limit).alias("n_shards"))
+    return Scratch(rows.sparkSession, "hot-keys").save(loads.where(F.col("n_shards") > 1))
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that repeat on both sides, so that few bytes can make many rows.
+
+    Adaptive execution goes by input size and would leave such a key to one task. Here the rows of a
+    common key are salted into blocks on each side, and every two blocks meet in a task of their own.
+    """
+    sides = {"_left": left, "_right": right}
+    hot = {name: hot_keys(rows, key, F.count("*"), BLOCK_ROWS) for name, rows in sides.items()}
+    hot = {name: keys for name, keys in hot.items() if keys.n_rows}
+    if not hot:
+        return left.join(right, key)
+    n_blocks, on = F.coalesce("n_shards", F.lit(1)), [key, *hot]
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for side, rows in sides.items():
+        salt = F.pmod(F.xxhash64(*rows.columns), n_blocks)
+        for name, keys in hot.items():
+            block = salt if name == side else F.explode(F.sequence(F.lit(0), n_blocks - 1))
+            rows = rows.join(keys.lookup, key, "left").withColumn(name, block).drop("n_shards")
+        sides[side] = rows.repartition(n_tasks, *on)
+    return sides["_left"].join(sides["_right"], on).drop(*hot)
 
 
 def join_skewed(

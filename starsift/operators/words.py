@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.stars import HIGH_STARS, LOW_STARS, star_band
 from starsift.functions.text import chunks, words
+from starsift.operators import skew
 from starsift.operators.categories import category_sets
 from starsift.operators.ranking import top_k, top_k_per_group
 from starsift.operators.reviews import dated, rated, with_known
-from starsift.operators.skew import hot_values, join_skewed
+from starsift.operators.skew import join_skewed
 from starsift.operators.stopwords import remove_stopwords, remove_stopwords_from_lists
 from starsift.workspace import checkpoint, stage_table
 
@@ -55,15 +56,17 @@ def words_per_business(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     row per word weighs several times as much as the text. The texts are therefore moved and then
     counted in place. Only hot businesses, whose counts do combine, are counted where they are read.
     """
-    is_hot = F.col("business_id").isin(list(hot_values(reviews, "business_id")["business_id"]))
     texts = with_known(reviews, "business_id").select("business_id", "text")
-    hot, others = (
-        occurrences(part, stopwords, "business_id")
-        .groupBy("business_id", "word")
-        .agg(F.count("*").alias("n_occurrences"))
-        for part in (texts.where(is_hot), texts.where(~is_hot).repartition("business_id"))
-    )
-    return others.unionByName(hot)
+    hot = skew.hot_keys(texts, "business_id", F.sum(F.octet_length("text")), skew.HOT_BYTES)
+
+    def counted(part: DataFrame) -> DataFrame:
+        by_word = occurrences(part, stopwords, "business_id").groupBy("business_id", "word")
+        return by_word.agg(F.count("*").alias("n_occurrences"))
+
+    if not hot.n_rows:
+        return counted(texts.repartition("business_id"))
+    in_place, others = (texts.join(hot.lookup, "business_id", how) for how in ("semi", "anti"))
+    return counted(others.repartition("business_id")).unionByName(counted(in_place))
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -134,12 +137,11 @@ def top_words_per_category(
     reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, k: int
 ) -> DataFrame:
     """The ``k`` most frequent words in the reviews of each category."""
-    filed = join_skewed(reviews, category_sets(businesses), "business_id")
     counts = (
-        occurrences(filed, stopwords, "category_set")
-        .select(F.explode_outer("category_set").alias("category"), "word")
+        join_skewed(words_per_business(reviews, stopwords), category_sets(businesses), "business_id")
+        .select(F.explode_outer("category_set").alias("category"), "word", "n_occurrences")
         .groupBy("category", "word")
-        .agg(F.count("*").alias("n_occurrences"))
+        .agg(F.sum("n_occurrences").alias("n_occurrences"))
     )
     best = top_k_per_group(counts, ["category"], [F.desc("n_occurrences"), "word"], k)
     return best.select("category", "rank", "word", "n_occurrences")

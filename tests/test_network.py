@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from starsift.operators import graph, similarity, skew
@@ -72,6 +73,18 @@ def test_dense_core_peels_a_long_tail_completely(spark):
     assert graph.dense_core(links_frame(spark, pairs), 3).isEmpty()
 
 
+def test_a_peeling_step_writes_only_the_nodes_that_change(spark, monkeypatch):
+    def peel_and_note(*arguments):
+        changed, dropped = peel(*arguments)
+        n_written.append(changed.n_rows)
+        return changed, dropped
+
+    n_written, peel, ring = [], graph._peel, [*chain(500), ("0000", "0500")]
+    monkeypatch.setattr(graph, "_peel", peel_and_note)
+    core = graph.dense_core(links_frame(spark, [*ring, ("t", "0001"), ("t", "end")]), 2)
+    assert core.count() == 1000 and n_written == [2, 1]
+
+
 def test_components(spark, medium_folder):
     expected = brute_force.components(brute_force.links(medium_folder))
     assert_same_rows(network.review_graph_components(spark, medium_folder), expected)
@@ -109,3 +122,34 @@ def test_overlapping_businesses_miss_no_pair(spark, as_if_large, threshold):
     assert expected
     found = similarity.overlapping_businesses(links_frame(spark, pairs), threshold)
     assert_same_rows(found, expected)
+
+
+def test_few_pairs_meet_when_every_user_is_very_active(spark, monkeypatch):
+    def join_and_note(*arguments):
+        joined = skew.join_in_blocks(*arguments)
+        n_met.append(joined.where("small < large").count())
+        return joined
+
+    rng, n_met = random.Random(8), []
+    users = [rng.sample(range(100), 6) for _ in range(3000)]
+    pairs = [(f"u{user}", f"b{shop:04}") for shop, own in enumerate(users) for user in own]
+    member = np.zeros((3000, 100))
+    np.put_along_axis(member, np.array(users), 1, axis=1)
+    shared = np.triu(member @ member.T, 1)
+    expected = [(f"b{a:04}", f"b{b:04}", int(shared[a, b])) for a, b in np.argwhere(shared >= 4)]
+    monkeypatch.setattr(similarity, "join_in_blocks", join_and_note)
+    found = similarity.overlapping_businesses(links_frame(spark, pairs))
+    assert_same_rows(found.drop("similarity"), expected)
+    assert n_met[0] < shared.sum() / 100
+
+
+def test_overlapping_businesses_of_all_sizes(spark):
+    rng, pairs = random.Random(9), []
+    for size in (2, 3, 5, 9, 11, 23, 50, 120):
+        pool = rng.sample(range(200), size * 3 // 2)
+        for copy in range(12):
+            users = rng.sample(pool, rng.randint(size // 2, len(pool)))
+            pairs += [(f"u{user}", f"b{size}-{copy}") for user in users]
+    overlaps = brute_force.overlaps(pairs, min_users=1)
+    expected = [row for row in overlaps if row[0] < row[1] and row[3] >= 0.5]
+    assert_same_rows(similarity.overlapping_businesses(links_frame(spark, pairs), 0.5, 1), expected)

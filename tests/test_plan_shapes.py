@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import categories, reviews, words
+from starsift.operators import categories, reviews, skew, words
 from starsift.operators.links import (
     BUSINESS,
     OTHER_SIDE,
@@ -68,7 +68,7 @@ def test_a_group_is_trimmed_before_its_shuffle(tables):
 
 def test_a_sound_line_is_parsed_once(tables):
     plan = executed_plan(read_reviews(tables.spark, tables.path("review_lines"), strict=False))
-    assert plan.count("from_json(StructField(values,ArrayType(StructType(") == 1
+    assert len(re.findall(r"from_json\(StructField\(values_\w+,ArrayType\(StructType", plan)) == 1
 
 
 def test_the_strict_reader_stays_small_enough_for_the_jit_compiler(tables, configure, capsys):
@@ -114,3 +114,22 @@ def test_the_links_of_a_hot_business_are_spread_over_partitions(skewed):
         sent = graph.send(count_links(skewed, BUSINESS), BUSINESS)
         sizes = [row.n_items for row in partition_sizes(sent).collect()]
     assert sum(sizes) == 240_000 and max(sizes) < 240_000 / 8
+
+
+def test_every_hot_business_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    links = spark.range(2500 * 40).selectExpr("string(id) user_id", "string(id % 2500) business_id")
+    with LinkGraph(links) as graph:
+        sent = graph.send(count_links(links, BUSINESS), BUSINESS)
+        tasks = sent.select(BUSINESS, F.spark_partition_id()).distinct()
+        assert count_links(tasks, BUSINESS).where("n_links > 1").count() == 2500
+
+
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
+    left, right = (spark.range(2000).selectExpr("id div 1990 AS key", f"id {name}") for name in "ab")
+    sizes = [row.n_items for row in partition_sizes(skew.join_in_blocks(left, right, "key")).collect()]
+    assert sum(sizes) == 1990**2 + 10**2 and max(sizes) < sum(sizes) / 2
+
+
+def test_the_yearly_counts_scan_the_reviews_once(tables):
+    assert executed_plan(reviews.reviews_per_year(tables.reviews)).count("FileScan") == 1

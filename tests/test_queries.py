@@ -26,7 +26,7 @@ def test_matches_sql_with_too_many_stopwords_to_inline(spark, odd_folder, monkey
 
 
 def test_keywords_when_some_businesses_are_hot(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 25)
+    monkeypatch.setattr(skew, "HOT_BYTES", 400)
     name = "business_keywords"
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, sql_of(name))
 
