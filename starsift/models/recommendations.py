@@ -1,93 +1,201 @@
-"""Recommending businesses without scoring every user against every business.
+"""Recommending businesses from factors that are learned from all ratings.
 
-A business's score for a user is the chance that they would go there, times its appeal. The chance
-is the share of all users who went, plus how often the visitors of this user's own businesses went.
-The appeal is how far its adjusted rating lies above three stars.
+Every rating is a link whose weight grows with its stars. A few rounds of power iteration find the
+leading singular vectors of the degree-normalised links, at a cost in proportion to their number. A
+business's affinity for a user is the product of their factors, plus a term for its popularity.
 
-The personal part is zero outside the nearest neighbours of the user's businesses. So their best
-businesses are among those neighbours and the top of one ranking that is the same for everyone.
+Users are not scored against all businesses. They go through them from the most popular down, and
+stop as soon as a bound shows that none of the rest could enter their list, so the lists are exact.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.functions.stars import MIDDLE_STARS
-from starsift.models.ratings import RatingModel, fit_ratings, on_scale
-from starsift.operators.links import BUSINESS, USER, count_links, review_links
-from starsift.operators.ranking import rank_all, top_k_per_group
+from starsift.functions.stars import MIDDLE_STARS, clip_stars, is_finite
+from starsift.models.ratings import fit_ratings, on_scale
+from starsift.operators.links import BUSINESS, OTHER_SIDE, USER, LinkGraph
+from starsift.operators.ranking import rank_all
 from starsift.operators.reviews import with_known
-from starsift.operators.similarity import similar_businesses
 from starsift.operators.skew import join_skewed
+from starsift.scratch import Scratch
+from starsift.workers import Batches, map_pieces
 from starsift.workspace import stage_table
 
-_FIT_ITERATIONS = 2
-# Shares among the visitors of one business are taken as if it had this many more of them.
-_SMOOTHING = 10
-# Scores are compared to this many decimals, so that the order of summing does not change a rank.
-_DIGITS = 12
+# Businesses are sent to the executors this many at a time, and scored a page at a time.
+BLOCK_BUSINESSES = 1 << 16
+_PAGE_BUSINESSES = 512
+
+_FACTORS = [f"factor_{number}" for number in range(32)]
+_ITERATIONS = 4
+# Added to each node's total weight, so that a node with few links does not get a factor to itself.
+_SMOOTHING = {USER: 1.0, BUSINESS: 5.0}
+_POPULARITY_WEIGHT = 2.0
+# Directions this much weaker than the strongest are faded out as noise.
+_NOISE = 1e-4
+# Affinities are compared to this many decimals, so that the order of summing changes no rank.
+_DIGITS = 10
 
 
-def recommend_businesses(reviews: DataFrame, k: int = 10, n_neighbours: int = 10) -> DataFrame:
-    """``k`` unreviewed businesses for every user by ``score``; fewer only if no more exist."""
+def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """``k`` unreviewed businesses for every user by ``affinity``; fewer only if no more exist.
+
+    Ties go to the more popular business. ``predicted_stars`` is what the user would likely give.
+    """
     require_at_least(1, k=k)
-    model = fit_ratings(on_scale(reviews), _FIT_ITERATIONS)
-    users = with_known(reviews, USER).select(USER).distinct()
-    links = review_links(reviews)
-    links = stage_table(join_skewed(links, count_links(links, USER, "n_visited"), USER))
-    ranking = stage_table(_common_ranking(links, model, users.count()))
-
-    visited = links.join(ranking, BUSINESS).select(USER, "place", "n_visited")
-    candidates = (
-        _neighbour_chances(links, ranking, n_neighbours)
-        .unionByName(_top_places(users, visited, k), allowMissingColumns=True)
-        .unionByName(visited, allowMissingColumns=True)
-        .groupBy(USER, "place")
-        .agg(F.sum("chance").alias("chance"), (F.count("n_visited") == 0).alias("is_new"))
-        .where("is_new")
+    stars = F.when(is_finite(F.col("stars")), clip_stars(F.col("stars")))
+    weight = (F.coalesce(F.avg(stars), F.lit(MIDDLE_STARS)) / 5) ** 2
+    links = stage_table(
+        with_known(reviews, USER, BUSINESS).groupBy(USER, BUSINESS).agg(weight.alias("weight"))
     )
-    score = (F.col("popularity") + F.zeroifnull("chance")) * F.col("appeal")
-    scored = candidates.join(ranking, "place").withColumn("score", F.round(score, _DIGITS))
-    best = top_k_per_group(scored, [USER], [F.desc("score"), "place"], k)
-    return model.predict(best.select(USER, "rank", BUSINESS, "score"))
-
-
-def _common_ranking(links: DataFrame, model: RatingModel, n_users: int) -> DataFrame:
-    """Every business with its ``place`` for a user about whom nothing is known."""
-    offset = F.zeroifnull("offset")
-    businesses = (
-        count_links(links, BUSINESS, "n_visitors")
-        .join(model.businesses.select(BUSINESS, "offset"), BUSINESS, "left")
-        .withColumn("popularity", F.col("n_visitors") / n_users)
-        .withColumn("appeal", F.greatest(model.mean + offset - MIDDLE_STARS, F.lit(0.0)))
+    tastes, businesses = _factorise(links)
+    popularity = _POPULARITY_WEIGHT * F.col("total") / links.agg(F.sum("weight")).scalar()
+    ranking = stage_table(
+        rank_all(businesses, [F.round("total", _DIGITS).desc(), BUSINESS]).select(
+            BUSINESS, (F.col("rank") - 1).alias("place"), "vector", popularity.alias("popularity")
+        )
     )
-    score = F.col("popularity") * F.col("appeal")
-    order = [F.round(score, _DIGITS).desc(), F.round(offset, _DIGITS).desc(), BUSINESS]
-    return rank_all(businesses, order).withColumnRenamed("rank", "place")
-
-
-def _neighbour_chances(links: DataFrame, ranking: DataFrame, n_neighbours: int) -> DataFrame:
-    """What each business of a user adds to their ``chance`` of going to each of its neighbours."""
-    # One shared visitor is put down to coincidence.
-    share = (F.col("n_shared") - 1) / (F.col("n_visitors") + _SMOOTHING)
-    appealing = ranking.where(F.col("appeal") > 0).select(F.col(BUSINESS).alias("other"), "place")
-    neighbours = (
-        similar_businesses(links, n_neighbours)
-        .join(ranking.select(BUSINESS, "n_visitors"), BUSINESS)
-        .select(BUSINESS, F.col("other_business_id").alias("other"), share.alias("share"))
-        .join(appealing, "other")
+    users = with_known(reviews, USER).select(USER).distinct().join(tastes, USER, "left")
+    best = _best_places(users, links.join(ranking, BUSINESS).select(USER, "place"), ranking, k)
+    listed = best.join(ranking, "place").select(USER, "rank", BUSINESS, "affinity")
+    return fit_ratings(on_scale(reviews), iterations=2).predict(listed)
+
+
+def _factorise(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users and the businesses, each with its ``total`` weight and its ``vector`` of factors."""
+    totals = {side: links.groupBy(side).agg(F.sum("weight").alias(f"{side}_total")) for side in _SMOOTHING}
+    scales = {side: F.sqrt(F.col(f"{side}_total") + extra) for side, extra in _SMOOTHING.items()}
+    for side, total in totals.items():
+        links = join_skewed(links, total, side).withColumn("weight", F.col("weight") / scales[side])
+
+    with LinkGraph(links) as graph:
+
+        def spread_from(side: str, nodes: DataFrame) -> DataFrame:
+            sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in _FACTORS)
+            received, other = graph.send(nodes.select(side, *_FACTORS), side), OTHER_SIDE[side]
+            return received.groupBy(other).agg(F.max(f"{other}_total").alias("total"), *sums)
+
+        draws = (f"hash({BUSINESS}, '{name}') / 2e9 AS {name}" for name in _FACTORS)
+        businesses = totals[BUSINESS].selectExpr(BUSINESS, *draws)
+        for _ in range(_ITERATIONS):
+            businesses = stage_table(spread_from(USER, spread_from(BUSINESS, businesses)))
+        users = stage_table(spread_from(BUSINESS, businesses))
+
+    basis = _orthonormal_basis(businesses)
+
+    def in_basis(nodes: DataFrame, side: str, power: float) -> DataFrame:
+        def convert(batches: Batches) -> Iterator[tuple]:
+            for batch in batches:
+                scale = (batch["total"].to_numpy() + _SMOOTHING[side]) ** power
+                yield batch[side], batch["total"], list(_matrix(batch) @ basis * scale[:, None])
+
+        return map_pieces(nodes, convert, f"{side} string, total double, vector array<double>")
+
+    return in_basis(users, USER, -0.5), in_basis(businesses, BUSINESS, 0.5)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[name].to_numpy() for name in _FACTORS])
+
+
+def _orthonormal_basis(businesses: DataFrame) -> np.ndarray:
+    """The small matrix that makes the businesses' factors uncorrelated and of equal length."""
+
+    def products(batches: Batches) -> Iterator[tuple]:
+        for factors in map(_matrix, batches):
+            yield np.arange(len(_FACTORS) ** 2), (factors.T @ factors).ravel()
+
+    gram = np.zeros((len(_FACTORS), len(_FACTORS)))
+    cells = map_pieces(businesses, products, "cell int, product double").groupBy("cell")
+    for cell, product in cells.sum("product").collect():
+        gram.flat[cell] = product
+    strengths, directions = np.linalg.eigh(gram)
+    return directions / np.sqrt(np.abs(strengths) + _NOISE * (strengths[-1] or 1))
+
+
+def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """``(user_id, rank, place, affinity)``, block by block for the users whose list may still change."""
+    block = F.floor(F.col("place") / BLOCK_BUSINESSES).alias("block")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    peaks = sorted(ranking.groupBy(block).agg(F.max(length), F.max("popularity")).collect())
+    searching = users.select(
+        USER,
+        F.coalesce("vector", F.lit([0.0] * len(_FACTORS))).alias("vector"),
+        F.lit([-1] * k).cast("array<long>").alias("place"),
+        F.lit([-np.inf] * k).alias("affinity"),
+    )
+    finished, scratch = [], Scratch(users.sparkSession, "recommendations")
+    for number in range(len(peaks)):
+        rest = np.max([(0, 0, -np.inf), *peaks[number + 1 :]], axis=0)[1:]
+        offers = _Offers.of(ranking.where(block == number).toArrow().sort_by("place"), *rest)
+        seen = visited.where(block == number).groupBy(USER).agg(F.collect_list("place").alias("seen"))
+        lists = scratch.save(
+            _with_offers(searching.join(seen, USER, "left"), offers), n_open=F.count_if("is_open")
+        )
+        finished.append(lists.rows.where("NOT is_open").drop("is_open"))
+        searching = lists.rows.where("is_open").drop("is_open")
+        if not lists.totals["n_open"]:
+            break
+    return (
+        reduce(DataFrame.union, finished, searching)
+        .select(USER, F.posexplode(F.arrays_zip("place", "affinity")))
+        .select(USER, (F.col("pos") + 1).alias("rank"), "col.*")
+        .where(F.col("affinity") > -np.inf)
     )
-    chance = F.col("share") / F.col("n_visited")
-    return join_skewed(links, neighbours, BUSINESS).select(USER, "place", chance.alias("chance"))
 
 
-def _top_places(users: DataFrame, visited: DataFrame, k: int) -> DataFrame:
-    """Places that include each user's first ``k`` unreviewed businesses of the common ranking.
+@dataclass(frozen=True)
+class _Offers:
+    """A block of businesses. Each bound holds for all businesses from that one on, in any block."""
 
-    Each of those lies within ``k`` places after the start or after a business that the user did
-    review, and no further down than ``k`` plus the number they reviewed.
-    """
-    place = F.col("place")
-    taken = visited.where(place < F.col("n_visited") + k).select(USER, "place")
-    starts = users.withColumn("place", F.lit(0)).unionByName(taken)
-    return starts.select(USER, F.explode(F.sequence(place + 1, place + k)).alias("place"))
+    places: np.ndarray
+    vectors: np.ndarray
+    length_bounds: np.ndarray
+    popularity: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, rest_length: float, rest_popularity: float) -> "_Offers":
+        vectors = _rows(block["vector"].combine_chunks())
+        lengths = np.append(np.linalg.norm(vectors, axis=1), rest_length)
+        popularity = np.append(block["popularity"].to_numpy(), rest_popularity)
+        bounds = np.maximum.accumulate(lengths[::-1])[::-1]
+        return cls(block["place"].to_numpy(), vectors, bounds, popularity)
+
+    def improve(self, users: pa.RecordBatch) -> tuple:
+        """The users' lists with this block taken into account, and whether they may still change."""
+        tastes, places, affinities = (_rows(users[name]) for name in ("vector", "place", "affinity"))
+        reach, k = np.linalg.norm(tastes, axis=1), places.shape[1]
+        visitors = users["seen"].value_parent_indices().to_numpy()
+        visits = users["seen"].flatten().to_numpy() - self.places[0]
+
+        def is_open(start: int) -> np.ndarray:
+            return affinities[:, -1] < reach * self.length_bounds[start] + self.popularity[start]
+
+        for start in range(0, len(self.places), _PAGE_BUSINESSES):
+            page = slice(start, min(start + _PAGE_BUSINESSES, len(self.places)))
+            rows = np.flatnonzero(asks := is_open(start))
+            scores = np.round(tastes[rows] @ self.vectors[page].T + self.popularity[page], _DIGITS)
+            known = asks[visitors] & (visits >= page.start) & (visits < page.stop)
+            scores[np.searchsorted(rows, visitors[known]), visits[known] - start] = -np.inf
+            offered = np.hstack([places[rows], np.broadcast_to(self.places[page], scores.shape)])
+            scores = np.hstack([affinities[rows], scores])
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            places[rows], affinities[rows] = (np.take_along_axis(x, order, 1) for x in (offered, scores))
+        return users[USER], users["vector"], list(places), list(affinities), is_open(-1)
+
+
+def _rows(lists: pa.ListArray) -> np.ndarray:
+    return np.array(lists.flatten()).reshape(len(lists), -1)
+
+
+def _with_offers(users: DataFrame, offers: _Offers) -> DataFrame:
+    shared = users.sparkSession.sparkContext.broadcast(offers)
+    lists = "vector array<double>, place array<long>, affinity array<double>"
+    returns = f"{USER} string, {lists}, is_open boolean"
+    return map_pieces(users, lambda batches: map(shared.value.improve, batches), returns)

@@ -1,10 +1,9 @@
-"""Predicting a review's stars from its words with ridge regression."""
+"""Predicting a review's stars from all of its words with ridge regression."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,61 +11,51 @@ from starsift.functions.stars import MIDDLE_STARS, clip_stars
 from starsift.functions.text import words
 from starsift.models.ratings import on_scale
 from starsift.operators.reviews import rated, split_at_year
-from starsift.operators.words import word_star_average
+from starsift.operators.stopwords import remove_stopwords_from_lists
 from starsift.workspace import shared_scan
 
 # The penalty acts like this many extra reviews, so it fades as the training set grows.
 _RIDGE = 2.0
-_RARE_WORD_REVIEWS = 4
+_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
 class TextStarsModel:
-    """A linear model over word presence, or just the ``mean`` if no word could be learned."""
+    """A linear model over word presence, or just the ``mean`` if the stars never varied."""
 
     mean: float
-    pipeline: PipelineModel | None
+    stopwords: DataFrame
+    regression: LinearRegressionModel | None = None
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``predicted_stars``, from 1 to 5, which depends on the words of ``text`` alone."""
-        if self.pipeline is None:
+        if self.regression is None:
             return reviews.withColumn("predicted_stars", F.lit(self.mean))
-        scored = self.pipeline.transform(reviews.withColumn("words", words("text")))
+        examples = _with_features(reviews, self.stopwords, self.regression.numFeatures)
         predicted = clip_stars(F.col("prediction")).alias("predicted_stars")
-        return scored.select(*reviews.columns, predicted)
+        return self.regression.transform(examples).select(*reviews.columns, predicted)
 
 
-def fit_text_stars(reviews: DataFrame, stopwords: DataFrame, n_words: int = 512) -> TextStarsModel:
-    """Learn in two passes over the texts.
+def fit_text_stars(
+    reviews: DataFrame, stopwords: DataFrame, n_weights: int = 1 << 18
+) -> TextStarsModel:
+    """Learn from every word of every rated review.
 
-    The first picks the ``n_words`` words that explain most of the variance in stars on their own.
-    That is few enough for the second to solve the regression exactly, by the normal equations.
+    Words are hashed to ``n_weights`` weights, so no vocabulary has to be chosen or collected.
     """
-    training = on_scale(reviews).select("stars", "text")
-    n_reviews, mean = training.agg(F.count("*"), F.avg("stars")).first()
-    if not n_reviews:
-        return TextStarsModel(MIDDLE_STARS, None)
-    explained = F.col("n_reviews") * (F.col("avg_stars") - mean) ** 2
-    telling = (
-        word_star_average(training, stopwords, _RARE_WORD_REVIEWS)
-        .where(explained > 0)
-        .orderBy(explained.desc(), "word")
-        .limit(n_words)
-    )
-    vocabulary = [row.word for row in telling.collect()]
-    if not vocabulary:
-        return TextStarsModel(mean, None)
-    features = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
-    ]
-    ridge = LinearRegression(
-        labelCol="stars", regParam=_RIDGE / n_reviews, standardization=False, solver="normal"
-    )
-    examples = PipelineModel(features).transform(training.withColumn("words", words("text")))
-    with shared_scan(examples, ["stars", "features"]) as shared:
-        regression = ridge.fit(shared)
-    return TextStarsModel(mean, PipelineModel([*features, regression]))
+    training = _with_features(on_scale(reviews).select("stars", "text"), stopwords, n_weights)
+    with shared_scan(training, ["stars", "features"]) as examples:
+        n_reviews, mean, spread = examples.agg(F.count("*"), F.avg("stars"), F.std("stars")).first()
+        if not spread:
+            return TextStarsModel(mean or MIDDLE_STARS, stopwords)
+        ridge = LinearRegression(
+            labelCol="stars",
+            regParam=_RIDGE / n_reviews,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=_ITERATIONS,
+        )
+        return TextStarsModel(mean, stopwords, ridge.fit(examples))
 
 
 def predict_stars_from_text(
@@ -76,3 +65,9 @@ def predict_stars_from_text(
     training, test = split_at_year(rated(reviews), first_test_year)
     predicted = fit_text_stars(training, stopwords).predict(test)
     return predicted.select("review_id", "stars", "predicted_stars")
+
+
+def _with_features(reviews: DataFrame, stopwords: DataFrame, n_weights: int) -> DataFrame:
+    worded = remove_stopwords_from_lists(reviews.withColumn("words", words("text")), stopwords)
+    hashing = HashingTF(numFeatures=n_weights, binary=True, inputCol="words", outputCol="present")
+    return Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(worded))

@@ -1,28 +1,58 @@
-"""The recurring topics of review texts, by latent Dirichlet allocation.
+"""The recurring topics of review texts, by expectation maximisation over all of their words.
 
-Single reviews are too short to show which words belong together, so all reviews of a business
-form one document.
+Single reviews are too short to show which words belong together, so all reviews of a business form
+one document. Each of its words comes either from everyday language, as frequent as in the whole
+corpus, or from the business's own mix of topics. Everyday language accounts for the words that all
+businesses share, so no word has to be filtered out.
+
+Words are hashed to a fixed number of slots. That bounds the model, and the row of even the busiest
+business, however the vocabulary grows. Every pass reads every business with its true counts.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.arguments import require_at_least
+from starsift.operators.ranking import top_k_per_group
 from starsift.operators.reviews import with_known
-from starsift.operators.skew import join_skewed
 from starsift.operators.words import words_per_business
-from starsift.workspace import checkpoint, spread, stage_table
+from starsift.workers import Batches, map_pieces
+from starsift.workspace import stage_table
 
 TOPIC_WORD, BUSINESS_TOPIC = "topic_word", "business_topic"
 
-# Longer documents are scaled down to this weight, or one busy business would shape every topic.
-_DOCUMENT_WEIGHT = 200.0
-# A topical word is at least this many times as common around its own occurrences as overall.
-_MIN_LIFT = 1.5
-_ITERATIONS = 20
-_MIN_BATCH_DOCUMENTS = 500
+_N_SLOTS = 1 << 20
+_MIX_STEPS = 4
+# Every topic counts as used this often by every business, so that none is ruled out for good.
+_MIX_PRIOR = 0.1
+
+
+@dataclass(frozen=True)
+class _Topics:
+    """The slots in use, ascending, with their total counts and their share of each topic."""
+
+    slots: np.ndarray
+    totals: np.ndarray
+    shares: np.ndarray
+
+    def explain(self, bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each bag's mix; and for each entry its slot's place and the uses put down to each topic."""
+        slots, counts = (field.to_numpy() for field in bags.flatten().flatten())
+        sizes, places = bags.value_lengths().to_numpy(), np.searchsorted(self.slots, slots)
+        shares, everyday = self.shares.take(places, axis=1), self.totals[places] / self.totals.sum()
+        mixes = np.full((len(shares), len(bags)), 1 / len(shares))
+        for _ in range(_MIX_STEPS):
+            uses = np.repeat(mixes, sizes, axis=1)
+            uses *= shares
+            uses *= counts / (uses.sum(axis=0) + everyday)
+            mixes = np.add.reduceat(uses, np.cumsum(sizes) - sizes, axis=1) + _MIX_PRIOR
+            mixes /= mixes.sum(axis=0)
+        return mixes, places, uses
 
 
 def review_topics(
@@ -30,90 +60,83 @@ def review_topics(
     stopwords: DataFrame,
     n_topics: int = 10,
     n_leading_words: int = 10,
-    n_words: int = 500,
+    iterations: int = 15,
     seed: int = 7,
 ) -> DataFrame:
     """Topics as ``(section, topic, item, rank, weight)`` rows.
 
     Section ``topic_word`` has each topic's leading words, ranked within the topic. Section
     ``business_topic`` has every business's share of each topic, ranked within the business; the
-    shares add up to 1 and are equal if its reviews say nothing that the model knows.
+    shares add up to 1 and are equal if its reviews have no words.
     """
-    counts = stage_table(words_per_business(reviews, stopwords))
-    vocabulary = _topical_words(counts, n_words) or _frequent_words(counts, n_words)
+    require_at_least(1, n_topics=n_topics, iterations=iterations)
+    slot = F.pmod(F.hash("word"), F.lit(_N_SLOTS)).alias("slot")
+    counts = stage_table(words_per_business(reviews, stopwords).select("*", slot))
+    total = F.sum("n_occurrences").alias("n")
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     businesses = with_known(reviews, "business_id").select("business_id").distinct()
-    if not vocabulary:
+    in_use = counts.groupBy("slot").agg(total).toArrow().sort_by("slot")
+    if not len(in_use):
         return _business_rows(businesses.withColumn("mix", even_mix))
 
-    documents = checkpoint(_documents(counts, vocabulary))
-    # Online learning draws a batch per iteration; together they amount to at least a full pass.
-    batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_BATCH_DOCUMENTS / documents.count()))
-    model = LDA(
-        k=n_topics, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(documents)
-
-    leading = model.describeTopics(n_leading_words).select("*", F.posexplode("termIndices"))
-    word_rows = leading.select(
-        F.lit(TOPIC_WORD).alias("section"),
-        "topic",
-        F.get(F.lit(vocabulary), "col").alias("item"),
-        (F.col("pos") + 1).alias("rank"),
-        F.get("termWeights", "pos").alias("weight"),
-    )
-    mixes = model.transform(documents).select(
-        "business_id", vector_to_array("topicDistribution").alias("mix")
-    )
-    mixes = businesses.join(mixes, "business_id", "left")
-    mixes = mixes.withColumn("mix", F.coalesce("mix", even_mix))
-    return word_rows.unionByName(_business_rows(mixes))
-
-
-def _topical_words(counts: DataFrame, n_words: int) -> list[str]:
-    """The words that come back within the same business most often, beyond what chance gives.
-
-    Frequency alone would favour words that every review uses, which say nothing about topics.
-    """
-    count, overall = F.col("n_occurrences"), F.col("overall")
-    sizes = counts.groupBy("business_id").agg(F.sum(count).alias("size"))
-    n_all = counts.agg(F.sum(count)).scalar()
-    # The share of a word among the other words of a business, averaged over its occurrences.
-    nearby_share = F.sum(count * (count - 1) / F.col("size")) / F.sum(count)
-    lift = F.col("nearby_share") / (overall / n_all)
-    topical = (
-        join_skewed(counts, sizes, "business_id")
-        .groupBy("word")
-        .agg(F.sum(count).alias("overall"), nearby_share.alias("nearby_share"))
-        .withColumn("lift", lift)
-        .where(F.col("lift") >= _MIN_LIFT)
-        .orderBy((overall * F.log("lift")).desc(), "word")
-    )
-    return [row.word for row in topical.limit(n_words).collect()]
-
-
-def _frequent_words(counts: DataFrame, n_words: int) -> list[str]:
-    """The vocabulary for texts too few or too alike for any word to stand out."""
-    overall = counts.groupBy("word").agg(F.sum("n_occurrences").alias("overall"))
-    return [row.word for row in overall.orderBy(F.desc("overall"), "word").limit(n_words).collect()]
-
-
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each business's counts of the vocabulary, as the sparse vector ``features``."""
-    bags = checkpoint(
-        counts.where(F.col("word").isin(vocabulary))
+    bags = stage_table(
+        counts.groupBy("business_id", "slot")
+        .agg(total)
         .groupBy("business_id")
-        .agg(
-            F.collect_list(F.struct("word", "n_occurrences")).alias("bag"),
-            F.least(F.lit(1.0), _DOCUMENT_WEIGHT / F.sum("n_occurrences")).alias("scale"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("bag"))
     )
-
-    def repeated(entry: Column) -> Column:
-        return F.array_repeat(entry.word, F.ceil(entry.n_occurrences * F.col("scale")).cast("int"))
-
-    listed = spread(bags).withColumn("words", F.flatten(F.transform("bag", repeated)))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    return vectorizer.transform(listed).select("business_id", "features")
+    slots, totals = (column.to_numpy() for column in in_use.columns)
+    noise = np.random.default_rng(seed).exponential(size=(n_topics, len(slots)))
+    model = _Topics(slots, totals, _as_shares(noise * totals))
+    for _ in range(iterations):
+        model = _improved(model, bags)
+
+    shared = reviews.sparkSession.sparkContext.broadcast(model)
+
+    def weigh_words(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            places = np.searchsorted(shared.value.slots, batch["slot"].to_numpy())
+            of_slot = batch["n"].to_numpy() / shared.value.totals[places]
+            for topic, shares in enumerate(shared.value.shares):
+                yield np.full(len(batch), topic), batch["word"], shares[places] * of_slot
+
+    def find_mixes(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            yield batch["business_id"], shared.value.explain(batch["bag"])[0].T.tolist()
+
+    vocabulary = counts.groupBy("word", "slot").agg(total)
+    weights = map_pieces(vocabulary, weigh_words, "topic int, item string, weight double")
+    leading = top_k_per_group(weights, ["topic"], [F.desc("weight"), "item"], n_leading_words)
+    mixes = map_pieces(bags, find_mixes, "business_id string, mix array<double>")
+    mixes = businesses.join(mixes, "business_id", "left")
+    business_rows = _business_rows(mixes.withColumn("mix", F.coalesce("mix", even_mix)))
+    return business_rows.unionByName(leading.withColumn("section", F.lit(TOPIC_WORD)))
+
+
+def _improved(model: _Topics, bags: DataFrame) -> _Topics:
+    """One pass: each task adds up how often each topic is expected to have produced each slot."""
+    shared = bags.sparkSession.sparkContext.broadcast(model)
+
+    def add_up(batches: Batches) -> Iterator[tuple]:
+        expected = np.zeros_like(shared.value.shares)
+        for batch in batches:
+            _, places, uses = shared.value.explain(batch["bag"])
+            for of_topic, more in zip(expected, uses, strict=True):
+                np.add.at(of_topic, places, more)
+        used = np.flatnonzero(expected.any(axis=0))
+        yield used, *expected[:, used]
+
+    topics = [f"topic_{number}" for number in range(len(model.shares))]
+    by_task = map_pieces(bags, add_up, f"place long, {' double, '.join(topics)} double")
+    places, *sums = by_task.groupBy("place").sum(*topics).toArrow().columns
+    shared.destroy()
+    expected = np.zeros_like(model.shares)
+    expected[:, places.to_numpy()] = [column.to_numpy() for column in sums]
+    return replace(model, shares=_as_shares(expected + 1e-12))
+
+
+def _as_shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum(axis=1, keepdims=True)
 
 
 def _business_rows(mixes: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -5,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.models import recommendations
 from starsift.models.category_suggestions import suggest_categories
 from starsift.models.ratings import predict_ratings
 from starsift.models.recommendations import recommend_businesses
@@ -26,6 +28,10 @@ def error_ratio(folder, actual, predicted):
     return np.linalg.norm(actual - predicted) / np.linalg.norm(actual - mean)
 
 
+def made_up_words(n_words):
+    return list(map("".join, itertools.product("bcdfghklmn", repeat=4)))[:n_words]
+
+
 def later_reviews(folder):
     rated = filter(brute_force.is_rated, read_rows(folder, "reviews"))
     return [row for row in rated if (brute_force.year(row) or 0) >= 2019]
@@ -63,6 +69,16 @@ def test_stars_from_text_beat_the_mean_on_later_years(spark, medium_folder):
     assert error_ratio(medium_folder, rows.stars, rows.predicted_stars) < 0.7
 
 
+def test_stars_from_text_learn_a_signal_spread_over_thousands_of_words(spark, stopwords):
+    rows = [
+        {"text": word, "stars": 1.0 + number % 5, "date": date}
+        for number, word in enumerate(made_up_words(3000))
+        for date in ["2018"] * 4 + ["2019"]
+    ]
+    found = predict_stars_from_text(reviews_frame(spark, rows), stopwords, 2019).toPandas()
+    assert np.linalg.norm(found.stars - found.predicted_stars) < 0.5 * np.linalg.norm(found.stars - 3)
+
+
 def test_stars_from_text_cover_every_review_without_seeing_its_stars(spark, odd_folder, stopwords):
     reviews = Tables(spark, odd_folder).reviews
     rows = predict_stars_from_text(reviews, stopwords, 2019).drop("stars").collect()
@@ -150,6 +166,16 @@ def test_recommendations_recover_held_out_favourites(spark):
     assert sum(held_out[row.user_id] == row.business_id for row in offered) > 0.9 * len(held_out)
 
 
+def test_recommendations_do_not_depend_on_where_the_search_stops(spark, medium_folder, monkeypatch):
+    def lists():
+        found = models.business_recommendations(spark, medium_folder)
+        return sorted(found.select("user_id", "rank", "business_id").collect())
+
+    scoring_all = lists()
+    monkeypatch.setattr(recommendations, "BLOCK_BUSINESSES", 150)
+    assert lists() == scoring_all
+
+
 def test_recommendations_find_more_liked_businesses_than_popularity(spark, medium_folder):
     reviews = Tables(spark, medium_folder).reviews.dropna(subset=["user_id", "business_id"])
     is_held_out = F.pmod(F.xxhash64("user_id", "business_id"), 5) == 0
@@ -163,7 +189,7 @@ def test_recommendations_find_more_liked_businesses_than_popularity(spark, mediu
         for pair in [(user, shop) for shop in popular if (user, shop) not in visited][:10]
     }
     offered = set(recommend_businesses(training)["user_id", "business_id"].collect())
-    assert len(offered & liked) > len(by_popularity & liked)
+    assert len(offered & liked) > 1.1 * len(by_popularity & liked)
 
 
 def test_topics_recover_planted_themes(spark, stopwords):
@@ -189,6 +215,21 @@ def test_topics_recover_planted_themes(spark, stopwords):
         assert leading[max(mix, key=mix.get)] == themes[int(shop[1:]) % 3]
 
 
+def test_topics_use_a_large_vocabulary_and_ignore_one_odd_review(spark, stopwords):
+    rng, vocabulary = random.Random(6), made_up_words(4500)
+    rows = [
+        {"business_id": str(number), "text": " ".join(rng.sample(vocabulary[number % 3 :: 3], 80))}
+        for number in range(600)
+    ]
+    rows.append({"business_id": "odd", "text": "wow wow"})
+    found = review_topics(reviews_frame(spark, rows), stopwords, n_topics=3).collect()
+    main = [row for row in found if row[:1] == ("business_topic",) and row.weight > 0.8]
+    theme_of = {(row.topic, int(row.item) % 3) for row in main if row.item != "odd"}
+    assert len(main) >= 600 and len(theme_of) == len(dict(theme_of)) == 3
+    leading = [row for row in found if row.section == "topic_word"]
+    assert {(row.topic, vocabulary.index(row.item) % 3) for row in leading} == theme_of
+
+
 def test_topics_of_texts_without_themes(spark, odd_folder):
     found = models.review_topics(spark, odd_folder).toPandas().set_index("section")
     assert found.loc["topic_word"].groupby("topic").size().tolist() == [10] * 10
