@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.upserts import arrival_batches
 from starsift.plans import categories, reports
 from starsift.plans import sql_terms as sql
-from starsift.plans.defaults import BATCH_BYTES_PER_CORE, BUSY_OVER, REPORT_YEAR, TOP
+from starsift.plans.defaults import BATCH_BYTES_PER_CORE, BATCH_CUTOFFS, BUSY_OVER, REPORT_YEAR, TOP
 from starsift.sources.tables import Tables
 from starsift.streaming.activity import BusyBusinessAlerts, MonthlyRatings, UserSessions
 from starsift.streaming.feeds import line_feed, review_feed
@@ -57,10 +58,11 @@ STREAM_CATEGORY_RANKING_SQL = f"""
 def stream_busy_business_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise one alert for each business at the moment it becomes busy.
 
-    The files of a table need not follow ``received_at``, so the backlog is taken as one batch.
+    The files of a table need not follow ``received_at``, so it is fed in ranges of that time.
     """
     job = BusyBusinessAlerts(spark, new_folder(spark, "alerts"), BUSY_OVER)
-    return job.catch_up(review_feed(spark, Tables(spark, folder).path("reviews")))
+    arrivals = Tables(spark, folder).reviews.select("business_id", "received_at")
+    return job.replay(arrival_batches(arrivals, BATCH_CUTOFFS).values())
 
 
 STREAM_BUSY_BUSINESS_ALERTS_SQL = f"""

@@ -1,19 +1,21 @@
 """Following businesses and users as their reviews arrive."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.arguments import require_at_least
 from starsift.functions.dates import review_day
 from starsift.functions.stars import finite_or_null
-from starsift.operators.ranking import top_k_per_group
 from starsift.operators.reviews import with_known
 from starsift.operators.sessions import SPANS_SCHEMA, merge_spans, review_spans, summarize_sessions
 from starsift.sources.batch_table import BatchTable
 from starsift.streaming.job import StreamJob
-from starsift.workspace import shared_scan
+from starsift.streaming.thinning import first_nearby
 
 # A batch writes only what it changed; the whole table is rewritten once in this many batches.
 _MAX_PARTS = 16
@@ -23,49 +25,58 @@ class BusyBusinessAlerts(StreamJob):
     """Appends one alert per business, with the batch in which its review count passes ``n``.
 
     Batches must follow ``received_at``; within a batch the order does not matter. Only the first
-    ``n + 1`` arrivals of a business matter, and tasks drop the others before any shuffle.
+    ``n + 1`` arrivals of a business matter. Tasks drop the others before any shuffle, and Spark's
+    keyed state holds those that came so far, so a batch touches only its own businesses.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int):
         require_at_least(0, n=n)
         super().__init__(folder)
-        key = "business_id string, first_received_at timestamp_ntz"
-        self.alerts = BatchTable(spark, f"{folder}/alerts", f"{key}, crossed_at timestamp_ntz")
-        self._seen = BatchTable(
-            spark, f"{folder}/seen", f"{key}, n_seen bigint", self._add_up, _MAX_PARTS
-        )
+        schema = "business_id string, first_received_at timestamp_ntz, crossed_at timestamp_ntz"
+        self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
         self._n = n
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_known(stream, "business_id").select("business_id", "received_at")
-
-    def store(self, batch_id: int, batch: DataFrame) -> bool:
-        place = F.zeroifnull("n_seen") + F.col("rank")
-        progress = (
-            top_k_per_group(batch, ["business_id"], ["received_at"], self._n + 1)
-            .join(self._seen.read(), "business_id", "left")
-            .where(place <= self._n + 1)
+        n, epoch = self._n, F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+        def follow(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+            earliest = state.get[0] if state.exists else []
+            if len(earliest) <= n:
+                for part in arrivals:
+                    earliest = sorted([*earliest, *part["micros"].tolist()])[: n + 1]
+                state.update((earliest,))
+                if len(earliest) > n:
+                    alert = {"business_id": key[0], "first": earliest[0], "crossed": earliest[n]}
+                    yield pd.DataFrame([alert])
+
+        def time_of(micros: str) -> Column:
+            return epoch + F.make_dt_interval(secs=F.col(micros).cast("decimal(20)") / 1_000_000)
+
+        # Times travel as whole numbers, which no time zone or pandas range can change.
+        seconds = (F.col("received_at") - epoch).cast("decimal(20, 6)")
+        arrivals = with_known(stream, "business_id", "received_at").select(
+            "business_id", (seconds * 1_000_000).cast("long").alias("micros")
+        )
+        return (
+            first_nearby(arrivals, "business_id", n + 1, "micros")
             .groupBy("business_id")
-            .agg(
-                F.min(F.least("first_received_at", "received_at")).alias("first_received_at"),
-                F.max(F.when(place > self._n, F.col("received_at"))).alias("crossed_at"),
-                F.count("*").alias("n_seen"),
+            .applyInPandasWithState(
+                follow,
+                "business_id string, first long, crossed long",
+                "earliest array<long>",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
             )
+            .select("business_id", time_of("first"), time_of("crossed"))
+            .toDF("business_id", "first_received_at", "crossed_at")
         )
-        with shared_scan(progress) as shared:
-            # Alerts go first: if the job stops in between, the replay still sees the old counts.
-            self.alerts.apply(batch_id, with_known(shared, "crossed_at").drop("n_seen"))
-            return self._seen.apply(batch_id, shared.drop("crossed_at"))
+
+    def store(self, batch_id: int, batch: DataFrame) -> bool:
+        return self.alerts.apply(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    @staticmethod
-    def _add_up(seen: DataFrame) -> DataFrame:
-        return seen.groupBy("business_id").agg(
-            F.min("first_received_at").alias("first_received_at"), F.sum("n_seen").alias("n_seen")
-        )
-
 
 class MonthlyRatings(StreamJob):
     """Upserts each business's monthly count and mean; a late review corrects its own month."""

@@ -1,9 +1,5 @@
 """Taking reviews in: decoding arriving files, and dropping what the feed delivers twice."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +15,7 @@ from starsift.sources.exports import (
     sifted_lines,
 )
 from starsift.streaming.job import StreamJob
+from starsift.streaming.thinning import first_nearby
 
 _CONTENT_FIELDS = (USER_ID, BUSINESS_ID, STARS, DATE, TEXT)
 _CONTENT_SCHEMA = "user_id string, business_id string, stars double, date string, text string"
@@ -64,25 +61,10 @@ class RedeliveryFilter(StreamJob):
         # Adding zero turns -0.0 into 0.0, which is equal but would be spelled differently.
         spelled = F.to_json(F.struct("*").withField("stars", F.col("stars") + 0.0))
         keyed = versions.withColumn("digest", F.unhex(F.sha2(spelled, 256)))
-        return _drop_nearby_copies(keyed).dropDuplicates(["digest"]).drop("digest")
+        return first_nearby(keyed, "digest").dropDuplicates(["digest"]).drop("digest")
 
     def store(self, batch_id: int, batch: DataFrame) -> bool:
         return self.versions.apply(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.versions.read()
-
-
-def _drop_nearby_copies(keyed: DataFrame) -> DataFrame:
-    """Keep one row per ``digest`` in each Arrow batch.
-
-    Streaming deduplication does not combine before its shuffle, so without this a feed stuck on
-    one review would send every copy to the same task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("digest").dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    return keyed.mapInArrow(thin_out, keyed.schema)

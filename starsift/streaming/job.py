@@ -1,12 +1,15 @@
 """What all streaming jobs share: one folder, exactly-once output and restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.session import temporary_settings
+from starsift.sources.files import Files, replacing
+from starsift.streaming.feeds import review_feed
+
 # State never expires, so it is kept off the heap and a commit uploads only what changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +55,7 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )
-        with _state_defaults(stream.sparkSession):
+        with temporary_settings(stream.sparkSession, _state_defaults(stream.sparkSession)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -60,23 +63,30 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def replay(self, backlog: Iterable[DataFrame]) -> DataFrame:
+        """Work through stored reviews part by part, for jobs to which their order matters.
+
+        Each part is delivered to the job's own inbox and processed before the next. After a stop,
+        offering the same parts again repeats only the one that was under way.
+        """
+        for number, reviews in enumerate(backlog):
+            spark, delivery = reviews.sparkSession, f"{self.folder}/inbox/{number}"
+            if Files(spark).exists(f"{self.folder}/inbox/{number + 1}"):
+                continue
+            if not Files(spark).exists(f"{delivery}/_SUCCESS"):
+                replacing(reviews, delivery).parquet(delivery)
+            self.catch_up(review_feed(spark, f"{self.folder}/inbox/*"))
+        return self.result()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store(batch_id, batch):
             # Spark commits its own state for a batch only when all of the batch has been read.
             batch.write.format("noop").mode("overwrite").save()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for a query to copy as it starts."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the state settings that the session leaves open, which a new query copies."""
     # Spark cannot coalesce state partitions later, so without a setting use one per core.
     cores = spark.sparkContext.defaultParallelism
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

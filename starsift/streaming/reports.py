@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import words
 from starsift.operators.categories import category_average, rank_categories
-from starsift.operators.profile import DISTINCT_USERS, USERS, profile_marks, summarize_tallies
+from starsift.operators.profile import DISTINCT_USERS, profile_marks, summarize_tallies
 from starsift.operators.reviews import add_up_totals
 from starsift.sources.batch_table import BatchTable
 from starsift.streaming.job import StreamJob
+from starsift.streaming.thinning import first_nearby
 from starsift.workspace import shared_scan
 
 
@@ -33,20 +34,21 @@ class LiveProfile(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         marks = profile_marks(stream, self._year, words("text"), usable=F.lit(True))
-        # In a stream the current time is the batch's own, and a replayed batch keeps it.
-        marks = marks.withColumn("batch_time", F.current_timestamp())
-        is_new_user = (F.col("section") == USERS) & (F.min("batch_time") == F.max("batch_time"))
-        return marks.groupBy("section", "item").agg(
-            F.count("*").alias("amount"), is_new_user.cast("bigint").alias("n_users")
+        # A user gets past the state of known users once, and then leaves one more mark.
+        new_users = first_nearby(stream.select("user_id"), "user_id").dropDuplicates()
+        return (
+            marks.select("section", "item")
+            .union(new_users.select(F.lit(DISTINCT_USERS), F.lit(None)))
+            .groupBy("section", "item")
+            .agg(F.count("*").alias("amount"))
         )
 
     def store(self, batch_id: int, batch: DataFrame) -> bool:
-        known_users = F.when(F.col("section") == DISTINCT_USERS, F.col("amount"))
-        previous = self.profile.read().drop("rank").withColumn("n_users", known_users)
         tallies = (
-            previous.unionByName(batch)
+            batch.unionByName(self.profile.read().drop("rank"))
             .groupBy("section", "item")
-            .agg(F.max("amount").alias("amount"), F.sum("n_users").alias("n_users"))
+            .agg(F.max("amount").alias("amount"))
+            .withColumn("n_users", F.when(F.col("section") == DISTINCT_USERS, F.col("amount")))
         )
         with shared_scan(tallies) as shared:
             refreshed = summarize_tallies(shared, self._stopwords, self._m, self._n)

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.jobs.upserts import arrival_batches
 from starsift.plans import streams
+from starsift.plans.defaults import BATCH_CUTOFFS
 from starsift.sources.files import Files
 from starsift.sources.tables import Tables
 from starsift.streaming.activity import BusyBusinessAlerts, MonthlyRatings, UserSessions
@@ -112,6 +114,14 @@ def test_an_alert_comes_with_the_batch_that_passes_the_threshold(spark, inbox, t
         query.stop()
 
 
+def test_a_backlog_is_replayed_in_batches_and_resumes(spark, odd_folder, tmp_path):
+    parts = list(arrival_batches(Tables(spark, odd_folder).reviews, BATCH_CUTOFFS).values())
+    job = BusyBusinessAlerts(spark, str(tmp_path), 10)
+    job.replay(parts[:2])
+    assert_matches_sql(job.replay(parts), odd_folder, streams.STREAM_BUSY_BUSINESS_ALERTS_SQL)
+    assert job.alerts.batch_ids() == [0, 1, 2]
+
+
 def test_a_late_review_joins_two_sessions(spark, inbox, tmp_path):
     def review(time, business):
         return {"user_id": "u", "business_id": business, "date": f"2017-01-01 {time}"}
