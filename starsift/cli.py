@@ -49,7 +49,8 @@ def _validate(spark: SparkSession, review_path: str, business_path: str, output:
 
 
 def _index(spark: SparkSession, table: str, stopword_path: str, folder: str) -> None:
-    ReviewIndex(spark, folder).build(spark.read.parquet(table), read_stopwords(spark, stopword_path))
+    stopwords = read_stopwords(spark, stopword_path)
+    ReviewIndex(spark, folder).build(spark.read.parquet(table), stopwords)
 
 
 def _search(spark: SparkSession, folder: str, searches: list[str]) -> None:

@@ -69,7 +69,7 @@ class ReviewIndex:
         )
         sizes = F.broadcast(matches.groupBy("search").agg(F.count("*").alias("n_matches")))
         best = top_k_per_group(matches, ["search"], [F.round("score", 6).desc(), "review_id"], k)
-        return best.join(sizes, "search").select("search", "rank", "review_id", "score", "n_matches")
+        return best.select("search", "rank", "review_id", "score").join(sizes, "search")
 
     @property
     def _postings(self) -> str:

@@ -68,8 +68,10 @@ def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _factorise(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The users and the businesses, each with its ``total`` weight and its ``vector`` of factors."""
-    totals = {side: links.groupBy(side).agg(F.sum("weight").alias(f"{side}_total")) for side in _SMOOTHING}
+    """The users and the businesses, each with its ``total`` weight and ``vector`` of factors."""
+    totals = {
+        side: links.groupBy(side).agg(F.sum("weight").alias(f"{side}_total")) for side in OTHER_SIDE
+    }
     scales = {side: F.sqrt(F.col(f"{side}_total") + extra) for side, extra in _SMOOTHING.items()}
     for side, total in totals.items():
         links = join_skewed(links, total, side).withColumn("weight", F.col("weight") / scales[side])
@@ -120,7 +122,7 @@ def _orthonormal_basis(businesses: DataFrame) -> np.ndarray:
 
 
 def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """``(user_id, rank, place, affinity)``, block by block for the users whose list may still change."""
+    """``(user_id, rank, place, affinity)``, offering block after block to the unsettled users."""
     block = F.floor(F.col("place") / BLOCK_BUSINESSES).alias("block")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     peaks = sorted(ranking.groupBy(block).agg(F.max(length), F.max("popularity")).collect())
@@ -134,7 +136,8 @@ def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: in
     for number in range(len(peaks)):
         rest = np.max([(0, 0, -np.inf), *peaks[number + 1 :]], axis=0)[1:]
         offers = _Offers.of(ranking.where(block == number).toArrow().sort_by("place"), *rest)
-        seen = visited.where(block == number).groupBy(USER).agg(F.collect_list("place").alias("seen"))
+        in_block = visited.where(block == number)
+        seen = in_block.groupBy(USER).agg(F.collect_list("place").alias("seen"))
         lists = scratch.save(
             _with_offers(searching.join(seen, USER, "left"), offers), n_open=F.count_if("is_open")
         )
@@ -168,8 +171,9 @@ class _Offers:
         return cls(block["place"].to_numpy(), vectors, bounds, popularity)
 
     def improve(self, users: pa.RecordBatch) -> tuple:
-        """The users' lists with this block taken into account, and whether they may still change."""
-        tastes, places, affinities = (_rows(users[name]) for name in ("vector", "place", "affinity"))
+        """The users' lists after this block, and whether they may still change."""
+        tastes = _rows(users["vector"])
+        places, affinities = _rows(users["place"]), _rows(users["affinity"])
         reach, k = np.linalg.norm(tastes, axis=1), places.shape[1]
         visitors = users["seen"].value_parent_indices().to_numpy()
         visits = users["seen"].flatten().to_numpy() - self.places[0]
@@ -186,7 +190,8 @@ class _Offers:
             offered = np.hstack([places[rows], np.broadcast_to(self.places[page], scores.shape)])
             scores = np.hstack([affinities[rows], scores])
             order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            places[rows], affinities[rows] = (np.take_along_axis(x, order, 1) for x in (offered, scores))
+            places[rows] = np.take_along_axis(offered, order, axis=1)
+            affinities[rows] = np.take_along_axis(scores, order, axis=1)
         return users[USER], users["vector"], list(places), list(affinities), is_open(-1)
 
 

@@ -41,7 +41,7 @@ class _Topics:
     shares: np.ndarray
 
     def explain(self, bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each bag's mix; and for each entry its slot's place and the uses put down to each topic."""
+        """Each bag's mix; and per entry its slot's place and the uses put down to each topic."""
         slots, counts = (field.to_numpy() for field in bags.flatten().flatten())
         sizes, places = bags.value_lengths().to_numpy(), np.searchsorted(self.slots, slots)
         shares, everyday = self.shares.take(places, axis=1), self.totals[places] / self.totals.sum()

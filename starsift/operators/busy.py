@@ -51,7 +51,8 @@ def busy_business_report(
     n_reviews = F.count("*").alias("n_reviews")
     if strategy != DEFAULT:
         counts = checkpoint(keys.groupBy("business_id").agg(n_reviews))
-        return report_counts(counts, place_counts(counts, strategy, num_partitions), n, num_partitions)
+        placed = place_counts(counts, strategy, num_partitions)
+        return report_counts(counts, placed, n, num_partitions)
     both = checkpoint(
         partition_default(keys)
         .groupingSets([["partition_id"], ["business_id"]], "partition_id", "business_id")

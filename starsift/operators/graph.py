@@ -76,11 +76,13 @@ def dense_core(reviews: DataFrame, k: int) -> DataFrame:
             if not dropped.n_rows:
                 break
             rest = edges.compact.join(alive.lookup, "node", "semi")
-            rest = rest.join(alive.lookup.withColumnRenamed("node", "neighbour"), "neighbour", "semi")
+            rest = rest.join(alive.lookup.selectExpr("node AS neighbour"), "neighbour", "semi")
             folded, edges = edges, scratch.save(rest)
             scratch.drop(folded, alive, *counts)
         return scratch.keep(alive).rows.select(
-            F.when(F.col("node").startswith(USER[0]), "user").otherwise("business").alias("node_type"),
+            F.when(F.col("node").startswith(USER[0]), "user")
+            .otherwise("business")
+            .alias("node_type"),
             F.substr("node", F.lit(2)).alias("node_id"),
             n_links,
         )
@@ -89,7 +91,7 @@ def dense_core(reviews: DataFrame, k: int) -> DataFrame:
 def _peel(
     scratch: Scratch, edges: Saved, counts: list[Saved], dropped: Saved, k: int
 ) -> tuple[Saved, Saved]:
-    """The new counts of the live neighbours of ``dropped``, and those of them that drop out next."""
+    """The new counts of the live neighbours of ``dropped``, and those that drop out next."""
     n_links = F.col("n_links")
     losses = scratch.save(
         edges.compact.join(dropped.lookup, "node", "semi")

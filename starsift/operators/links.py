@@ -42,7 +42,8 @@ class LinkGraph:
         self.links = stage_table(links)
         self._n_partitions = _partitions_for(self.links)
         self._busy = {
-            side: skew.hot_keys(self.links, side, F.count("*"), skew.HOT_ROWS) for side in OTHER_SIDE
+            side: skew.hot_keys(self.links, side, F.count("*"), skew.HOT_ROWS)
+            for side in OTHER_SIDE
         }
         self._layouts = {side: self._lay_out(side).persist() for side in OTHER_SIDE}
 

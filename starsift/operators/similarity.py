@@ -40,7 +40,7 @@ def similar_businesses(
     if long_links.isEmpty():
         best = search.best(search.partners(pairs))
     else:
-        # A step of the search may always do as much work as the short lists take, which saves steps.
+        # A step may always do as much work as the short lists take, which saves steps.
         step_work = links.where(is_short).agg(F.zeroifnull(F.sum("user_size"))).first()[0]
         best = search.complete(pairs, long_links, step_work)
     return best.select(
@@ -74,7 +74,8 @@ def overlapping_businesses(
     needed = (threshold / (1 + threshold) - _SLACK) * (F.col("small_size") + F.col("large_size"))
     candidates = (
         join_in_blocks(small, large, "combination")
-        .where((F.col("small") < F.col("large")) & (F.least("small_reach", "large_reach") >= needed))
+        .where(F.col("small") < F.col("large"))
+        .where(F.least("small_reach", "large_reach") >= needed)
         .select(_PAIR)
         .distinct()
     )
@@ -96,7 +97,7 @@ def _early_combinations(links: DataFrame, role: str, threshold: float) -> DataFr
     The smaller business of a pair fixes a ``scheme``: the greatest power of two that their shared
     users are sure to reach. Users are hashed into so few groups that, of the first ``n_first``
     shared ones, ``arity`` must fall into the same group. So only combinations within a group are
-    needed, and a group holds a handful of users however large the business is. ``reach`` is the most
+    needed, and a group holds few users however large the business is. ``reach`` is the most
     users that a pair can share if it meets under this key that early.
     """
     share = 2 * threshold / (1 + threshold)
@@ -186,7 +187,8 @@ class _PartnerSearch:
                 .select(F.least("business", "other"), F.greatest("business", "other"))
                 .toDF(*_PAIR)
             )
-            candidates = self._may_qualify(met, marks, F.lit(0)).distinct().join(pairs, _PAIR, "anti")
+            hopeful = self._may_qualify(met, marks, F.lit(0))
+            candidates = hopeful.distinct().join(pairs, _PAIR, "anti")
             found = self.partners(_count_shared(candidates, lists))
             best = checkpoint(self.best(found.unionByName(best.drop("rank")).distinct()))
             first_unread = entries.where(F.col("place") == depth + 1)
@@ -197,7 +199,7 @@ class _PartnerSearch:
         return best
 
     def _may_qualify(self, pairs: DataFrame, marks: DataFrame, n_known: Column) -> DataFrame:
-        """The pairs that could have enough shared users, with ``most_long`` of them in long lists."""
+        """The pairs that could share enough users, at most ``most_long`` of them in long lists."""
         marked = pairs
         for role in _PAIR:
             marked = marked.join(marks.toDF(role, f"{role}_bits", f"{role}_hidden"), role, "left")

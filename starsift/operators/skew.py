@@ -22,7 +22,7 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for keys that repeat on both sides, so that few bytes can make many rows.
 
     Adaptive execution goes by input size and would leave such a key to one task. Here the rows of a
-    common key are salted into blocks on each side, and every two blocks meet in a task of their own.
+    common key are salted into blocks on each side, and the pairs of blocks are dealt to all tasks.
     """
     sides = {"_left": left, "_right": right}
     hot = {name: hot_keys(rows, key, F.count("*"), BLOCK_ROWS) for name, rows in sides.items()}

@@ -137,8 +137,9 @@ def top_words_per_category(
     reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, k: int
 ) -> DataFrame:
     """The ``k`` most frequent words in the reviews of each category."""
+    by_business = words_per_business(reviews, stopwords)
     counts = (
-        join_skewed(words_per_business(reviews, stopwords), category_sets(businesses), "business_id")
+        join_skewed(by_business, category_sets(businesses), "business_id")
         .select(F.explode_outer("category_set").alias("category"), "word", "n_occurrences")
         .groupBy("category", "word")
         .agg(F.sum("n_occurrences").alias("n_occurrences"))

@@ -16,7 +16,7 @@ _supplied = weakref.WeakSet()
 def ship_package(spark: SparkSession) -> None:
     """Send the package's sources to all present and future executors, once per application.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    A package imported from an archive came with ``--py-files`` and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
     if context in _supplied or not package.is_dir():

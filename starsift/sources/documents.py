@@ -50,7 +50,7 @@ def write_report(
 def write_large_report(folder: str, rows: DataFrame, **totals: Column) -> tuple[str, DataFrame]:
     """Publish a result of any size without passing it through one machine.
 
-    The executors write ``rows`` as JSON Lines to ``result`` in ``folder``. The aggregates ``totals``
+    Executors write ``rows`` as JSON Lines to ``result`` in ``folder``. The aggregates ``totals``
     are taken on the way and go into the document ``summary.json``, which is written last. Returns
     its path, and a scan of the rows as written.
     """

@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob as ``(line_id, line)``, blank ones included.
 
     ``line_id`` is unique and rises, with gaps, through each file and from file to file in the order
-    of their paths. Text files also give each line's ``origin``: its file and where its split starts.
+    of their paths. Text files also give each line's ``origin``: its file and its split's start.
     """
     if is_line_table(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
         files = Scratch(spark, "files").save(rank_all(listing, ["file_path"]))
         lines, n_files = lines.join(files.lookup, "file_path"), max(files.n_rows, 1)
-    # Each file has an equal range of split numbers, and a split takes the one at its share of the way.
+    # Each file has an equal range of split numbers, over which its splits are spread in order.
     per_file = _SPLIT_NUMBERS // n_files
     start = F.col("file_block_start")
     split = (F.col("rank") - 1) * per_file + F.floor(start / F.col("file_size") * per_file)

@@ -53,7 +53,7 @@ def spread(scan: DataFrame) -> DataFrame:
     is returned as it is, with no shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

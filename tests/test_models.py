@@ -76,7 +76,8 @@ def test_stars_from_text_learn_a_signal_spread_over_thousands_of_words(spark, st
         for date in ["2018"] * 4 + ["2019"]
     ]
     found = predict_stars_from_text(reviews_frame(spark, rows), stopwords, 2019).toPandas()
-    assert np.linalg.norm(found.stars - found.predicted_stars) < 0.5 * np.linalg.norm(found.stars - 3)
+    error = np.linalg.norm(found.stars - found.predicted_stars)
+    assert error < 0.5 * np.linalg.norm(found.stars - 3)
 
 
 def test_stars_from_text_cover_every_review_without_seeing_its_stars(spark, odd_folder, stopwords):

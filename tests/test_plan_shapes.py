@@ -126,8 +126,8 @@ def test_every_hot_business_is_split_however_many_there_are(spark, monkeypatch):
 
 
 def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
-    left, right = (spark.range(2000).selectExpr("id div 1990 AS key", f"id {name}") for name in "ab")
-    sizes = [row.n_items for row in partition_sizes(skew.join_in_blocks(left, right, "key")).collect()]
+    sides = (spark.range(2000).selectExpr("id div 1990 AS key", f"id {name}") for name in "ab")
+    sizes = [row.n_items for row in partition_sizes(skew.join_in_blocks(*sides, "key")).collect()]
     assert sum(sizes) == 1990**2 + 10**2 and max(sizes) < sum(sizes) / 2
 
 

@@ -145,8 +145,9 @@ def test_review_lines_are_read_once_and_not_cached(spark, exports, tmp_path, mon
 
 
 def test_all_reports_with_the_layout_of_the_input(spark, tmp_path):
-    paths, parameters = write_exports(tmp_path, ["{}"]), replace(PARAMETERS, partition_type="default")
-    written = reports.run_all_reports(spark, *paths, str(tmp_path / "out"), parameters, strict=False)
+    paths = *write_exports(tmp_path, ["{}"]), str(tmp_path / "out")
+    parameters = replace(PARAMETERS, partition_type="default")
+    written = reports.run_all_reports(spark, *paths, parameters, strict=False)
     busy = BUSY | {"n_partitions": 1, "n_items": [9]}
     assert [document(path) for path in written.values()] == [PROFILE, CATEGORIES, busy]
 

@@ -183,9 +183,11 @@ def test_directory_merges(spark, businesses, tmp_path, stop_before_commit):
 
 def test_the_later_file_of_an_export_wins(spark, tmp_path):
     for part, name in enumerate(["Old", "Newer one"]):
-        write_lines(tmp_path / f"in/part-{part}.json", [json.dumps({"business_id": "a", "name": name})])
+        listing = json.dumps({"business_id": "a", "name": name})
+        write_lines(tmp_path / f"in/part-{part}.json", [listing])
     directory = upserts.BusinessDirectory(spark, str(tmp_path / "directory"))
-    assert directory.merge(1, read_lines(spark, str(tmp_path / "in"))).first()["name"] == "Newer one"
+    merged = directory.merge(1, read_lines(spark, str(tmp_path / "in")))
+    assert merged.first()["name"] == "Newer one"
 
 
 def test_publishing_joins_the_last_listing_and_leaves_no_stale_year(spark, tmp_path):
@@ -215,7 +217,8 @@ def test_a_stored_index_answers_any_search(spark, stopwords, tmp_path):
 
 
 def test_scratch_tables_are_measured_and_cleared_away(spark, tmp_path):
-    rows = frame(spark, "n long, text string, list array<string>", [(1, "é", ["ab"]), (2, None, None)])
+    values = [(1, "é", ["ab"]), (2, None, None)]
+    rows = frame(spark, "n long, text string, list array<string>", values)
     with Scratch(spark, "trial") as scratch:
         passing, kept = scratch.save(rows, total=F.sum("n")), scratch.keep(scratch.save(rows))
         scratch.drop(replace(passing, folder=str(tmp_path)))
