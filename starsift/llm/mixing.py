@@ -36,7 +36,7 @@ def plan_mix(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add ``size`` in words, ``source_size``, the source's ``target`` and ``repetitions`` to each row.
+    """Add ``size`` in words, ``source_size``, the source's ``target``, and ``repetitions``.
 
     The sources share ``total_share`` times the corpus's size by their ``(source, weight)`` rows. A
     source whose part would exceed ``max_epochs`` times its size is clamped there, and the excess
@@ -51,7 +51,8 @@ def plan_mix(
     Null and empty texts have size 0. Rows with the same id and text each count, and are drawn
     together. Other columns pass through, unless named like the new ones.
     """
-    planned, plan = _plan(docs, weights, total_share, max_epochs, seed, id_col, text_col, source_col)
+    columns = id_col, text_col, source_col
+    planned, plan = _plan(docs, weights, total_share, max_epochs, seed, *columns)
     return with_fields(planned, F.col(plan)).drop(plan)
 
 
@@ -66,7 +67,8 @@ def mix(
     source_col: str = "source",
 ) -> DataFrame:
     """The mixed corpus: each row, unchanged, as often as :func:`plan_mix` says."""
-    planned, plan = _plan(docs, weights, total_share, max_epochs, seed, id_col, text_col, source_col)
+    columns = id_col, text_col, source_col
+    planned, plan = _plan(docs, weights, total_share, max_epochs, seed, *columns)
     copies = F.array_repeat(F.lit(True), F.col(plan)["repetitions"])
     return planned.withColumn(plan, F.explode(copies)).drop(plan)
 

@@ -100,7 +100,7 @@ def _repeated_spans(scratch: Scratch, texts: DataFrame, index: SuffixIndex) -> D
 
     def with_contexts(data: Column) -> Column:
         return F.transform(
-            "seeds", lambda seed: seed.withField("context", _slice(data, seed["start"], seed["end"]))
+            "seeds", lambda seed: seed.withField("context", _slice(data, seed.start, seed.end))
         )
 
     contexts = (

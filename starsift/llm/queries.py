@@ -57,7 +57,8 @@ def train_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> Toxicit
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier one."""
-    return dedup_lines(read_table(spark, folder, "documents", "doc_id", "text"))
+    docs = spark.read.parquet(Tables(spark, folder).path("documents"))
+    return dedup_lines(docs.select("doc_id", "text"))
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` is brought up to date where lines were cut. Null and blank texts stay.
     """
-    cut = dedup_lines(spread(docs).select("doc_id", "text", F.struct("*").alias("row")))
+    cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_whole = F.col("n_removed") == 0
     changed = {
         "text": F.col("text"),

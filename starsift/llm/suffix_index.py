@@ -140,7 +140,8 @@ class SuffixIndex:
         )
         writer = level.observe(written, F.count("*").alias("size")).write.format("parquet")
         with self._passing_table() as table:
-            writer.bucketBy(self._n_shards, "prefix").sortBy("prefix").saveAsTable(table, path=folder)
+            sharded = writer.bucketBy(self._n_shards, "prefix").sortBy("prefix")
+            sharded.saveAsTable(table, path=folder)
         return _name(folder), written.get.get("size", 0)
 
     def _read_level(self, name: str) -> DataFrame:
@@ -163,7 +164,8 @@ class SuffixIndex:
 
     def _commit(self, levels: dict[str, int], seeds: list[str]) -> None:
         state = {"min_bytes": self.min_bytes, "n_shards": self._n_shards}
-        self._files.write_text(self._manifest, json.dumps(state | {"levels": levels, "seeds": seeds}))
+        state |= {"levels": levels, "seeds": seeds}
+        self._files.write_text(self._manifest, json.dumps(state))
         self._levels, self._seeds = levels, seeds
 
     def _path(self, name: str) -> str:

@@ -74,7 +74,9 @@ def top_inner_products(
         F.pmod(F.hash("row"), F.lit(n_blocks)).alias("block"),
     )
     hosts = vectors.select(
-        "*", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+        "*",
+        shard.alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
     )
 
     def search_cell(block: pa.Table, of_shard: pa.Table) -> pa.Table:
@@ -133,7 +135,8 @@ def _route(queries: DataFrame, seeds: pa.Table, longest: np.ndarray, k: int) ->
             n_shards = np.searchsorted(-longest * (1 + _SLACK), -needed, "right")
             yield *batch.columns, floors, n_shards
 
-    return map_pieces(queries, route, f"{queries.schema.toNullable().toDDL()}, floor long, n_shards int")
+    columns = queries.schema.toNullable().toDDL()
+    return map_pieces(queries, route, f"{columns}, floor long, n_shards int")
 
 
 @dataclass(frozen=True)

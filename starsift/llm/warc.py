@@ -37,10 +37,15 @@ INDEX_SCHEMA = "file string, offset long, length long, record_type string, targe
 # The name that the WARC standard gives to a revisit whose payload equals an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# The digits of base 32 as Spark writes them, and as RFC 4648 does.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
 _RECORD_END = "\r\n\r\n"
 _GZIP_FORMAT = 31
 _COPY_BYTES = 1 << 20
 _SPLIT_BYTES = 1 << 20
+_REPORT_SCHEMA = "source string, file string, n_records long, error string"
 _RECORD_SCHEMA = (
     "file string, offset long, headers map<string, string>, "
     "http_headers map<string, string>, payload binary"
@@ -55,7 +60,7 @@ def payload_digest(payload: Column | str) -> Column:
         return F.concat(*(F.lpad(quarter, 8, "0") for quarter in quarters))
 
     digits = let(F.sha1(payload), to_base32)
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, _CONV_DIGITS, _BASE32_DIGITS)
 
 
 def write_archives(
@@ -105,7 +110,7 @@ def normalise_archives(
     """
     archives = spark.read.format("binaryFile").load(source).select("path")
     normalise = partial(_normalise_all, Files(spark).qualified(folder), level, strict)
-    report = map_rows(archives, normalise, "source string, file string, n_records long, error string")
+    report = map_rows(archives, normalise, _REPORT_SCHEMA)
     with Scratch(spark, "warc") as scratch:
         return scratch.keep(scratch.save(report)).rows
 

@@ -12,7 +12,11 @@ from tests.samples import frame
 
 LABELLED = "lang string, text string"
 # Made-up languages. The first two have the same letters and differ only in their order.
-SYLLABLES = {"ka": ["ka", "lo", "mi", "tu"], "ak": ["ak", "ol", "im", "ut"], "ру": ["да", "ну", "ок"]}
+SYLLABLES = {
+    "ka": ["ka", "lo", "mi", "tu"],
+    "ak": ["ak", "ol", "im", "ut"],
+    "ру": ["да", "ну", "ок"],
+}
 
 
 def speech(rng, language, n_words):

@@ -28,7 +28,8 @@ def test_excess_is_reshared_until_no_source_is_over_its_cap(spark, rng, as_if_la
     planned = plan_mix(docs, weights).collect()
     taken = Counter()
     for row in planned:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.repetitions - row.target / row.source_size) < 1
         taken[row.source] += row.repetitions * row.size
     assert taken == pytest.approx(targets, abs=3)

@@ -1,5 +1,6 @@
-"""The whole pipeline. Its documents, and the nonsense word that marks some as toxic, are made up."""
+"""The whole pipeline. Its documents, and the word that marks some as toxic, are made up."""
 
+import itertools
 from collections import Counter
 
 import corpus_pipeline
@@ -11,8 +12,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_folder(spark, folder, texts, labels):
-    rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], text and len(text) or None) for n, text in texts]
-    with_clashing_columns(frame(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
+    sources = itertools.cycle(["a", "b", None])
+    rows = [(n, text, None, next(sources), len(text) if text else None) for n, text in texts]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

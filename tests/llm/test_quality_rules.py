@@ -69,7 +69,8 @@ def test_verdicts_on_odd_rows(spark, rng):
 
 def test_rules_can_be_replaced(spark):
     docs = docs_frame(spark, [(1, "keep\nDROP")])
-    assert clean_lines(docs, {"upper": lambda line: line.rlike("[A-Z]")}).first().clean_text == "keep"
+    rules = {"upper": lambda line: line.rlike("[A-Z]")}
+    assert clean_lines(docs, rules).first().clean_text == "keep"
 
 
 def test_an_empty_table(spark):

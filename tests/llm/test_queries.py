@@ -30,7 +30,10 @@ def fold(doc_id, n_folds):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.top_k_search, queries.TOP_K_SEARCH_SQL), (queries.near_dedup, queries.NEAR_DEDUP_SQL)],
+    [
+        (queries.top_k_search, queries.TOP_K_SEARCH_SQL),
+        (queries.near_dedup, queries.NEAR_DEDUP_SQL),
+    ],
     ids=["top-k search", "near duplicates"],
 )
 def test_matches_sql(spark, medium_folder, query, statement):
@@ -45,13 +48,15 @@ def test_matches_sql(spark, medium_folder, query, statement):
 def test_no_line_is_left_twice(spark, small_folder):
     rows = queries.line_dedup(spark, small_folder).collect()
     lines = [line for row in rows for line in row.text.split("\n") if line]
-    originals = {line for row in read_rows(small_folder, "documents") for line in row["text"].split("\n")}
+    docs = read_rows(small_folder, "documents")
+    originals = {line for doc in docs for line in doc["text"].split("\n")}
     assert len(set(lines)) == len(lines) > 0.9 * len(originals)
     assert set(lines) < originals
 
 
 def test_held_out_languages(spark, medium_folder):
-    docs, rows = by_id(medium_folder, "documents"), queries.language_id(spark, medium_folder).collect()
+    docs = by_id(medium_folder, "documents")
+    rows = queries.language_id(spark, medium_folder).collect()
     assert sorted(row[:2] for row in rows) == [(n, fold(n, 5) == 0) for n in sorted(docs)]
     hits = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
     assert sum(hits) >= 0.98 * len(hits)

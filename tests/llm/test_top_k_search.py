@@ -42,7 +42,8 @@ def test_matches_trying_all_pairs_over_many_shards_and_blocks(spark, as_if_large
 
 def test_both_kinds_of_pruning_spare_most_products(monkeypatch):
     def as_table(rows):
-        return pa.Table.from_pylist([{"id": n, "vector": v, "length": math.hypot(*v)} for n, v in rows])
+        records = [{"id": n, "vector": vector, "length": math.hypot(*vector)} for n, vector in rows]
+        return pa.Table.from_pylist(records)
 
     def noting(prune, shares):
         def noted(*arguments):
@@ -58,7 +59,8 @@ def test_both_kinds_of_pruning_spare_most_products(monkeypatch):
     items = scattered(5000, 5, 0.2)
     floors = np.full(50, ~LONGEST)
     found = top_k_search.search(as_table(items[:50]), as_table(items), floors, 5)
-    expected = [(query, item, score) for query, _, item, score in by_trying_all(items[:50], items, 5)]
+    best = by_trying_all(items[:50], items, 5)
+    expected = [(query, item, score) for query, _, item, score in best]
     assert list(zip(*found, strict=True)) == expected
     assert all(0 < len(shares) < 25 and np.median(shares) < 0.2 for shares in survivors.values())
 

@@ -30,17 +30,19 @@ def test_finds_unseen_toxic_texts_and_handles_odd_rows(spark, rng):
     assert min(scores([rude(rng).upper() for _ in range(50)])) >= 0.7
     assert max(scores([prose(rng, 80) for _ in range(50)])) < 0.2
     filler = "calm words " * 150_000
-    null, empty, digits, clean, late, again = scores([None, "", "12", filler, *[filler + "zibblet"] * 2])
+    odd = [None, "", "12", filler, filler + "zibblet", filler + "zibblet"]
+    null, empty, digits, clean, late, again = scores(odd)
     assert 0 <= null == empty == digits == clean < late == again <= 1
     docs = with_clashing_columns(texts_frame(spark, ["x"]))
     assert_passed_through(score_toxicity(docs, model), "score")
 
-    refitted = fit_toxicity(*(rows.repartition(3) for rows in training), prior=0.1, max_examples=400)
+    reshuffled = (rows.repartition(3) for rows in training)
+    refitted = fit_toxicity(*reshuffled, prior=0.1, max_examples=400)
     assert np.array_equal(refitted.weights, model.weights)
 
 
 def test_training_does_not_let_the_risk_on_clean_text_turn_negative():
-    # Each confirmed text has a cue of its own that no unlabelled text has, which invites memorising.
+    # Each confirmed text has a cue that no other text has, which invites memorising.
     toxic = toxicity._Hits(np.arange(50), np.arange(50), np.ones(50))
     unlabelled = toxicity._Hits(np.arange(0), np.arange(0), np.ones(500))
     parameters = np.append(*toxicity._minimise_risk(toxic, unlabelled, 0.3, 50))
