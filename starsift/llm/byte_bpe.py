@@ -29,8 +29,9 @@ from starsift.workers import column_function
 # The usual pattern for cutting text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers this many recent pieces, and as many pairs of tokens.
+# Each worker remembers this many recent pairs of tokens, and as many pieces of up to this length.
 _MEMO_ENTRIES = 1 << 18
+_MEMO_CHARS = 64
 
 
 class Vocabulary:
@@ -51,8 +52,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of UTF-8 texts."""
-        split, encode_piece = regex.compile(self.pattern).findall, self._encoder.encode
-        packed = [b"".join(map(encode_piece, split(text))) for text in decoded(texts)]
+        split = regex.compile(self.pattern).findall
+        packed = [self._encoder.encode(split(text)) for text in decoded(texts)]
         ids = np.frombuffer(b"".join(packed), np.intc)
         ends = itertools.accumulate((len(text) // ids.itemsize for text in packed), initial=0)
         return pa.ListArray.from_arrays(list(ends), ids)
@@ -100,7 +101,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
 
 
 class _Backtracker:
-    """Encodes single pieces. Tokens are Latin-1 strings here."""
+    """Encodes pieces one by one. Tokens are Latin-1 strings here."""
 
     def __init__(self, ranks: Mapping[str, int]):
         self._ranks = ranks
@@ -110,10 +111,15 @@ class _Backtracker:
         self._automaton.make_automaton()
         self._next_shorter = {token: self._longest_prefix(token) for token in ranks}
         self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
-        self.encode = lru_cache(_MEMO_ENTRIES)(self._packed_ids)
+        self._remembered = lru_cache(_MEMO_ENTRIES)(self._packed_ids)
+
+    def encode(self, pieces: list[str]) -> bytes:
+        """The ids of all pieces as C integers."""
+        short, long = self._remembered, self._packed_ids
+        return b"".join([(short if len(piece) <= _MEMO_CHARS else long)(piece) for piece in pieces])
 
     def _packed_ids(self, piece: str) -> bytes:
-        """The ids as C integers. A piece that is in the vocabulary is one token as it stands."""
+        """A piece that is in the vocabulary is one token as it stands."""
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._tokens(data)
         return array("i", map(self._ranks.get, tokens)).tobytes()
