@@ -13,6 +13,9 @@ from starsift.sources.files import Files
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# Appended batches are folded into one part this many at a time, and so are those parts in turn.
+FOLDED_PARTS = 16
+
 
 class _Commit(NamedTuple):
     """The state of a table: the batches it has taken and the parts that hold its rows."""
@@ -33,7 +36,7 @@ class BatchTable:
     the latest version; it must give the same table however the rows are grouped into batches.
     Up to ``max_parts`` parts are merged on reading, so that a small batch does not rewrite a large
     table; the batch after that is merged with them into one part. Without ``merge``, batches are
-    appended.
+    appended, and folded together so that the number of parts grows only logarithmically.
     """
 
     def __init__(
@@ -66,6 +69,8 @@ class BatchTable:
             if len(kept) >= self._max_parts:
                 rows, kept = rows.unionByName(self._scan(kept)), []
             rows = self._merge(rows)
+        elif n_due := _parts_due(last.number + 1):
+            rows, kept = rows.unionByName(self._scan(kept[-n_due:])), kept[:-n_due]
         return self._commit(last, batch_id, kept, rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> bool:
@@ -119,6 +124,12 @@ class BatchTable:
         return f"{self._folder}/commits/{number}.json"
 
 
+def _parts_due(number: int) -> int:
+    """How many of the newest parts an appended batch takes in, like a carry when counting."""
+    carried, digit = divmod(number, FOLDED_PARTS)
+    return 0 if digit else FOLDED_PARTS - 1 + _parts_due(carried)
+
+
 def _to_runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
     """Consecutive numbers as ``(first, last)``, which keeps a commit small after years of them."""
     runs = groupby(enumerate(sorted(numbers)), key=lambda placed: placed[1] - placed[0])

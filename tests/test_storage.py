@@ -18,6 +18,7 @@ from starsift.operators.reviews import sample_reviews, star_totals, with_average
 from starsift.plans import storage
 from starsift.plans.defaults import BATCH_CUTOFFS
 from starsift.scratch import Scratch
+from starsift.sources import batch_table
 from starsift.sources.batch_table import BatchTable
 from starsift.sources.exports import read_reviews
 from starsift.sources.files import Files
@@ -248,6 +249,16 @@ def test_appended_batches_keep_commits_small(spark, tmp_path, stop_before_commit
     assert last == {"batches": [[-1, 5], [7, 7], [9, 9]], "parts": [[1, 5], [7, 10]]}
 
 
+def test_appended_batches_are_folded_into_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDED_PARTS", 3)
+    table, n_parts = BatchTable(spark, str(tmp_path), "n int"), []
+    for batch_id in range(10):
+        table.apply(batch_id, spark.range(0, 2, 1, 1).select(F.lit(batch_id).alias("n")))
+        n_parts.append(batch_id + 1 - len(table.unused_parts()))
+    assert n_parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(table.read(), [(n,) for n in range(10)] * 2)
+
+
 def test_new_folders_lie_in_the_configured_shared_folder(spark):
     root = spark.conf.get(workspace.CHECKPOINT_SETTING, None) or workspace.shared_root(spark)
     assert root in workspace.new_folder(spark, "trial")
