@@ -1,23 +1,24 @@
 """Dropping surplus rows of a key before a stateful operator, which combines nothing by itself."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_nearby(stream: DataFrame, key: str, n: int = 1, order: str | None = None) -> DataFrame:
     """Keep ``n`` rows per ``key`` in each Arrow batch, those with the smallest ``order`` if given.
 
-    Without this, a feed that is stuck on one key would send all its rows to the same task.
+    Without this, a feed that is stuck on one key would send all its rows to the same task. Only
+    these two columns go to Python; the others wait in the JVM.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            rows = np.lexsort((batch[order].to_numpy(), codes) if order else (codes,))
-            places = np.arange(len(rows)) - np.searchsorted(codes[rows], codes[rows])
-            yield batch.take(rows[places < n])
+    def is_early(keys: pa.Array, orders: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        rows = np.lexsort((orders.to_numpy(), codes))
+        places = np.empty_like(rows)
+        places[rows] = np.arange(len(rows)) - np.searchsorted(codes[rows], codes[rows])
+        return pa.array(places < n)
 
-    return stream.mapInArrow(thin_out, stream.schema)
+    among_first = F.arrow_udf(is_early, "boolean").asNondeterministic()
+    return stream.where(among_first(key, order or F.lit(0)))

@@ -18,6 +18,7 @@ from starsift.operators.partitioning import partition_by_first_char, partition_s
 from starsift.operators.skew import join_skewed
 from starsift.sources.exports import read_reviews
 from starsift.sources.tables import Tables
+from starsift.streaming.thinning import first_nearby
 from tests.comparing import executed_plan
 
 
@@ -131,5 +132,13 @@ def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
     assert sum(sizes) == 1990**2 + 10**2 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_stream_is_thinned_without_sending_its_texts_to_python(spark):
+    rows = spark.range(0, 30, 1, 1).selectExpr("nullif(id % 3, 0) key", "-id time", "hex(id) text")
+    thinned = first_nearby(rows, "key", 2, "time")
+    (in_python,) = re.findall("ArrowEvalPython.*", plan := executed_plan(thinned))
+    assert "hex(" in plan and "hex(" not in in_python and "text" not in in_python
+    assert sorted(-row.time for row in thinned.collect()) == list(range(24, 30))
+
+
 def test_the_yearly_counts_scan_the_reviews_once(tables):
     assert executed_plan(reviews.reviews_per_year(tables.reviews)).count("FileScan") == 1
