@@ -69,7 +69,7 @@ class Scratch:
     def save(self, frame: DataFrame, **totals: Column) -> Saved:
         """Compute and write ``frame``, evaluating the aggregates ``totals`` on the way."""
         folder, observation = self.folder(), Observation()
-        row_bytes = sum(_bytes(frame[field.name], field.dataType) for field in frame.schema)
+        row_bytes = sum(_bytes(_named(field.name), field.dataType) for field in frame.schema)
         totals |= {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes)}
         observed = frame.observe(observation, *(total.alias(n) for n, total in totals.items()))
         with temporary_settings(self._spark, DROP_SHUFFLE_FILES):
@@ -89,6 +89,11 @@ class Scratch:
             self._folders.delete(table.folder)
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """The uncompressed size of a value: a word for each field, and all text."""
     word = F.lit(8).cast("long")

@@ -228,6 +228,13 @@ def test_scratch_tables_are_measured_and_cleared_away(spark, tmp_path):
     assert kept.rows.count() == 2 and tmp_path.exists()
 
 
+def test_a_scratch_table_may_have_any_column_names(spark):
+    rows = frame(spark, "a long, b string", [(1, "x")]).toDF("odd.name", "back`tick")
+    with Scratch(spark, "trial") as scratch:
+        saved = scratch.save(rows)
+        assert (saved.rows.columns, saved.rows.collect()) == (rows.columns, [(1, "x")])
+
+
 def test_a_batch_table_names_the_parts_it_no_longer_needs(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "n int", lambda rows: rows.distinct(), max_parts=2)
     assert table.read().collect() == []
