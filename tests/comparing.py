@@ -13,6 +13,7 @@ TABLES = ("reviews", "businesses", "review_lines", "business_lines", "stopword_l
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
+    "BOOLEAN": "boolean",
     "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
