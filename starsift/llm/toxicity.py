@@ -26,7 +26,7 @@ from starsift.workers import Batches, column_function, map_pieces
 # Features are hashed to this many bits, which bounds every table that leaves the executors.
 _SLOT_BITS = 22
 _N_SLOTS = 1 << _SLOT_BITS
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _PLACE_FACTORS = scramble(np.arange(1, 257, dtype=np.uint64))
 
 # A cue is this many times as common in toxic as in clean texts, with a G statistic that chance
@@ -36,7 +36,8 @@ _CUE_EVIDENCE = 10.83
 
 _STEPS = 300
 _STEP_SIZE = 0.05
-_SHRINKAGE = 1e-5
+# The pull on the weights is this share of one toxic example, so it fades as examples are added.
+_SHRINKAGE = 0.3
 
 
 @dataclass(frozen=True)
@@ -103,9 +104,7 @@ class _Hits:
 
     @classmethod
     def find(cls, texts: pa.Array, cues: np.ndarray) -> "_Hits":
-        is_cue = np.zeros(_N_SLOTS, bool)
-        is_cue[cues] = True
-        owners, slots, n_words = _features(texts, is_cue)
+        owners, slots, n_words = _features(texts, _marked(cues))
         # A long text meets some cues by chance, so each of them counts for less there.
         return cls(owners, np.searchsorted(cues, slots), np.sqrt(300 / (n_words + 75)))
 
@@ -120,6 +119,13 @@ class _Hits:
         return scores.mean(), np.append(by_cue, slopes.sum())
 
 
+def _marked(slots: np.ndarray) -> np.ndarray:
+    """For every slot, whether it is among the given ones."""
+    marks = np.zeros(_N_SLOTS, bool)
+    marks[slots] = True
+    return marks
+
+
 def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a ``wanted`` slot, and the words of each text."""
     letters, lengths = letter_stream(decoded(texts))
@@ -142,8 +148,11 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found >> _SLOT_BITS, found & _N_SLOTS - 1, n_words
 
 
-def _count_texts(texts: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many texts have each ``wanted`` slot, and how many there are in all."""
+def _count_texts(texts: DataFrame, wanted: np.ndarray, at_least: int) -> list[np.ndarray]:
+    """The ``wanted`` slots that enough texts have, ascending, and how many have each.
+
+    All texts also have a slot beyond the others, so the last count is their number.
+    """
     packed = np.packbits(wanted)
 
     def count(batches: Batches) -> Iterator[tuple]:
@@ -155,20 +164,20 @@ def _count_texts(texts: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]
         slots = np.flatnonzero(counts)
         yield slots, counts[slots]
 
-    found = map_pieces(texts, count, "slot long, n long").groupBy("slot").sum("n").toArrow()
-    totals = np.zeros(_N_SLOTS + 1, np.int64)
-    totals[found[0].to_numpy()] = found[1].to_numpy()
-    return totals[:-1], totals[-1]
+    totals = map_pieces(texts, count, "slot long, n long").groupBy("slot").sum("n")
+    found = totals.toDF("slot", "n").where(F.col("n") >= at_least).toArrow().sort_by("slot")
+    return [column.to_numpy() for column in found.columns]
 
 
 def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
-    in_toxic, n_toxic = _count_texts(toxic, np.ones(_N_SLOTS, bool))
-    in_unlabelled, n_unlabelled = _count_texts(unlabelled, in_toxic > 1)
-    slots = np.flatnonzero(in_toxic > 1)
-    if not n_toxic or not n_unlabelled:
+    slots, in_toxic = _count_texts(toxic, np.ones(_N_SLOTS, bool), at_least=2)
+    seen, counts = _count_texts(unlabelled, _marked(slots[:-1]), at_least=1)
+    if not len(slots) or not len(seen):
         return slots[:0]
-    toxic_rate = in_toxic[slots] / n_toxic
-    overall_rate = np.maximum(in_unlabelled[slots] / n_unlabelled, 1 / n_unlabelled)
+    in_unlabelled = np.ones_like(in_toxic)
+    in_unlabelled[np.searchsorted(slots, seen)] = counts
+    slots, n_toxic = slots[:-1], in_toxic[-1]
+    toxic_rate, overall_rate = (found[:-1] / found[-1] for found in (in_toxic, in_unlabelled))
     clean_rate = (overall_rate - prior * toxic_rate) / (1 - prior)
     surprise = toxic_rate * np.log(toxic_rate / overall_rate) - toxic_rate + overall_rate
     return slots[(toxic_rate >= _CUE_LIFT * clean_rate) & (2 * n_toxic * surprise >= _CUE_EVIDENCE)]
@@ -203,14 +212,14 @@ def _minimise_risk(
     """
     parameters = np.append(np.ones(n_cues), -3.0)
     drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    weights = parameters[:-1]
+    weights, pull = parameters[:-1], _SHRINKAGE * prior / len(toxic.scales)
     for step in range(1, _STEPS + 1):
         on_toxic, toxic_gradient = toxic.mean_score(parameters)
         on_unlabelled, unlabelled_gradient = unlabelled.mean_score(parameters)
         clean_risk = on_unlabelled - prior * on_toxic
         clean_gradient = unlabelled_gradient - prior * toxic_gradient
         gradient = clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient
-        gradient[:-1] += _SHRINKAGE * (weights - weights.mean())
+        gradient[:-1] += pull * (weights - weights.mean())
         drift += 0.1 * (gradient - drift)
         spread += 0.01 * (gradient**2 - spread)
         scale = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
