@@ -1,7 +1,7 @@
 """The steps from a raw corpus to token ids. Each takes a session, documents and the data folder.
 
-All but the last return the columns that they were given. Every step accepts empty tables, nulls in
-any column, repeated rows and further columns.
+All but the last return the columns that they were given, further ones included, whatever their
+names. Every step reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,11 @@ from starsift.workspace import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's ``labels`` finds toxic."""
+    """Drop the documents that a classifier trained on the folder's ``labels`` finds toxic.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Null and empty texts
+    get the lowest score, and a score right at the limit counts as toxic.
+    """
     docs, score = spread(docs), unused_name(docs)
     scored = score_toxicity(docs, train_toxicity(spark, docs, folder), score_col=score)
     return scored.where(F.col(score) < TOXIC_SCORE).drop(score)
@@ -26,7 +30,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut repeated and nearly repeated lines, and drop the documents that had no others.
 
-    ``n_chars`` is brought up to date where lines were cut. Null and blank texts stay.
+    ``n_chars`` is brought up to date where lines were cut. Null and blank texts stay. A line stays
+    with the smallest id that has it, null ids last; rows with the same id and text all keep it.
     """
     cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_whole = F.col("n_removed") == 0
@@ -41,17 +46,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Null ids come last, and of repeated rows one stays. Null and wordless texts resemble nothing.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave documents out or repeat them, ids included, until the sources have their weights."""
+    """Leave documents out or repeat them, ids included, until the sources have their weights.
+
+    Null is a source like any other. Null and empty texts weigh nothing and are drawn like the rest,
+    and rows with the same id and text are drawn together.
+    """
     return mixing.mix(spread(docs), mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether decoding them gives its text back."""
+    """Each row's id, source and ``token_ids``, and whether decoding them gives its text back.
+
+    Null and empty texts have no tokens. Repeated rows stay, and other columns are left behind.
+    """
     vocabulary = read_vocabulary(spark)
     encoded = byte_bpe.encode(spread(docs.select("doc_id", "source", "text")), vocabulary)
     return byte_bpe.decode(encoded, vocabulary).select(

@@ -1,4 +1,4 @@
-"""Inputs and plain reference computations for the corpus tests. All texts here are made up."""
+"""Inputs and brute-force computations for the corpus tests. All texts here are made up."""
 
 import itertools
 import random

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from starsift.llm import queries
+from starsift.llm.__main__ import main
 from tests.comparing import assert_same_rows
 from tests.llm.test_byte_bpe import merging_encoder
 from tests.llm.test_passage_dedup import by_counting_windows
@@ -106,6 +107,12 @@ def test_every_source_comes_near_its_target(spark, medium_folder):
     assert (rows.taken <= 3 * rows["size"]).all()
 
 
+def test_the_command_line_stores_a_result(spark, small_folder, tmp_path):
+    main(["quality_rules", small_folder, f"{tmp_path}/result"])
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(stored, queries.quality_rules(spark, small_folder).collect())
+
+
 def test_repeated_passages(spark, small_folder):
     texts = {doc_id: doc["text"] for doc_id, doc in by_id(small_folder, "documents").items()}
     expected = []
