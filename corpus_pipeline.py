@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm import stages
 from starsift.scratch import Scratch
+from starsift.session import build_session
 from starsift.sources.tables import Tables
 
 STAGES = [
@@ -28,3 +31,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.drop(*earlier)
             docs, earlier = result.rows, [result]
         return scratch.keep(result).rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
