@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.llm import star_edges
 from starsift.llm.rows import KEY, attach, let, row_key, unused_name
+from starsift.llm.union_find import with_root
 from starsift.scratch import Saved, Scratch
 
 # Shingles are hashed this many to a row, which shares the cost of a row among them.
 _STRIDE = 16
 _HASHES = [f"h{n}" for n in range(_STRIDE)]
-_BITMAP_WORDS = 16
+_WORDS = [f"w{n}" for n in range(16)]
 _BLANK = " \t\r\x0b\x0c"
 
 
@@ -40,8 +41,9 @@ def dedup_lines(
     a shorter line is one shingle. Of each linked group, the line with the smallest id and then the
     smallest line number stays. Equal lines are always found and dissimilar ones never linked. A
     pair right at the threshold is overlooked at about ``miss_rate``, and closer pairs far less
-    often: with the defaults, one in 15,000 at a similarity of 0.9. More ``band_rows`` give the
-    same recall from longer signatures, and put fewer unrelated lines in one bucket.
+    often: with the defaults, one in 15,000 at a similarity of 0.9. Very short lines fare worse,
+    one in 20 and one in 350 at 17 characters. More ``band_rows`` give the same recall from longer
+    signatures, and put fewer unrelated lines in one bucket.
 
     Blank lines stay, and null or empty texts pass unchanged, null with no lines. Lines of any
     length are compared in full. Null ids come last. Rows with the same id and text are one
@@ -57,14 +59,15 @@ def dedup_lines(
         suspects = _suspects(scratch, lines, distinct.rows, members.rows)
         scratch.drop(distinct)
         texts = suspects.rows.where("line IS NOT NULL").select("node", "line")
-        roots = star_edges.link_stars(
-            scratch,
-            members,
-            scratch.save(_bitmaps(texts, shingle_chars)),
-            _bitmaps_agree(similarity),
-            partial(_similar, texts, shingle_chars, similarity),
+        comparison = star_edges.Comparison(
+            similarity,
+            sketches=scratch.save(_bitmaps(texts, shingle_chars)),
+            plausible=_bitmaps_agree(similarity),
+            confirm=partial(_similar, texts, shingle_chars, similarity),
+            shingle_sets=partial(_shingle_sets, texts, shingle_chars),
         )
-        places = star_edges.with_root(suspects.rows.drop("line"), roots)
+        roots = star_edges.link_stars(scratch, members, comparison)
+        places = with_root(suspects.rows.drop("line"), roots)
         removals = scratch.keep(_all_but_first(scratch, places))
     return _cut(*attach(docs, key, removals.lookup), text_col)
 
@@ -142,15 +145,20 @@ def _suspects(scratch: Scratch, lines: DataFrame, distinct: DataFrame, members:
 
 
 def _bitmaps(texts: DataFrame, shingle_chars: int) -> DataFrame:
-    """A ``sketch`` of each line in which every shingle sets one bit."""
+    """A ``sketch`` of each line in which every shingle sets one bit, and how many are set."""
 
     def word(number: int) -> str:
         # A shift uses the low six bits of a hash, and the next ones choose the word.
-        chosen = f"& {64 * (_BITMAP_WORDS - 1)} = {64 * number}"
+        chosen = f"& {64 * (len(_WORDS) - 1)} = {64 * number}"
         return f"bit_or({' | '.join(f'shiftleft(bigint({h} {chosen}), {h})' for h in _HASHES)})"
 
-    sketch = F.expr(f"array({', '.join(map(word, range(_BITMAP_WORDS)))})")
-    return _hashed_shingles(texts, shingle_chars, "node").groupBy("node").agg(sketch.alias("sketch"))
+    n_set = " + ".join(f"bit_count({name})" for name in _WORDS)
+    return (
+        _hashed_shingles(texts, shingle_chars, "node")
+        .groupBy("node")
+        .agg(*(F.expr(word(number)).alias(name) for number, name in enumerate(_WORDS)))
+        .select("node", F.struct(*_WORDS, F.expr(n_set).alias("n_set")).alias("sketch"))
+    )
 
 
 def _bitmaps_agree(similarity: float) -> Column:
@@ -159,18 +167,19 @@ def _bitmaps_agree(similarity: float) -> Column:
     The bits that neither sets tell how many shingles the two lines have together. Of those, a share
     may be in one line only, and each of these shows unless a common shingle sets the same bit.
     """
-    n_bits = 64 * _BITMAP_WORDS
-    either, differing = (
-        F.expr(" + ".join(f"bit_count(sketch[{n}] {op} hub_sketch[{n}])" for n in range(_BITMAP_WORDS)))
-        for op in "|^"
-    )
-    limits = []
-    for n_set in range(n_bits + 1):
-        load = -math.log1p(-n_set / (n_bits + 1))
+    n_bits = 64 * len(_WORDS)
+    # By the number of bits that the two set between them, those in common counted twice.
+    limits = [0] * (2 * n_bits + 1)
+    for n_either in range(n_bits + 1):
+        load = -math.log1p(-n_either / (n_bits + 1))
         shows = math.exp(-similarity * load)
         expected = (1 - similarity) * load * n_bits * shows
-        limits.append(math.ceil(expected + 4 * math.sqrt(expected * (1 - shows))))
-    return differing <= F.expr(f"array({', '.join(map(str, limits))})")[either]
+        limit = math.ceil(expected + 4 * math.sqrt(expected * (1 - shows)))
+        for n_differing in range(min(limit, n_either) + 1):
+            limits[2 * n_either - n_differing] = n_differing
+    differing = F.expr(" + ".join(f"bit_count(sketch.{w} ^ hub_sketch.{w})" for w in _WORDS))
+    n_set = F.col("sketch.n_set") + F.col("hub_sketch.n_set")
+    return differing <= F.expr(f"array({', '.join(map(str, limits))})")[n_set]
 
 
 def _similar(texts: DataFrame, shingle_chars: int, similarity: float, pairs: Saved) -> DataFrame:
@@ -191,6 +200,11 @@ def _similar(texts: DataFrame, shingle_chars: int, similarity: float, pairs: Sav
     )
 
 
+def _shingle_sets(texts: DataFrame, shingle_chars: int, nodes: Saved) -> DataFrame:
+    shingles = F.array_distinct(_shingles("line", shingle_chars)).alias("shingles")
+    return texts.join(nodes.lookup, "node").distinct().select("node", shingles)
+
+
 def _shingles(line: str, shingle_chars: int) -> Column:
     width = 4 * shingle_chars
 

@@ -20,6 +20,7 @@ from starsift.arguments import require_at_least
 from starsift.llm import star_edges
 from starsift.llm.hashes import distinct, scramble
 from starsift.llm.rows import KEY, NO_ID, attach, row_key, utf8
+from starsift.llm.union_find import with_root
 from starsift.scratch import Saved, Scratch
 from starsift.workers import map_rows
 
@@ -105,7 +106,7 @@ class OnePermutation:
         self._probe_order = scramble(np.arange(n_bins**2, dtype=np.uint64)).reshape(n_bins, -1)
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
-        """The least of the sorted ``hashes`` in each bin, or else in the first filled one probed."""
+        """The least of the sorted ``hashes`` in each bin, or in the first filled one probed."""
         firsts = np.searchsorted(hashes, self._edges)
         is_filled = firsts < np.append(firsts[1:], len(hashes))
         filled, empty = np.flatnonzero(is_filled), np.flatnonzero(~is_filled)
@@ -137,15 +138,16 @@ def _classes(
         )
     )
     samples = scratch.save(texts.join(compared.lookup, KEY).select("node", "text").distinct())
-    roots = star_edges.link_stars(
-        scratch,
-        members,
-        compared.only("node", "sketch"),
-        _sketches_agree(n_bands * _BAND_ROWS, similarity, miss_rate / 10),
-        partial(_similar, scratch, samples.rows, shingle_words, similarity),
+    comparison = star_edges.Comparison(
+        similarity,
+        sketches=compared.only("node", "sketch"),
+        plausible=_sketches_agree(n_bands * _BAND_ROWS, similarity, miss_rate / 10),
+        confirm=partial(_similar, scratch, samples.rows, shingle_words, similarity),
+        shingle_sets=partial(_shingle_sets, samples.rows, shingle_words),
     )
+    roots = star_edges.link_stars(scratch, members, comparison)
 
-    nodes = star_edges.with_root(sets.rows.select("fingerprint", "node", "first"), roots)
+    nodes = with_root(sets.rows.select("fingerprint", "node", "first"), roots)
     firsts = scratch.save(nodes.groupBy("root").agg(F.min("first").alias("first")))
     of_sets = nodes.drop("first").join(firsts.rows, "root")
     return signed.rows.join(of_sets, "fingerprint", "left").select(
@@ -180,8 +182,17 @@ def _shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
     return distinct(scramble(hashes))
 
 
+def _shingle_sets(texts: DataFrame, shingle_words: int, nodes: Saved) -> DataFrame:
+    def hash_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, text in rows:
+            yield node, _shingle_hashes(text.lower().split(), shingle_words).view(np.int64)
+
+    wanted = texts.join(nodes.lookup, "node")
+    return map_rows(wanted, hash_all, "node long, shingles array<long>", batch_rows=128)
+
+
 def _sketches_agree(n_bins: int, similarity: float, miss_rate: float) -> Column:
-    """Sketches hold a bit per bin; a pair of this similarity differs in more only at ``miss_rate``."""
+    """Whether so few of the bins' bits differ that a similar pair fails only at ``miss_rate``."""
     flip = (1 - similarity) / 2
     chances = reduce(np.convolve, [[1 - flip, flip]] * n_bins)
     allowed = int(np.count_nonzero(np.cumsum(chances[::-1]) > miss_rate)) - 1

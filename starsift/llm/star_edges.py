@@ -3,26 +3,52 @@
 Items that agree on a band share a bucket. Rather than pairing up a bucket's members, one of them
 becomes the hub and the others are compared with it, so a group of copies costs one comparison per
 copy. A bucket is finished once all its members are in one class. Only where that fails are more
-hubs drawn, from the members outside the bucket's largest class, and they are compared only with
-other classes. The classes are therefore the same as if every pair in every bucket had been tried.
+hubs drawn, and they are compared only with other classes. A large bucket first loses the members
+that cannot be linked in it. No link is lost that trying every pair of every bucket would find.
 """
 
 import itertools
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.union_find import find_roots
+from starsift.llm.crowds import CROWD, thin_out
+from starsift.llm.union_find import unite, with_root
 from starsift.scratch import Saved, Scratch
 
-# An unfinished bucket gets this many times more hubs in each pass, up to the given number.
-_HUB_GROWTH = 64
+# Up to this many pairs in all crowded buckets together, screening them costs less than thinning.
+SCREENED_PAIRS = 1 << 20
+# The first hub may lie at the edge of its group, so this many more are drawn from all members.
+_SECOND_HUBS = 8
+# Later hubs come from outside the main class, this many times more in each pass, up to a limit.
+_HUB_GROWTH = 16
 _MOST_HUBS = 4096
 _DRAWS = 1 << 40
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """How to tell whether two nodes have a Jaccard ``similarity``.
+
+    ``sketches`` has ``(node, sketch)`` for all members. ``plausible`` is a cheap test of ``sketch``
+    against ``hub_sketch`` that spares hopeless pairs the exact comparison.
+
+    ``confirm`` gets distinct ``(hub, node, crowd)`` pairs, ``crowd`` being the size of their
+    largest common bucket, and returns ``(hub, node)`` of those that really are similar.
+
+    ``shingle_sets`` gets distinct nodes and returns each with its distinct hashed ``shingles``.
+    """
+
+    similarity: float
+    sketches: Saved
+    plausible: Column
+    confirm: Callable[[Saved], DataFrame]
+    shingle_sets: Callable[[Saved], DataFrame]
+
+
 def bands_for(similarity: float, band_rows: int, miss_rate: float) -> int:
     """How many bands put a pair of this similarity in a common bucket, but for ``miss_rate``."""
     if not (0 < similarity < 1 and 0 < miss_rate < 1):
@@ -42,54 +68,38 @@ def shared_buckets(scratch: Scratch, signatures: DataFrame) -> Saved:
     )
     members = scratch.save(
         entries.join(buckets.lookup, "bucket")
-        .withColumn("is_hub", F.col("node") == F.col("hub"))
-        .drop("hub")
+        .selectExpr("bucket", "node", "crowd", "node = hub AS is_hub")
+        # Until their sets are measured, all members are within each other's reach.
+        .withColumns({"size": F.lit(0), "reach": F.lit(0)})
     )
     scratch.drop(buckets)
     return members
 
 
-def link_stars(
-    scratch: Scratch,
-    members: Saved,
-    sketches: Saved,
-    plausible: Column,
-    confirm: Callable[[Saved], DataFrame],
-) -> Saved:
-    """``(node, root)`` for each node that is linked to others and is not the root of its class.
-
-    ``sketches`` has ``(node, sketch)`` for all members. ``plausible`` is a cheap test of ``sketch``
-    against ``hub_sketch`` that spares hopeless pairs the exact comparison.
-
-    ``confirm`` gets distinct ``(hub, node, crowd)`` pairs, ``crowd`` being the size of their
-    largest common bucket, and returns ``(hub, node)`` of those that really are similar.
-    """
+def link_stars(scratch: Scratch, members: Saved, comparison: Comparison) -> Saved:
+    """``(node, root)`` for each node that is linked to others and is not the root of its class."""
     roots = scratch.save(members.rows.selectExpr("node", "node AS root").limit(0))
     for attempt in itertools.count(1):
         if not members.n_rows:
             break
-        sketched = with_root(members.rows, roots).join(sketches.lookup, "node")
-        pairs = scratch.save(_star_pairs(sketched, plausible))
+        sketched = with_root(members.rows, roots).join(comparison.sketches.lookup, "node")
+        pairs = scratch.save(_star_pairs(sketched, comparison.plausible))
         if pairs.n_rows:
-            earlier, roots = roots, find_roots(scratch, confirm(pairs).union(roots.rows))
-            scratch.drop(earlier)
+            roots = unite(scratch, roots, comparison.confirm(pairs))
         compared, members = members, _with_new_hubs(scratch, members.rows, roots, attempt)
         scratch.drop(pairs, compared)
+        if attempt == 1 and members.totals["crowded_pairs"] > SCREENED_PAIRS:
+            members = _with_thinner_crowds(scratch, members.rows, comparison)
     return roots
 
 
-def with_root(nodes: DataFrame, roots: Saved) -> DataFrame:
-    """Add the ``root`` of each ``node``, which is the node itself if it has no other."""
-    return nodes.join(roots.lookup, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _star_pairs(members: DataFrame, plausible: Column) -> DataFrame:
-    hubs = members.where("is_hub").selectExpr(
-        "bucket", "node AS hub", "root AS hub_root", "sketch AS hub_sketch"
-    )
+    of_hub = (f"{name} AS hub_{name}" for name in ("root", "size", "reach", "sketch"))
+    hubs = members.where("is_hub").selectExpr("bucket", "node AS hub", *of_hub)
     return (
         members.join(hubs, "bucket")
-        .where(F.expr("root != hub_root AND (NOT is_hub OR hub < node)") & plausible)
+        .where("root != hub_root AND (NOT is_hub OR hub < node)")
+        .where(F.expr("size <= hub_reach AND hub_size <= reach") & plausible)
         .groupBy("hub", "node")
         .agg(F.max("crowd").alias("crowd"))
     )
@@ -97,7 +107,8 @@ def _star_pairs(members: DataFrame, plausible: Column) -> DataFrame:
 
 def _with_new_hubs(scratch: Scratch, members: DataFrame, roots: Saved, attempt: int) -> Saved:
     """Retire the hubs, drop the finished buckets and draw hubs for the others."""
-    waiting = with_root(members.where("NOT is_hub AND crowd > 2").select("bucket", "node"), roots)
+    others = members.where("NOT is_hub AND crowd > 2").select("bucket", "node", "size", "reach")
+    waiting = with_root(others, roots)
     unfinished = scratch.save(
         waiting.groupBy("bucket", "root")
         .count()
@@ -111,9 +122,22 @@ def _with_new_hubs(scratch: Scratch, members: DataFrame, roots: Saved, attempt:
     )
     # The draw depends on the node and not on the bucket, so that bands propose the same pairs.
     draw = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_DRAWS)) / _DRAWS
-    is_drawn = draw * F.col("outsiders") < min(_HUB_GROWTH**attempt, _MOST_HUBS)
+    crowd, outsiders = F.col("crowd"), F.col("outsiders")
+    is_drawn = draw * outsiders < min(_HUB_GROWTH**attempt, _MOST_HUBS)
+    is_hub = is_drawn & (F.col("root") != F.col("largest"))
+    if attempt == 1:
+        is_hub = F.when(outsiders > _SECOND_HUBS, draw * crowd < _SECOND_HUBS).otherwise(is_hub)
     return scratch.save(
-        waiting.join(unfinished.lookup, "bucket")
-        .withColumn("is_hub", is_drawn & (F.col("root") != F.col("largest")))
-        .select("bucket", "node", "crowd", "is_hub")
+        waiting.join(unfinished.lookup, "bucket").select(
+            "bucket", "node", "crowd", is_hub.alias("is_hub"), "size", "reach", "outsiders"
+        ),
+        crowded_pairs=F.sum(F.when(crowd > CROWD, outsiders.cast("double"))),
     )
+
+
+def _with_thinner_crowds(scratch: Scratch, members: DataFrame, comparison: Comparison) -> Saved:
+    is_crowded = F.col("crowd") > CROWD
+    crowded = members.where(is_crowded).select("bucket", "node", "crowd", "is_hub")
+    sets = comparison.shingle_sets(scratch.save(crowded.select("node").distinct()))
+    thinned = thin_out(scratch, crowded, sets, comparison.similarity)
+    return scratch.save(members.where(~is_crowded).drop("outsiders").union(thinned))

@@ -28,6 +28,29 @@ def find_roots(scratch: Scratch, links: DataFrame) -> Saved:
     return pointers.only("node", "root")
 
 
+def unite(scratch: Scratch, roots: Saved, links: DataFrame) -> Saved:
+    """The ``roots`` of :func:`find_roots` after further ``links``; the earlier table is dropped.
+
+    Only the roots that the links touch are worked on, and their members follow in one join.
+    """
+    if not roots.n_rows:
+        return find_roots(scratch, links)
+    half_done = with_root(links.toDF("node", "other"), roots).select("other", "root")
+    between_roots = with_root(half_done.toDF("node", "other"), roots).select("other", "root")
+    moves = find_roots(scratch, between_roots)
+    if not moves.n_rows:
+        return roots
+    followers = with_root(roots.rows.toDF("member", "node"), moves).select("member", "root")
+    united = scratch.save(moves.rows.union(followers))
+    scratch.drop(roots, moves)
+    return united
+
+
+def with_root(nodes: DataFrame, roots: Saved) -> DataFrame:
+    """Add the ``root`` of each ``node``, which is the node itself if it has no other."""
+    return nodes.join(roots.lookup, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _step(pointers: DataFrame) -> DataFrame:
     parents = pointers.groupBy("node").agg(F.min("root").alias("parent"))
     ancestors = join_skewed(parents, parents.toDF("parent", "grandparent"), "parent", "left")

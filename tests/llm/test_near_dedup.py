@@ -18,7 +18,7 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} - {()}
 
 
-def test_matches_comparing_all_pairs(spark, rng, as_if_large):
+def test_matches_comparing_all_pairs(spark, rng, as_if_large, always_thin_out):
     base, passage, chain = prose(rng, 150), prose(rng, 80), [prose(rng, 100)]
     for _ in range(12):
         chain.append(edited(rng, chain[-1], 2))

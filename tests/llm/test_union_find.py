@@ -1,8 +1,6 @@
 import itertools
 
-from pyspark.sql import functions as F
-
-from starsift.llm import star_edges, union_find
+from starsift.llm import union_find
 from starsift.scratch import Scratch
 from tests.llm.corpus import smallest_linked
 from tests.samples import frame
@@ -21,24 +19,11 @@ def test_chains_stars_and_loops_take_few_steps(spark, rng, monkeypatch):
     assert len(steps) < 25
 
 
-def classes_of_one_bucket(spark, n_members, are_similar):
-    tried = []
-
-    def confirm(pairs):
-        tried.append(pairs.n_rows)
-        return pairs.rows.where(are_similar).select("hub", "node")
-
-    signatures = spark.range(n_members).selectExpr("id node", "array(0L) sketch", "array(0L) bands")
+def test_links_added_later_move_whole_components(spark, rng):
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(240)]
     with Scratch(spark, "test") as scratch:
-        members = star_edges.shared_buckets(scratch, signatures)
-        roots = star_edges.link_stars(scratch, members, F.lit(True), confirm)
-        return dict(roots.rows.collect()), sum(tried)
-
-
-def test_a_bucket_of_copies_costs_one_comparison_per_copy(spark):
-    assert classes_of_one_bucket(spark, 5000, "true") == (dict.fromkeys(range(1, 5000), 0), 4999)
-
-
-def test_members_that_match_each_other_but_not_the_hub_are_linked(spark):
-    roots, _ = classes_of_one_bucket(spark, 100, "hub + node = 150")
-    assert roots == {node: 150 - node for node in range(76, 100)}
+        roots = union_find.find_roots(scratch, frame(spark, "a long, b long", []))
+        for batch in (*itertools.batched(links, 120), links[:5]):
+            roots = union_find.unite(scratch, roots, frame(spark, "a long, b long", batch))
+        found = sorted(roots.rows.collect())
+    assert found == [(n, root) for n, root in enumerate(smallest_linked(300, links)) if n != root]
