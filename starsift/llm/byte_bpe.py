@@ -10,8 +10,9 @@ import base64
 import itertools
 import math
 from array import array
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, partial
 
 import ahocorasick
 import numpy as np
@@ -29,10 +30,14 @@ from starsift.workers import column_function
 # The usual pattern for cutting text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers this many recent pairs of tokens, and as many pieces of up to this length.
-_MEMO_ENTRIES = 1 << 18
+# What a worker remembers at most: pairs of tokens, pieces, and the length of such a piece.
+_MEMO_PAIRS = 1 << 20
+_MEMO_PIECES = 1 << 18
 _MEMO_CHARS = 64
 
+# A token's id and length, and the next shorter token that it starts with.
+type _Match = tuple[int, int, _Match] | None
+
 
 class Vocabulary:
     """Tokens by rank. A token's rank is both its id and its place in the order of merges."""
@@ -52,8 +57,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of UTF-8 texts."""
-        split = regex.compile(self.pattern).findall
-        packed = [self._encoder.encode(split(text)) for text in decoded(texts)]
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        packed = [b"".join(map(self._encoder.__getitem__, split(text))) for text in decoded(texts)]
         ids = np.frombuffer(b"".join(packed), np.intc)
         ends = itertools.accumulate((len(text) // ids.itemsize for text in packed), initial=0)
         return pa.ListArray.from_arrays(list(ends), ids)
@@ -100,60 +105,67 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     return rows.withColumn("decoded", to_bytes(F.col(ids_col)))
 
 
-class _Backtracker:
-    """Encodes pieces one by one. Tokens are Latin-1 strings here."""
+class _Backtracker(dict):
+    """Maps a piece of text to its ids as C integers, working them out when first asked.
+
+    Tokens are Latin-1 strings here. Only short pieces are remembered.
+    """
 
     def __init__(self, ranks: Mapping[str, int]):
-        self._ranks = ranks
-        self._automaton = ahocorasick.Automaton()
-        for token in ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-        self._next_shorter = {token: self._longest_prefix(token) for token in ranks}
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
-        self._remembered = lru_cache(_MEMO_ENTRIES)(self._packed_ids)
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """The ids of all pieces as C integers."""
-        short, long = self._remembered, self._packed_ids
-        return b"".join([(short if len(piece) <= _MEMO_CHARS else long)(piece) for piece in pieces])
-
-    def _packed_ids(self, piece: str) -> bytes:
-        """A piece that is in the vocabulary is one token as it stands."""
+        self._ranks, self._reach = ranks, max(map(len, ranks))
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._compatible, self._n_pairs = defaultdict(dict), 0
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # For each path through the automaton, the longest token that it starts with.
+        self._longest: dict[str, _Match] = {"": None}
+        for token in sorted(ranks):
+            self._automaton.add_word(token)
+            match = None
+            for length in range(1, len(token)):
+                match = self._longest.setdefault(token[:length], match)
+            self._longest[token] = ranks[token], len(token), match
+
+    def __missing__(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._tokens(data)
-        return array("i", map(self._ranks.get, tokens)).tobytes()
-
-    def _tokens(self, data: str) -> list[str]:
-        longest = [""] * (len(data) + 1)
-        for last, token in self._automaton.iter(data):
-            longest[last + 1 - len(token)] = token
-        is_dead_end = bytearray(len(data) + 1)
-        taken, position, token = [""], 0, longest[0]
-        while position < len(data):
-            end = position + len(token)
-            if not token:
-                is_dead_end[position] = True
-                position -= len(taken[-1])
-                token = self._next_shorter[taken.pop()]
-            elif not is_dead_end[end] and self._compatible(taken[-1], token):
-                taken.append(token)
-                position, token = end, longest[end]
-            else:
-                token = self._next_shorter[token]
-        return taken[1:]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of both gives these tokens. ``left`` is empty at the start."""
-        parts, rank_of = list(left + right), self._ranks.get
+        # A piece that is in the vocabulary is one token as it stands.
+        ids = array("i", [self._ranks[data]] if data in self._ranks else self._ids(data)).tobytes()
+        if len(self) >= _MEMO_PIECES:
+            self.clear()
+        if len(piece) <= _MEMO_CHARS:
+            self[piece] = ids
+        return ids
+
+    def _ids(self, data: str) -> list[int]:
+        walk, longest, compatible = self._automaton.longest_prefix, self._longest, self._compatible
+        ids, retreats, dead_ends, position = [None], [], set(), 0
+        while ahead := data[position : position + self._reach]:
+            match = longest[ahead[: walk(ahead)]]
+            while True:
+                while not match:
+                    dead_ends.add(position)
+                    position, match = retreats.pop()
+                    ids.pop()
+                id_, length, match = match
+                if (fits := compatible[ids[-1]].get(id_)) is None:
+                    fits = self._stay_apart(ids[-1], id_)
+                if fits and position + length not in dead_ends:
+                    break
+            retreats.append((position, match))
+            ids.append(id_)
+            position += length
+        return ids[1:]
+
+    def _stay_apart(self, left: int | None, right: int) -> bool:
+        """Whether merging the bytes of both gives these tokens. ``left`` is None at the start."""
+        tokens = [self._tokens[id_] for id_ in (left, right) if id_ is not None]
+        parts, rank_of = list("".join(tokens)), self._ranks.get
         while len(parts) > 1:
             ranks = [rank_of(one + other, math.inf) for one, other in itertools.pairwise(parts)]
             if (best := min(ranks)) == math.inf:
                 break
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
-
-    def _longest_prefix(self, token: str) -> str:
-        prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-        return next(filter(self._ranks.__contains__, prefixes), "")
+        self._n_pairs += 1
+        if not self._n_pairs % _MEMO_PAIRS:
+            self._compatible.clear()
+        return self._compatible[left].setdefault(right, parts == tokens)
