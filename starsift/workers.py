@@ -34,9 +34,9 @@ def column_function(
     ship_package(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
-    def in_pieces(values: pa.Array) -> pa.Array:
-        results = [pa.array(compute(piece), kind) for piece in pieces(values)]
-        return pa.chunked_array(results, kind).combine_chunks()
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in itertools.chain.from_iterable(map(pieces, batches)):
+            yield pa.array(compute(piece), kind)
 
     # Spark repeats a deterministic call in every filter and projection that uses its result.
     return F.arrow_udf(in_pieces, returns).asNondeterministic()
