@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.letters import decoded
-from starsift.llm.rows import utf8
+from starsift.llm.rows import utf8, with_fields
 from starsift.sources.files import Files
 from starsift.workers import column_function
 
@@ -35,6 +35,8 @@ _MEMO_PAIRS = 1 << 20
 _MEMO_PIECES = 1 << 18
 _MEMO_CHARS = 64
 
+_ROUND_TRIP = "struct<token_ids: array<int>, decoded: binary>"
+
 # A token's id and length, and the next shorter token that it starts with.
 type _Match = tuple[int, int, _Match] | None
 
@@ -105,6 +107,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     return rows.withColumn("decoded", to_bytes(F.col(ids_col)))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """As :func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    both = column_function(docs.sparkSession, there_and_back, _ROUND_TRIP)
+    return with_fields(docs, both(utf8(text_col)))
+
+
 class _Backtracker(dict):
     """Maps a piece of text to its ids as C integers, working them out when first asked.
 

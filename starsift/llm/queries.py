@@ -109,10 +109,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = read_vocabulary(spark)
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents", "doc_id", "text"), vocabulary)
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return byte_bpe.decode(encoded.drop("text"), vocabulary).select(
+    return byte_bpe.round_trip(docs, read_vocabulary(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

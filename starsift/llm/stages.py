@@ -67,9 +67,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Null and empty texts have no tokens. Repeated rows stay, and other columns are left behind.
     """
-    vocabulary = read_vocabulary(spark)
-    encoded = byte_bpe.encode(spread(docs.select("doc_id", "source", "text")), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    texts = spread(docs.select("doc_id", "source", "text"))
+    return byte_bpe.round_trip(texts, read_vocabulary(spark)).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),

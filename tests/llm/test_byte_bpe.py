@@ -42,6 +42,7 @@ def test_odd_rows_match_merging_and_round_trip(spark, rng, vocabulary, by_mergin
     assert [row.token_ids for row in rows] == [by_merging(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
     assert_passed_through(result, "token_ids")
+    assert byte_bpe.round_trip(docs, vocabulary).collect() == rows
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
