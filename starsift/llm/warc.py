@@ -45,6 +45,7 @@ _RECORD_END = "\r\n\r\n"
 _GZIP_FORMAT = 31
 _COPY_BYTES = 1 << 20
 _SPLIT_BYTES = 1 << 20
+_TASK_BYTES = 128 << 20
 _REPORT_SCHEMA = "source string, file string, n_records long, error string"
 _RECORD_SCHEMA = (
     "file string, offset long, headers map<string, string>, "
@@ -126,13 +127,12 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true")
     ``headers`` and ``http_headers`` have lower-case names. ``payload`` is what follows the HTTP
     headers, or the whole block if it is no HTTP message.
     """
-    places = (
-        read_index(spark, folder)
-        .where(where)
-        .select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / _SPLIT_BYTES))
-        .sortWithinPartitions("file", "offset")
-    )
+    wanted = read_index(spark, folder).where(where).select("file", "offset", "length")
+    # Left to itself, Spark would size the tasks by the index and not by the records.
+    n_bytes = wanted.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+    split = F.floor(F.col("offset") / _SPLIT_BYTES)
+    places = wanted.repartition(n_tasks, "file", split).sortWithinPartitions("file", "offset")
     read = partial(_read_members, Files(spark).qualified(folder))
     return map_rows(places, read, _RECORD_SCHEMA, batch_rows=128)
 
