@@ -3,7 +3,6 @@
 A user and a business are different nodes even if their ids are equal.
 """
 
-import itertools
 from dataclasses import replace
 from functools import reduce
 
@@ -145,25 +144,30 @@ def _merge_neighbours(edges: DataFrame) -> list[DataFrame]:
     magnitude of the degree, so hubs take in their neighbours at once, and then a fresh hash, so
     chains shrink by a constant factor. The number of steps is logarithmic in the number of nodes,
     whatever the diameter.
+
+    Steps are written as tables. A checkpoint would keep Spark's estimate of its size, which every
+    join multiplies, until working out that number takes longer than the job.
     """
     steps = []
-    for step in itertools.count():
-        edges = checkpoint(_both_ways(edges))
-        if edges.isEmpty():
-            break
-        strength = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(step), "node"), "node")
-        own = edges.groupBy("node").agg(strength.alias("strength"))
-        offered = join_skewed(edges, own, "node").select("neighbour", "strength")
-        leaders = checkpoint(
-            own.union(offered).groupBy("node").agg(F.max("strength")["node"].alias("leader"))
-        )
-        steps.append(leaders)
-        half_done = edges.where(F.col("node") < F.col("neighbour")).join(leaders, "node")
-        edges = (
-            half_done.select(F.col("neighbour").alias("node"), F.col("leader").alias("other"))
-            .join(leaders, "node")
-            .select("leader", "other")
-        )
+    with Scratch(edges.sparkSession, "components") as scratch:
+        left = scratch.save(_both_ways(edges))
+        while left.n_rows:
+            edges, draw = left.rows, F.xxhash64(F.lit(len(steps)), "node")
+            strength = F.struct(F.floor(F.log2(F.count("*"))), draw, "node")
+            own = edges.groupBy("node").agg(strength.alias("strength"))
+            offered = join_skewed(edges, own, "node").select("neighbour", "strength")
+            strongest = F.max("strength")["node"].alias("leader")
+            leaders = scratch.keep(scratch.save(own.union(offered).groupBy("node").agg(strongest)))
+            steps.append(leaders.rows)
+            merged = (
+                edges.where(F.col("node") < F.col("neighbour"))
+                .join(leaders.lookup, "node")
+                .select(F.col("neighbour").alias("node"), F.col("leader").alias("other"))
+                .join(leaders.lookup, "node")
+                .select("leader", "other")
+            )
+            done, left = left, scratch.save(_both_ways(merged))
+            scratch.drop(done)
     return steps
 
 

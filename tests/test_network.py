@@ -90,6 +90,13 @@ def test_components(spark, medium_folder):
     assert_same_rows(network.review_graph_components(spark, medium_folder), expected)
 
 
+def test_size_estimates_do_not_compound_from_one_merging_step_to_the_next(spark):
+    steps = graph._merge_neighbours(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    plans = [leaders._jdf.queryExecution().optimizedPlan() for leaders in steps]
+    assert len(plans) > 2
+    assert max(plan.stats().sizeInBytes().bit_length() for plan in plans) < 30
+
+
 def test_components_of_long_chains_hubs_and_equal_ids(spark, as_if_large):
     pairs = chain(600) + chain(40, "x") + with_bots(2, [0.5]) + [("p", "q"), ("q", "p")]
     found = graph.connected_components(links_frame(spark, pairs))
