@@ -186,17 +186,16 @@ def _similar(texts: DataFrame, shingle_chars: int, similarity: float, pairs: Sav
     """The pairs whose full shingle sets are similar enough."""
     hubs = texts.toDF("hub", "hub_line").join(pairs.lookup, "hub", "semi").distinct()
     others = texts.join(pairs.lookup, "node")
+    # Repeated shingles only raise this bound, so a pair below it needs no intersection.
+    may_be_similar = F.expr("(size(one) + size(other) - n_either) / n_either") >= similarity
+    is_similar = F.expr("size(array_intersect(one, other)) / n_either") >= similarity
     return (
         others.join(hubs, "hub")
         .select("hub", "node", *(_shingles(line, shingle_chars) for line in ("line", "hub_line")))
         .toDF("hub", "node", "one", "other")
-        .selectExpr(
-            "hub",
-            "node",
-            "size(array_intersect(one, other)) / size(array_union(one, other)) AS jaccard",
-        )
+        .withColumn("n_either", F.size(F.array_union("one", "other")))
         # As a filter this would be pushed down and build every set several times over.
-        .select("hub", F.explode(F.when(F.col("jaccard") >= similarity, F.array("node"))))
+        .select("hub", F.explode(F.when(may_be_similar & is_similar, F.array("node"))))
     )
 
 

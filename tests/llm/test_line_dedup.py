@@ -60,6 +60,14 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, rng):
     assert found <= similar and len(found) >= 0.98 * len(similar)
 
 
+def test_a_shingle_counts_once_however_often_a_line_repeats_it(spark, rng):
+    refrain = prose(rng, 60)
+    lines = [refrain * 2, refrain * 30, refrain * 30 + prose(rng, 17)]
+    assert first_similar([shingles(line) for line in lines], 0.8) == [0, 0, 2]
+    result = dedup_lines(docs_frame(spark, enumerate(lines)))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(0, 0), (1, 1), (2, 0)])
+
+
 def test_odd_rows(spark, rng):
     long_line = prose(rng, 40_000)
     rows = [(None, "shared\nonly here"), (3, None), (4, ""), (5, "\n \n"), (7, "shared\nshared")]
