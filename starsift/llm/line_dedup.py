@@ -5,6 +5,7 @@ shingles; lines that share a band are compared by exact Jaccard similarity; unio
 confirmed pairs; and each component keeps its first line.
 """
 
+import json
 import math
 import random
 from functools import partial
@@ -41,9 +42,8 @@ def dedup_lines(
     a shorter line is one shingle. Of each linked group, the line with the smallest id and then the
     smallest line number stays. Equal lines are always found and dissimilar ones never linked. A
     pair right at the threshold is overlooked at about ``miss_rate``, and closer pairs far less
-    often: with the defaults, one in 15,000 at a similarity of 0.9. Very short lines fare worse,
-    one in 20 and one in 350 at 17 characters. More ``band_rows`` give the same recall from longer
-    signatures, and put fewer unrelated lines in one bucket.
+    often: with the defaults, one in 15,000 at a similarity of 0.9. More ``band_rows`` give the same
+    recall from longer signatures, and put fewer unrelated lines in one bucket.
 
     Blank lines stay, and null or empty texts pass unchanged, null with no lines. Lines of any
     length are compared in full. Null ids come last. Rows with the same id and text are one
@@ -106,26 +106,50 @@ def _hashed_shingles(lines: DataFrame, shingle_chars: int, *columns: str) -> Dat
 def _signatures(lines: DataFrame, shingle_chars: int, n_bands: int, band_rows: int) -> DataFrame:
     """One row per distinct line: its ``node`` number, ``bands``, ``n_copies`` and ``first_id``.
 
-    Each permutation is the shingle's hash XOR a mask. The masks are spread evenly over all values,
-    so that they pick different shingles, and are dealt to the bands at random.
+    The range of hashes is cut into bins, and the signature holds the least hash of each.
     """
-    n_hashes = n_bands * band_rows
-    masks = [(2 * n + 1 << 31) // n_hashes - (1 << 31) for n in range(n_hashes)]
-    random.Random(0).shuffle(masks)
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in _HASHES)}))" for mask in masks]
-    bands = (f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands))
+    n_bins = n_bands * band_rows
+    shift = n_bins.bit_length() + 1
+    bin_width = 1 << 32 - shift
+    scaled = {h: F.expr(f"int(shiftright(({h} + {1 << 31}) * {n_bins}, {shift}))") for h in _HASHES}
+
+    def minimum(number: int) -> str:
+        # Only this bin's hashes come out below the width. Starting from it, nearly all comparisons
+        # go the same way, which makes them much faster.
+        offsets = (f"{name} ^ {number * bin_width}" for name in _HASHES)
+        return f"min(least({bin_width}, {', '.join(offsets)}))"
+
+    bands = (F.xxhash64(F.slice("signature", n * band_rows + 1, band_rows)) for n in range(n_bands))
     return (
         _hashed_shingles(lines, shingle_chars, "high", "low", "id")
+        .withColumns(scaled)
         .groupBy("high", "low")
         .agg(
-            F.expr(f"array({', '.join(bands)})").alias("bands"),
+            F.expr(f"array({', '.join(map(minimum, range(n_bins)))})").alias("minima"),
             F.count_if(F.col("at") == 1).alias("n_copies"),
             F.min("id").alias("first_id"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("signature", _densified(F.col("minima"), n_bins, empty=bin_width))
+        .withColumns({"bands": F.array(*bands), "node": F.monotonically_increasing_id()})
+        .drop("minima", "signature")
     )
 
 
+def _densified(minima: Column, n_bins: int, empty: int) -> Column:
+    """Each empty bin takes the first value that it finds, probing in a fixed order of its own."""
+    draw, orders = random.Random(0), []
+    for own in range(n_bins):
+        others = [other for other in draw.sample(range(n_bins), n_bins) if other != own]
+        orders.append([own, *others])
+
+    def first_found(order: Column) -> Column:
+        found = (minima[order[probe]] for probe in range(n_bins))
+        return F.coalesce(*(F.when(value != empty, value) for value in found))
+
+    filled = F.transform(F.from_json(F.lit(json.dumps(orders)), "array<array<int>>"), first_found)
+    return F.when(F.array_contains(minima, empty), filled).otherwise(minima)
+
+
 def _suspects(scratch: Scratch, lines: DataFrame, distinct: DataFrame, members: DataFrame) -> Saved:
     """Every occurrence of a line that has copies or shares a bucket.
 

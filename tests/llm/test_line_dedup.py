@@ -1,4 +1,5 @@
 import re
+import string
 
 from starsift.llm.line_dedup import dedup_lines
 from starsift.scratch import Scratch
@@ -60,6 +61,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, rng):
     assert found <= similar and len(found) >= 0.98 * len(similar)
 
 
+def test_short_lines_right_at_the_threshold_are_found_as_surely_as_long_ones(spark, rng):
+    lines = ["".join(rng.choices(string.ascii_letters, k=17)) for _ in range(2000)]
+    assert {(len(shingles(line[:15])), len(shingles(line))) for line in lines} == {(8, 10)}
+    docs = docs_frame(spark, enumerate(f"{line}\n{line[:15]}" for line in lines))
+    assert dedup_lines(docs).where("n_removed = 1").count() >= 0.98 * len(lines)
+
+
 def test_a_shingle_counts_once_however_often_a_line_repeats_it(spark, rng):
     refrain = prose(rng, 60)
     lines = [refrain * 2, refrain * 30, refrain * 30 + prose(rng, 17)]
