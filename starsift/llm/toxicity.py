@@ -6,7 +6,9 @@ drive that estimate below zero by memorising, so training turns back whenever it
 (non-negative positive-unlabelled learning; Kiryo and others, 2017).
 
 The model is linear over hashed words and word beginnings. Its features, the cues, are those that
-counts over all texts show to be far more common in the toxic ones.
+counts over all texts show to be far more common in the toxic ones. A cue counts by the root of how
+often it occurs, and a long text scores as the worst of the overlapping windows that cover it, so
+neither length nor clean text around a toxic stretch wears its evidence away.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm.hashes import distinct, scramble
-from starsift.llm.letters import GAP, decoded, letter_stream
+from starsift.llm.letters import GAP, decoded, letter_stream, starts_of
 from starsift.llm.rows import utf8
 from starsift.workers import Batches, column_function, map_pieces
 
@@ -34,6 +36,9 @@ _PLACE_FACTORS = scramble(np.arange(1, 257, dtype=np.uint64))
 _CUE_LIFT = 8
 _CUE_EVIDENCE = 10.83
 
+# Longer texts are scored in windows of at most this many words, which overlap by half.
+_WINDOW_WORDS = 2000
+
 _STEPS = 300
 _STEP_SIZE = 0.05
 # The pull on the weights is this share of one toxic example, so it fades as examples are added.
@@ -49,7 +54,9 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_Hits.find(texts, self.cues).times(self.weights) + self.bias)
+        hits, n_windows = _Hits.find_by_window(texts, self.cues)
+        worst = np.maximum.reduceat(hits.times(self.weights), starts_of(n_windows))
+        return _sigmoid(worst + self.bias)
 
 
 def fit_toxicity(
@@ -96,26 +103,54 @@ def score_toxicity(
 
 @dataclass(frozen=True)
 class _Hits:
-    """A sparse matrix of texts by cues. All hits of a text have the value in ``scales``."""
+    """A sparse matrix of texts by cues. A hit's value is its strength times its text's scale."""
 
     texts: np.ndarray
     cues: np.ndarray
     scales: np.ndarray
+    strengths: np.ndarray | float = 1.0
+
+    @classmethod
+    def tally(
+        cls, owners: np.ndarray, slots: np.ndarray, n_words: np.ndarray, cues: np.ndarray
+    ) -> "_Hits":
+        pairs, counts = np.unique(owners << _SLOT_BITS | slots, return_counts=True)
+        found = np.searchsorted(cues, pairs & _N_SLOTS - 1)
+        # A long text meets some cues by chance, so each of them counts for less there. Cues that
+        # keep occurring make up for that, as both go by the square root.
+        return cls(pairs >> _SLOT_BITS, found, np.sqrt(300 / (n_words + 75)), np.sqrt(counts))
 
     @classmethod
     def find(cls, texts: pa.Array, cues: np.ndarray) -> "_Hits":
-        owners, slots, n_words = _features(texts, _marked(cues))
-        # A long text meets some cues by chance, so each of them counts for less there.
-        return cls(owners, np.searchsorted(cues, slots), np.sqrt(300 / (n_words + 75)))
+        words, slots, n_words = _features(texts, _marked(cues))
+        return cls.tally(_owners(n_words)[words], slots, n_words, cues)
+
+    @classmethod
+    def find_by_window(cls, texts: pa.Array, cues: np.ndarray) -> tuple["_Hits", np.ndarray]:
+        """The hits of each window as if it were a text, and how many windows each text has.
+
+        A text is cut into equal parts, at least two, and any two neighbours make a window.
+        """
+        words, slots, n_words = _features(texts, _marked(cues))
+        n_parts = np.maximum(-(-2 * n_words // _WINDOW_WORDS), 2)
+        owners, n_windows = _owners(n_words)[words], n_parts - 1
+        parts = (words - starts_of(n_words)[owners]) * n_parts[owners] // n_words[owners]
+        begun = starts_of(n_windows)[owners] + parts
+        begins, ends = parts < n_windows[owners], parts > 0
+        windows = np.append(begun[begins], begun[ends] - 1)
+        lengths = np.repeat(2 * n_words / n_parts, n_windows)
+        return cls.tally(windows, np.append(slots[begins], slots[ends]), lengths, cues), n_windows
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, weights[self.cues], len(self.scales)) * self.scales
+        evidence = weights[self.cues] * self.strengths
+        return np.bincount(self.texts, evidence, len(self.scales)) * self.scales
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score under weights that are followed by a bias, and its gradient."""
         scores = _sigmoid(self.times(parameters) + parameters[-1])
         slopes = scores * (1 - scores) / len(scores)
-        by_cue = np.bincount(self.cues, (slopes * self.scales)[self.texts], len(parameters) - 1)
+        by_hit = (slopes * self.scales)[self.texts] * self.strengths
+        by_cue = np.bincount(self.cues, by_hit, len(parameters) - 1)
         return scores.mean(), np.append(by_cue, slopes.sum())
 
 
@@ -126,14 +161,18 @@ def _marked(slots: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _owners(n_words: np.ndarray) -> np.ndarray:
+    """For every word, the number of its text."""
+    return np.repeat(np.arange(len(n_words)), n_words)
+
+
 def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a ``wanted`` slot, and the words of each text."""
+    """All pairs of a word's number and a ``wanted`` slot of it, and the words of each text."""
     letters, lengths = letter_stream(decoded(texts))
     ends = np.flatnonzero(letters == GAP) + 1
     spans = np.diff(ends, prepend=0)
     starts = ends - spans
     n_words = np.diff(np.searchsorted(ends, np.cumsum(lengths), "right"), prepend=0)
-    owners = np.repeat(np.arange(len(texts)), n_words)
     # A hash is a sum over letters, so one running total gives those of all words and stems. A
     # whole word includes its gap, which tells it from a stem of the same letters.
     places = (np.arange(len(letters)) - np.repeat(starts, spans)).astype(np.uint8)
@@ -143,8 +182,8 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
         words = np.flatnonzero(spans >= reach)
         hashes = scramble(totals[(starts + reach)[words]] - totals[starts[words]])
         slots = (hashes >> 64 - _SLOT_BITS).astype(np.int64)
-        pairs.append((owners[words] << _SLOT_BITS | slots)[wanted[slots]])
-    found = distinct(np.concatenate(pairs))
+        pairs.append((words << _SLOT_BITS | slots)[wanted[slots]])
+    found = np.concatenate(pairs)
     return found >> _SLOT_BITS, found & _N_SLOTS - 1, n_words
 
 
@@ -159,7 +198,9 @@ def _count_texts(texts: DataFrame, wanted: np.ndarray, at_least: int) -> list[np
         is_wanted = np.unpackbits(packed).view(bool)
         counts = np.zeros(_N_SLOTS + 1, np.int64)
         for batch in batches:
-            np.add.at(counts, _features(batch["text"], is_wanted)[1], 1)
+            words, slots, n_words = _features(batch["text"], is_wanted)
+            pairs = distinct(_owners(n_words)[words] << _SLOT_BITS | slots)
+            np.add.at(counts, pairs & _N_SLOTS - 1, 1)
             counts[_N_SLOTS] += len(batch)
         slots = np.flatnonzero(counts)
         yield slots, counts[slots]
@@ -190,16 +231,19 @@ def _sample_hits(texts: DataFrame, cues: np.ndarray, max_examples: int) -> _Hits
         for batch in batches:
             hits = _Hits.find(batch["text"], cues)
             ends = np.searchsorted(hits.texts, np.arange(len(batch) + 1))
-            yield batch["lot"], hits.scales, pa.ListArray.from_arrays(ends, hits.cues)
+            lists = (pa.ListArray.from_arrays(ends, flat) for flat in (hits.cues, hits.strengths))
+            yield batch["lot"], hits.scales, *lists
 
     drawn = texts.withColumn("lot", F.xxhash64("text"))
     lots = drawn.select("lot").distinct().orderBy("lot").limit(max_examples)
     chosen = drawn.where(F.col("lot") <= lots.agg(F.max("lot")).first()[0])
-    found = map_pieces(chosen, find, "lot long, scale double, cues array<int>")
-    table = found.dropDuplicates(["lot"]).toArrow().sort_by("lot")
+    returns = "lot long, scale double, cues array<int>, strengths array<double>"
+    table = map_pieces(chosen, find, returns).dropDuplicates(["lot"]).toArrow().sort_by("lot")
     lists = table["cues"].combine_chunks()
     owners = lists.value_parent_indices().to_numpy()
-    return _Hits(owners, lists.flatten().to_numpy().astype(np.int64), table["scale"].to_numpy())
+    found = lists.flatten().to_numpy().astype(np.int64)
+    strengths = table["strengths"].combine_chunks().flatten().to_numpy()
+    return _Hits(owners, found, table["scale"].to_numpy(), strengths)
 
 
 def _minimise_risk(

@@ -1,5 +1,7 @@
 """Positive-unlabelled learning. The insults are nonsense words made up for these tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,37 @@ def test_finds_unseen_toxic_texts_and_handles_odd_rows(spark, rng):
     assert np.array_equal(refitted.weights, model.weights)
 
 
+@pytest.fixture(scope="module")
+def score_texts(spark):
+    rng = random.Random(5)
+    confirmed = [rude(rng) for _ in range(60)]
+    unlabelled = [rude(rng) if n % 10 == 0 else prose(rng, 80) for n in range(600)]
+    model = fit_toxicity(texts_frame(spark, confirmed), texts_frame(spark, unlabelled), prior=0.1)
+    return lambda *texts: [
+        row.score for row in score_toxicity(texts_frame(spark, texts), model).collect()
+    ]
+
+
+@pytest.mark.parametrize("n_words", [20_000, 200_000])
+def test_very_long_texts_are_told_apart(rng, score_texts, n_words):
+    toxic = " ".join(rude(rng) for _ in range(n_words // 80))
+    with_stray_cues = " ".join(f"{prose(rng, n_words // 5)} {word}" for word in INSULTS)
+    flagged, *passed = score_texts(toxic, prose(rng, n_words), with_stray_cues)
+    assert max(passed) < 0.7 <= flagged
+
+
+def test_repeating_a_toxic_text_does_not_hide_it(rng, score_texts):
+    text = f"{rude(rng)} "
+    once, *repeated = score_texts(text, text * 20, text * 2000)
+    assert 0.7 <= once <= min(repeated)
+
+
+def test_a_toxic_stretch_is_found_anywhere_in_a_long_text(rng, score_texts):
+    words, stretch = prose(rng, 100_000).split(), " ".join(rude(rng) for _ in range(5))
+    places = (0, 1800, 50_000, len(words))
+    assert min(score_texts(*(" ".join([*words[:n], stretch, *words[n:]]) for n in places))) >= 0.7
+
+
 def test_training_does_not_let_the_risk_on_clean_text_turn_negative():
     # Each confirmed text has a cue that no other text has, which invites memorising.
     toxic = toxicity._Hits(np.arange(50), np.arange(50), np.ones(50))
