@@ -3,7 +3,8 @@
 Spark counts the n-grams of all training texts and derives the continuation counts of the lower
 orders. A model is a few sorted arrays of n-gram hashes, which are probed by binary search. A text
 gets the language under which it has the lowest cross-entropy per character, and is rejected if
-that is unusually high for the language.
+that is unusually high for the language. Models too large to send to every executor stay in tables,
+which are joined with the n-grams of the texts and give the same results.
 
 Only lower-cased words are modelled. The hash of an n-gram lays those of its characters side by
 side, so a shift gives the hash of its context and a mask that of any shorter ending.
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm.letters import GAP, decoded, letter_stream, starts_of
-from starsift.llm.rows import utf8, with_fields
-from starsift.scratch import Scratch
+from starsift.llm.rows import attach, utf8, with_fields
+from starsift.scratch import Saved, Scratch
 from starsift.workers import Batches, column_function, map_pieces
 
 UNDETERMINED = "und"
@@ -35,6 +36,8 @@ _CALIBRATION_FOLDS = 10
 _STEADY_CHARS = 500
 _VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 
+Limits = Mapping[str, tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -56,7 +59,7 @@ class LanguageModels:
 
     order: int
     levels: Mapping[str, list[Level]]
-    limits: Mapping[str, tuple[float, float]] = field(default_factory=dict)
+    limits: Limits = field(default_factory=dict)
 
     def probabilities(self, language: str, grams: np.ndarray) -> np.ndarray:
         """The probability of the last character of each n-gram after its others."""
@@ -82,20 +85,69 @@ class LanguageModels:
         return entropies, lengths
 
     def verdicts(self, texts: pa.Array) -> list[tuple]:
-        strings, languages = decoded(texts), list(self.levels)
-        verdicts = [(UNDETERMINED, 0.0, None, True)] * len(strings)
-        if not languages:
-            return verdicts
-        entropies, lengths = self.cross_entropies(strings)
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        # Characters of a text are far from independent, so evidence grows with the root of length.
-        scores = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
-        for n, text in enumerate(strings):
-            if any(map(str.isalpha, text)):
-                usual, allowance = self.limits.get(languages[best[n]], (0.0, math.inf))
-                rejected = (lowest[n] - usual) * _steadiness(lengths[n]) > allowance
-                verdicts[n] = (languages[best[n]], scores[n], lowest[n], bool(rejected))
-        return verdicts
+        strings = decoded(texts)
+        return _verdicts(list(self.levels), self.limits, strings, *self.cross_entropies(strings))
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The same models as tables, each keyed by ``language``, ``length`` and ``key``.
+
+    ``grams`` has the ``discounted`` counts, and ``contexts`` the ``total`` and the ``backoff``.
+    """
+
+    order: int
+    languages: list[str]
+    grams: DataFrame
+    contexts: DataFrame
+    limits: Limits = field(default_factory=dict)
+
+    def loaded(self) -> LanguageModels:
+        """The models as arrays in memory."""
+        tables = [frame.toArrow().sort_by("key") for frame in (self.grams, self.contexts)]
+        levels = {}
+        for language in self.languages:
+            own = [table.filter(pc.field("language") == language) for table in tables]
+            levels[language] = [
+                _level(*(table.filter(pc.field("length") == length) for table in own))
+                for length in range(1, self.order + 1)
+            ]
+        return LanguageModels(self.order, levels, self.limits)
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram`` and ``language``, the ``chance`` of its last character."""
+        bits = _char_bits(self.order)
+        language = F.explode(F.lit(self.languages)).alias("language")
+        chances = grams.select("gram", language, F.lit(2.0**-bits).alias("chance"))
+        chance = "zeroifnull(discounted / total) + ifnull(backoff, 1) * chance AS chance"
+        for length in range(1, self.order + 1):
+            ending = F.col("gram").bitwiseAND((1 << bits * length) - 1)
+            for table, key in ((self.grams, ending), (self.contexts, F.shiftright(ending, bits))):
+                level = table.where(F.col("length") == length).drop("length")
+                chances = chances.withColumn("key", key).join(level, ["language", "key"], "left")
+            chances = chances.selectExpr("gram", "language", chance)
+        return chances
+
+    def cross_entropies(self, scratch: Scratch, docs: DataFrame) -> Saved:
+        """``(digest, length, entropies)`` of each distinct ``text`` that has a word."""
+        texts = docs.select("text").distinct().withColumn("digest", _digest("text"))
+        counted = map_pieces(texts, partial(_uses, self.order), "digest binary, gram long, n int")
+        uses = scratch.save(counted).rows
+        # Decimals add up the same in any order, so equal models stay tied.
+        cost = (-F.log2("chance")).cast("decimal(18, 14)").alias("cost")
+        chances = self.probabilities(uses.select("gram").distinct())
+        costs = scratch.save(chances.select("gram", "language", cost))
+        by_language = F.sort_array(F.collect_list(F.struct("language", "entropy")))
+        return scratch.save(
+            uses.join(costs.lookup, "gram")
+            .groupBy("digest", "language")
+            .agg(F.sum("n").alias("length"), F.expr("double(sum(n * cost)) / sum(n) AS entropy"))
+            .groupBy("digest", "length")
+            .agg(by_language["entropy"].alias("entropies"))
+        )
+
+
+Models = LanguageModels | StoredModels
 
 
 def fit_language_models(
@@ -105,14 +157,14 @@ def fit_language_models(
     max_ngrams: int = 4_000_000,
     text_col: str = "text",
     lang_col: str = "lang",
-) -> LanguageModels:
+) -> Models:
     """Train one model per language on all rows that have a language and a word.
 
     Limits for rejection are set so that about ``false_rejection_rate`` of a language's unseen
     texts exceed them. A language with too few texts to measure that rate rejects nothing.
 
-    All n-grams are counted. The models are sent to every executor, so they list at most
-    ``max_ngrams`` of them: beyond that, the probability of the rarest goes to the order below.
+    All n-grams are counted and kept. Models of up to ``max_ngrams`` are sent to every executor, and
+    larger ones stay in tables in the shared folder, which is slower but changes no result.
     Repeated rows count again. With no usable row there are no models, which is not an error.
     """
     require_at_least(1, order=order, max_ngrams=max_ngrams)
@@ -134,12 +186,16 @@ def fit_language_models(
             )
         )
         grams = scratch.save(_with_lower_orders(counts.rows, order)).rows
-        trial = _smooth(grams.withColumn("n", F.col("n_trial")).where("n > 0"), order, max_ngrams)
+        in_trial = grams.withColumn("n", F.col("n_trial")).where("n > 0")
+        trial, _ = _smooth(scratch, in_trial, order, max_ngrams)
         limits = _calibrate(labelled.where("NOT in_trial"), trial, false_rejection_rate)
-        return replace(_smooth(grams, order, max_ngrams), limits=limits)
+        models, tables = _smooth(scratch, grams, order, max_ngrams)
+        for table in tables:
+            scratch.keep(table)
+        return replace(models, limits=limits)
 
 
-def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, models: Models, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from each whole text.
 
     ``lang_pred`` is the best of the known languages, the first by name among ties, and ``score``
@@ -148,11 +204,55 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     and are rejected, as are all texts if there are no models. Repeated rows stay. Other columns
     pass through, unless named like the new ones.
     """
+    if isinstance(models, StoredModels):
+        return _identify_by_joins(docs, models, utf8(text_col))
     shared = docs.sparkSession.sparkContext.broadcast(models)
     judge = column_function(docs.sparkSession, lambda texts: shared.value.verdicts(texts), _VERDICT)
     return with_fields(docs, judge(utf8(text_col)))
 
 
+def _identify_by_joins(docs: DataFrame, models: StoredModels, text: Column) -> DataFrame:
+    languages, limits = models.languages, models.limits
+
+    def verdicts(rows: pa.StructArray) -> list[tuple]:
+        texts, lengths, lists = rows.flatten()
+        lengths, entropies = lengths.fill_null(0).to_numpy(), np.zeros((len(rows), len(languages)))
+        entropies[lengths > 0] = lists.flatten().to_numpy().reshape(-1, len(languages))
+        return _verdicts(languages, limits, decoded(texts), entropies.T, lengths)
+
+    with Scratch(docs.sparkSession, "language-id") as scratch:
+        measured = scratch.keep(models.cross_entropies(scratch, docs.select(text.alias("text"))))
+    docs, name = attach(docs, [_digest(text)], measured.lookup)
+    judge = column_function(docs.sparkSession, verdicts, _VERDICT)
+    evidence = F.struct(text.alias("text"), f"{name}.length", f"{name}.entropies")
+    return with_fields(docs, judge(evidence)).drop(name)
+
+
+def _verdicts(
+    languages: list[str],
+    limits: Limits,
+    texts: list[str],
+    entropies: np.ndarray,
+    lengths: np.ndarray,
+) -> list[tuple]:
+    verdicts = [(UNDETERMINED, 0.0, None, True)] * len(texts)
+    if not languages:
+        return verdicts
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    # Characters of a text are far from independent, so evidence grows with the root of length.
+    scores = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
+    for n, text in enumerate(texts):
+        if any(map(str.isalpha, text)):
+            usual, allowance = limits.get(languages[best[n]], (0.0, math.inf))
+            rejected = (lowest[n] - usual) * _steadiness(lengths[n]) > allowance
+            verdicts[n] = (languages[best[n]], scores[n], lowest[n], bool(rejected))
+    return verdicts
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _char_bits(order: int) -> int:
     return min(62 // order, 21)
 
@@ -190,6 +290,17 @@ def _count(order: int, batches: Batches) -> Iterator[tuple]:
             yield language, grams, counts, counts * group["in_trial"].as_py()
 
 
+def _uses(order: int, batches: Batches) -> Iterator[tuple]:
+    """How often each text has each of its n-grams."""
+    for batch in batches:
+        grams, lengths = _grams(decoded(batch["text"]), order)
+        known, numbers = np.unique(grams, return_inverse=True)
+        owners = np.repeat(np.arange(len(batch)), lengths)
+        pairs, counts = np.unique(owners * len(known) + numbers, return_counts=True)
+        owners, numbers = np.divmod(pairs, len(known))
+        yield batch["digest"].take(owners), known[numbers], counts
+
+
 def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, each counted by how many different characters precede it."""
     levels = [counts.withColumn("length", F.lit(order))]
@@ -204,66 +315,57 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _smooth(grams: DataFrame, order: int, max_ngrams: int) -> LanguageModels:
+def _smooth(
+    scratch: Scratch, grams: DataFrame, order: int, max_ngrams: int
+) -> tuple[Models, list[Saved]]:
+    """The models of these counts, and the tables that they read if they do not fit in memory."""
     n = F.col("n")
-    # The counts of counts: exact up to 2, which gives the discounts, and then by powers of two.
-    rung = F.pow(F.lit(2), F.ceil(F.log2(n))).alias("rung")
-    by_rung = grams.groupBy("language", "length", rung).count()
-    rungs = by_rung.groupBy("language").agg(F.collect_list(F.struct("length", "rung", "count")))
-    spectra = dict(rungs.orderBy("language").head(MAX_LANGUAGES + 1))
-    if len(spectra) > MAX_LANGUAGES:
+    once, twice = (F.greatest(F.count_if(n == count), F.lit(1)) for count in (1, 2))
+    levels = scratch.save(
+        grams.groupBy("language", "length").agg(
+            (once / (once + 2 * twice)).alias("discount"), F.count("*").alias("n_grams")
+        ),
+        n_grams=F.sum("n_grams"),
+    )
+    labels = levels.compact.select("language").distinct().head(MAX_LANGUAGES + 1)
+    if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
-    too_rare, room = 0, max_ngrams
-    for row in sorted((row for rows in spectra.values() for row in rows), key=lambda r: -r.rung):
-        if (room := room - row["count"]) < 0:
-            too_rare = max(too_rare, row.rung)
-
-    listed = grams.where(n > too_rare).select("language", "length", F.col("gram").alias("key"), n)
-    contexts = (
-        grams.groupBy("language", "length", F.shiftright("gram", _char_bits(order)).alias("key"))
-        .agg(
-            F.sum(n).alias("total"),
-            F.count_if(n > too_rare).alias("n_listed"),
-            F.sum(F.when(n > too_rare, 0).otherwise(n)).alias("unlisted"),
-        )
-        .where("n_listed > 0")
+    languages = sorted(row.language for row in labels)
+
+    grams = grams.join(levels.lookup, ["language", "length"])
+    listed = grams.selectExpr("language", "length", "gram AS key", "n - discount AS discounted")
+    context = F.shiftright("gram", _char_bits(order)).alias("key")
+    contexts = grams.groupBy("language", "length", context).agg(
+        F.sum(n).alias("total"), F.expr("max(discount) * count(*) / sum(n) AS backoff")
     )
-    tables = [frame.toArrow().sort_by("key") for frame in (listed, contexts)]
-    levels = {}
-    for language, spectrum in spectra.items():
-        own = [table.filter(pc.field("language") == language) for table in tables]
-        seen = {(length, rung): count for length, rung, count in spectrum}
-        levels[language] = [
-            _level(
-                *(table.filter(pc.field("length") == length) for table in own),
-                once=seen.get((length, 1), 1),
-                twice=seen.get((length, 2), 1),
-            )
-            for length in range(1, order + 1)
-        ]
-    return LanguageModels(order, levels)
+    if levels.totals["n_grams"] <= max_ngrams:
+        return StoredModels(order, languages, listed, contexts).loaded(), []
+    tables = [scratch.save(frame) for frame in (listed, contexts)]
+    return StoredModels(order, languages, *(table.rows for table in tables)), tables
 
 
-def _level(grams: pa.Table, contexts: pa.Table, once: int, twice: int) -> Level:
-    discount = once / (once + 2 * twice)
-    totals, n_listed, unlisted = (
-        contexts[name].to_numpy() for name in ("total", "n_listed", "unlisted")
-    )
+def _level(grams: pa.Table, contexts: pa.Table) -> Level:
     missing = np.iinfo(np.int64).max
     return Level(
         grams=np.append(grams["key"].to_numpy(), missing),
-        discounted=np.append(grams["n"].to_numpy() - discount, 0),
+        discounted=np.append(grams["discounted"].to_numpy(), 0),
         contexts=np.append(contexts["key"].to_numpy(), missing),
-        totals=np.append(totals, 1),
-        backoffs=np.append((discount * n_listed + unlisted) / totals, 1),
+        totals=np.append(contexts["total"].to_numpy(), 1),
+        backoffs=np.append(contexts["backoff"].to_numpy(), 1),
     )
 
 
-def _calibrate(
-    unseen: DataFrame, trial: LanguageModels, false_rejection_rate: float
-) -> dict[str, tuple[float, float]]:
-    """Each language's median cross-entropy on unseen texts, and the high quantile of the excess."""
-    shared = unseen.sparkSession.sparkContext.broadcast(trial)
+def _own_entropies(scratch: Scratch, docs: DataFrame, models: Models) -> DataFrame:
+    """``(language, entropy, length)`` of the texts under the model of their own language."""
+    if isinstance(models, StoredModels):
+        known = docs.where(F.col("language").isin(models.languages))
+        own = F.array_position(F.lit(models.languages), F.col("language")).cast("int")
+        return (
+            known.select("language", _digest("text").alias("digest"))
+            .join(models.cross_entropies(scratch, known).lookup, "digest")
+            .select("language", F.element_at("entropies", own).alias("entropy"), "length")
+        )
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Batches) -> Iterator[tuple]:
         languages = pa.array(list(shared.value.levels), pa.string())
@@ -273,8 +375,13 @@ def _calibrate(
                 own = pc.index_in(known["language"], languages).to_numpy()
                 yield known["language"], entropies[own, np.arange(len(known))], lengths
 
+    return map_pieces(docs, measure, "language string, entropy double, length long")
+
+
+def _calibrate(unseen: DataFrame, trial: Models, false_rejection_rate: float) -> Limits:
+    """Each language's median cross-entropy on unseen texts, and the high quantile of the excess."""
     with Scratch(unseen.sparkSession, "language-id") as scratch:
-        measured = map_pieces(unseen, measure, "language string, entropy double, length long")
+        measured = _own_entropies(scratch, unseen, trial)
         # Copies of one text are a single observation.
         texts = scratch.save(measured.where("length > 0").distinct()).compact
         usual = (

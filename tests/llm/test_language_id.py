@@ -1,9 +1,11 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import language_id
 from starsift.llm.language_id import fit_language_models, identify_language
@@ -76,10 +78,11 @@ def kneser_ney(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(siblings) * below) / sum(siblings)
 
 
-def test_cross_entropy_follows_the_formula_and_ties_go_to_the_first_name(spark, rng):
+@pytest.mark.parametrize("bound", [{}, {"max_ngrams": 50}])
+def test_cross_entropy_follows_the_formula_and_ties_go_to_the_first_name(spark, rng, bound):
     texts = [prose(rng, 12, "abcde") for _ in range(9)]
     rows = [(name, text) for name in ("second", "first") for text in texts]
-    models = fit_language_models(frame(spark, LABELLED, rows), order=3)
+    models = fit_language_models(frame(spark, LABELLED, rows), order=3, **bound)
     counts = Counter(gram for text in texts for gram in trigrams(text))
     for row in judged(spark, models, [prose(rng, 5, "abcdef") for _ in range(6)]):
         costs = [-math.log2(kneser_ney(counts, gram)) for gram in trigrams(row.text)]
@@ -87,13 +90,33 @@ def test_cross_entropy_follows_the_formula_and_ties_go_to_the_first_name(spark,
         assert (row.lang_pred, row.score) == ("first", 0.5)
 
 
-def test_probabilities_add_up_to_one_in_a_model_of_bounded_size(spark, rng):
-    rows = [("x", prose(rng, 400, "aaaabbcdefg"))]
-    models = fit_language_models(frame(spark, LABELLED, rows), max_ngrams=200)
-    assert 0 < sum(len(level.grams) - 1 for level in models.levels["x"]) <= 200
-    for gram in language_id._grams(["aaab zq"], 4)[0]:
-        continuations = (gram >> 15 << 15) + np.arange(1 << 15)
-        assert models.probabilities("x", continuations).sum() == pytest.approx(1)
+def test_probabilities_add_up_to_one_in_memory_and_in_tables(spark, rng):
+    docs = frame(spark, LABELLED, [("x", prose(rng, 400, "aaaabbcdefg"))])
+    models, stored = fit_language_models(docs), fit_language_models(docs, max_ngrams=200)
+    assert isinstance(stored, language_id.StoredModels)
+    assert stored.grams.count() == sum(len(level.grams) - 1 for level in models.levels["x"]) > 200
+    contexts = np.unique(language_id._grams(["aaab zq"], 4)[0] >> 15 << 15).tolist()
+    for context in contexts:
+        assert models.probabilities("x", context + np.arange(1 << 15)).sum() == pytest.approx(1)
+    endings = spark.range(1 << 15).withColumn("context", F.explode(F.lit(contexts)))
+    chances = stored.probabilities(endings.selectExpr("context + id AS gram"))
+    totals = chances.groupBy(F.shiftright("gram", 15)).sum("chance").collect()
+    assert [total for _, total in totals] == pytest.approx([1] * len(contexts))
+
+
+def test_models_too_large_for_memory_give_the_same_verdicts(spark, rng, as_if_large):
+    rows = [(name, speech(rng, name, 30)) for name in ["ka", "ak"] * 150 + ["ру"]]
+    texts = [speech(rng, name, 20) for name in list(SYLLABLES) * 5]
+    texts += [None, "", "12 ?!", prose(rng, 30), texts[0]]
+    docs = with_clashing_columns(docs_frame(spark, enumerate(texts)))
+    fit = partial(fit_language_models, frame(spark, LABELLED, rows), false_rejection_rate=0.2)
+    models, stored = fit(), fit(max_ngrams=100)
+    assert models.limits
+    assert stored.limits == {name: pytest.approx(limit) for name, limit in models.limits.items()}
+    expected, found = (identify_language(docs, each).orderBy("doc_id") for each in (models, stored))
+    for one, other in zip(found.collect(), expected.collect(), strict=True):
+        assert one.asDict() == pytest.approx(other.asDict())
+    assert_passed_through(found, "score", "lang_pred")
 
 
 def test_without_training_rows_everything_is_undetermined(spark):
