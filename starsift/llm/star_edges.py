@@ -19,8 +19,6 @@ from starsift.llm.crowds import CROWD, thin_out
 from starsift.llm.union_find import unite, with_root
 from starsift.scratch import Saved, Scratch
 
-# Up to this many pairs in all crowded buckets together, screening them costs less than thinning.
-SCREENED_PAIRS = 1 << 20
 # The first hub may lie at the edge of its group, so this many more are drawn from all members.
 _SECOND_HUBS = 8
 # Later hubs come from outside the main class, this many times more in each pass, up to a limit.
@@ -88,7 +86,7 @@ def link_stars(scratch: Scratch, members: Saved, comparison: Comparison) -> Save
             roots = unite(scratch, roots, comparison.confirm(pairs))
         compared, members = members, _with_new_hubs(scratch, members.rows, roots, attempt)
         scratch.drop(pairs, compared)
-        if attempt == 1 and members.totals["crowded_pairs"] > SCREENED_PAIRS:
+        if attempt == 1 and members.totals["n_crowded"]:
             members = _with_thinner_crowds(scratch, members.rows, comparison)
     return roots
 
@@ -129,9 +127,9 @@ def _with_new_hubs(scratch: Scratch, members: DataFrame, roots: Saved, attempt:
         is_hub = F.when(outsiders > _SECOND_HUBS, draw * crowd < _SECOND_HUBS).otherwise(is_hub)
     return scratch.save(
         waiting.join(unfinished.lookup, "bucket").select(
-            "bucket", "node", "crowd", is_hub.alias("is_hub"), "size", "reach", "outsiders"
+            "bucket", "node", "crowd", is_hub.alias("is_hub"), "size", "reach"
         ),
-        crowded_pairs=F.sum(F.when(crowd > CROWD, outsiders.cast("double"))),
+        n_crowded=F.count_if(crowd > CROWD),
     )
 
 
@@ -140,4 +138,4 @@ def _with_thinner_crowds(scratch: Scratch, members: DataFrame, comparison: Compa
     crowded = members.where(is_crowded).select("bucket", "node", "crowd", "is_hub")
     sets = comparison.shingle_sets(scratch.save(crowded.select("node").distinct()))
     thinned = thin_out(scratch, crowded, sets, comparison.similarity)
-    return scratch.save(members.where(~is_crowded).drop("outsiders").union(thinned))
+    return scratch.save(members.where(~is_crowded).union(thinned))

@@ -2,15 +2,7 @@ import random
 
 import pytest
 
-from starsift.llm import star_edges
-
 
 @pytest.fixture
 def rng():
     return random.Random(11)
-
-
-@pytest.fixture
-def always_thin_out(monkeypatch):
-    """Treats the crowded buckets of a small input as those of a large one."""
-    monkeypatch.setattr(star_edges, "SCREENED_PAIRS", 0)

@@ -1,6 +1,8 @@
 import re
 import string
 
+import pytest
+
 from starsift.llm.line_dedup import dedup_lines
 from starsift.scratch import Scratch
 from tests.comparing import assert_same_rows
@@ -35,12 +37,13 @@ def test_matches_comparing_all_lines(spark, rng, as_if_large):
     assert_same_rows(dedup_lines(docs_frame(spark, texts).repartition(3)), expected)
 
 
-def test_lines_that_quote_one_passage_go_only_if_they_add_little(spark, rng, always_thin_out):
+@pytest.mark.parametrize("settings", [{}, {"miss_rate": 1e-4}])
+def test_lines_that_quote_one_passage_go_only_if_they_add_little(spark, rng, settings):
     passage = prose(rng, 60)
     lines = [f"{prose(rng, rng.randint(1, 40))} {passage}" for _ in range(300)]
     lines += [edited(rng, line, 1) for line in lines[:30]]
     firsts = first_similar([shingles(line) for line in lines], 0.8)
-    result = dedup_lines(docs_frame(spark, enumerate(lines)), miss_rate=1e-4)
+    result = dedup_lines(docs_frame(spark, enumerate(lines)), **settings)
     expected = [(number, int(first != number)) for number, first in enumerate(firsts)]
     assert_same_rows(result.select("doc_id", "n_removed"), expected)
 

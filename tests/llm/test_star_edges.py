@@ -1,8 +1,7 @@
-"""Linking within a single bucket. The shingles of these tests are plain numbers."""
+"""Linking within given buckets. The shingles of these tests are plain numbers."""
 
 import itertools
 
-import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import star_edges
@@ -12,10 +11,8 @@ from tests.samples import frame
 
 SIMILARITY = 0.75
 
-pytestmark = pytest.mark.usefixtures("always_thin_out")
 
-
-def link_one_bucket(spark, sets):
+def link_buckets(spark, sets, n_buckets=1):
     """The root of each set, and how many pairs were compared when none is screened out."""
     rows = frame(spark, "node long, shingles array<long>", enumerate(map(sorted, sets)))
     tried = []
@@ -28,7 +25,8 @@ def link_one_bucket(spark, sets):
         return both.where(is_similar).select("hub", "node")
 
     with Scratch(spark, "test") as scratch:
-        members = star_edges.shared_buckets(scratch, rows.withColumn("bands", F.lit([0])))
+        bands = F.array(F.col("node") % n_buckets)
+        members = star_edges.shared_buckets(scratch, rows.withColumn("bands", bands))
         comparison = star_edges.Comparison(
             SIMILARITY,
             sketches=scratch.save(rows.selectExpr("node", "0 AS sketch")),
@@ -41,11 +39,11 @@ def link_one_bucket(spark, sets):
 
 
 def test_a_bucket_of_copies_costs_one_comparison_per_copy(spark):
-    assert link_one_bucket(spark, [{1, 2, 3}] * 5000) == ([0] * 5000, 4999)
+    assert link_buckets(spark, [{1, 2, 3}] * 5000) == ([0] * 5000, 4999)
 
 
 def test_members_that_match_each_other_but_not_the_hub_are_linked(spark):
-    roots, _ = link_one_bucket(spark, [{min(node, 150 - node)} for node in range(100)])
+    roots, _ = link_buckets(spark, [{min(node, 150 - node)} for node in range(100)])
     assert roots == [min(node, 150 - node) for node in range(100)]
 
 
@@ -54,11 +52,18 @@ def test_a_shared_passage_costs_a_few_comparisons_per_member(spark, rng):
     sets = [passage.union(itertools.islice(fresh, rng.randint(1, 80))) for _ in range(1200)]
     sets += [own | {next(fresh)} for own in sets[:100]]
     rng.shuffle(sets)
-    roots, n_compared = link_one_bucket(spark, sets)
+    roots, n_compared = link_buckets(spark, sets)
     assert roots == first_similar(sets, SIMILARITY)
     assert n_compared < 10 * len(sets)
 
 
+def test_rare_shingles_link_members_of_different_crowds_in_a_small_input(spark):
+    fresh, passage = itertools.count(1000), set(range(20))
+    sets = [passage.union(itertools.islice(fresh, 20)) for _ in range(199)]
+    sets.append(sets[-1] | {next(fresh)})
+    assert link_buckets(spark, sets, n_buckets=2)[0] == [*range(199), 198]
+
+
 def test_thinning_out_loses_no_link_near_the_threshold(spark, rng, as_if_large):
     common, rare = range(40), range(50, 150)
     sets = [
@@ -67,4 +72,4 @@ def test_thinning_out_loses_no_link_near_the_threshold(spark, rng, as_if_large):
     ]
     expected = first_similar(sets, SIMILARITY)
     assert 50 < len(set(expected)) < 350
-    assert link_one_bucket(spark, sets)[0] == expected
+    assert link_buckets(spark, sets)[0] == expected
