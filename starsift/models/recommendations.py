@@ -6,30 +6,33 @@ business's affinity for a user is the product of their factors, plus a term for
 
 Users are not scored against all businesses. They go through them from the most popular down, and
 stop as soon as a bound shows that none of the rest could enter their list, so the lists are exact.
+Only the most popular block is broadcast. It gives each user a floor, and a shuffle brings users
+together with the later blocks that could beat theirs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.stars import MIDDLE_STARS, clip_stars, is_finite
 from starsift.models.ratings import fit_ratings, on_scale
 from starsift.operators.links import BUSINESS, OTHER_SIDE, USER, LinkGraph
-from starsift.operators.ranking import rank_all
+from starsift.operators.ranking import rank_all, top_k_per_group
 from starsift.operators.reviews import with_known
 from starsift.operators.skew import join_skewed
-from starsift.scratch import Scratch
-from starsift.workers import Batches, map_pieces
+from starsift.scratch import Saved, Scratch
+from starsift.workers import Batches, map_pieces, pieces
 from starsift.workspace import stage_table
 
-# Businesses are sent to the executors this many at a time, and scored a page at a time.
+# A task holds a block of businesses and about a group of users, and scores a page at a time.
 BLOCK_BUSINESSES = 1 << 16
+GROUP_USERS = 1 << 14
 _PAGE_BUSINESSES = 512
 
 _FACTORS = [f"factor_{number}" for number in range(32)]
@@ -122,33 +125,79 @@ def _orthonormal_basis(businesses: DataFrame) -> np.ndarray:
 
 
 def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """``(user_id, rank, place, affinity)``, offering block after block to the unsettled users."""
-    block = F.floor(F.col("place") / BLOCK_BUSINESSES).alias("block")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    peaks = sorted(ranking.groupBy(block).agg(F.max(length), F.max("popularity")).collect())
+    """``(user_id, place, affinity, rank)``, from the first block and all that could beat it."""
+    block = F.floor(F.col("place") / BLOCK_BUSINESSES).cast("int")
+    ranking, visited = (rows.withColumn("block", block) for rows in (ranking, visited))
+    seen = visited.groupBy(USER, "block").agg(F.collect_list("place").alias("seen"))
+    peaks = sorted(ranking.groupBy("block").agg(F.max(_length()), F.max("popularity")).collect())
     searching = users.select(
         USER,
         F.coalesce("vector", F.lit([0.0] * len(_FACTORS))).alias("vector"),
         F.lit([-1] * k).cast("array<long>").alias("place"),
         F.lit([-np.inf] * k).alias("affinity"),
     )
-    finished, scratch = [], Scratch(users.sparkSession, "recommendations")
-    for number in range(len(peaks)):
-        rest = np.max([(0, 0, -np.inf), *peaks[number + 1 :]], axis=0)[1:]
-        offers = _Offers.of(ranking.where(block == number).toArrow().sort_by("place"), *rest)
-        in_block = visited.where(block == number)
-        seen = in_block.groupBy(USER).agg(F.collect_list("place").alias("seen"))
-        lists = scratch.save(
-            _with_offers(searching.join(seen, USER, "left"), offers), n_open=F.count_if("is_open")
-        )
-        finished.append(lists.rows.where("NOT is_open").drop("is_open"))
-        searching = lists.rows.where("is_open").drop("is_open")
-        if not lists.totals["n_open"]:
-            break
+    if not peaks:
+        return _entries(searching)
+    rest = np.max([(0, 0, -np.inf), *peaks[1:]], axis=0)[1:]
+    offers = _Offers.of(ranking.where("block = 0").toArrow().sort_by("place"), *rest)
+    lists = Scratch(users.sparkSession, "recommendations").save(
+        _with_offers(searching.join(seen.where("block = 0"), USER, "left"), offers),
+        n_open=F.count_if("is_open"),
+    )
+    settled = _entries(lists.rows.where("NOT is_open"))
+    if not lists.totals["n_open"]:
+        return settled
+    found = _entries(lists.rows.where("is_open")).union(_later_entries(lists, seen, ranking, peaks))
+    merged = top_k_per_group(found.drop("rank"), [USER], [F.desc("affinity"), "place"], k)
+    return settled.unionByName(merged)
+
+
+def _later_entries(lists: Saved, seen: DataFrame, ranking: DataFrame, peaks: list) -> DataFrame:
+    """What each block after the first would add to the open lists.
+
+    ``peaks`` has each block's number, longest vector and highest popularity.
+    """
+    numbers, lengths, popularity = (F.lit(list(values)) for values in zip(*peaks, strict=True))
+
+    def is_needed(block: Column) -> Column:
+        bound = F.col("reach") * lengths[block] + popularity[block] + 10.0**-_DIGITS
+        return (block > 0) & (F.array_min("affinity") < bound)
+
+    def search_cell(users: pa.Table, block: pa.Table) -> pa.Table:
+        kinds = pa.string(), pa.list_(pa.int64()), pa.list_(pa.float64())
+        schema = pa.schema(zip([USER, "place", "affinity"], kinds, strict=True))
+        offers, found = _Offers.of(block.sort_by("place"), 0, -np.inf), []
+        for batch in users.to_batches():
+            for ids, _, places, affinities, _ in map(offers.improve, pieces(batch)):
+                found.append(pa.record_batch([ids, places, affinities], schema=schema))
+        return pa.Table.from_batches(found, schema)
+
+    n_groups = math.ceil(lists.totals["n_open"] / GROUP_USERS)
+    visitors = (
+        lists.rows.where("is_open")
+        .withColumns({"reach": _length(), "group": F.pmod(F.hash(USER), F.lit(n_groups))})
+        .withColumn("block", F.explode(F.filter(numbers, is_needed)))
+    )
+    cell = ["block", "group"]
+    cells = stage_table(visitors.select(cell).distinct())
+    hosts = ranking.join(cells, "block").select(*cell, "place", "vector", "popularity")
+    improved = (
+        visitors.join(seen, [USER, "block"], "left")
+        .groupBy(*cell)
+        .cogroup(hosts.groupBy(*cell))
+        .applyInArrow(search_cell, f"{USER} string, place array<long>, affinity array<double>")
+    )
+    return _entries(improved).where(F.col("place") >= BLOCK_BUSINESSES)
+
+
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+
+
+def _entries(lists: DataFrame) -> DataFrame:
     return (
-        reduce(DataFrame.union, finished, searching)
-        .select(USER, F.posexplode(F.arrays_zip("place", "affinity")))
-        .select(USER, (F.col("pos") + 1).alias("rank"), "col.*")
+        lists.select(USER, F.posexplode(F.arrays_zip("place", "affinity")))
+        .select(USER, "col.*", (F.col("pos") + 1).alias("rank"))
         .where(F.col("affinity") > -np.inf)
     )
 

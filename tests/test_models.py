@@ -18,7 +18,7 @@ from starsift.plans import models
 from starsift.sources.tables import Tables
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.samples import businesses_frame, read_rows, reviews_frame
+from tests.samples import businesses_frame, frame, read_rows, reviews_frame
 
 
 def error_ratio(folder, actual, predicted):
@@ -177,6 +177,39 @@ def test_recommendations_do_not_depend_on_where_the_search_stops(spark, medium_f
     assert lists() == scoring_all
 
 
+def test_recommendations_are_exact_with_only_the_first_block_collected(
+    spark, monkeypatch, as_if_large
+):
+    rng = np.random.default_rng(4)
+    tastes, vectors = (rng.integers(-1, 2, (n, 32)).astype(float) for n in (30, 95))
+    tastes[0] = 0
+    popularity, is_seen = np.arange(95.0)[::-1] // 10, rng.random((30, 95)) < 0.2
+    is_seen[1, :93] = is_seen[2] = True
+    scores, expected = tastes @ vectors.T + popularity, []
+    for user, own in enumerate(scores):
+        best = [int(n) for n in np.argsort(-own, kind="stable") if not is_seen[user, n]][:5]
+        expected += [(str(user), rank, n, float(own[n])) for rank, n in enumerate(best, 1)]
+
+    tasting = [(str(user), taste) for user, taste in enumerate(tastes.tolist())]
+    users = frame(spark, "user_id string, vector array<double>", tasting)
+    visits = [(str(user), place) for user, place in np.argwhere(is_seen).tolist()]
+    visited = frame(spark, "user_id string, place long", visits)
+    shops = zip(range(95), vectors.tolist(), popularity.tolist(), strict=True)
+    ranking = frame(spark, "place long, vector array<double>, popularity double", shops)
+    collected, to_arrow = [], type(ranking).toArrow
+
+    def collect_and_note(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(ranking), "toArrow", collect_and_note)
+    monkeypatch.setattr(recommendations, "BLOCK_BUSINESSES", 20)
+    monkeypatch.setattr(recommendations, "GROUP_USERS", 8)
+    found = recommendations._best_places(users, visited, ranking, 5)
+    assert sum(map(len, collected)) == 20
+    assert_same_rows(found.select("user_id", "rank", "place", "affinity"), expected)
+
+
 def test_recommendations_find_more_liked_businesses_than_popularity(spark, medium_folder):
     reviews = Tables(spark, medium_folder).reviews.dropna(subset=["user_id", "business_id"])
     is_held_out = F.pmod(F.xxhash64("user_id", "business_id"), 5) == 0
