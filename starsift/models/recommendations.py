@@ -4,10 +4,10 @@ Every rating is a link whose weight grows with its stars. A few rounds of power
 leading singular vectors of the degree-normalised links, at a cost in proportion to their number. A
 business's affinity for a user is the product of their factors, plus a term for its popularity.
 
-Users are not scored against all businesses. They go through them from the most popular down, and
-stop as soon as a bound shows that none of the rest could enter their list, so the lists are exact.
-Only the most popular block is broadcast. It gives each user a floor, and a shuffle brings users
-together with the later blocks that could beat theirs.
+Users are not scored against all businesses. They go through them from the most promising down,
+by popularity and length of vector together, and stop as soon as a bound shows that none of the rest
+could enter their list, so the lists are exact. Only the first block is broadcast. It gives each
+user a floor, and a shuffle brings users together with the later blocks that could beat theirs.
 """
 
 import math
@@ -33,7 +33,7 @@ from starsift.workspace import stage_table
 # A task holds a block of businesses and about a group of users, and scores a page at a time.
 BLOCK_BUSINESSES = 1 << 16
 GROUP_USERS = 1 << 14
-_PAGE_BUSINESSES = 512
+_PAGE_BUSINESSES = 128
 
 _FACTORS = [f"factor_{number}" for number in range(32)]
 _ITERATIONS = 4
@@ -44,6 +44,8 @@ _POPULARITY_WEIGHT = 2.0
 _NOISE = 1e-4
 # Affinities are compared to this many decimals, so that the order of summing changes no rank.
 _DIGITS = 10
+# Keeps floating-point noise from making a bound stricter than it may be.
+_SLACK = 1 + 1e-12
 
 
 def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -126,24 +128,34 @@ def _orthonormal_basis(businesses: DataFrame) -> np.ndarray:
 
 def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """``(user_id, place, affinity, rank)``, from the first block and all that could beat it."""
-    block = F.floor(F.col("place") / BLOCK_BUSINESSES).cast("int")
-    ranking, visited = (rows.withColumn("block", block) for rows in (ranking, visited))
-    seen = visited.groupBy(USER, "block").agg(F.collect_list("place").alias("seen"))
-    peaks = sorted(ranking.groupBy("block").agg(F.max(_length()), F.max("popularity")).collect())
-    searching = users.select(
-        USER,
-        F.coalesce("vector", F.lit([0.0] * len(_FACTORS))).alias("vector"),
-        F.lit([-1] * k).cast("array<long>").alias("place"),
-        F.lit([-np.inf] * k).alias("affinity"),
-    )
-    if not peaks:
-        return _entries(searching)
-    rest = np.max([(0, 0, -np.inf), *peaks[1:]], axis=0)[1:]
-    offers = _Offers.of(ranking.where("block = 0").toArrow().sort_by("place"), *rest)
-    lists = Scratch(users.sparkSession, "recommendations").save(
-        _with_offers(searching.join(seen.where("block = 0"), USER, "left"), offers),
-        n_open=F.count_if("is_open"),
-    )
+    empty_list = {"place": F.lit([-1] * k).cast("array<long>"), "affinity": F.lit([-np.inf] * k)}
+    vector = F.coalesce("vector", F.lit([0.0] * len(_FACTORS))).alias("vector")
+    with Scratch(users.sparkSession, "recommendations") as scratch:
+        tastes = scratch.save(users.select(USER, vector), reach=F.avg(_length()))
+        ranking = _in_search_order(ranking, tastes.totals["reach"])
+        by_block = ranking.groupBy("block")
+        peaks = sorted(by_block.agg(F.max("length"), F.max("popularity")).collect())
+        if not peaks:
+            return _entries(scratch.keep(tastes).rows.withColumns(empty_list))
+        seen = (
+            visited.join(ranking.select("place", "turn", "block"), "place")
+            .groupBy(USER, "block")
+            .agg(F.collect_list("turn").alias("seen"))
+        )
+        rest = np.max([(0, 0, -np.inf), *peaks[1:]], axis=0)[1:]
+        offers = _Offers.of(ranking.where("block = 0").toArrow(), *rest)
+        cores = users.sparkSession.sparkContext.defaultParallelism
+        searching = (
+            tastes.rows.repartition(max(cores, math.ceil(tastes.n_rows / GROUP_USERS)), USER)
+            .join(seen.where("block = 0"), USER, "left")
+            .withColumns(empty_list)
+        )
+        vector_if_open = F.when(F.col("is_open"), F.col("vector"))
+        lists = scratch.save(
+            _with_offers(searching, offers).withColumn("vector", vector_if_open),
+            n_open=F.count_if("is_open"),
+        )
+        scratch.keep(lists)
     settled = _entries(lists.rows.where("NOT is_open"))
     if not lists.totals["n_open"]:
         return settled
@@ -152,10 +164,25 @@ def _best_places(users: DataFrame, visited: DataFrame, ranking: DataFrame, k: in
     return settled.unionByName(merged)
 
 
+def _in_search_order(ranking: DataFrame, reach: float) -> DataFrame:
+    """Each business's ``turn`` and ``block``, by the most it could score at this length of taste.
+
+    By popularity alone, one long vector far down would keep every list open until its turn.
+    """
+    promise = F.col("length") * reach + F.col("popularity")
+    turn = F.col("rank") - 1
+    return stage_table(
+        rank_all(ranking.withColumn("length", _length()), [promise.desc(), "place"])
+        .withColumns({"turn": turn, "block": F.floor(turn / BLOCK_BUSINESSES).cast("int")})
+        .select("block", "turn", "place", "vector", "length", "popularity")
+    )
+
+
 def _later_entries(lists: Saved, seen: DataFrame, ranking: DataFrame, peaks: list) -> DataFrame:
     """What each block after the first would add to the open lists.
 
-    ``peaks`` has each block's number, longest vector and highest popularity.
+    ``peaks`` has each block's number, longest vector and highest popularity. A block is copied once
+    for each group of the users who need it, and there are as many tasks as such copies.
     """
     numbers, lengths, popularity = (F.lit(list(values)) for values in zip(*peaks, strict=True))
 
@@ -166,28 +193,36 @@ def _later_entries(lists: Saved, seen: DataFrame, ranking: DataFrame, peaks: lis
     def search_cell(users: pa.Table, block: pa.Table) -> pa.Table:
         kinds = pa.string(), pa.list_(pa.int64()), pa.list_(pa.float64())
         schema = pa.schema(zip([USER, "place", "affinity"], kinds, strict=True))
-        offers, found = _Offers.of(block.sort_by("place"), 0, -np.inf), []
+        offers, found = _Offers.of(block, 0, -np.inf), []
         for batch in users.to_batches():
             for ids, _, places, affinities, _ in map(offers.improve, pieces(batch)):
-                found.append(pa.record_batch([ids, places, affinities], schema=schema))
+                added = np.where(np.isin(places, offers.places), affinities, -np.inf)
+                found.append(pa.record_batch([ids, places, list(added)], schema=schema))
         return pa.Table.from_batches(found, schema)
 
-    n_groups = math.ceil(lists.totals["n_open"] / GROUP_USERS)
     visitors = (
         lists.rows.where("is_open")
-        .withColumns({"reach": _length(), "group": F.pmod(F.hash(USER), F.lit(n_groups))})
+        .withColumn("reach", _length())
         .withColumn("block", F.explode(F.filter(numbers, is_needed)))
     )
-    cell = ["block", "group"]
-    cells = stage_table(visitors.select(cell).distinct())
-    hosts = ranking.join(cells, "block").select(*cell, "place", "vector", "popularity")
+    n_visitors = dict(visitors.groupBy("block").count().collect())
+    groups = [math.ceil(n_visitors.get(block, 0) / GROUP_USERS) for block in range(len(peaks))]
+    n_groups = F.lit(groups)[F.col("block")]
+    cell, n_cells = ["block", "group"], max(sum(groups), 1)
+    hosts = (
+        ranking.where(n_groups > 0)
+        .withColumn("group", F.explode(F.sequence(F.lit(0), n_groups - 1)))
+        .repartition(n_cells, *cell)
+    )
     improved = (
         visitors.join(seen, [USER, "block"], "left")
+        .withColumn("group", F.pmod(F.xxhash64(USER), n_groups).cast("int"))
+        .repartition(n_cells, *cell)
         .groupBy(*cell)
         .cogroup(hosts.groupBy(*cell))
         .applyInArrow(search_cell, f"{USER} string, place array<long>, affinity array<double>")
     )
-    return _entries(improved).where(F.col("place") >= BLOCK_BUSINESSES)
+    return _entries(improved)
 
 
 def _length() -> Column:
@@ -206,39 +241,55 @@ def _entries(lists: DataFrame) -> DataFrame:
 class _Offers:
     """A block of businesses. Each bound holds for all businesses from that one on, in any block."""
 
+    first_turn: int
     places: np.ndarray
     vectors: np.ndarray
-    length_bounds: np.ndarray
     popularity: np.ndarray
+    length_bounds: np.ndarray
+    popularity_bounds: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table, rest_length: float, rest_popularity: float) -> "_Offers":
-        vectors = _rows(block["vector"].combine_chunks())
-        lengths = np.append(np.linalg.norm(vectors, axis=1), rest_length)
-        popularity = np.append(block["popularity"].to_numpy(), rest_popularity)
-        bounds = np.maximum.accumulate(lengths[::-1])[::-1]
-        return cls(block["place"].to_numpy(), vectors, bounds, popularity)
+        block = block.sort_by("turn")
+
+        def bounds(name: str, rest: float) -> np.ndarray:
+            return np.maximum.accumulate(np.append(block[name].to_numpy(), rest)[::-1])[::-1]
+
+        return cls(
+            block["turn"][0].as_py(),
+            block["place"].to_numpy(),
+            _rows(block["vector"].combine_chunks()),
+            block["popularity"].to_numpy(),
+            bounds("length", rest_length),
+            bounds("popularity", rest_popularity),
+        )
 
     def improve(self, users: pa.RecordBatch) -> tuple:
         """The users' lists after this block, and whether they may still change."""
         tastes = _rows(users["vector"])
         places, affinities = _rows(users["place"]), _rows(users["affinity"])
-        reach, k = np.linalg.norm(tastes, axis=1), places.shape[1]
+        reach, k = np.linalg.norm(tastes, axis=1) * _SLACK, places.shape[1]
         visitors = users["seen"].value_parent_indices().to_numpy()
-        visits = users["seen"].flatten().to_numpy() - self.places[0]
+        visits = users["seen"].flatten().to_numpy() - self.first_turn
 
         def is_open(start: int) -> np.ndarray:
-            return affinities[:, -1] < reach * self.length_bounds[start] + self.popularity[start]
+            # A business that only equals the floor may still win the tie by its place.
+            bound = reach * self.length_bounds[start] + self.popularity_bounds[start]
+            return (affinities[:, -1] <= np.round(bound, _DIGITS)) & (bound > -np.inf)
 
         for start in range(0, len(self.places), _PAGE_BUSINESSES):
             page = slice(start, min(start + _PAGE_BUSINESSES, len(self.places)))
             rows = np.flatnonzero(asks := is_open(start))
+            if not len(rows):
+                break
             scores = np.round(tastes[rows] @ self.vectors[page].T + self.popularity[page], _DIGITS)
             known = asks[visitors] & (visits >= page.start) & (visits < page.stop)
             scores[np.searchsorted(rows, visitors[known]), visits[known] - start] = -np.inf
+            gains = scores.max(axis=1) >= affinities[rows, -1]
+            rows, scores = rows[gains], scores[gains]
             offered = np.hstack([places[rows], np.broadcast_to(self.places[page], scores.shape)])
             scores = np.hstack([affinities[rows], scores])
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            order = np.lexsort((offered, -scores))[:, :k]
             places[rows] = np.take_along_axis(offered, order, axis=1)
             affinities[rows] = np.take_along_axis(scores, order, axis=1)
         return users[USER], users["vector"], list(places), list(affinities), is_open(-1)

@@ -210,6 +210,38 @@ def test_recommendations_are_exact_with_only_the_first_block_collected(
     assert_same_rows(found.select("user_id", "rank", "place", "affinity"), expected)
 
 
+def niche_search(spark, n_users):
+    """Users who like the least popular of 60 businesses best, and have seen the most popular."""
+    users = spark.range(n_users).selectExpr("string(id) user_id", "array_repeat(1d, 32) vector")
+    ranking = spark.range(60).selectExpr(
+        "id place", "array_repeat(if(id = 59, 4d, 0d), 32) vector", "double(60 - id) popularity"
+    )
+    visited = users.selectExpr("user_id", "0L place")
+    found = recommendations._best_places(users, visited, ranking, 3)
+    expected = [(1, 59, n_users), (2, 1, n_users), (3, 2, n_users)]
+    assert_same_rows(found.groupBy("rank", "place").count(), expected)
+
+
+def test_one_unpopular_favourite_does_not_keep_the_lists_open(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_BUSINESSES", 20)
+    monkeypatch.setattr(recommendations, "_later_entries", lambda *_: pytest.fail("still open"))
+    niche_search(spark, 10)
+
+
+def test_a_task_scores_about_one_group_of_users(spark, monkeypatch):
+    sizes, with_offers = [], recommendations._with_offers
+
+    def offer_and_note(users, offers):
+        tasks = users.select(F.spark_partition_id(), "seen").collect()
+        sizes.extend(Counter(task for task, _ in tasks).values())
+        return with_offers(users, offers)
+
+    monkeypatch.setattr(recommendations, "_with_offers", offer_and_note)
+    monkeypatch.setattr(recommendations, "GROUP_USERS", 100)
+    niche_search(spark, 2000)
+    assert sum(sizes) == 2000 and max(sizes) < 150
+
+
 def test_recommendations_find_more_liked_businesses_than_popularity(spark, medium_folder):
     reviews = Tables(spark, medium_folder).reviews.dropna(subset=["user_id", "business_id"])
     is_held_out = F.pmod(F.xxhash64("user_id", "business_id"), 5) == 0
