@@ -15,7 +15,7 @@ from starsift.operators.ranking import top_k, top_k_per_group
 from starsift.operators.reviews import dated, rated, with_known
 from starsift.operators.skew import join_skewed
 from starsift.operators.stopwords import remove_stopwords, remove_stopwords_from_lists
-from starsift.workspace import checkpoint, stage_table
+from starsift.workspace import checkpoint, stage_table, tasks_sized_by_text
 
 
 def tokens(reviews: DataFrame, *keys: str) -> DataFrame:
@@ -55,6 +55,7 @@ def words_per_business(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     A task seldom reads two reviews of one business, so these counts would hardly combine, and a
     row per word weighs several times as much as the text. The texts are therefore moved and then
     counted in place. Only hot businesses, whose counts do combine, are counted where they are read.
+    Run it within :func:`tasks_sized_by_text` to bound the counts that one task holds.
     """
     texts = with_known(reviews, "business_id").select("business_id", "text")
     hot = skew.hot_keys(texts, "business_id", F.sum(F.octet_length("text")), skew.HOT_BYTES)
@@ -209,13 +210,15 @@ def top_phrases_by_stars(reviews: DataFrame, stopwords: DataFrame, k: int) -> Da
 
 def business_keywords(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` most distinctive words by TF-IDF, its reviews being one document."""
-    counts = stage_table(words_per_business(reviews, stopwords))
-    n_documents = counts.agg(F.count_distinct("business_id")).scalar()
-    # Staging tells Spark the true size of the vocabulary before it chooses how to join.
-    vocabulary = stage_table(counts.groupBy("word").agg(F.count("*").alias("n_businesses")))
-    scored = counts.join(vocabulary, "word").withColumn(
-        "score", F.col("n_occurrences") * F.log(n_documents / F.col("n_businesses"))
-    )
-    # Scores that differ only by floating-point noise tie, and are then ordered by word.
-    best = top_k_per_group(scored, ["business_id"], [F.round("score", 6).desc(), "word"], k)
+    with tasks_sized_by_text(reviews):
+        counts = stage_table(words_per_business(reviews, stopwords))
+        n_documents = counts.agg(F.count_distinct("business_id")).scalar()
+        # Staging tells Spark the true size of the vocabulary before it chooses how to join.
+        vocabulary = stage_table(counts.groupBy("word").agg(F.count("*").alias("n_businesses")))
+        scored = counts.join(vocabulary, "word").withColumn(
+            "score", F.col("n_occurrences") * F.log(n_documents / F.col("n_businesses"))
+        )
+        # Scores that differ only by floating-point noise tie, and are then ordered by word.
+        order = [F.round("score", 6).desc(), "word"]
+        best = stage_table(top_k_per_group(scored, ["business_id"], order, k))
     return best.select("business_id", "rank", "word", "n_occurrences", "n_businesses", "score")
