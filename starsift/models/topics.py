@@ -22,7 +22,7 @@ from starsift.operators.ranking import top_k_per_group
 from starsift.operators.reviews import with_known
 from starsift.operators.words import words_per_business
 from starsift.workers import Batches, map_pieces
-from starsift.workspace import stage_table
+from starsift.workspace import stage_table, tasks_sized_by_text
 
 TOPIC_WORD, BUSINESS_TOPIC = "topic_word", "business_topic"
 
@@ -71,20 +71,22 @@ def review_topics(
     """
     require_at_least(1, n_topics=n_topics, iterations=iterations)
     slot = F.pmod(F.hash("word"), F.lit(_N_SLOTS)).alias("slot")
-    counts = stage_table(words_per_business(reviews, stopwords).select("*", slot))
     total = F.sum("n_occurrences").alias("n")
+    with tasks_sized_by_text(reviews):
+        counts = stage_table(words_per_business(reviews, stopwords).select("*", slot))
+        vocabulary = stage_table(counts.groupBy("word", "slot").agg(total))
+        bags = stage_table(
+            counts.groupBy("business_id", "slot")
+            .agg(total)
+            .groupBy("business_id")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("bag"))
+        )
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     businesses = with_known(reviews, "business_id").select("business_id").distinct()
-    in_use = counts.groupBy("slot").agg(total).toArrow().sort_by("slot")
+    in_use = vocabulary.groupBy("slot").sum("n").toArrow().sort_by("slot")
     if not len(in_use):
         return _business_rows(businesses.withColumn("mix", even_mix))
 
-    bags = stage_table(
-        counts.groupBy("business_id", "slot")
-        .agg(total)
-        .groupBy("business_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("bag"))
-    )
     slots, totals = (column.to_numpy() for column in in_use.columns)
     noise = np.random.default_rng(seed).exponential(size=(n_topics, len(slots)))
     model = _Topics(slots, totals, _as_shares(noise * totals))
@@ -104,7 +106,6 @@ def review_topics(
         for batch in batches:
             yield batch["business_id"], shared.value.explain(batch["bag"])[0].T.tolist()
 
-    vocabulary = counts.groupBy("word", "slot").agg(total)
     weights = map_pieces(vocabulary, weigh_words, "topic int, item string, weight double")
     leading = top_k_per_group(weights, ["topic"], [F.desc("weight"), "item"], n_leading_words)
     mixes = map_pieces(bags, find_mixes, "business_id string, mix array<double>")

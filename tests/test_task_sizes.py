@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from starsift import workspace
+from starsift.models.topics import review_topics
 from starsift.operators import words
 
 
@@ -40,3 +41,7 @@ def assert_tasks_follow_text(spark, configure, monkeypatch):
 
 def test_keywords(assert_tasks_follow_text, stopwords):
     assert_tasks_follow_text(lambda reviews: words.business_keywords(reviews, stopwords, 5))
+
+
+def test_topics(assert_tasks_follow_text, stopwords):
+    assert_tasks_follow_text(lambda reviews: review_topics(reviews, stopwords, iterations=1))
