@@ -146,7 +146,8 @@ def top_words_per_category(
         .agg(F.sum("n_occurrences").alias("n_occurrences"))
     )
     best = top_k_per_group(counts, ["category"], [F.desc("n_occurrences"), "word"], k)
-    return best.select("category", "rank", "word", "n_occurrences")
+    with tasks_sized_by_text(reviews):
+        return stage_table(best.select("category", "rank", "word", "n_occurrences"))
 
 
 def yearly_top_users_and_words(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:

@@ -45,3 +45,11 @@ def test_keywords(assert_tasks_follow_text, stopwords):
 
 def test_topics(assert_tasks_follow_text, stopwords):
     assert_tasks_follow_text(lambda reviews: review_topics(reviews, stopwords, iterations=1))
+
+
+def test_top_words_per_category(assert_tasks_follow_text, stopwords):
+    def top_words(reviews):
+        businesses = reviews.selectExpr("business_id", "'Soups' AS categories")
+        return words.top_words_per_category(reviews, businesses, stopwords, 5)
+
+    assert_tasks_follow_text(top_words)
