@@ -13,7 +13,7 @@ from starsift.operators.stopwords import remove_stopwords_from_lists
 from starsift.operators.versions import greatest_per_key
 from starsift.scratch import Scratch
 from starsift.sources.files import Files, replacing
-from starsift.workspace import stage_table
+from starsift.workspace import stage_table, tasks_sized_by_text
 
 # The usual BM25 constants: how quickly repeats of a word stop helping, and how much length counts.
 _SATURATION = 1.2
@@ -27,7 +27,7 @@ class ReviewIndex:
 
     The postings of a review are written by the task that reads it, so building never shuffles them
     and a common word loads no task more than another. Each file is sorted by word, which lets a
-    search skip to the pages of its words.
+    search skip to the pages of its words, and covers a bounded share of the text.
     """
 
     spark: SparkSession
@@ -37,7 +37,7 @@ class ReviewIndex:
         """Replace the index with one of the latest text of every review."""
         latest = greatest_per_key(reviews, "review_id", ("received_at", "text"))
         split = latest.select("review_id", words("version.text").alias("words"))
-        with Scratch(self.spark, "word-lists") as scratch:
+        with Scratch(self.spark, "word-lists") as scratch, tasks_sized_by_text(reviews):
             lists = remove_stopwords_from_lists(split, stopwords)
             lists = lists.select("review_id", F.sort_array("words").alias("words"))
             saved = scratch.save(lists, n_words=F.sum(F.size("words")))

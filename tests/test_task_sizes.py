@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from starsift import workspace
+from starsift.jobs.search import ReviewIndex
 from starsift.models.topics import review_topics
 from starsift.operators import words
 
@@ -53,3 +54,12 @@ def test_top_words_per_category(assert_tasks_follow_text, stopwords):
         return words.top_words_per_category(reviews, businesses, stopwords, 5)
 
     assert_tasks_follow_text(top_words)
+
+
+def test_search_index(assert_tasks_follow_text, spark, stopwords, tmp_path):
+    def search(reviews):
+        index = ReviewIndex(spark, str(tmp_path / "index"))
+        index.build(reviews, stopwords)
+        return index.search(["soup"], 5)
+
+    assert_tasks_follow_text(search)
