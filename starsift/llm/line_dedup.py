@@ -243,7 +243,7 @@ def _all_but_first(scratch: Scratch, places: DataFrame) -> Saved:
     place = F.struct("id", "line_no", "print")
     firsts = scratch.save(places.groupBy("root").agg(F.min(place).alias("first")))
     return scratch.save(
-        places.join(firsts.lookup, "root")
+        places.join(firsts.light_lookup, "root")
         .where(place != F.col("first"))
         .groupBy(*KEY)
         .agg(F.collect_set("line_no").alias("line_nos"))

@@ -80,7 +80,7 @@ def link_stars(scratch: Scratch, members: Saved, comparison: Comparison) -> Save
     for attempt in itertools.count(1):
         if not members.n_rows:
             break
-        sketched = with_root(members.rows, roots).join(comparison.sketches.lookup, "node")
+        sketched = with_root(members.rows, roots).join(comparison.sketches.light_lookup, "node")
         pairs = scratch.save(_star_pairs(sketched, comparison.plausible))
         if pairs.n_rows:
             roots = unite(scratch, roots, comparison.confirm(pairs))

@@ -2,6 +2,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm.line_dedup import dedup_lines
 from starsift.scratch import Scratch
@@ -109,3 +110,14 @@ def test_no_step_leaves_the_jvm(spark, rng, monkeypatch):
     for rows in frames:
         plan = rows._jdf.queryExecution().analyzed().toString()
         assert not re.search("Python|Pandas|InArrow|UDF|Cross", plan)
+
+
+def test_tables_near_the_limit_are_broadcast_only_to_keep_texts_in_place(spark, rng, monkeypatch):
+    sent, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.update(rows.columns) or broadcast(rows))
+    monkeypatch.setattr("starsift.scratch.BROADCAST_BYTES", 8000)
+    lines = [prose(rng, 80) for _ in range(40)]
+    texts = [f"{line}\n{line}{'s' * (number % 2)}" for number, line in enumerate(lines)]
+    result = dedup_lines(docs_frame(spark, enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(lines)))
+    assert {"text_from", "line_nos"} <= sent and not {"sketch", "first"} & sent
