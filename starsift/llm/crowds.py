@@ -5,16 +5,22 @@ other would be quadratic. Put the shingles in order, rarest first. Two members h
 common than what each has left from their first shared shingle on. If that shingle is rare, they
 meet in a small bucket of its holders. If not, they are similar through common shingles alone, and a
 member with too few of those can leave the large bucket. No link is lost either way.
+
+Most of a crowd's shingles are its core: the passage or the original that its members share. These
+count as common from the start, so only what a member has beyond a core is listed and counted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.rows import let
 from starsift.operators.ranking import top_k_per_group
 from starsift.scratch import Saved, Scratch
 
 # A bucket with more members than this is crowded, and a shingle with more holders is common.
 CROWD = 64
+# This many members of a bucket vote on its core. A poor vote costs time, but no link.
+_VOTERS = 5
 # Keeps floating-point noise from making a bound stricter than it may be.
 _SLACK = 1e-6
 
@@ -29,10 +35,11 @@ def thin_out(scratch: Scratch, members: DataFrame, sets: DataFrame, similarity:
     The most typical member of a bucket becomes a further hub, as most others are similar to it.
     """
     sized = scratch.save(sets.withColumn("size", F.size("shingles").cast("long")))
-    rare = scratch.save(_rare_buckets(sized.rows))
+    cores = _cores(scratch, members, sized.rows)
+    rare = scratch.save(_rare_buckets(_beyond_core(scratch, members, sized.rows, cores), cores))
     n_rare = rare.rows.groupBy("node").agg(F.sum("n_shingles").alias("n_rare"))
     nodes = scratch.save(sized.rows.select("node", "size").join(n_rare, "node", "left").fillna(0))
-    scratch.drop(sized)
+    scratch.drop(sized, cores)
 
     large = members.join(nodes.lookup, "node").withColumn("reach", _reach("n_rare", similarity))
     staying = (
@@ -49,19 +56,47 @@ def thin_out(scratch: Scratch, members: DataFrame, sets: DataFrame, similarity:
     return staying.select(columns).union(small.select(columns))
 
 
-def _rare_buckets(sets: DataFrame) -> DataFrame:
+def _cores(scratch: Scratch, members: DataFrame, sets: DataFrame) -> Saved:
+    """The ``core`` of each bucket: the shingles that most of its voters have."""
+
+    def majority(votes: Column) -> Column:
+        return F.filter(votes, lambda shingle, at: shingle == F.get(votes, at + _VOTERS // 2))
+
+    voters = top_k_per_group(members.select("bucket", "node"), ["bucket"], ["node"], _VOTERS)
+    sorted_votes = F.sort_array(F.flatten(F.collect_list("shingles")))
+    return scratch.save(
+        sets.join(scratch.save(voters).lookup, "node")
+        .groupBy("bucket")
+        .agg(F.array_distinct(let(sorted_votes, majority)).alias("core"))
+    )
+
+
+def _beyond_core(scratch: Scratch, members: DataFrame, sets: DataFrame, cores: Saved) -> DataFrame:
+    """The ``shingles`` of each node without the core of its largest bucket."""
+    largest = F.max_by("bucket", F.struct("crowd", "bucket")).alias("bucket")
+    homes = scratch.save(members.groupBy("node").agg(largest))
+    return (
+        sets.join(homes.lookup, "node")
+        .join(cores.lookup, "bucket")
+        .select("node", F.array_except("shingles", "core").alias("shingles"))
+    )
+
+
+def _rare_buckets(sets: DataFrame, cores: Saved) -> DataFrame:
     """A bucket for the ``n_shingles`` rare shingles that have exactly the same holders.
 
     A member has ``n_rarer`` shingles that come before those. One holder too many proves a shingle
-    common, so no task passes on more than that.
+    common, so no task passes on more than that. A shingle of any core is common for all members,
+    since ``sets`` lacks some of its holders; a null node, which sorts first, marks it.
     """
     uses = sets.select("node", F.explode("shingles").alias("shingle"))
+    marks = cores.rows.selectExpr("NULL AS node", "explode(core) AS shingle")
     rarest_first = Window.partitionBy("node").orderBy("crowd", "bucket")
     return (
-        top_k_per_group(uses, ["shingle"], ["node"], CROWD + 1)
+        top_k_per_group(uses.union(marks), ["shingle"], ["node"], CROWD + 1)
         .groupBy("shingle")
-        .agg(F.sort_array(F.collect_list("node")).alias("holders"))
-        .where(F.size("holders") <= CROWD)
+        .agg(F.sort_array(F.collect_list("node")).alias("holders"), F.count("*").alias("n_rows"))
+        .where((F.size("holders") <= CROWD) & (F.size("holders") == F.col("n_rows")))
         .groupBy("holders")
         .count()
         .selectExpr("xxhash64(holders)", "explode(holders)", "size(holders)", "count")

@@ -4,7 +4,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from starsift.llm import star_edges
+from starsift.llm import crowds, star_edges
 from starsift.scratch import Scratch
 from tests.llm.corpus import first_similar
 from tests.samples import frame
@@ -73,3 +73,31 @@ def test_thinning_out_loses_no_link_near_the_threshold(spark, rng, as_if_large):
     expected = first_similar(sets, SIMILARITY)
     assert 50 < len(set(expected)) < 350
     assert link_buckets(spark, sets)[0] == expected
+
+
+def test_only_the_edits_of_near_copies_are_listed(spark, rng, monkeypatch):
+    listed, top_k = [], crowds.top_k_per_group
+
+    def count_and_trim(rows, groups, order, k):
+        if groups == ["shingle"]:
+            listed.append(rows.count())
+        return top_k(rows, groups, order, k)
+
+    monkeypatch.setattr(crowds, "top_k_per_group", count_and_trim)
+    fresh, edits = itertools.count(1000), rng.choices([5, 10, 15, 60], [3, 3, 3, 1], k=200)
+    sets = [{*rng.sample(range(300), 300 - n), *itertools.islice(fresh, n)} for n in edits]
+    assert link_buckets(spark, sets)[0] == first_similar(sets, SIMILARITY)
+    assert 0 < sum(listed) < 2 * sum(edits)
+
+
+def test_the_core_of_one_bucket_is_not_taken_for_rare_in_another(spark):
+    fresh, one, other = itertools.count(1000), set(range(20)), set(range(20, 40))
+    passages = [one] * 70 + [other] * 100
+    sets = [one | other] * 2 + [own.union(itertools.islice(fresh, 40)) for own in passages]
+    places = [(0, node, 72, False) for node in range(72)]
+    places += [(1, node, 101, False) for node in [0, *range(72, 172)]]
+    members = frame(spark, "bucket long, node long, crowd long, is_hub boolean", places)
+    rows = frame(spark, "node long, shingles array<long>", enumerate(map(sorted, sets)))
+    with Scratch(spark, "test") as scratch:
+        left = crowds.thin_out(scratch, members, rows, SIMILARITY).where("bucket = 0")
+        assert sorted(left.select("node", "size", "reach").collect()) == [(0, 40, 53), (1, 40, 53)]
