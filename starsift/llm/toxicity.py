@@ -196,11 +196,11 @@ def _count_texts(texts: DataFrame, wanted: np.ndarray, at_least: int) -> list[np
 
     def count(batches: Batches) -> Iterator[tuple]:
         is_wanted = np.unpackbits(packed).view(bool)
-        counts = np.zeros(_N_SLOTS + 1, np.int64)
+        counts = np.zeros(_N_SLOTS + 1, np.uint32)
         for batch in batches:
             words, slots, n_words = _features(batch["text"], is_wanted)
             pairs = distinct(_owners(n_words)[words] << _SLOT_BITS | slots)
-            np.add.at(counts, pairs & _N_SLOTS - 1, 1)
+            np.add.at(counts, pairs & _N_SLOTS - 1, np.uint32(1))
             counts[_N_SLOTS] += len(batch)
         slots = np.flatnonzero(counts)
         yield slots, counts[slots]
