@@ -10,7 +10,7 @@ import base64
 import itertools
 import math
 from array import array
-from collections import defaultdict
+from collections import deque
 from collections.abc import Mapping
 from functools import cached_property, partial
 
@@ -25,15 +25,23 @@ from pyspark.sql import functions as F
 from starsift.llm.letters import decoded
 from starsift.llm.rows import utf8, with_fields
 from starsift.sources.files import Files
-from starsift.workers import column_function
+from starsift.workers import column_function, release_freed_memory
 
 # The usual pattern for cutting text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a worker remembers at most: pairs of tokens, pieces, and the length of such a piece.
+# What a worker remembers at most: pairs of tokens, pieces, and the length of such a piece. The
+# memos are flat arrays. As Python objects they would be several times as large, and their memory
+# would stay with the worker when it goes on to other jobs.
 _MEMO_PAIRS = 1 << 20
 _MEMO_PIECES = 1 << 18
 _MEMO_CHARS = 64
+_BLOCK_PIECES = 1 << 14
+
+# Stands for the token before the first one.
+_START = -1
+# Above every id, so that no two pairs get one number, and irregular, so that they spread evenly.
+_PAIR_STRIDE = 0x9E3779B1
 
 _ROUND_TRIP = "struct<token_ids: array<int>, decoded: binary>"
 
@@ -47,6 +55,8 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if min(ranks.values()) < 0:
+            raise ValueError("ranks must not be negative")
         # In Latin-1 every byte is one character, which is what the automaton works on.
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.pattern = pattern
@@ -59,11 +69,13 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of UTF-8 texts."""
+        # Arrow would otherwise hold on to the working arrays of several earlier calls.
+        release_freed_memory()
         split = partial(regex.compile(self.pattern).findall, concurrent=False)
-        packed = [b"".join(map(self._encoder.__getitem__, split(text))) for text in decoded(texts)]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        ends = itertools.accumulate((len(text) // ids.itemsize for text in packed), initial=0)
-        return pa.ListArray.from_arrays(list(ends), ids)
+        pieces = pa.array(map(split, decoded(texts)), pa.list_(pa.string()), size=len(texts))
+        coded = pieces.values.dictionary_encode()
+        ids = self._encoder.encode(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         """The bytes of sequences of ids; null if a sequence is null or holds an unknown id."""
@@ -74,8 +86,8 @@ class Vocabulary:
         return pc.binary_join(lists, b"")
 
     @cached_property
-    def _encoder(self) -> "_Backtracker":
-        return _Backtracker(self.ranks)
+    def _encoder(self) -> "_RecentPieces":
+        return _RecentPieces(_Backtracker(self.ranks))
 
     @cached_property
     def _tokens_by_id(self) -> tuple[pa.Array, pa.Array]:
@@ -119,16 +131,44 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
     return with_fields(docs, both(utf8(text_col)))
 
 
-class _Backtracker(dict):
-    """Maps a piece of text to its ids as C integers, working them out when first asked.
+class _RecentPieces:
+    """Remembers the ids of short pieces of text in blocks, and forgets the oldest block first."""
 
-    Tokens are Latin-1 strings here. Only short pieces are remembered.
-    """
+    def __init__(self, backtracker: "_Backtracker"):
+        self._backtracker = backtracker
+        self._empty = self._work_out(pa.array([], pa.string()))
+        self._blocks = deque([self._empty], maxlen=_MEMO_PIECES // _BLOCK_PIECES)
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces."""
+        memo = pa.Table.from_batches(self._blocks)
+        known = memo.filter(pc.is_in(memo["piece"], pieces))
+        new = self._work_out(pieces.filter(pc.invert(pc.is_in(pieces, known["piece"]))))
+        self._remember(new.filter(pc.less_equal(pc.utf8_length(new["piece"]), _MEMO_CHARS)))
+        found = pa.concat_batches([*known.to_batches(), new])
+        return found["ids"].take(pc.index_in(pieces, found["piece"]))
+
+    def _remember(self, rows: pa.RecordBatch) -> None:
+        while len(rows):
+            if len(self._blocks[-1]) == _BLOCK_PIECES:
+                self._blocks.append(self._empty)
+            room = _BLOCK_PIECES - len(self._blocks[-1])
+            self._blocks[-1], rows = pa.concat_batches([self._blocks[-1], rows[:room]]), rows[room:]
+
+    def _work_out(self, pieces: pa.Array) -> pa.RecordBatch:
+        ids = list(map(self._backtracker.encode, pieces.to_pylist()))
+        return pa.record_batch({"piece": pieces, "ids": pa.array(ids, pa.list_(pa.int32()))})
+
+
+class _Backtracker:
+    """Works out the ids of a piece of text. Tokens are Latin-1 strings here."""
 
     def __init__(self, ranks: Mapping[str, int]):
         self._ranks, self._reach = ranks, max(map(len, ranks))
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._compatible, self._n_pairs = defaultdict(dict), 0
+        # Each pair of ids has a positive number, and its slot holds that number if the tokens stay
+        # apart, or the negative if they do not. A later pair with the same slot takes it over.
+        self._verdicts = array("q", [0]) * _MEMO_PAIRS
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         # For each path through the automaton, the longest token that it starts with.
         self._longest: dict[str, _Match] = {"": None}
@@ -139,19 +179,14 @@ class _Backtracker(dict):
                 match = self._longest.setdefault(token[:length], match)
             self._longest[token] = ranks[token], len(token), match
 
-    def __missing__(self, piece: str) -> bytes:
+    def encode(self, piece: str) -> list[int]:
         data = piece.encode().decode("latin-1")
         # A piece that is in the vocabulary is one token as it stands.
-        ids = array("i", [self._ranks[data]] if data in self._ranks else self._ids(data)).tobytes()
-        if len(self) >= _MEMO_PIECES:
-            self.clear()
-        if len(piece) <= _MEMO_CHARS:
-            self[piece] = ids
-        return ids
+        return [self._ranks[data]] if data in self._ranks else self._ids(data)
 
     def _ids(self, data: str) -> list[int]:
-        walk, longest, compatible = self._automaton.longest_prefix, self._longest, self._compatible
-        ids, retreats, dead_ends, position = [None], [], set(), 0
+        walk, longest, verdicts = self._automaton.longest_prefix, self._longest, self._verdicts
+        ids, retreats, dead_ends, position = [_START], [], set(), 0
         while ahead := data[position : position + self._reach]:
             match = longest[ahead[: walk(ahead)]]
             while True:
@@ -160,18 +195,20 @@ class _Backtracker(dict):
                     position, match = retreats.pop()
                     ids.pop()
                 id_, length, match = match
-                if (fits := compatible[ids[-1]].get(id_)) is None:
-                    fits = self._stay_apart(ids[-1], id_)
-                if fits and position + length not in dead_ends:
+                pair = (ids[-1] + 2) * _PAIR_STRIDE + id_
+                if abs(verdict := verdicts[pair % _MEMO_PAIRS]) != pair:
+                    verdict = pair if self._stay_apart(ids[-1], id_) else -pair
+                    verdicts[pair % _MEMO_PAIRS] = verdict
+                if verdict > 0 and position + length not in dead_ends:
                     break
             retreats.append((position, match))
             ids.append(id_)
             position += length
         return ids[1:]
 
-    def _stay_apart(self, left: int | None, right: int) -> bool:
-        """Whether merging the bytes of both gives these tokens. ``left`` is None at the start."""
-        tokens = [self._tokens[id_] for id_ in (left, right) if id_ is not None]
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both gives these tokens. ``left`` may be ``_START``."""
+        tokens = [self._tokens[id_] for id_ in (left, right) if id_ != _START]
         parts, rank_of = list("".join(tokens)), self._ranks.get
         while len(parts) > 1:
             ranks = [rank_of(one + other, math.inf) for one, other in itertools.pairwise(parts)]
@@ -179,7 +216,4 @@ class _Backtracker(dict):
                 break
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        self._n_pairs += 1
-        if not self._n_pairs % _MEMO_PAIRS:
-            self._compatible.clear()
-        return self._compatible[left].setdefault(right, parts == tokens)
+        return parts == tokens

@@ -23,13 +23,15 @@ from starsift.arguments import require_at_least
 from starsift.llm.hashes import distinct, scramble
 from starsift.llm.letters import GAP, decoded, letter_stream, starts_of
 from starsift.llm.rows import utf8
-from starsift.workers import Batches, column_function, map_pieces
+from starsift.workers import Batches, column_function, map_pieces, pieces
 
 # Features are hashed to this many bits, which bounds every table that leaves the executors.
 _SLOT_BITS = 22
 _N_SLOTS = 1 << _SLOT_BITS
 _STEM_LETTERS = (3, 4, 5, 6, 7)
 _PLACE_FACTORS = scramble(np.arange(1, 257, dtype=np.uint64))
+# Hashing takes dozens of bytes for every letter, so only this much text is worked on at once.
+_HASHED_BYTES = 1 << 17
 
 # A cue is this many times as common in toxic as in clean texts, with a G statistic that chance
 # reaches once in a thousand.
@@ -54,9 +56,11 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        hits, n_windows = _Hits.find_by_window(texts, self.cues)
-        worst = np.maximum.reduceat(hits.times(self.weights), starts_of(n_windows))
-        return _sigmoid(worst + self.bias)
+        is_cue, worst = _marked(self.cues), []
+        for piece in pieces(texts, _HASHED_BYTES):
+            hits, n_windows = _Hits.find_by_window(piece, self.cues, is_cue)
+            worst.append(np.maximum.reduceat(hits.times(self.weights), starts_of(n_windows)))
+        return _sigmoid(np.concatenate(worst) + self.bias)
 
 
 def fit_toxicity(
@@ -121,17 +125,19 @@ class _Hits:
         return cls(pairs >> _SLOT_BITS, found, np.sqrt(300 / (n_words + 75)), np.sqrt(counts))
 
     @classmethod
-    def find(cls, texts: pa.Array, cues: np.ndarray) -> "_Hits":
-        words, slots, n_words = _features(texts, _marked(cues))
+    def find(cls, texts: pa.Array, cues: np.ndarray, is_cue: np.ndarray) -> "_Hits":
+        words, slots, n_words = _features(texts, is_cue)
         return cls.tally(_owners(n_words)[words], slots, n_words, cues)
 
     @classmethod
-    def find_by_window(cls, texts: pa.Array, cues: np.ndarray) -> tuple["_Hits", np.ndarray]:
+    def find_by_window(
+        cls, texts: pa.Array, cues: np.ndarray, is_cue: np.ndarray
+    ) -> tuple["_Hits", np.ndarray]:
         """The hits of each window as if it were a text, and how many windows each text has.
 
         A text is cut into equal parts, at least two, and any two neighbours make a window.
         """
-        words, slots, n_words = _features(texts, _marked(cues))
+        words, slots, n_words = _features(texts, is_cue)
         n_parts = np.maximum(-(-2 * n_words // _WINDOW_WORDS), 2)
         owners, n_windows = _owners(n_words)[words], n_parts - 1
         parts = (words - starts_of(n_words)[owners]) * n_parts[owners] // n_words[owners]
@@ -187,6 +193,11 @@ def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found >> _SLOT_BITS, found & _N_SLOTS - 1, n_words
 
 
+def _in_small_pieces(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from pieces(batch, _HASHED_BYTES)
+
+
 def _count_texts(texts: DataFrame, wanted: np.ndarray, at_least: int) -> list[np.ndarray]:
     """The ``wanted`` slots that enough texts have, ascending, and how many have each.
 
@@ -197,7 +208,7 @@ def _count_texts(texts: DataFrame, wanted: np.ndarray, at_least: int) -> list[np
     def count(batches: Batches) -> Iterator[tuple]:
         is_wanted = np.unpackbits(packed).view(bool)
         counts = np.zeros(_N_SLOTS + 1, np.uint32)
-        for batch in batches:
+        for batch in _in_small_pieces(batches):
             words, slots, n_words = _features(batch["text"], is_wanted)
             pairs = distinct(_owners(n_words)[words] << _SLOT_BITS | slots)
             np.add.at(counts, pairs & _N_SLOTS - 1, np.uint32(1))
@@ -228,8 +239,9 @@ def _sample_hits(texts: DataFrame, cues: np.ndarray, max_examples: int) -> _Hits
     """The cues of the distinct texts with the smallest hashes."""
 
     def find(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            hits = _Hits.find(batch["text"], cues)
+        is_cue = _marked(cues)
+        for batch in _in_small_pieces(batches):
+            hits = _Hits.find(batch["text"], cues, is_cue)
             ends = np.searchsorted(hits.texts, np.arange(len(batch) + 1))
             lists = (pa.ListArray.from_arrays(ends, flat) for flat in (hits.cues, hits.strengths))
             yield batch["lot"], hits.scales, *lists
