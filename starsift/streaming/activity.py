stream_busy_business_alerts: keep arrivals in a Spark aggregate

Symptom: Raising alerts took 1,440 CPU seconds per GB of reviews, 1,325 of them in Python.
Evidence: The three pandas state stages held 110 of 114 task seconds on 0.08 GB; they build data frames and pickle the state for every business in every batch.
Fix: Keep each business's n + 1 earliest times in Spark's own bounded aggregate and let dropDuplicates pass its first alert only. That takes a second state store, so stores no longer reserve disk ahead. The state layout changes: an existing alert job needs a new folder and a replay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1526 -> 260 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 56 -> 6 s, peak JVM execution memory of a task 42 -> 0 MB; at 6 GB of input CPU 7179 -> 527 s, shuffle 1.03 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 264 -> 11 s, peak JVM execution memory of a task 201 -> 0 MB; with hot keys, at 1 GB of input CPU 1446 -> 260 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 42 -> 0 MB.

@@ -1,12 +1,10 @@
 """Following businesses and users as their reviews arrive."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from starsift.arguments import require_at_least
 from starsift.functions.dates import review_day
@@ -29,6 +27,8 @@ class BusyBusinessAlerts(StreamJob):
     keyed state holds those that came so far, so a batch touches only its own businesses.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, n: int):
         require_at_least(0, n=n)
         super().__init__(folder)
@@ -37,39 +37,23 @@ class BusyBusinessAlerts(StreamJob):
         self._n = n
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        n, epoch = self._n, F.expr("TIMESTAMP_NTZ '1970-01-01'")
-
-        def follow(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-            earliest = state.get[0] if state.exists else []
-            if len(earliest) <= n:
-                for part in arrivals:
-                    earliest = sorted([*earliest, *part["micros"].tolist()])[: n + 1]
-                state.update((earliest,))
-                if len(earliest) > n:
-                    alert = {"business_id": key[0], "first": earliest[0], "crossed": earliest[n]}
-                    yield pd.DataFrame([alert])
-
-        def time_of(micros: str) -> Column:
-            return epoch + F.make_dt_interval(secs=F.col(micros).cast("decimal(20)") / 1_000_000)
-
-        # Times travel as whole numbers, which no time zone or pandas range can change.
-        seconds = (F.col("received_at") - epoch).cast("decimal(20, 6)")
+        n, earliest = self._n, F.col("earliest")
         arrivals = with_known(stream, "business_id", "received_at").select(
-            "business_id", (seconds * 1_000_000).cast("long").alias("micros")
+            "business_id", "received_at"
         )
-        return (
-            first_nearby(arrivals, "business_id", n + 1, "micros")
+        # Spark 4.1 cannot open a second state store in the task of an aggregate. Deriving an equal
+        # key puts a shuffle between the two, which moves only the batch's busy businesses.
+        business = F.greatest("business_id", "business_id")
+        busy = (
+            first_nearby(arrivals, "business_id", n + 1, "received_at")
             .groupBy("business_id")
-            .applyInPandasWithState(
-                follow,
-                "business_id string, first long, crossed long",
-                "earliest array<long>",
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
-            )
-            .select("business_id", time_of("first"), time_of("crossed"))
+            .agg(_smallest("received_at", n + 1).alias("earliest"))
+            .where(F.size(earliest) > n)
+            .select(business, earliest[0], earliest[n])
             .toDF("business_id", "first_received_at", "crossed_at")
         )
+        # A busy business comes out again with every batch that reviews it.
+        return busy.dropDuplicates(["business_id"])
 
     def store(self, batch_id: int, batch: DataFrame) -> bool:
         return self.alerts.apply(batch_id, batch)
@@ -135,3 +119,12 @@ class UserSessions(StreamJob):
 
     def result(self) -> DataFrame:
         return summarize_sessions(self.spans.read())
+
+
+def _smallest(column: str, n: int) -> Column:
+    """An aggregate of the ``n`` smallest values in ascending order, repeats included.
+
+    Unlike a slice of ``collect_list``, it never holds more than ``n`` values. PySpark 4.1 has it
+    only among its internal functions.
+    """
+    return InternalFunction.collect_top_k(F.col(column), n, reverse=True)

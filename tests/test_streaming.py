@@ -114,6 +114,43 @@ def test_an_alert_comes_with_the_batch_that_passes_the_threshold(spark, inbox, t
         query.stop()
 
 
+def test_alerts_keep_few_arrivals_and_need_no_python_per_business(spark, inbox, tmp_path, capsys):
+    job = BusyBusinessAlerts(spark, str(tmp_path / "job"), 2)
+    for month in (1, 2, 3):
+        times = [datetime(2020, month, day) for day in (4, 3, 2, 1)]
+        inbox.deliver([{"business_id": "a", "received_at": time} for time in times])
+    query = job.start(review_feed(spark, str(inbox.folder), batch_bytes=1))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "InPandas" not in plan and "partial_" in plan.rpartition("Exchange")[2]
+    states = (
+        spark.read.format("statestore").load(f"{job.folder}/progress", operatorId=1, batchId=batch)
+        for batch in (0, 2)
+    )
+    first, last = (len(state.first()["value"][0]) for state in states)
+    assert first == last
+
+
+@pytest.mark.parametrize("n", [0, 2])
+def test_alerts_with_nulls_repeats_extreme_times_and_late_reviews(spark, inbox, tmp_path, n):
+    def arrive(*arrivals):
+        rows = [{"business_id": business, "received_at": time} for business, time in arrivals]
+        inbox.deliver([{"review_id": "r", **row} for row in rows])
+
+    one, two, three, four = (datetime(2020, 1, day) for day in (1, 2, 3, 4))
+    arrive(*[(None, one), ("untimed", None)] * 3)
+    arrive(*[("", two)] * 3, ("far", datetime.min), ("late", three), ("late", four))
+    arrive(("", one), *[("far", datetime.max)] * 2, ("late", one), ("late", two))
+    expected = {
+        0: [("", two, two), ("far", datetime.min, datetime.min), ("late", three, three)],
+        2: [("", two, two), ("far", datetime.min, datetime.max), ("late", one, three)],
+    }
+    job = BusyBusinessAlerts(spark, str(tmp_path / "job"), n)
+    alerts = job.catch_up(review_feed(spark, str(inbox.folder), batch_bytes=1))
+    assert sorted(tuple(row.values()) for row in alerts.toArrow().to_pylist()) == expected[n]
+
+
 def test_a_backlog_is_replayed_in_batches_and_resumes(spark, odd_folder, tmp_path):
     parts = list(arrival_batches(Tables(spark, odd_folder).reviews, BATCH_CUTOFFS).values())
     job = BusyBusinessAlerts(spark, str(tmp_path), 10)
