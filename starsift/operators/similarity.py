similar_businesses: shuffle only what can change a ranking

Symptom: Ranking the partners in 78 MB of reviews wrote 435 MB of shuffle and read 445 MB.
Evidence: About 115 MB were rankings that carried both business ids through every step, 62 MB were lookups of every active user of every candidate pair, and each step shuffled all known pairs again for an anti-join.
Fix: Thin the rows out before they move. Marks are joined to links instead of pairs, so pairs that cannot beat a business's last partner and users who cannot be shared drop out where they arise. Users and ids travel as numbers until the end, and keeping a pair's higher count replaces the anti-join. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 641 s, shuffle 4.51 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 567 -> 570 MB; at 6 GB of input CPU 3972 -> 2359 s, shuffle 30.43 -> 18.14 GB, spill 3.31 -> 0.00 GB, read 8.38 -> 7.16 GB, longest task 61 -> 12 s, peak JVM execution memory of a task 1309 -> 780 MB; with hot keys, at 1 GB of input CPU 1339 -> 854 s, shuffle 8.83 -> 2.63 GB, spill 0.42 -> 0.00 GB, read 1.67 -> 1.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1209 -> 684 MB.

@@ -4,7 +4,8 @@ Both searches are exact. Neither lists all pairs of businesses of an active user
 below rule none of them out, and the pairs of one user are never left to a single task.
 
 Inside this module a business travels as a number, which rises with its ``size`` (how many users it
-has) and then with its id. A pair is two such numbers, ``small`` and ``large``.
+has) and then with its id. A pair is two such numbers, ``small`` and ``large``. Users travel as
+numbers too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,22 +35,19 @@ def similar_businesses(
     """
     require_at_least(1, k=k, min_shared=min_shared, short_list=short_list)
     businesses, links = _number_businesses(reviews, min_shared)
-    links, search = stage_table(links), _PartnerSearch(businesses, k, min_shared)
+    links = stage_table(links.where(F.col("user_size") > 1))
     is_short = F.col("user_size") <= short_list
-    pairs, long_links = _pairs_in_short_lists(links.where(is_short)), links.where(~is_short)
+    short_links, long_links = links.where(is_short), links.where(~is_short)
+    marks = stage_table(_long_list_marks(long_links))
+    pairs = _pairs_in_short_lists(short_links, marks)
+    search = _PartnerSearch(businesses, k, min_shared)
     if long_links.isEmpty():
         best = search.best(search.partners(pairs))
     else:
         # A step may always do as much work as the short lists take, which saves steps.
-        step_work = links.where(is_short).agg(F.zeroifnull(F.sum("user_size"))).first()[0]
-        best = search.complete(pairs, long_links, step_work)
-    return best.select(
-        F.col("business.id").alias(BUSINESS),
-        "rank",
-        F.col("other.id").alias("other_business_id"),
-        "n_shared",
-        "similarity",
-    )
+        step_work = short_links.agg(F.zeroifnull(F.sum("user_size"))).first()[0]
+        best = search.complete(pairs, long_links, marks, step_work)
+    return search.with_ids(best)
 
 
 def overlapping_businesses(
@@ -138,10 +136,15 @@ def _early_combinations(links: DataFrame, role: str, threshold: float) -> DataFr
 
 
 class _PartnerSearch:
-    """Finds the ``k`` best partners of every business."""
+    """Finds the ``k`` best partners of every business.
+
+    An id only breaks ties here, so until :meth:`with_ids` a number that sorts alike stands for it.
+    """
 
     def __init__(self, businesses: DataFrame, k: int, min_shared: int):
-        self._businesses = businesses
+        in_order = businesses.orderBy(BUSINESS).withColumn("id", F.monotonically_increasing_id())
+        self._ids = stage_table(in_order)
+        self._businesses = self._ids.select("business", "size", F.col("id").alias(BUSINESS))
         self._k = k
         self._min_shared = min_shared
 
@@ -149,7 +152,7 @@ class _PartnerSearch:
         """Each pair with enough shared users, once from either side, with its similarity."""
         enough = pairs.where(F.col("n_shared") >= self._min_shared)
         sides = (
-            F.struct(F.col(one).alias("business"), F.col(other).alias("other"))
+            F.struct(F.col(one)["number"].alias("business"), F.col(other)["id"].alias("other_id"))
             for one, other in (_PAIR, reversed(_PAIR))
         )
         return _described(enough, self._businesses, *_PAIR).select(
@@ -157,9 +160,17 @@ class _PartnerSearch:
         )
 
     def best(self, partners: DataFrame) -> DataFrame:
-        return top_k_per_group(partners, ["business"], [F.desc("similarity"), "other.id"], self._k)
+        return top_k_per_group(partners, ["business"], [F.desc("similarity"), "other_id"], self._k)
 
-    def complete(self, pairs: DataFrame, long_links: DataFrame, step_work: int) -> DataFrame:
+    def with_ids(self, best: DataFrame) -> DataFrame:
+        """The ranked partners under the real ids of both businesses."""
+        others = self._ids.select("id", BUSINESS).toDF("other_id", "other_business_id")
+        named = best.join(others, "other_id").join(self._ids, "business")
+        return named.select(BUSINESS, "rank", "other_business_id", "n_shared", "similarity")
+
+    def complete(
+        self, pairs: DataFrame, long_links: DataFrame, marks: DataFrame, step_work: int
+    ) -> DataFrame:
         """The best partners overall, given the ``pairs`` counted over the short lists alone.
 
         Those pairs first get the users they share through long lists. Further pairs can only lie
@@ -167,45 +178,63 @@ class _PartnerSearch:
         smaller partner is more similar. A business reads ever deeper into the lists of its users,
         and stops as soon as no unread entry could still enter its top ``k``.
         """
-        marks = stage_table(_long_list_marks(long_links))
-        pairs = stage_table(self._may_qualify(pairs, marks, F.col("n_shared")))
-        in_long_lists = _count_shared(pairs.where("most_long > 0"), long_links)
-        both_counts = pairs.drop("most_long").unionByName(in_long_lists)
+        may_gain = F.col("common_bits") != 0
+        pairs = stage_table(pairs.where(may_gain | (F.col("n_shared") >= self._min_shared)))
+        has_common_bit = F.col("common_bits").bitwiseAND(_user_bit()) != 0
+        in_long_lists = _count_shared(pairs.where(may_gain), long_links, has_common_bit)
+        both_counts = pairs.drop("common_bits").unionByName(in_long_lists)
         counted = both_counts.groupBy(_PAIR).agg(F.sum("n_shared").alias("n_shared"))
         best = checkpoint(self.best(self.partners(counted)))
 
         eligible = count_links(long_links, "business").where(F.col("n_links") >= self._min_shared)
-        members = join_skewed(long_links, eligible, "business").select(USER, "business")
+        members = join_skewed(long_links, eligible.join(marks, "business"), "business").select(
+            USER, "business", F.struct("size", "bits", "hidden").alias("mark")
+        )
         lists = checkpoint(rank_all(members, ["business"], [USER]))
-        entries = lists.toDF(USER, "other", "place")
-        readers, depth = lists.select(USER, "business"), 0
+        entries = lists.toDF(USER, "other", "other_mark", "place")
+        readers, depth = lists.drop("rank"), 0
         while n_readers := readers.count():
             start, depth = depth + 1, max(_DEEPENING * max(depth, self._k), step_work // n_readers)
-            met = (
-                join_in_blocks(readers, entries.where(F.col("place").between(start, depth)), USER)
-                .where(F.col("business") != F.col("other"))
-                .select(F.least("business", "other"), F.greatest("business", "other"))
-                .toDF(*_PAIR)
-            )
-            hopeful = self._may_qualify(met, marks, F.lit(0))
-            candidates = hopeful.distinct().join(pairs, _PAIR, "anti")
-            found = self.partners(_count_shared(candidates, lists))
-            best = checkpoint(self.best(found.unionByName(best.drop("rank")).distinct()))
+            seekers = checkpoint(readers.join(self._last(best).drop("last_id"), "business", "left"))
+            met = join_in_blocks(seekers, entries.where(F.col("place").between(start, depth)), USER)
+            candidates = self._may_qualify(met).distinct()
+            found = self.partners(_count_shared(candidates, lists, has_common_bit))
+            best = checkpoint(self._merged(best, self.best(found)))
             first_unread = entries.where(F.col("place") == depth + 1)
             if first_unread.isEmpty():
                 break
-            unread = readers.join(first_unread, USER)
+            unread = readers.join(first_unread, USER).select(USER, "business", "other")
             readers = checkpoint(readers.join(self._may_improve(best, unread), "business", "semi"))
         return best
 
-    def _may_qualify(self, pairs: DataFrame, marks: DataFrame, n_known: Column) -> DataFrame:
-        """The pairs that could share enough users, at most ``most_long`` of them in long lists."""
-        marked = pairs
-        for role in _PAIR:
-            marked = marked.join(marks.toDF(role, f"{role}_bits", f"{role}_hidden"), role, "left")
-        most_long = F.expr("bit_count(small_bits & large_bits) + least(small_hidden, large_hidden)")
-        bounded = marked.select(*pairs.columns, F.zeroifnull(most_long).alias("most_long"))
-        return bounded.where(n_known + F.col("most_long") >= self._min_shared)
+    def _last(self, best: DataFrame) -> DataFrame:
+        """The similarity ``to_beat`` and the ``last_id`` of each business with ``k`` partners."""
+        last = best.where(F.col("rank") == self._k).select("business", "similarity", "other_id")
+        return last.toDF("business", "to_beat", "last_id")
+
+    def _may_qualify(self, met: DataFrame) -> DataFrame:
+        """The pairs whose marks allow so many shared users that they enter the reader's top."""
+        common_bits = F.col("mark.bits").bitwiseAND(F.col("other_mark.bits"))
+        most_shared = F.bit_count(common_bits) + F.least("mark.hidden", "other_mark.hidden")
+        return (
+            met.where(F.col("business") != F.col("other"))
+            .withColumn("most_shared", most_shared)
+            .where(F.col("most_shared") >= self._min_shared)
+            .where(_jaccard("most_shared", "mark", "other_mark") >= F.zeroifnull("to_beat"))
+            .select(F.least("business", "other"), F.greatest("business", "other"), common_bits)
+            .toDF(*_PAIR, "common_bits")
+        )
+
+    def _merged(self, best: DataFrame, found: DataFrame) -> DataFrame:
+        """The best of two rankings, where ``found`` was counted over the long lists alone.
+
+        That count is too low for a pair that also lies in a short list. It never survives: either
+        ``best`` has the pair with its full count, or it has ``k`` partners that beat even that.
+        """
+        # A business has at most twice k rows, so one shuffle can serve both steps.
+        both = best.unionByName(found).repartition("business")
+        highest = (F.max(name).alias(name) for name in ("n_shared", "similarity"))
+        return self.best(both.groupBy("business", "other_id").agg(*highest))
 
     def _may_improve(self, best: DataFrame, unread: DataFrame) -> DataFrame:
         """The businesses whose ``k``-th partner could be beaten by an entry they have not read.
@@ -216,14 +245,11 @@ class _PartnerSearch:
         """
         limits = rank_all(unread, ["other", USER], ["business"])
         limits = limits.where(F.col("rank") >= self._min_shared)
-        last = best.where(F.col("rank") == self._k).select(
-            "business", F.col("similarity").alias("to_beat"), F.col("other.id").alias("last_id")
-        )
+        limits = limits.join(self._last(best), "business", "left")
         limit, to_beat = _jaccard("rank", "business", "other"), F.col("to_beat")
         wins_tie = (limit == to_beat) & (F.col("other.id") < F.col("last_id"))
         return (
             _described(limits, self._businesses, "business", "other")
-            .join(last, "business", "left")
             .where(to_beat.isNull() | (limit > to_beat) | wins_tie)
             .select(F.col("business.number").alias("business"))
         )
@@ -232,7 +258,8 @@ class _PartnerSearch:
 def _number_businesses(reviews: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
     """The businesses with enough users to have a match, and their links.
 
-    The links have ``user_id`` and ``business`` with the sizes of both, ``user_size`` and ``size``.
+    The links have the numbers ``user_id`` and ``business`` with the sizes of both, ``user_size``
+    and ``size``.
     """
     links = stage_table(review_links(reviews))
     businesses = stage_table(
@@ -241,8 +268,11 @@ def _number_businesses(reviews: DataFrame, min_users: int) -> tuple[DataFrame, D
         .orderBy("size", BUSINESS)
         .withColumn("business", F.monotonically_increasing_id())
     )
-    numbered = links.join(businesses, BUSINESS).drop(BUSINESS)
-    return businesses, join_skewed(numbered, count_links(links, USER, "user_size"), USER)
+    users = stage_table(
+        count_links(links, USER, "user_size").withColumn("user", F.monotonically_increasing_id())
+    )
+    numbered = join_skewed(links.join(businesses, BUSINESS), users, USER)
+    return businesses, numbered.select(F.col("user").alias(USER), "business", "size", "user_size")
 
 
 def _described(rows: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:
@@ -254,33 +284,50 @@ def _described(rows: DataFrame, businesses: DataFrame, *columns: str) -> DataFra
     return rows
 
 
-def _pairs_in_short_lists(links: DataFrame) -> DataFrame:
-    """``n_shared`` per pair, over users whose lists are known to be short."""
+def _pairs_in_short_lists(links: DataFrame, marks: DataFrame) -> DataFrame:
+    """``n_shared`` per pair, over users whose lists are known to be short, and its ``common_bits``.
+
+    The ``marks`` are joined to the links, which are far fewer than the pairs.
+    """
+    marked = links.join(marks, "business", "left").withColumn("bits", F.zeroifnull("bits"))
+    # Adaptive execution would size these tasks by their links, not by the pairs they must hold.
+    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        links.groupBy(USER)
-        .agg(F.sort_array(F.collect_list("business")).alias("list"))
+        marked.repartition(n_tasks, USER)
+        .groupBy(USER)
+        .agg(F.sort_array(F.collect_list(F.struct("business", "bits"))).alias("list"))
         .select("list", F.posexplode("list").alias("n_smaller", "large"))
         .select(F.explode(F.slice("list", 1, F.col("n_smaller"))).alias("small"), "large")
-        .groupBy(_PAIR)
+        .select("small.business", "large.business", F.expr("small.bits & large.bits"))
+        .toDF(*_PAIR, "common_bits")
+        .groupBy(*_PAIR, "common_bits")
         .agg(F.count("*").alias("n_shared"))
     )
 
 
+def _user_bit() -> Column:
+    return F.expr(f"shiftleft(1L, hash({USER}))")
+
+
 def _long_list_marks(long_links: DataFrame) -> DataFrame:
     """Per business a word with a bit for each of its active users, and how many share a bit."""
-    bits = F.expr(f"bit_or(shiftleft(1L, hash({USER})))")
+    bits = F.bit_or(_user_bit())
     return long_links.groupBy("business").agg(
         bits.alias("bits"), (F.count("*") - F.bit_count(bits)).alias("hidden")
     )
 
 
-def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """``n_shared`` within ``links`` per pair, by looking up the users of its smaller business."""
+def _count_shared(pairs: DataFrame, links: DataFrame, may_share: Column | None = None) -> DataFrame:
+    """``n_shared`` within ``links`` per pair, by looking up the users of its smaller business.
+
+    Users who fail ``may_share`` are known not to be shared, and are not looked up.
+    """
     users_of = {role: links.select(USER, F.col("business").alias(role)) for role in _PAIR}
+    lookups = pairs.join(users_of["small"], "small")
+    if may_share is not None:
+        lookups = lookups.where(may_share)
     return (
-        pairs.select(_PAIR)
-        .join(users_of["small"], "small")
-        .join(users_of["large"], [USER, "large"], "semi")
+        lookups.join(users_of["large"], [USER, "large"], "semi")
         .groupBy(_PAIR)
         .agg(F.count("*").alias("n_shared"))
     )

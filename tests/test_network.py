@@ -121,6 +121,39 @@ def test_users_who_review_everything_do_not_pair_everything(spark):
     assert_same_rows(found, [("b12345", 1, "b00000", 2, 0.5), ("b12345", 2, "b00001", 2, 0.5)])
 
 
+def test_hopeless_pairs_are_not_counted_and_ids_are_not_ranked(spark, monkeypatch):
+    def count_and_note(pairs, *arguments):
+        n_counted.append(pairs.count())
+        return count(pairs, *arguments)
+
+    def rank_and_note(rows, *arguments):
+        schemas.append(rows.schema.simpleString())
+        return rank(rows, *arguments)
+
+    n_counted, schemas, count, rank = [], [], similarity._count_shared, similarity.top_k_per_group
+    monkeypatch.setattr(similarity, "_count_shared", count_and_note)
+    monkeypatch.setattr(similarity, "top_k_per_group", rank_and_note)
+    # Twins share all three users; any other two businesses share only x and y.
+    pairs = [(user, f"b{shop}") for shop in range(40) for user in ("x", "y", f"u{shop // 2}")]
+    found = similarity.similar_businesses(links_frame(spark, pairs), k=1, short_list=2)
+    assert_same_rows(found, brute_force.most_similar(pairs, 1))
+    assert sum(n_counted) == 20
+    assert schemas and not any("string" in schema for schema in schemas)
+
+
+@pytest.mark.parametrize(("min_shared", "short_list"), [(1, 4), (2, 4), (3, 4), (2, 128)])
+def test_similar_businesses_with_nulls_repeats_ties_and_many_active_users(
+    spark, as_if_large, min_shared, short_list
+):
+    rng = random.Random(5)
+    shops = ["", " b1", "B1", "é", "～", "𝐀", *(f"b{number}" for number in range(50))]
+    pairs = [(f"u{n}", shop) for n in range(150) for shop in rng.sample(shops, rng.randint(1, 9))]
+    pairs += [(user, shop) for user in ("", "v", "w") for shop in ("t", "t～", "t𝐀", "T", "té")]
+    pairs += pairs[::3] + [(None, "b1"), (None, "b2"), ("u1", None), ("u2", None), ("u1", "lone")]
+    found = similarity.similar_businesses(links_frame(spark, pairs), 3, min_shared, short_list)
+    assert_same_rows(found, brute_force.most_similar(pairs, 3, min_shared))
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_overlapping_businesses_miss_no_pair(spark, as_if_large, threshold):
     pairs = with_bots(4, [1.0, 0.8, 0.7])
