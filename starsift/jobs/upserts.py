@@ -60,11 +60,14 @@ class LatestReviews:
     """The latest version of every review, in whatever order the batches come.
 
     This table is as large as the reviews themselves, so it is rewritten only once in
-    ``max_parts`` batches; in between, a batch stores just its own latest versions.
+    ``max_parts`` batches; in between, a batch stores just its own latest versions. Those lie in
+    buckets of ``review_id``, so reading the table needs no shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_parts: int = 8):
-        self.table = BatchTable(spark, folder, REVIEWS_SCHEMA, latest_reviews, max_parts)
+        self.table = BatchTable(
+            spark, folder, REVIEWS_SCHEMA, latest_reviews, max_parts, key="review_id"
+        )
 
     def upsert(self, batch_id: int, reviews: DataFrame) -> bool:
         """Insert new reviews and replace older versions. False if the batch was taken before."""

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.arguments import require_at_least
+from starsift.sources.buckets import read_buckets, write_buckets
 from starsift.sources.files import Files
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -18,11 +19,15 @@ FOLDED_PARTS = 16
 
 
 class _Commit(NamedTuple):
-    """The state of a table: the batches it has taken and the parts that hold its rows."""
+    """The state of a table: the batches it has taken and the parts that hold its rows.
+
+    ``n_buckets`` is the number of buckets that all those parts have, or 0.
+    """
 
     number: int
     batches: list[int]
     parts: list[int]
+    n_buckets: int = 0
 
 
 class BatchTable:
@@ -37,6 +42,11 @@ class BatchTable:
     Up to ``max_parts`` parts are merged on reading, so that a small batch does not rewrite a large
     table; the batch after that is merged with them into one part. Without ``merge``, batches are
     appended, and folded together so that the number of parts grows only logarithmically.
+
+    Given the ``key`` that ``merge`` groups by, a part keeps the partitions of its shuffle as
+    buckets, and reading merges bucket by bucket instead of shuffling the table again. There are as
+    many as the session has shuffle partitions. If a writer has another number, reads shuffle until
+    the next rewrite; so does a reader with a higher one.
     """
 
     def __init__(
@@ -46,6 +56,7 @@ class BatchTable:
         schema: str,
         merge: Merge | None = None,
         max_parts: int = 1,
+        key: str | None = None,
     ):
         require_at_least(1, max_parts=max_parts)
         self._spark = spark
@@ -54,24 +65,28 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
         self._max_parts = max_parts
+        self._key = key
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch; empty before the first."""
-        parts = self._last_commit().parts
-        rows = self._scan(parts)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        last = self._last_commit()
+        if not self._merge or len(last.parts) <= 1:
+            return self._scan(last.parts)
+        if self._key and last.n_buckets >= _shuffle_partitions(self._spark):
+            return self._merge(self._scan_buckets(last))
+        return self._merge(self._scan(last.parts))
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Merge or append ``rows``. Returns false, changing nothing, for a batch seen before."""
         last = self._last_commit()
-        kept = last.parts
+        kept, n_buckets = last.parts, 0
         if self._merge:
             if len(kept) >= self._max_parts:
                 rows, kept = rows.unionByName(self._scan(kept)), []
-            rows = self._merge(rows)
+            rows, n_buckets = self._merge(rows), self._buckets_for(last, kept)
         elif n_due := _parts_due(last.number + 1):
             rows, kept = rows.unionByName(self._scan(kept[-n_due:])), kept[:-n_due]
-        return self._commit(last, batch_id, kept, rows)
+        return self._commit(last, batch_id, kept, rows, n_buckets)
 
     def replace(self, batch_id: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns false for a batch seen before."""
@@ -88,13 +103,26 @@ class BatchTable:
         newest = max(live, default=0)
         return [self._part_path(part) for part in stored if part < newest and part not in live]
 
-    def _commit(self, last: _Commit, batch_id: int, kept: list[int], rows: DataFrame) -> bool:
+    def _buckets_for(self, last: _Commit, kept: list[int]) -> int:
+        """The buckets of a new part beside the ``kept`` ones; 0 if no read could use them."""
+        if not self._key or self._max_parts == 1:
+            return 0
+        n_buckets = _shuffle_partitions(self._spark)
+        return n_buckets if not kept or last.n_buckets == n_buckets else 0
+
+    def _commit(
+        self, last: _Commit, batch_id: int, kept: list[int], rows: DataFrame, n_buckets: int = 0
+    ) -> bool:
         if batch_id in last.batches:
             return False
         numbers = count(max(last.parts, default=0) + 1)
         part = next(n for n in numbers if not self._files.exists(self._part_path(n)))
-        rows.write.parquet(self._part_path(part))
         state = {"batches": _to_runs([*last.batches, batch_id]), "parts": _to_runs([*kept, part])}
+        if n_buckets:
+            write_buckets(rows, self._part_path(part), self._key, n_buckets)
+            state["buckets"] = n_buckets
+        else:
+            rows.write.parquet(self._part_path(part))
         self._files.write_text(self._commit_path(last.number + 1), json.dumps(state))
         return True
 
@@ -109,7 +137,8 @@ class BatchTable:
         if not number:
             return _Commit(0, [], [])
         state = json.loads(self._files.read_text(self._commit_path(number)))
-        return _Commit(number, _from_runs(state["batches"]), _from_runs(state["parts"]))
+        batches, parts = _from_runs(state["batches"]), _from_runs(state["parts"])
+        return _Commit(number, batches, parts, state.get("buckets", 0))
 
     def _scan(self, parts: list[int]) -> DataFrame:
         if not parts:
@@ -117,6 +146,11 @@ class BatchTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*map(self._part_path, parts))
 
+    def _scan_buckets(self, last: _Commit) -> DataFrame:
+        # One scan of all parts: in a union of them, Spark 4.1 fails to bring equal keys together.
+        parts = f"{self._folder}/parts/{{{','.join(map(str, last.parts))}}}"
+        return read_buckets(self._spark, parts, self._schema, self._key, last.n_buckets)
+
     def _part_path(self, part: int) -> str:
         return f"{self._folder}/parts/{part}"
 
@@ -124,6 +158,12 @@ class BatchTable:
         return f"{self._folder}/commits/{number}.json"
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _parts_due(number: int) -> int:
     """How many of the newest parts an appended batch takes in, like a carry when counting."""
     carried, digit = divmod(number, FOLDED_PARTS)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
@@ -15,6 +16,7 @@ from starsift import workspace
 from starsift.jobs import extracts, loads, upserts
 from starsift.jobs.search import ReviewIndex
 from starsift.operators.reviews import sample_reviews, star_totals, with_average
+from starsift.operators.versions import latest_reviews
 from starsift.plans import storage
 from starsift.plans.defaults import BATCH_CUTOFFS
 from starsift.scratch import Scratch
@@ -23,7 +25,7 @@ from starsift.sources.batch_table import BatchTable
 from starsift.sources.exports import read_reviews
 from starsift.sources.files import Files
 from starsift.sources.lines import read_lines
-from starsift.sources.tables import Tables
+from starsift.sources.tables import REVIEWS_SCHEMA, Tables
 from tests.comparing import assert_matches_sql, assert_same_rows, executed_plan
 from tests.samples import (
     REVIEWS,
@@ -156,6 +158,57 @@ def test_latest_reviews_in_any_batch_order(
     assert_matches_sql(latest.read(), odd_folder, storage.UPSERT_LATEST_REVIEWS_SQL)
 
 
+def test_the_latest_reviews_are_read_without_a_shuffle(spark, odd_folder):
+    tables = spark.catalog.listTables()
+    assert "Exchange" not in executed_plan(storage.upsert_latest_reviews(spark, odd_folder))
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("partitions", [(4, 4, 4, 4), (4, 4, 7, 7), (7, 4, 7, 3)])
+def test_latest_reviews_with_odd_rows_and_changing_partitions(
+    spark, tmp_path, configure, partitions
+):
+    def version(review_id, year, text):
+        return {"review_id": review_id, "received_at": datetime(year, 1, 1), "text": text}
+
+    first = [version(None, 2017, "old"), version("", 2019, "new"), version("a", 2017, "old")] * 2
+    third = [version(None, 2018, "new"), version("", 2018, "old"), version("a", 2018, None)]
+    fourth = [version("a", 2018, ""), version("A", 2017, None)]
+    steps = [
+        (first, [(None, "old"), ("", "new"), ("a", "old")]),
+        ([], [(None, "old"), ("", "new"), ("a", "old")]),
+        (third, [(None, "new"), ("", "new"), ("a", None)]),
+        (fourth, [(None, "new"), ("", "new"), ("a", ""), ("A", None)]),
+    ]
+    for batch_id, (batch, expected) in enumerate(steps):
+        configure({"spark.sql.shuffle.partitions": str(partitions[batch_id])})
+        latest = upserts.LatestReviews(spark, str(tmp_path / "it's 100% café"), max_parts=3)
+        latest.upsert(batch_id, reviews_frame(spark, batch))
+        stored = latest.read().select("review_id", "text")
+        assert_same_rows(stored, expected)
+        assert_same_rows(stored.where("review_id = 'a'"), expected[2:3])
+
+
+def test_reviews_stored_without_buckets_get_them_with_the_next_rewrite(spark, reviews, tmp_path):
+    plain = BatchTable(spark, str(tmp_path), REVIEWS_SCHEMA, latest_reviews, max_parts=2)
+    plain.apply(0, reviews)
+    latest, shuffles = upserts.LatestReviews(spark, str(tmp_path), max_parts=2), []
+    for batch_id in (1, 2, 3):
+        latest.upsert(batch_id, reviews)
+        assert_same_rows(latest.read(), reviews.collect())
+        shuffles.append(executed_plan(latest.read()).count("Exchange"))
+    assert shuffles == [1, 0, 0]
+    assert_same_rows(plain.read(), reviews.collect())
+
+
+def test_buckets_do_not_limit_the_tasks_of_a_reader(spark, reviews, tmp_path, configure):
+    latest = upserts.LatestReviews(spark, str(tmp_path))
+    for batch_id in (1, 2):
+        latest.upsert(batch_id, reviews)
+    configure({"spark.sql.shuffle.partitions": "50"})
+    assert re.search(r"hashpartitioning\(review_id#\d+, 50\)", executed_plan(latest.read()))
+
+
 def test_directory_merges(spark, businesses, tmp_path, stop_before_commit):
     export = lines_frame(
         spark,
